@@ -19,7 +19,7 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\xb7\u0387\u2018\u2019\u2024\u2027"
 
 _ASCII_IN_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[ -@])*+\z"
-_SIGMA_INSIDE_A_WORD = rf"(?<=[{_CASED}])Σ(?=[{_CASE_IGNORABLE}]++[{_CASED}])"
+_SIGMA_INSIDE_A_WORD = rf"([{_CASED}])Σ(?=[{_CASE_IGNORABLE}]++[{_CASED}])"
 
 
 def strip(text: Column) -> Column:
@@ -34,7 +34,7 @@ def title_case(text: Column) -> Column:
     that is taken back afterwards. Most cells are typed correctly and skip all of this.
     """
     # A lent space would make a sigma look word-final, so that case is settled first.
-    settled = F.regexp_replace(text, _SIGMA_INSIDE_A_WORD, "σ")
+    settled = F.regexp_replace(text, _SIGMA_INSIDE_A_WORD, "$1σ")
     spaced = F.regexp_replace(settled, f"[^{_CASED}]", "$0 ")
     recased = F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
     return F.when(text.rlike(_ASCII_IN_TITLE_CASE), text).otherwise(recased)

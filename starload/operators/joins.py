@@ -98,7 +98,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
     hot_hashes = _hot_values(rows, key_hash)
     if not hot_hashes:
         return rows.join(table, list(on), how)

@@ -43,9 +43,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``rows`` and take whole-table aggregates in the same pass."""
+    observed, observation = measuring(rows, **measures)
+    return pin(observed), observation.get
+
+
+def measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and the aggregates that their next action will work out on the side."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return pinned, observation.get
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
 @contextmanager

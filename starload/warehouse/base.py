@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.dates import on_days
 from starload.warehouse.schema import Table
 
 
@@ -57,6 +59,19 @@ class Warehouse(ABC):
         """Run steps that use different tables, at the same time if the warehouse can take that."""
         return [step() for step in steps]
 
+    @staticmethod
+    def _counts(table: Table, days: Collection[date] | None) -> dict[str, Column]:
+        """What to measure while rows are written, for ``_accepted``."""
+        belongs = F.lit(True) if days is None else on_days(table.day_column, days)
+        return {"n_rows": F.count("*"), "n_belonging": F.count_if(belongs)}
+
+    @staticmethod
+    def _accepted(table: Table, counts: Mapping[str, int]) -> int:
+        """The number of rows written. Rows of other days are refused, since no replay would find them."""
+        if n_strays := counts["n_rows"] - counts["n_belonging"]:
+            raise LoadError(f"{n_strays} rows for {table.name} lie outside the days being written")
+        return counts["n_rows"]
+
     def _no_rows(self, table: Table) -> DataFrame:
         # The limit lets the optimizer see that the frame is empty.
         return self.spark.createDataFrame([], table.schema).limit(0)

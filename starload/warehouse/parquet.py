@@ -21,13 +21,12 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starload.filesystem import Folder
 from starload.functions.dates import on_days
 from starload.operators.rows import union_by_name
-from starload.scratch import scratch_path
+from starload.scratch import measuring, scratch_path
 from starload.session import side_by_side
 from starload.warehouse.base import LoadError, Warehouse
 from starload.warehouse.schema import Table
@@ -143,17 +142,13 @@ class ParquetWarehouse(Warehouse):
             partitioned=partition_by is not None,
         )
         path = self._path(table, receipt)
-        belongs = F.lit(True) if days is None else on_days(table.day_column, days)
-        written = Observation()
-        counted = table.conform(rows).observe(written, F.count("*").alias("all"), F.count_if(belongs).alias("own"))
-        counted.write.parquet(path, partitionBy=partition_by)
-        counts = written.get
-        if counts["own"] < counts["all"]:
-            raise LoadError(f"{counts['all'] - counts['own']} rows for {table.name} lie outside the days being written")
+        observed, counts = measuring(table.conform(rows), **self._counts(table, days))
+        observed.write.parquet(path, partitionBy=partition_by)
+        n_rows = self._accepted(table, counts.get)
         if check:
             check(self._scan(table, path))
         self._publish(table, number, receipt)
-        return counts["all"]
+        return n_rows
 
     def _publish(self, table: Table, number: int, receipt: Receipt) -> None:
         try:
