@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ _NUMBER = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def to_number(cell: Column) -> Column:
     """The cell as a finite double, or null. Thousands separators and currency signs aren't read."""
-    return _number_below(cell, float("inf"))
+    return _null_if_among(_parsed(cell), math.inf, -math.inf)
 
 
 def to_whole_number(cell: Column) -> Column:
-    """The cell's number cut toward zero, or null if there is none or it exceeds a bigint."""
-    return _number_below(cell, 2.0**63).cast("bigint")
+    """The cell's number cut toward zero, or null if there is none or its magnitude reaches 2^63."""
+    # The cast lets exactly 2^63 and -2^63 through, as the two ends of the bigint range.
+    return _null_if_among(_parsed(cell).try_cast("bigint"), 2**63 - 1, -(2**63))
 
 
 def or_zero(number: Column | str) -> Column:
@@ -29,7 +32,12 @@ def sum_where(condition: Column, amount: Column) -> Column:
     return or_zero(F.sum(F.when(condition, amount)))
 
 
-def _number_below(cell: Column, magnitude: float) -> Column:
-    number = F.when(cell.rlike(_NUMBER), cell).try_cast("double")
-    # As a factor rather than a branch of the CASE, the number is a common term that Spark parses once.
-    return number * F.when(F.abs(number) < magnitude, 1.0)
+def _parsed(cell: Column) -> Column:
+    return F.when(cell.rlike(_NUMBER), cell).try_cast("double")
+
+
+def _null_if_among(number: Column, *values: float) -> Column:
+    # Unlike a range test, nullif evaluates its argument once.
+    for value in values:
+        number = F.nullif(number, F.lit(value))
+    return number

@@ -18,26 +18,34 @@ WHITE_SPACE = (
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\xb7\u0387\u2018\u2019\u2024\u2027"
 
-_ASCII_IN_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[ -@])*+\z"
+_ASCII_IN_TITLE_CASE = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+\z"
+_ASCII_WORDS = r"\A[A-Za-z ]*+\z"
 _SIGMA_INSIDE_A_WORD = rf"([{_CASED}])Σ(?=[{_CASE_IGNORABLE}]++[{_CASED}])"
 
 
 def strip(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind; ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove leading and trailing white space of any kind; ``trim`` removes only spaces.
+
+    ``btrim`` decodes the whole text, so cells with a visible ASCII byte at both ends skip it.
+    """
+    first, last = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
     """Start a new word after every uncased character: ``o'neil/2nd`` gives ``O'Neil/2Nd``.
 
-    ``initcap`` starts words only after spaces, so each uncased character is lent a space
-    that is taken back afterwards. Most cells are typed correctly and skip all of this.
+    ``initcap`` starts words only after spaces, so each uncased character is lent a space that
+    is taken back afterwards. Most cells are typed correctly, or hold plain words, and skip this.
     """
     # A lent space would make a sigma look word-final, so that case is settled first.
-    settled = F.regexp_replace(text, _SIGMA_INSIDE_A_WORD, "$1σ")
+    settled = F.when(text.contains("Σ"), F.regexp_replace(text, _SIGMA_INSIDE_A_WORD, "$1σ")).otherwise(text)
     spaced = F.regexp_replace(settled, f"[^{_CASED}]", "$0 ")
-    recased = F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
-    return F.when(text.rlike(_ASCII_IN_TITLE_CASE), text).otherwise(recased)
+    return (
+        F.when(text.rlike(_ASCII_IN_TITLE_CASE), text)
+        .when(text.rlike(_ASCII_WORDS), F.initcap(text))
+        .otherwise(F.regexp_replace(F.initcap(spaced), " ( ?)", "$1"))
+    )
 
 
 def ascii_lower(text: Column) -> Column:

@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import reduce
 from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
@@ -21,12 +20,12 @@ from zipfile import ZipFile
 import pyarrow as pa
 
 # Texts that spreadsheet and data tools write for a missing value.
-MISSING_TEXTS = frozenset(
-    ["", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None"]
-    + ["NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
-)
+MISSING_TEXTS = {
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
 # Ids of the built-in number formats that show a date or a time.
-_DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 ROW_FIELDS = pa.schema(
@@ -41,6 +40,8 @@ ROW_FIELDS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 5000
+# A part above this size is parsed piece by piece, which is slower but never holds its whole tree.
+_STREAMING_BYTES = 1 << 20
 
 Sheet = dict[int, dict[int, str]]
 
@@ -63,46 +64,92 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def first_sheet(body: bytes) -> Sheet:
     """The non-missing cells of the first tab, as text by row and column number."""
     with ZipFile(io.BytesIO(body)) as archive:
-        book_path = _related_parts(archive, "")["officeDocument"]
-        book, parts = fromstring(archive.read(book_path)), _related_parts(archive, book_path)
-        ns = book.tag.removesuffix("workbook")
-        tab = book.find(f"{ns}sheets/{ns}sheet")
-        sheet_path = next(parts[value] for name, value in tab.items() if name.endswith("}id"))
-        from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iter(f"{ns}workbookPr"))
-        shared = [_joined_text(item, ns) for item in _elements(archive, parts.get("sharedStrings"), f"{ns}si")]
-        date_styles = _date_styles(fromstring(archive.read(parts["styles"])), ns) if "styles" in parts else set()
-
-        def cell_text(cell: Element) -> str:
-            kind, value = cell.get("t", "n"), cell.findtext(f"{ns}v")
-            if kind == "inlineStr":
-                return "".join(_joined_text(item, ns) for item in cell.findall(f"{ns}is"))
-            if not value or kind == "e":
-                return ""
-            if kind == "s":
-                return shared[int(value)]
-            if kind == "b":
-                return str(value in ("1", "true"))
-            if kind == "d":
-                return value.removesuffix("Z").replace("T", " ")
-            return _date_text(value, from_1904) if kind == "n" and cell.get("s", "0") in date_styles else value
+        return _Workbook(archive).first_sheet()
+
+
+class _Workbook:
+    """An open archive, with the shared strings and date styles that its cells refer to."""
 
+    def __init__(self, archive: ZipFile) -> None:
+        self._archive = archive
+        book_path = self._links("")["officeDocument"]
+        book, parts = self._tree(book_path), self._links(book_path)
+        self._ns = ns = book.tag.removesuffix("workbook")
+        first_tab = book.find(f"{ns}sheets")[0]
+        self._sheet_path = next(parts[value] for name, value in first_tab.items() if name.endswith("}id"))
+        self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iter(f"{ns}workbookPr"))
+        self._shared = [self._joined_text(item) for item in self._elements(parts.get("sharedStrings"), "si")]
+        self._date_styles = _date_styles(self._tree(parts["styles"]), ns) if "styles" in parts else set()
+
+    def first_sheet(self) -> Sheet:
         sheet: Sheet = {}
         row_no = 0
-        for row in _elements(archive, sheet_path, f"{ns}row"):
+        for row in self._elements(self._sheet_path, "row"):
             row_no, col_no = int(row.get("r", row_no + 1)), 0
-            for cell in row.findall(f"{ns}c"):
+            for cell in row.findall(f"{self._ns}c"):
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
                 if not (0 < row_no < 2**31 and 0 < col_no < 2**31):
                     raise ValueError("a cell lies outside the sheet")
-                if (text := cell_text(cell)) not in MISSING_TEXTS:
+                if (text := self._cell_text(cell)) not in MISSING_TEXTS:
                     sheet.setdefault(row_no, {})[col_no] = text
         return sheet
 
+    def _cell_text(self, cell: Element) -> str:
+        kind, value = cell.get("t", "n"), cell.findtext(f"{self._ns}v")
+        if kind == "inlineStr":
+            return "".join(map(self._joined_text, cell.findall(f"{self._ns}is")))
+        if not value or kind == "e":
+            return ""
+        if kind == "s":
+            return self._shared[int(value)]
+        if kind == "b":
+            return str(value in ("1", "true"))
+        if kind == "d":
+            return value.removesuffix("Z").replace("T", " ")
+        if kind == "n" and cell.get("s", "0") in self._date_styles:
+            return _date_text(value, self._from_1904)
+        return value
+
+    def _joined_text(self, item: Element) -> str:
+        """A plain text or its formatted pieces, without the phonetic hints."""
+        text = item.findtext(f"{self._ns}t", "")
+        for piece in item.findall(f"{self._ns}r"):
+            text += piece.findtext(f"{self._ns}t", "")
+        return text
+
+    def _links(self, part: str) -> dict[str, str]:
+        """The paths of the parts that ``part`` links to, by link id and by kind."""
+        folder, name = posixpath.split(part)
+        paths = {}
+        for link in self._tree(posixpath.join(folder, "_rels", f"{name}.rels")):
+            path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+            paths[link.get("Id")] = paths[posixpath.basename(link.get("Type"))] = path
+        return paths
+
+    def _elements(self, path: str | None, name: str) -> Iterator[Element]:
+        if path is None:
+            return
+        tag = f"{self._ns}{name}"
+        if self._archive.getinfo(path).file_size <= _STREAMING_BYTES:
+            yield from self._tree(path).iter(tag)
+            return
+        with self._archive.open(path) as stream:
+            for _, element in iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
+
+    def _tree(self, path: str) -> Element:
+        return fromstring(self._archive.read(path))
+
 
 def _records(body: bytes | None, required: list[str]) -> Iterator[tuple]:
     """A file's rows. Row 1 is always among them, so that an empty or broken file is accounted for."""
     try:
         sheet, error = first_sheet(body or b""), None
+    except MemoryError:
+        # That is the executor's trouble, not the file's: the task must fail and be tried again.
+        raise
     except Exception as problem:
         # A damaged archive can fail in any layer, and none of that may stop the other files.
         sheet, error = {}, f"{type(problem).__name__}: {problem}"
@@ -117,29 +164,6 @@ def _records(body: bytes | None, required: list[str]) -> Iterator[tuple]:
         yield error, missing, row_no, len(sheet) - seen, list(cells), headers, list(cells.values())
 
 
-def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
-    """The paths of the parts that ``part`` links to, by link id and by kind."""
-    folder, name = posixpath.split(part)
-    paths = {}
-    for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        paths[link.get("Id")] = paths[posixpath.basename(link.get("Type"))] = path
-    return paths
-
-
-def _elements(archive: ZipFile, path: str | None, tag: str) -> Iterator[Element]:
-    if path is not None:
-        with archive.open(path) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
-
-
-def _joined_text(item: Element, ns: str) -> str:
-    return "".join(piece.findtext(f"{ns}t", "") for piece in (item, *item.findall(f"{ns}r")))
-
-
 def _date_styles(styles: Element, ns: str) -> set[str]:
     codes = {item.get("numFmtId"): item.get("formatCode", "") for item in styles.iterfind(f"{ns}numFmts/*")}
 
@@ -163,4 +187,7 @@ def _date_text(value: str, from_1904: bool) -> str:
 
 
 def _column_number(cell_name: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, cell_name.rstrip("0123456789").upper(), 0)
+    number = 0
+    for letter in cell_name.rstrip("0123456789").upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
