@@ -13,76 +13,181 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload import catalog
 from starload.plans.etl import load_workbooks, run_audited
 from starload.plans.feeds import FEEDS, Feed
 from starload.plans.loading import Load, Rerun, load_rows
-from starload.plans.merging import STORED_TABLES, adopt_stored_tables
 from starload.session import build_session
 from starload.sources.fetch import files_from_addresses, files_from_folder, files_from_store
 from starload.sources.manifest import read_manifest
-from starload.sources.tables import read_sheet_rows
+from starload.sources.tables import read_sheet_rows, stream_table
+from starload.streaming.expenses import start_daily_spend, start_expense_load, start_reject_rates
+from starload.streaming.inventory import start_inventory_workbooks, start_stockout_alerts
 from starload.warehouse.base import Warehouse
 from starload.warehouse.jdbc import JdbcWarehouse
 from starload.warehouse.parquet import ParquetWarehouse
+from starload.warehouse.stored import STORED_TABLES, adopt_stored_tables
 
 logger = logging.getLogger("starload")
 
+# Each stream, and the input table whose columns the files in its inbox have.
+_STREAMS = {
+    "expense_load": (start_expense_load, "expense_rows"),
+    "reject_rates": (start_reject_rates, "expense_rows"),
+    "daily_spend": (start_daily_spend, "stored_expense_facts"),
+    "inventory_workbooks": (start_inventory_workbooks, "workbooks"),
+    "stockout_alerts": (start_stockout_alerts, "inventory_rows"),
+}
+_RESULT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Load the chosen feeds and print what each table gained. The status is 1 if the load fails."""
-    options = _parse(argv)
+    """Carry out one command. The status is 1 if it fails, and 2 if it is malformed."""
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if mistake := _mistake(options):
+        parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        _load(build_session(options.master), options).show(truncate=False)
+        options.action(options)
     except Exception:
-        logger.exception("the load failed; once the cause is fixed, the same command resumes it")
+        logger.exception("%s failed", options.command)
         return 1
     return 0
 
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load branch workbooks into a star warehouse.")
-    parser.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS), help="default: all")
-    parser.add_argument("--warehouse", required=True, help="a folder for Parquet tables, or a jdbc: address")
-    source = parser.add_mutually_exclusive_group(required=True)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    load = command("load", _load)
+    load.add_argument("--warehouse", required=True, help="a folder for Parquet tables, or a jdbc: address")
+    load.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS), help="default: all")
+    source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--rows", metavar="FOLDER", help="load expense_rows.parquet and inventory_rows.parquet")
     source.add_argument("--manifest", metavar="PATH", help="load the workbooks listed in a CSV or Parquet manifest")
-    place = parser.add_mutually_exclusive_group()
+    place = load.add_mutually_exclusive_group()
     place.add_argument("--folder", help="take the manifest's files from this folder instead of downloading them")
     place.add_argument("--store", metavar="PATH", help="take the manifest's files from this Parquet table of bodies")
-    parser.add_argument("--run-date", type=date.fromisoformat, help="the run to load; an undated manifest defaults to today")
-    parser.add_argument(
-        "--rerun", choices=[mode.value for mode in Rerun], default="skip", help="what to do with runs already loaded"
-    )
-    parser.add_argument("--start-from", metavar="FOLDER", help="begin a Parquet warehouse with the stored_* tables here")
-    parser.add_argument("--database", metavar="FILE", help='JSON file with a database\'s "properties" and "names"')
-    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    options = parser.parse_args(argv)
-    if options.rows and (options.folder or options.store):
-        parser.error("--folder and --store go with --manifest")
-    if options.start_from if options.warehouse.startswith("jdbc:") else options.database:
-        parser.error("--start-from goes with a Parquet warehouse, and --database with a jdbc: address")
-    return options
+    load.add_argument("--run-date", type=date.fromisoformat, help="the run to load; today for an undated manifest")
+    load.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="skip", help="for runs already loaded")
+    load.add_argument("--start-from", metavar="FOLDER", help="begin a Parquet warehouse with the stored_* tables here")
+    load.add_argument("--database", metavar="FILE", help='a JSON file with "properties", "names" and "connections"')
+
+    command("jobs", _list_jobs)
+
+    run = command("run", _run_job)
+    run.add_argument("job", help="a name from 'starload jobs'")
+    run.add_argument("--data", required=True, metavar="FOLDER", help="the input tables, or a Parquet warehouse")
+    run.add_argument("--output", metavar="FOLDER", help="where a job that writes tables keeps them")
+    run.add_argument("--result", metavar="FOLDER", help=_RESULT_HELP)
+
+    stream = command("stream", _stream)
+    stream.add_argument("stream", choices=list(_STREAMS))
+    stream.add_argument("--inbox", required=True, metavar="FOLDER", help="where new Parquet files land")
+    stream.add_argument("--warehouse", required=True, metavar="FOLDER")
+    stream.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream notes its progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default, catch up and end")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="by default, all that have landed")
+    stream.add_argument("--manifest", metavar="PATH", help="the dated manifest, for inventory_workbooks")
+
+    sql = command("sql", _query)
+    sql.add_argument("statement", help="a Spark SQL query")
+    sql.add_argument("--warehouse", required=True, metavar="FOLDER")
+    sql.add_argument("--result", metavar="FOLDER", help=_RESULT_HELP)
+    return parser
+
+
+def _mistake(options: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if options.command == "load":
+        if options.rows and (options.folder or options.store):
+            return "--folder and --store go with --manifest"
+        if options.start_from and _is_database(options.warehouse):
+            return "--start-from goes with a Parquet warehouse"
+        if options.database and not _is_database(options.warehouse):
+            return "--database goes with a jdbc: address"
+    if options.command == "run":
+        job = catalog.all_jobs().get(options.job)
+        if job is None:
+            return f"there is no job {options.job}; see 'starload jobs'"
+        if options.output and not catalog.writes_tables(job):
+            return f"{options.job} writes no tables; use --result to keep its result"
+    if options.command == "stream" and bool(options.manifest) != (options.stream == "inventory_workbooks"):
+        return "inventory_workbooks needs --manifest, and no other stream takes it"
+    return None
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = _open_warehouse(spark, options)
+def _load(options: argparse.Namespace) -> None:
+    """Load workbooks or decoded rows into a warehouse. After a failure, the same command resumes."""
+    warehouse = _open_warehouse(build_session(options.master), options)
     # Every input is opened and checked before anything is written.
-    jobs = {FEEDS[name]: _job(warehouse, FEEDS[name], options) for name in options.feeds}
+    loads = {FEEDS[name]: _prepare_load(warehouse, FEEDS[name], options) for name in options.feeds}
     if options.start_from:
-        adopt_stored_tables(warehouse, options.start_from, *(t for t in STORED_TABLES if not warehouse.exists(t)))
-    return run_audited(warehouse, jobs)
+        adopt_stored_tables(warehouse, options.start_from, *STORED_TABLES)
+    run_audited(warehouse, loads).show(truncate=False)
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
+    """List the checks, repairs, reports and other jobs; those marked * write tables."""
+    for name, job in catalog.all_jobs().items():
+        print(f"{name:30} {'*' if catalog.writes_tables(job) else ' '} {catalog.purpose(job)}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    """Run one job."""
+    folders = [options.data, options.output] if options.output else [options.data]
+    _deliver(catalog.all_jobs()[options.job](build_session(options.master), *folders), options.result)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep warehouse tables current from files that land in a folder."""
+    spark = build_session(options.master)
+    start, table = _STREAMS[options.stream]
+    if options.manifest:
+        start = partial(start, manifest=read_manifest(spark, options.manifest))
+    query = start(
+        stream_table(spark, options.inbox, table, options.files_per_batch),
+        warehouse=ParquetWarehouse(spark, options.warehouse),
+        checkpoint=options.checkpoint,
+        every=options.every,
+    )
+    query.awaitTermination()
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Query the tables of a Parquet warehouse."""
+    spark = build_session(options.master)
+    ParquetWarehouse(spark, options.warehouse).create_views()
+    _deliver(spark.sql(options.statement), options.result)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
+
+
+def _is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
 
 
 def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if not options.warehouse.startswith("jdbc:"):
+    if not _is_database(options.warehouse):
         return ParquetWarehouse(spark, options.warehouse)
     settings = json.loads(Path(options.database).read_text(encoding="utf-8")) if options.database else {}
     return JdbcWarehouse(spark, options.warehouse, **settings)
 
 
-def _job(warehouse: Warehouse, feed: Feed, options: argparse.Namespace) -> Callable[[], Load | None]:
+def _prepare_load(warehouse: Warehouse, feed: Feed, options: argparse.Namespace) -> Callable[[], Load | None]:
     spark, rerun = warehouse.spark, Rerun(options.rerun)
     if options.rows:
         raw = read_sheet_rows(spark, options.rows, feed.rows_table)
@@ -92,7 +197,7 @@ def _job(warehouse: Warehouse, feed: Feed, options: argparse.Namespace) -> Calla
     if options.folder:
         fetch = partial(files_from_folder, folder=options.folder)
     elif options.store:
-        fetch = partial(files_from_store, answers=spark.read.parquet(options.store).select("file_id", "http_status", "file_bytes"))
+        fetch = partial(files_from_store, answers=spark.read.parquet(options.store))
     else:
         fetch = files_from_addresses
     return lambda: load_workbooks(warehouse, feed, manifest, fetch, rerun).load

@@ -14,12 +14,13 @@ from starload.functions.dates import on_days
 from starload.functions.numbers import to_number
 from starload.operators.dedup import distinct_days
 from starload.operators.joins import lookup
-from starload.plans.expenses import expense_rows, normalized_name
+from starload.plans.expenses import normalize_text
 from starload.scratch import pin
-from starload.sources.tables import POSITION
+from starload.sources.tables import POSITION, expense_rows
 
 # Each clue starts with this many imagined misses, so that rare clues aren't trusted blindly.
 _DOUBT = 2
+_WORD = r"[\p{L}\p{M}]+"
 
 
 def propose_types(raw: DataFrame, held_out_runs: int = 4) -> DataFrame:
@@ -29,11 +30,12 @@ def propose_types(raw: DataFrame, held_out_runs: int = 4) -> DataFrame:
     in training.
     """
     held_out = on_days("run_date", distinct_days(raw, "run_date")[::-1][:held_out_runs])
-    label = F.nullif(normalized_name("expense_type"), F.lit(""))
+    training = F.isnotnull("actual_type") & ~held_out
     rows = pin(
-        raw.dropna(subset=["particulars"])
-        .withColumns({"actual_type": label, "words": F.regexp_extract_all(F.lower("particulars"), F.lit(r"[\p{L}\p{M}]+"), 0)})
-        .select(*POSITION, "actual_type", (F.isnotnull("actual_type") & ~held_out).alias("training"), _clues().alias("clues"))
+        normalize_text(raw.dropna(subset=["particulars"]))
+        .withColumn("actual_type", F.nullif("expense_name", F.lit("")))
+        .withColumn("words", F.regexp_extract_all(F.lower("particulars"), F.lit(_WORD), 0))
+        .select(*POSITION, "actual_type", training.alias("training"), _clues().alias("clues"))
     )
     clues = rows.select(*POSITION, "actual_type", "training", F.explode("clues").alias("clue"))
     rules = (
@@ -67,4 +69,5 @@ def _clues() -> Column:
     words = F.col("words")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, other: F.concat_ws(" ", one, other))
     size = F.concat(F.lit("#"), F.floor(2 * F.log2(to_number(F.col("payment")))))
-    return F.array_distinct(F.transform(F.concat(words, pairs, F.array(size, F.lit(""))), lambda clue: F.xxhash64(clue)))
+    clues = F.concat(words, pairs, F.array(size, F.lit("")))
+    return F.array_distinct(F.transform(clues, lambda clue: F.xxhash64(clue)))

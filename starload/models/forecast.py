@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import month_number, month_start
 from starload.functions.numbers import or_zero
-from starload.reports.spend import stored_expenses
 from starload.scratch import pin_and_measure
+from starload.warehouse.schema import EXPENSE_FACTS
+from starload.warehouse.stored import read_stored
 
 # A branch's level comes from this many months before the forecast.
 _LEVEL_MONTHS = 12
@@ -28,10 +29,10 @@ def forecast_spend(facts: DataFrame, horizon: int = 3, hold_out: bool = True) ->
     With ``hold_out`` these are the table's last months, whose facts then only fill
     ``actual_spent``. Without it they are the months that follow.
     """
-    months, found = pin_and_measure(
-        facts.groupBy("branch_id", month_start("date_id")).agg(F.sum("amount_spent").alias("spent"), F.count("*").alias("n")),
-        last=F.max("month_start"),
+    months = facts.groupBy("branch_id", month_start("date_id")).agg(
+        F.sum("amount_spent").alias("spent"), F.count("*").alias("n")
     )
+    months, found = pin_and_measure(months, last=F.max("month_start"))
     first_month = F.add_months(F.lit(found["last"] or date.today()), 1 - horizon if hold_out else 1)
     # Steps count months from the first forecast one, so training months have negative steps.
     months = months.withColumn("step", month_number("month_start") - month_number(first_month))
@@ -59,7 +60,7 @@ def forecast_spend(facts: DataFrame, horizon: int = 3, hold_out: bool = True) ->
 
 def forecast_branch_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last three stored months, beside what was really spent then and a year before."""
-    return forecast_spend(stored_expenses(spark, data_dir))
+    return forecast_spend(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def _seasons(months: DataFrame) -> list[float]:

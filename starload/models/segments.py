@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import or_zero
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
-from starload.reports.spend import stored_expenses
 from starload.scratch import pin
 from starload.session import side_by_side
+from starload.warehouse.schema import EXPENSE_FACTS
+from starload.warehouse.stored import read_stored
 
 
 def segment_branches(facts: DataFrame, n_segments: int = 4, restarts: int = 6) -> DataFrame:
@@ -26,10 +27,11 @@ def segment_branches(facts: DataFrame, n_segments: int = 4, restarts: int = 6) -
     counts = pin(facts.groupBy("branch_id", "expense_type_id").count())
     axes = number_rows(counts.select("expense_type_id").distinct(), ["expense_type_id"], "axis", start=0)
     n_axes = axes.count()
+    mix = F.map_from_entries(F.collect_list(F.struct("axis", "count")))
     profiles = pin(
         lookup(counts, axes, ["expense_type_id"])
         .groupBy("branch_id")
-        .agg(F.sum("count").alias("n_facts"), F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("mix"))
+        .agg(F.sum("count").alias("n_facts"), mix.alias("mix"))
         .withColumn("shares", F.transform(F.sequence(F.lit(0), F.lit(n_axes - 1)), _share))
         .select("branch_id", "n_facts", "shares")
     )
@@ -43,7 +45,7 @@ def segment_branches(facts: DataFrame, n_segments: int = 4, restarts: int = 6) -
 
 def branch_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the branches into four peer groups, within which their spend can fairly be compared."""
-    return segment_branches(stored_expenses(spark, data_dir))
+    return segment_branches(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def _share(axis: Column) -> Column:

@@ -14,8 +14,10 @@ from starload.functions.dates import on_days
 from starload.functions.numbers import or_zero
 from starload.operators.dedup import distinct_days
 from starload.operators.joins import lookup
-from starload.reports.stock import listings, product_history, stored_stock
+from starload.reports.stock import listings, product_history
 from starload.scratch import pin_and_measure
+from starload.warehouse.schema import INVENTORY_FACTS
+from starload.warehouse.stored import read_stored
 
 # A situation's rate starts from the overall one, with the weight of this many examples.
 _PRIOR_WEIGHT = 5
@@ -28,17 +30,19 @@ def stockout_chances(facts: DataFrame, held_out_dates: int = 4) -> DataFrame:
     training = ~on_days("next_date", distinct_days(facts, "date_id")[::-1][:held_out_dates])
     # A rise hides what was used, and an empty shelf can't go down, so neither tells the pace.
     used = F.when((F.col("before") > 0) & (F.col("before") >= level), F.col("before") - level)
+    listed_next = F.lead("date_id").over(history) == F.col("next_date")
     examples = (
         listings(facts)
         .withColumn("before", F.lag(level).over(history))
-        .withColumn("out_next", F.when(F.lead("date_id").over(history) == F.col("next_date"), F.lead(level).over(history) == 0))
+        .withColumn("out_next", F.when(listed_next, F.lead(level).over(history) == 0))
         .withColumn("pace", F.avg(used).over(history))
         .dropna(subset=["out_next"])
         .select("branch_id", "product_id", "date_id", level, "out_next", training.alias("training"), *_situation())
     )
     examples, overall = pin_and_measure(examples, share=F.avg(F.when(F.col("training"), F.col("out_next").cast("int"))))
     situation = ["cover_band", "level_band"]
-    rates = examples.where("training").groupBy(*situation).agg(F.count("*").alias("n"), F.count_if("out_next").alias("n_out"))
+    situations = examples.where("training").groupBy(*situation)
+    rates = situations.agg(F.count("*").alias("n"), F.count_if("out_next").alias("n_out"))
     prior = 0.5 if overall["share"] is None else overall["share"]
     probability = (or_zero("n_out") + _PRIOR_WEIGHT * prior) / (or_zero("n") + _PRIOR_WEIGHT)
     return lookup(examples.where("NOT training"), rates, situation).select(
@@ -48,7 +52,7 @@ def stockout_chances(facts: DataFrame, held_out_dates: int = 4) -> DataFrame:
 
 def predict_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate stockout chances for the latest stored snapshots, beside what really happened."""
-    return stockout_chances(stored_stock(spark, data_dir))
+    return stockout_chances(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def _situation() -> tuple[Column, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -30,6 +31,11 @@ def first_appearances(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return keep_first(rows.select(*keys, *order), keys, order)
 
 
+def count_by_day(rows: DataFrame, column: str) -> Counter[date]:
+    """How many rows each day of a date column has. The calendar bounds the result, not the data."""
+    return Counter(dict(rows.groupBy(column).count().collect()))
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
-    """The days that a date column holds, in order. The calendar bounds the list, not the data."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+    """The days that a date column holds, in order."""
+    return sorted(day for day in count_by_day(rows, column) if day is not None)

@@ -1,4 +1,4 @@
-"""Building dimensions from rows, and swapping natural keys for surrogate ids."""
+"""Building dimensions from rows, and finding the surrogate ids of natural keys."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import calendar_parts
 from starload.operators.dedup import first_appearances
-from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
 
 
@@ -23,9 +22,10 @@ def describe_days(days: DataFrame) -> DataFrame:
     return days.withColumns(calendar_parts(F.col("date_id")))
 
 
-def attach_ids(rows: DataFrame, members: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """Give each row the id of its member, or null if there is none.
+def match_ids(members: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Give each of the distinct ``members`` its id in the ``stored`` dimension, or null if it has none.
 
-    A member stored under several ids gives the smallest, so no row is ever multiplied.
+    A member stored under several ids gets the smallest. Both sides of the join thus have one
+    row per key: no row is multiplied and no key is hot.
     """
-    return lookup(rows, members.groupBy(*keys).agg(F.min(id_column).alias(id_column)), keys)
+    return members.join(stored.groupBy(*keys).agg(F.min(id_column).alias(id_column)), list(keys), "left")

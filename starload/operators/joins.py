@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from starload.functions.numbers import or_zero
 from starload.scratch import pin_and_measure
 from starload.session import shuffle_width
 
@@ -75,19 +76,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def pin_and_weigh(table: DataFrame) -> tuple[DataFrame, int]:
     """Pin a table and tell how many bytes it takes uncompressed; 0 means that it is empty."""
-    pinned, measured = pin_and_measure(table, n_bytes=F.sum(row_bytes(table)))
-    return pinned, measured["n_bytes"] or 0
+    pinned, measured = pin_and_measure(table, n_bytes=total_bytes(table))
+    return pinned, measured["n_bytes"]
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """About how many bytes a row takes in a hash table."""
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how many bytes the table's rows take in a hash table."""
     size = F.lit(16 + 8 * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            size += or_zero(F.octet_length(field.name))
         elif isinstance(field.dataType, (StructType, ArrayType, MapType)):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+            size += or_zero(F.octet_length(F.to_json(field.name)))
+    return or_zero(F.sum(size))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

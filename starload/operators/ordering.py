@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.scratch import pin
+from starload.scratch import pin, pin_and_measure
 
 _SLICE = "_slice"
 _WHOLE_NUMBER = "decimal(38,0)"
@@ -25,8 +25,9 @@ _ROWS_PER_PARTITION = 1 << 33
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number the rows from ``start`` without gaps, following ``order``, which must have no ties."""
     place = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_PARTITION - 1)
-    slices = pin(_sliced(rows, order).sortWithinPartitions(*order).withColumn(name, place))
-    before, _ = _carried_sum(slices, F.lit(1))
+    numbered = _sliced(rows, order).sortWithinPartitions(*order).withColumn(name, place)
+    slices, measured = pin_and_measure(numbered, several=F.max(_SLICE) > 0)
+    before = _carried_sum(slices, F.lit(1))[0] if measured["several"] else F.lit(0)
     return slices.withColumn(name, F.col(name) + before.cast("bigint") + start).drop(_SLICE)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Key = TypeVar("Key")
+
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows, such as log lines, as a frame. Going through Arrow spares starting Python workers."""
@@ -25,6 +28,13 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def row_counts(frames: Mapping[Key, DataFrame]) -> dict[Key, int]:
+    """The number of rows of each frame, all counted in one job."""
+    rows = union_by_name(frame.select(F.lit(number).alias("frame")) for number, frame in enumerate(frames.values()))
+    counts = dict(rows.groupBy("frame").count().collect())
+    return {key: counts.get(number, 0) for number, key in enumerate(frames)}
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail, naming ``what``, unless ``rows`` has all of the columns."""
     missing = [name for name in columns if name not in rows.columns]

@@ -60,12 +60,14 @@ def _candidates(examples: DataFrame, threshold: float) -> DataFrame:
 
 
 def _measured(candidates: DataFrame, examples: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose exact similarity reaches the threshold."""
     items = examples.select("kind", "item")
     n_shared = F.count("*")
+    n_either = F.max(F.col("size_a") + F.col("size_b")) - n_shared
     return (
         tiled_join(candidates, items.toDF("kind_a", "item"), ["kind_a"])
         .join(items.toDF("kind_b", "item"), ["kind_b", "item"], "left_semi")
         .groupBy("kind_a", "kind_b")
-        .agg(n_shared.alias("n_shared"), (n_shared / (F.max(F.col("size_a") + F.col("size_b")) - n_shared)).alias("similarity"))
+        .agg(n_shared.alias("n_shared"), (n_shared / n_either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

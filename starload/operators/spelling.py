@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup, row_bytes, tiled_join
+from starload.operators.joins import lookup, tiled_join, total_bytes
 from starload.operators.rows import union_by_name
 from starload.scratch import pin, pin_and_measure
 
@@ -91,9 +91,9 @@ def _crowded_buckets(entries: DataFrame) -> tuple[DataFrame, int, bool]:
         .where(F.col("comparisons") > _COMPARISONS_PER_BUCKET)
     )
     crowded, measured = pin_and_measure(
-        crowded, n_bytes=F.sum(row_bytes(crowded)), n_final=F.count_if(F.col("width") <= MAX_EDITS)
+        crowded, n_bytes=total_bytes(crowded), n_final=F.count_if(F.col("width") <= MAX_EDITS)
     )
-    return crowded.select("bucket"), measured["n_bytes"] or 0, measured["n_final"] > 0
+    return crowded.select("bucket"), measured["n_bytes"], measured["n_final"] > 0
 
 
 def _sides(entries: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

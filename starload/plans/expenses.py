@@ -14,25 +14,22 @@ from starload.functions.numbers import to_number
 from starload.functions.text import strip, title_case
 from starload.operators.dedup import keep_first
 from starload.operators.rows import all_null, any_null, first_that_applies, with_columns_once, with_optional_cells
-from starload.sources.tables import POSITION, ROW_TAGS, read_sheet_rows
+from starload.sources.tables import POSITION, ROW_TAGS, expense_rows
 
 REQUIRED_CELLS = ("expense_type", "transaction_date", "payment")
 OPTIONAL_CELLS = ("particulars", "transacted_by")
 
 
-def normalized_name(cell: str) -> Column:
-    """A type or clerk with padding and case evened out, so that its spellings become equal."""
-    return title_case(strip(F.col(cell)))
-
-
 def normalize_text(raw: DataFrame) -> DataFrame:
-    """Add ``expense_name``, and tidy the optional text cells, which the rows need not have."""
-    return with_optional_cells(raw, OPTIONAL_CELLS).withColumns(
-        {
-            "expense_name": normalized_name("expense_type"),
-            "particulars": strip(F.col("particulars")),
-            "transacted_by": normalized_name("transacted_by"),
-        }
+    """Even out padding and case, so that the spellings of one type or clerk become equal.
+
+    Adds ``expense_name`` and tidies the optional text cells, which the rows need not have.
+    """
+    cells = {"expense_name": "expense_type", "particulars": "particulars", "transacted_by": "transacted_by"}
+    return (
+        with_optional_cells(raw, OPTIONAL_CELLS)
+        .withColumns({name: strip(F.col(cell)) for name, cell in cells.items()})
+        .withColumns({name: title_case(F.col(name)) for name in ("expense_name", "transacted_by")})
     )
 
 
@@ -57,9 +54,8 @@ def screen_expenses(raw: DataFrame) -> DataFrame:
         "reason": F.when(all_null(cells), "blank").otherwise(flaw),
         "raw_cells": F.struct(*cells),
     }
-    return normalize_text(parsed.withColumns(verdict)).select(
-        *ROW_TAGS, "expense_name", "transaction_ts", F.col("_amount").alias("payment"), *OPTIONAL_CELLS, *extras, *verdict
-    )
+    cleaned = ["expense_name", "transaction_ts", F.col("_amount").alias("payment"), *OPTIONAL_CELLS, *extras]
+    return normalize_text(parsed.withColumns(verdict)).select(*ROW_TAGS, *cleaned, *verdict)
 
 
 def valid_expenses(raw: DataFrame) -> DataFrame:
@@ -83,10 +79,6 @@ def transaction_day() -> Column:
     return F.col("transaction_ts").cast("date").alias("date_id")
 
 
-def expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_sheet_rows(spark, data_dir, "expense_rows")
-
-
 def normalize_expense_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied type, particulars and clerk of every raw row."""
     return normalize_text(expense_rows(spark, data_dir)).select(*POSITION, "expense_name", *OPTIONAL_CELLS)

@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import month_start
+from starload.functions.dates import month_start, on_days
 from starload.functions.text import fingerprint
-from starload.operators.dedup import keep_first
-from starload.operators.dimensions import attach_ids
-from starload.plans.etl import backlog_and_newest_run
-from starload.plans.expenses import expense_identity, expense_rows, valid_expenses
+from starload.operators.dedup import distinct_days, keep_first
+from starload.plans.expenses import expense_identity, valid_expenses
 from starload.plans.feeds import EXPENSES, INVENTORY
-from starload.plans.inventory import inventory_rows
-from starload.plans.merging import adopt_stored_tables, merge_members
+from starload.plans.merging import merge_members
 from starload.scratch import spooled
-from starload.sources.tables import POSITION, ROW_TAGS, SOURCE_ORDER, read_table
+from starload.sources.tables import SOURCE_ORDER, expense_rows, inventory_rows
 from starload.warehouse.base import Warehouse
-from starload.warehouse.parquet import ParquetWarehouse, scratch_warehouse
-from starload.warehouse.schema import PRODUCTS, Table
+from starload.warehouse.parquet import ParquetWarehouse, open_warehouse
+from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS, Table
+from starload.warehouse.stored import adopt_stored_tables, read_stored
 
 LEDGER = Table(
     "expense_ledger",
     "fingerprint binary, file_id bigint, row_no bigint, run_date date, branch_id bigint, "
     "expense_name string, transaction_ts timestamp_ntz, payment double",
 )
-# The later runs that brought a ledger expense again.
+# The other runs that brought a ledger expense again.
 LEDGER_REPEATS = Table("expense_ledger_repeats", "fingerprint binary, run_date date")
 CURRENT_STOCK = Table("current_stock", "branch_id bigint, product_id bigint, as_of_date date, stock_level bigint")
 MONTHLY_SPEND = Table(
@@ -41,15 +39,15 @@ def extend_ledger(warehouse: ParquetWarehouse, raw: DataFrame) -> int:
     that saw it. The ledger holds it once, under a fingerprint of its branch and cells.
     """
     valid = valid_expenses(raw)
-    marked = valid.select(
-        fingerprint(*expense_identity(valid)).alias("fingerprint"), *ROW_TAGS, "expense_name", "transaction_ts", "payment"
-    )
-    sighting = ["fingerprint", "run_date"]
-    with spooled(keep_first(marked, sighting, POSITION)) as sightings:
-        firsts = keep_first(sightings, ["fingerprint"], SOURCE_ORDER)
-        n_new = warehouse.append(LEDGER, firsts.join(warehouse.read(LEDGER), "fingerprint", "left_anti"))
-        noted = warehouse.read(LEDGER).select(*sighting).union(warehouse.read(LEDGER_REPEATS))
-        warehouse.append(LEDGER_REPEATS, sightings.join(noted, sighting, "left_anti"))
+    marked = LEDGER.conform(valid.withColumn("fingerprint", fingerprint(*expense_identity(valid))))
+    # However many copies an expense has, its set holds each run once.
+    expenses = keep_first(marked, ["fingerprint"], SOURCE_ORDER, runs=F.collect_set("run_date"))
+    entered = warehouse.read(LEDGER).select("fingerprint", F.col("run_date").alias("entered_on"))
+    with spooled(expenses.join(entered, "fingerprint", "left")) as matched:
+        n_new = warehouse.append(LEDGER, matched.where(F.isnull("entered_on")))
+        other_runs = F.array_remove("runs", F.coalesce("entered_on", "run_date"))
+        repeats = matched.select("fingerprint", F.explode(other_runs).alias("run_date"))
+        warehouse.append(LEDGER_REPEATS, repeats.join(warehouse.read(LEDGER_REPEATS), repeats.columns, "left_anti"))
     return n_new
 
 
@@ -64,7 +62,7 @@ def merge_stock_facts(warehouse: ParquetWarehouse, facts: DataFrame) -> None:
     counts = CURRENT_STOCK.conform(facts.withColumnRenamed("date_id", "as_of_date"))
     latest = (
         counts.union(warehouse.read(CURRENT_STOCK))
-        .groupBy("branch_id", "product_id")
+        .groupBy("product_id", "branch_id")
         .agg(F.max(F.struct("as_of_date", "stock_level")).alias("latest"))
     )
     warehouse.replace(CURRENT_STOCK, latest.select("branch_id", "product_id", "latest.*"))
@@ -73,9 +71,8 @@ def merge_stock_facts(warehouse: ParquetWarehouse, facts: DataFrame) -> None:
 def merge_snapshots(warehouse: ParquetWarehouse, raw: DataFrame) -> None:
     """Clean raw inventory rows, store their new products, and upsert their counts."""
     with spooled(INVENTORY.entries(raw)) as entries:
-        merge_members(warehouse, PRODUCTS, entries)
-        products = warehouse.read(PRODUCTS.table)
-        merge_stock_facts(warehouse, attach_ids(entries, products, PRODUCTS.keys, PRODUCTS.id_column))
+        products = merge_members(warehouse, PRODUCTS, entries)
+        merge_stock_facts(warehouse, products.attach_ids(entries))
 
 
 def add_to_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id: str) -> bool:
@@ -85,11 +82,13 @@ def add_to_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id:
     """
     if warehouse.has_load(MONTHLY_SPEND, load_id):
         return False
-    stored = warehouse.read(MONTHLY_SPEND).withColumn("spent_before", F.col("total_spent")).drop("change_kind")
-    new = facts.select("branch_id", month_start("date_id"), F.lit(1), "amount_spent", F.lit(None))
+    stored = warehouse.read(MONTHLY_SPEND).withColumn("spent_before", F.col("total_spent"))
+    new = facts.select(
+        "branch_id", month_start("date_id"), F.lit(1).alias("n_facts"), F.col("amount_spent").alias("total_spent")
+    )
     n_stored, n_new = F.count("spent_before"), F.count_if(F.isnull("spent_before"))
     summary = (
-        stored.union(new)
+        stored.unionByName(new, allowMissingColumns=True)
         .groupBy("branch_id", "month_start")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_facts", "total_spent", "spent_before")),
@@ -100,25 +99,33 @@ def add_to_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id:
     return True
 
 
-def load_new_expenses_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a ledger from the backlog of runs, continue it with the newest run, and return it."""
-    warehouse = scratch_warehouse(spark)
-    for raw in backlog_and_newest_run(expense_rows(spark, data_dir)):
-        extend_ledger(warehouse, raw)
+def add_runs_to_monthly_spend(warehouse: ParquetWarehouse, raw: DataFrame) -> None:
+    """Clean and add those runs of raw expense rows that the summary lacks. A load's id lists its runs."""
+    applied = {run for load_id in warehouse.load_ids(MONTHLY_SPEND) for run in load_id.split()}
+    if runs := [run for run in distinct_days(raw, "run_date") if str(run) not in applied]:
+        entries = EXPENSES.entries(raw.where(on_days("run_date", runs)))
+        add_to_monthly_spend(warehouse, entries, load_id=" ".join(map(str, runs)))
+
+
+def load_new_expenses_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start or continue a ledger that holds each expense once, and return it."""
+    warehouse = open_warehouse(spark, output_dir)
+    extend_ledger(warehouse, expense_rows(spark, data_dir))
     return read_ledger(warehouse)
 
 
-def upsert_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's latest count of each product, from the stored facts and the new snapshots."""
-    warehouse = adopt_stored_tables(scratch_warehouse(spark), data_dir, PRODUCTS.table)
-    merge_stock_facts(warehouse, read_table(spark, data_dir, "stored_inventory_facts"))
+def upsert_current_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each branch's latest count of each product, from the stored facts and the new snapshots."""
+    warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, PRODUCTS.table)
+    if not warehouse.exists(CURRENT_STOCK):
+        merge_stock_facts(warehouse, read_stored(spark, data_dir, INVENTORY_FACTS))
     merge_snapshots(warehouse, inventory_rows(spark, data_dir))
     return warehouse.read(CURRENT_STOCK)
 
 
-def refresh_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary of the stored facts, restated by the new expenses however late they are."""
-    warehouse = scratch_warehouse(spark)
-    add_to_monthly_spend(warehouse, read_table(spark, data_dir, "stored_expense_facts"), "stored_expense_facts")
-    add_to_monthly_spend(warehouse, EXPENSES.entries(expense_rows(spark, data_dir)), "expense_rows")
+def refresh_monthly_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restate the monthly summary of the stored facts by the new expenses, however late they are."""
+    warehouse = open_warehouse(spark, output_dir)
+    add_to_monthly_spend(warehouse, read_stored(spark, data_dir, EXPENSE_FACTS), load_id="stored")
+    add_runs_to_monthly_spend(warehouse, expense_rows(spark, data_dir))
     return warehouse.read(MONTHLY_SPEND)

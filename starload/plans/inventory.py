@@ -9,7 +9,7 @@ from starload.functions.numbers import or_zero, to_number, to_whole_number
 from starload.functions.text import strip
 from starload.operators.dedup import keep_first
 from starload.operators.rows import all_null, any_null, first_that_applies, with_columns_once
-from starload.sources.tables import POSITION, ROW_TAGS, read_sheet_rows
+from starload.sources.tables import POSITION, ROW_TAGS, inventory_rows
 
 CELLS = ("description", "unit_cost", "qty_out_stock")
 # A branch counts each product once per run.
@@ -63,10 +63,6 @@ def kept_counts(raw: DataFrame) -> DataFrame:
     return keep_first(valid_counts(raw), COUNT_KEY, POSITION, n_copies=F.count("*"))
 
 
-def inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_sheet_rows(spark, data_dir, "inventory_rows")
-
-
 def coerce_inventory_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and quantity of every raw row, and whether each was a number."""
     numbers = coerce_numbers(inventory_rows(spark, data_dir))

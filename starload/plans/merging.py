@@ -6,122 +6,144 @@ therefore adds nothing, which is what lets a failed load simply be started again
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.dedup import first_appearances
-from starload.operators.dimensions import describe_days
-from starload.operators.joins import missing_from
+from starload.operators.dedup import count_by_day, first_appearances
+from starload.operators.dimensions import describe_days, match_ids
+from starload.operators.joins import lookup, missing_from, total_bytes
 from starload.operators.ordering import number_rows
-from starload.operators.rows import constant_rows, union_by_name
-from starload.plans.expenses import expense_rows, transaction_day, valid_expenses
-from starload.plans.inventory import inventory_rows, valid_counts
-from starload.scratch import pin
-from starload.sources.tables import SOURCE_ORDER, read_table, table_path
-from starload.warehouse.base import Warehouse
-from starload.warehouse.parquet import ParquetWarehouse, scratch_warehouse
-from starload.warehouse.schema import (
-    CALENDAR,
-    EXPENSE_FACTS,
-    EXPENSE_TYPES,
-    INVENTORY_FACTS,
-    PRODUCTS,
-    STAGED_DATES,
-    Dimension,
-    Table,
+from starload.operators.rows import union_by_name
+from starload.plans.expenses import transaction_day, valid_expenses
+from starload.plans.feeds import EXPENSES, INVENTORY, Feed
+from starload.plans.inventory import valid_counts
+from starload.scratch import pin_and_measure
+from starload.sources.tables import SOURCE_ORDER, expense_rows, inventory_rows
+from starload.warehouse.base import LoadError, Warehouse
+from starload.warehouse.parquet import open_warehouse
+from starload.warehouse.schema import CALENDAR, STAGED_DATES, Dimension, Table
+from starload.warehouse.stored import adopt_stored_tables
+
+MERGE_LOG = Table(
+    "merge_log", "logged_at timestamp, feed string, table_name string, n_staged bigint, n_inserted bigint"
 )
 
-# The input table that holds what earlier loads left of each warehouse table.
-STORED_TABLES = {
-    EXPENSE_TYPES.table: "stored_expense_types",
-    PRODUCTS.table: "stored_products",
-    CALENDAR: "stored_dates",
-    EXPENSE_FACTS: "stored_expense_facts",
-    INVENTORY_FACTS: "stored_inventory_facts",
-}
-
-_MERGE_COUNTS = "feed string, table_name string, n_staged bigint, n_inserted bigint"
-MERGE_LOG = Table("merge_log", f"logged_at timestamp, {_MERGE_COUNTS}")
-
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did. Both frames tell the ``run_date`` in which each row first appeared."""
+    """What a merge did."""
 
     table: Table
     staged: DataFrame
-    inserted: DataFrame
+    """The staged rows, of which those with ``is_new`` were inserted."""
     n_staged: int
-    n_inserted: int
-    highest_id_before: int = 0
+    inserted: Counter[date]
+    """How many of the inserted rows first appeared in each run."""
+
+    @property
+    def n_inserted(self) -> int:
+        return self.inserted.total()
+
+
+@dataclass(frozen=True)
+class MemberMerge(Merge):
+    """A merge into a dimension with ids. Every staged member carries its id."""
 
+    dimension: Dimension
+    staged_bytes: int
+    highest_id_before: int
 
-def merge_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> Merge:
+    def attach_ids(self, rows: DataFrame) -> DataFrame:
+        """Give the merged rows their ids. This joins only the load's own members, not the whole dimension."""
+        ids = self.staged.select(self.dimension.id_column, *self.dimension.keys, self.dimension.member_hash())
+        return lookup(rows, ids, self.dimension.keys, table_bytes=self.staged_bytes)
+
+
+def merge_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> MemberMerge:
     """Stage the members among cleaned rows, and insert the new ones after the highest stored id."""
+    id_column, keys = dimension.id_column, dimension.keys
     stored = warehouse.read(dimension.table)
     n_staged, highest_id = warehouse.together(
-        lambda: warehouse.replace(dimension.staging, first_appearances(rows, dimension.keys, SOURCE_ORDER)),
-        lambda: stored.agg(F.max(dimension.id_column)).first()[0] or 0,
+        lambda: warehouse.replace(dimension.staging, first_appearances(rows, keys, SOURCE_ORDER)),
+        lambda: stored.agg(F.max(id_column)).first()[0] or 0,
+    )
+    staged = match_ids(warehouse.read(dimension.staging), stored, keys, id_column)
+    staged, measured = pin_and_measure(
+        staged.withColumn("is_new", F.isnull(id_column)), n_bytes=total_bytes(staged), n_new=F.count_if("is_new")
     )
-    staged = warehouse.read(dimension.staging)
-    new = number_rows(missing_from(staged, stored, dimension.keys), SOURCE_ORDER, dimension.id_column, highest_id + 1)
-    return Merge(dimension.table, staged, new, n_staged, warehouse.append(dimension.table, new), highest_id)
+    inserted = Counter()
+    if measured["n_new"]:
+        new = number_rows(staged.where("is_new"), SOURCE_ORDER, id_column, start=highest_id + 1)
+        _, inserted = warehouse.together(
+            lambda: _insert_members(warehouse, dimension, new), lambda: count_by_day(new, "run_date")
+        )
+        staged = staged.where("NOT is_new").unionByName(new)
+    return MemberMerge(dimension.table, staged, n_staged, inserted, dimension, measured["n_bytes"], highest_id)
 
 
 def merge_calendar(warehouse: Warehouse, rows: DataFrame) -> Merge:
     """Stage the ``date_id`` values of cleaned rows, and insert those that the calendar lacks."""
     days = rows.groupBy("date_id").agg(F.min("run_date").alias("run_date"))
     n_staged = warehouse.replace(STAGED_DATES, describe_days(days))
-    known = warehouse.read(CALENDAR).select("date_id", F.lit(True).alias("known")).distinct()
-    # Pinned, because the insert changes what is known and the other feed reuses the staging table.
-    staged = pin(warehouse.read(STAGED_DATES).join(known, "date_id", "left"))
-    new = staged.where(F.isnull("known")).drop("known")
-    return Merge(CALENDAR, staged.drop("known"), new, n_staged, warehouse.append(CALENDAR, new))
-
-
-def log_merges(warehouse: Warehouse, **merges: Merge) -> None:
-    """Record how many rows each feed's merge staged and inserted."""
-    lines = [(feed, merge.table.name, merge.n_staged, merge.n_inserted) for feed, merge in merges.items()]
-    counts = constant_rows(warehouse.spark, lines, _MERGE_COUNTS)
-    warehouse.append(MERGE_LOG, counts.withColumn("logged_at", F.current_timestamp()))
-
-
-def adopt_stored_tables(warehouse: ParquetWarehouse, data_dir: str, *tables: Table) -> ParquetWarehouse:
-    """Start warehouse tables from a data folder's stored ones, which are checked but never changed."""
-    warehouse.together(*(partial(read_table, warehouse.spark, data_dir, STORED_TABLES[table]) for table in tables))
-    for table in tables:
-        warehouse.adopt(table, table_path(data_dir, STORED_TABLES[table]))
-    return warehouse
+    stored = warehouse.read(CALENDAR).select("date_id", F.lit(False).alias("is_new")).distinct()
+    # Pinned, because the insert changes what is new and the other feed reuses the staging table.
+    staged, measured = pin_and_measure(
+        warehouse.read(STAGED_DATES).join(stored, "date_id", "left").fillna({"is_new": True}),
+        first_runs=F.collect_list(F.when(F.col("is_new"), F.col("run_date"))),
+    )
+    inserted = Counter(measured["first_runs"])
+    if inserted:
+        warehouse.append(CALENDAR, staged.where("is_new"))
+    return Merge(CALENDAR, staged, n_staged, inserted)
 
 
-def merge_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored expense types once the new ones have been inserted."""
-    return _merged_dimension(spark, data_dir, "expense", EXPENSE_TYPES, valid_expenses(expense_rows(spark, data_dir)))
+def merge_expense_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert the expense types that the stored dimension lacks, and return the whole dimension."""
+    warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, EXPENSES.dimension.table)
+    return _merged_dimension(warehouse, EXPENSES, valid_expenses(expense_rows(spark, data_dir)))
 
 
-def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored products once the new ones have been inserted. A new price makes a new product."""
-    return _merged_dimension(spark, data_dir, "inventory", PRODUCTS, valid_counts(inventory_rows(spark, data_dir)))
+def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert the pairs of name and price that the stored dimension lacks, and return the whole dimension."""
+    warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, INVENTORY.dimension.table)
+    return _merged_dimension(warehouse, INVENTORY, valid_counts(inventory_rows(spark, data_dir)))
 
 
-def merge_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar once expenses, and then inventory, have added their missing days."""
-    warehouse = adopt_stored_tables(scratch_warehouse(spark), data_dir, CALENDAR)
+def merge_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Let expenses, and then inventory, add their missing days to the stored calendar, and return it."""
+    warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, CALENDAR)
     offers = {
-        "expense": valid_expenses(expense_rows(spark, data_dir)).select("run_date", transaction_day()),
-        "inventory": valid_counts(inventory_rows(spark, data_dir)).withColumn("date_id", F.col("run_date")),
+        EXPENSES.name: valid_expenses(expense_rows(spark, data_dir)).select("run_date", transaction_day()),
+        INVENTORY.name: valid_counts(inventory_rows(spark, data_dir)).withColumn("date_id", F.col("run_date")),
     }
     merges = {feed: merge_calendar(warehouse, rows) for feed, rows in offers.items()}
-    log_merges(warehouse, **merges)
-    added = union_by_name(m.inserted.select("date_id", F.lit(feed).alias("added_by")) for feed, m in merges.items())
+    _log_merges(warehouse, merges)
+    added = union_by_name(
+        merge.staged.where("is_new").select("date_id", F.lit(feed).alias("added_by")) for feed, merge in merges.items()
+    )
     return warehouse.read(CALENDAR).join(added, "date_id", "left").fillna({"added_by": "stored"})
 
 
-def _merged_dimension(spark: SparkSession, data_dir: str, feed: str, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    warehouse = adopt_stored_tables(scratch_warehouse(spark), data_dir, dimension.table)
-    merge = merge_members(warehouse, dimension, rows)
-    log_merges(warehouse, **{feed: merge})
-    return warehouse.read(dimension.table).withColumn("is_new", F.col(dimension.id_column) > merge.highest_id_before)
+def _insert_members(warehouse: Warehouse, dimension: Dimension, new: DataFrame) -> None:
+    warehouse.append(dimension.table, new)
+    if warehouse.keeps_values_exactly:
+        return
+    # A column that rounds prices or cuts names would store a member that no later load finds again.
+    if changed := missing_from(new, warehouse.read(dimension.table), dimension.keys).first():
+        member = tuple(changed[key] for key in dimension.keys)
+        raise LoadError(f"{dimension.table.name} doesn't return a member as it was inserted: {member}")
+
+
+def _merged_dimension(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
+    merge = merge_members(warehouse, feed.dimension, rows)
+    _log_merges(warehouse, {feed.name: merge})
+    return warehouse.read(merge.table).withColumn("is_new", F.col(feed.dimension.id_column) > merge.highest_id_before)
+
+
+def _log_merges(warehouse: Warehouse, merges: dict[str, Merge]) -> None:
+    lines = [(feed, merge.table.name, merge.n_staged, merge.n_inserted) for feed, merge in merges.items()]
+    warehouse.log(MERGE_LOG, lines)

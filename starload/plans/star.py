@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.dimensions import build_dimension, describe_days
 from starload.operators.joins import lookup
-from starload.plans.expenses import expense_rows, transaction_day, valid_expenses
+from starload.plans.expenses import transaction_day, valid_expenses
 from starload.plans.feeds import EXPENSES, INVENTORY, Feed
-from starload.plans.inventory import inventory_rows, valid_counts
+from starload.plans.inventory import valid_counts
 from starload.scratch import pin
-from starload.sources.tables import SOURCE_ORDER
+from starload.sources.tables import SOURCE_ORDER, expense_rows, inventory_rows
 from starload.warehouse.schema import EXPENSE_TYPES, PRODUCTS, Dimension
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import or_zero, sum_where
 from starload.operators.dedup import keep_first
 from starload.operators.rows import union_by_name
-from starload.plans.expenses import expense_identity, expense_rows, screen_expenses
+from starload.plans.expenses import expense_identity, screen_expenses
 from starload.plans.feeds import FEEDS, Feed
-from starload.plans.inventory import COUNT_KEY, inventory_rows, valid_counts
-from starload.sources.tables import POSITION, read_sheet_rows
-from starload.warehouse.parquet import scratch_warehouse
+from starload.plans.inventory import COUNT_KEY, valid_counts
+from starload.sources.tables import POSITION, expense_rows, inventory_rows, read_sheet_rows
+from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import Table
 
 RUN_AUDIT = Table(
@@ -75,12 +75,10 @@ def conflicting_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def run_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_audit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the row counts of every run of both feeds, without loading anything."""
     counts = (count_stages(feed, read_sheet_rows(spark, data_dir, feed.rows_table)) for feed in FEEDS.values())
-    warehouse = scratch_warehouse(spark)
-    warehouse.replace(RUN_AUDIT, union_by_name(counts))
-    return warehouse.read(RUN_AUDIT)
+    return open_warehouse(spark, output_dir).save(RUN_AUDIT, union_by_name(counts))
 
 
 def reconcile_expense_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Checks of a stored star, which no database constraint protects."""
+"""Checks of a stored star, which no constraint protects, and of whether a database can hold one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,21 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import or_zero
 from starload.operators.joins import lookup
-from starload.operators.rows import union_by_name
-from starload.plans.merging import STORED_TABLES, adopt_stored_tables
+from starload.operators.rows import constant_rows, row_counts, union_by_name
+from starload.plans.inventory import valid_counts
+from starload.sources.tables import inventory_rows
 from starload.warehouse.base import Warehouse
-from starload.warehouse.parquet import scratch_warehouse
-from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, PRODUCTS, Table
+from starload.warehouse.parquet import open_warehouse
+from starload.warehouse.schema import (
+    CALENDAR,
+    EXPENSE_FACTS,
+    EXPENSE_TYPES,
+    INVENTORY_FACTS,
+    PRODUCTS,
+    SNAPSHOT_KEY,
+    Table,
+)
+from starload.warehouse.stored import STORED_TABLES, read_stored
 
 # Rows of different tables fail, so each is kept as JSON.
 INTEGRITY_FAILURES = Table("integrity_failures", "check_name string, table_name string, failing_row string")
@@ -30,47 +41,73 @@ def repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, rows.groupBy(*keys).count().where("count > 1").drop("count"), keys, "left_semi")
 
 
-def check_star(warehouse: Warehouse) -> DataFrame:
-    """Write the failing rows of every check to ``integrity_failures``, and count them per check."""
-    types, products = warehouse.read(EXPENSE_TYPES.table), warehouse.read(PRODUCTS.table)
-    expenses, stock, calendar = map(warehouse.read, (EXPENSE_FACTS, INVENTORY_FACTS, CALENDAR))
-    checks = {
-        EXPENSE_FACTS: {
-            "expense_type_missing": partial(orphans, expenses, types, "expense_type_id"),
-            "expense_date_missing": partial(orphans, expenses, calendar, "date_id"),
-        },
-        INVENTORY_FACTS: {
-            "product_missing": partial(orphans, stock, products, "product_id"),
-            "inventory_date_missing": partial(orphans, stock, calendar, "date_id"),
-            "snapshot_repeated": partial(repeats, stock, ["date_id", "branch_id", "product_id"]),
-        },
-        EXPENSE_TYPES.table: {
-            "type_id_repeated": partial(repeats, types, ["expense_type_id"]),
-            "type_repeated": partial(repeats, types, EXPENSE_TYPES.keys),
-            "type_name_null": partial(types.where, "expense_name IS NULL"),
-        },
-        PRODUCTS.table: {
-            "product_id_repeated": partial(repeats, products, ["product_id"]),
-            "product_repeated": partial(repeats, products, PRODUCTS.keys),
-            "product_name_null": partial(products.where, "product_name IS NULL"),
-        },
-    }
-    finders = [partial(_labelled, name, table, find) for table in checks for name, find in checks[table].items()]
-    warehouse.replace(INTEGRITY_FAILURES, union_by_name(warehouse.together(*finders)))
-    n_checked = union_by_name(
-        warehouse.read(table).agg(F.count("*").alias("n_checked")).withColumn("check_name", F.explode(F.lit(list(names))))
-        for table, names in checks.items()
+def check_star(warehouse: Warehouse, star: Mapping[Table, DataFrame]) -> DataFrame:
+    """Check the five tables of a star, write the failing rows to ``integrity_failures``, and count them."""
+    types, products, calendar = star[EXPENSE_TYPES.table], star[PRODUCTS.table], star[CALENDAR]
+    checks = [
+        _Check("expense_type_missing", EXPENSE_FACTS, lambda rows: orphans(rows, types, "expense_type_id")),
+        _Check("expense_date_missing", EXPENSE_FACTS, lambda rows: orphans(rows, calendar, "date_id")),
+        _Check("product_missing", INVENTORY_FACTS, lambda rows: orphans(rows, products, "product_id")),
+        _Check("inventory_date_missing", INVENTORY_FACTS, lambda rows: orphans(rows, calendar, "date_id")),
+        _Check("snapshot_repeated", INVENTORY_FACTS, lambda rows: repeats(rows, SNAPSHOT_KEY)),
+        _Check("type_id_repeated", EXPENSE_TYPES.table, lambda rows: repeats(rows, ["expense_type_id"])),
+        _Check("type_repeated", EXPENSE_TYPES.table, lambda rows: repeats(rows, EXPENSE_TYPES.keys)),
+        _Check("type_name_null", EXPENSE_TYPES.table, lambda rows: rows.where("expense_name IS NULL")),
+        _Check("product_id_repeated", PRODUCTS.table, lambda rows: repeats(rows, ["product_id"])),
+        _Check("product_repeated", PRODUCTS.table, lambda rows: repeats(rows, PRODUCTS.keys)),
+        _Check("product_name_null", PRODUCTS.table, lambda rows: rows.where("product_name IS NULL")),
+    ]
+    failures = warehouse.together(*(partial(check.failures, star[check.table]) for check in checks))
+    n_failed = warehouse.save(INTEGRITY_FAILURES, union_by_name(failures)).groupBy("check_name").count()
+    sizes = row_counts(star)
+    lines = [(check.name, sizes[check.table]) for check in checks]
+    report = constant_rows(warehouse.spark, lines, "check_name string, n_checked bigint")
+    return report.join(n_failed, "check_name", "left").select(*report.columns, or_zero("count").alias("n_failed"))
+
+
+def database_misfits(products: DataFrame, name_length: int = 255, price_decimals: int = 2) -> DataFrame:
+    """The products that a typical hand-made database table would not keep as they are.
+
+    Such a table limits the length of names, rounds prices, and compares names without case and
+    accents. One row per product as the database would see it, with the ``n_products`` that fall
+    together there. ``products`` may hold repeats.
+    """
+    stored_price = F.round("unit_price", price_decimals)
+    return (
+        products.select(*PRODUCTS.keys)
+        .distinct()
+        .groupBy(F.collate("product_name", "UNICODE_CI_AI").alias("folded"), stored_price.alias("stored_price"))
+        .agg(
+            F.min("product_name").alias("product_name"),
+            F.count("*").alias("n_products"),
+            F.bool_or(F.length("product_name") > name_length).alias("name_too_long"),
+            F.bool_or(F.col("unit_price") != stored_price).alias("price_rounded"),
+        )
+        .where("n_products > 1 OR name_too_long OR price_rounded")
+        .select("product_name", "stored_price", "n_products", "name_too_long", "price_rounded")
     )
-    n_failed = warehouse.read(INTEGRITY_FAILURES).groupBy("check_name").count()
-    report = n_checked.join(n_failed, "check_name", "left")
-    return report.select("check_name", "n_checked", or_zero("count").alias("n_failed"))
 
 
-def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before loading, the products that a database would cut, round or take for each other."""
+    return database_misfits(valid_counts(inventory_rows(spark, data_dir)))
+
+
+def star_integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the stored star's orphaned facts, reused ids, repeated or nameless members and doubled snapshots."""
-    return check_star(adopt_stored_tables(scratch_warehouse(spark), data_dir, *STORED_TABLES))
+    star = {table: read_stored(spark, data_dir, table) for table in STORED_TABLES}
+    return check_star(open_warehouse(spark, output_dir), star)
+
 
+@dataclass(frozen=True)
+class _Check:
+    name: str
+    table: Table
+    find: Callable[[DataFrame], DataFrame]
 
-def _labelled(check: str, table: Table, find: Callable[[], DataFrame]) -> DataFrame:
-    row = F.to_json(F.struct(*table.schema.names)).alias("failing_row")
-    return find().select(F.lit(check).alias("check_name"), F.lit(table.name).alias("table_name"), row)
+    def failures(self, rows: DataFrame) -> DataFrame:
+        return self.find(rows).select(
+            F.lit(self.name).alias("check_name"),
+            F.lit(self.table.name).alias("table_name"),
+            F.to_json(F.struct(*rows.columns)).alias("failing_row"),
+        )

@@ -10,12 +10,13 @@ from starload.operators.components import with_component
 from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup, tiled_join
 from starload.operators.spelling import close_matches, close_pairs
-from starload.plans.expenses import expense_identity, expense_rows, kept_expenses, valid_expenses
-from starload.plans.inventory import inventory_rows, valid_counts
+from starload.plans.expenses import expense_identity, kept_expenses, valid_expenses
+from starload.plans.inventory import valid_counts
 from starload.plans.star import dim_product
 from starload.scratch import pin
-from starload.sources.tables import read_table
-from starload.warehouse.schema import PRODUCTS
+from starload.sources.tables import expense_rows, inventory_rows
+from starload.warehouse.schema import EXPENSE_TYPES, PRODUCTS
+from starload.warehouse.stored import read_stored
 
 
 def suggest_types(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
@@ -37,16 +38,19 @@ def suggest_types(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
 def similar_products(products: DataFrame) -> DataFrame:
     """All pairs of names at one price that are at most two edits apart, ignoring case."""
     spellings = pin(products.select(*PRODUCTS.keys).distinct().withColumn("text", F.lower("product_name")))
+    # A text with several spellings matches itself, so that they get paired below.
     only_case_differs = (
-        spellings.groupBy("unit_price", "text").count().where("count > 1").select("unit_price", "text", "text", F.lit(0))
+        spellings.groupBy("unit_price", "text")
+        .count()
+        .where("count > 1")
+        .select("unit_price", "text", F.col("text").alias("match"), F.lit(0).alias("edit_distance"))
     )
-    pairs = pin(close_pairs(spellings, ["unit_price"]).union(only_case_differs))
+    pairs = pin(close_pairs(spellings, ["unit_price"]).unionByName(only_case_differs))
     for side, name in (("text", "one"), ("match", "other")):
         spelt = spellings.select("unit_price", F.col("text").alias(side), F.col("product_name").alias(name))
         pairs = tiled_join(pairs, spelt, ["unit_price", side])
-    return pairs.where("edit_distance > 0 OR one < other").select(
-        "unit_price", F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b"), "edit_distance"
-    )
+    name_a, name_b = F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b")
+    return pairs.where("edit_distance > 0 OR one < other").select("unit_price", name_a, name_b, "edit_distance")
 
 
 def group_into_families(products: DataFrame) -> DataFrame:
@@ -88,7 +92,8 @@ def chain_files(raw: DataFrame) -> DataFrame:
 
 def match_new_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a stored type for each new name that looks like a misspelling, before it is loaded."""
-    return suggest_types(kept_expenses(expense_rows(spark, data_dir)), read_table(spark, data_dir, "stored_expense_types"))
+    cleaned = kept_expenses(expense_rows(spark, data_dir))
+    return suggest_types(cleaned, read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:

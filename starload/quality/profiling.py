@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from starload.functions.dates import to_timestamp
 from starload.functions.numbers import or_zero, sum_where, to_number, to_whole_number
 from starload.functions.text import strip
-from starload.operators.joins import lookup
-from starload.operators.rows import constant_rows, union_by_name, with_columns_once
-from starload.plans.expenses import expense_rows
+from starload.operators.rows import constant_rows, union_by_name
 from starload.plans.feeds import FEEDS
-from starload.plans.inventory import inventory_rows
-from starload.sources.tables import POSITION, ROW_TAGS, read_sheet_rows
+from starload.sources.tables import ROW_TAGS, expense_rows, inventory_rows, read_sheet_rows
 
 # The sketch's counts are off by at most 3.5 / 4096 of a column's bad cells. Reporting from 0.75%
 # thus finds every value with 1% and none under 0.5%, and 200 places hold all that can qualify.
@@ -23,6 +20,9 @@ _SKETCH_SIZE = 4096
 _SKETCH_PLACES = 200
 _REPORTED_SHARE = 0.0075
 
+_EXPENSE_PARSERS = {"transaction_date": to_timestamp, "payment": to_number}
+_INVENTORY_PARSERS = {"unit_cost": to_number, "qty_out_stock": to_whole_number}
+
 
 def profile_cells(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """One row per text column: its nulls, blanks, padding, variety, length and commonest value.
@@ -52,34 +52,18 @@ def frequent_bad_cells(rows: DataFrame, parsers: Mapping[str, Callable[[Column],
 
     Tasks exchange one small sketch per column, however many different bad values there are.
     """
-    rejected = rows.select(*(F.when(parse(F.col(name)).isNull(), F.col(name)).alias(name) for name, parse in parsers.items()))
-    bad_cells = rejected.select(F.explode(F.create_map(*(c for name in parsers for c in (F.lit(name), F.col(name))))))
+    rejected = [F.when(parse(F.col(name)).isNull(), F.col(name)) for name, parse in parsers.items()]
+    by_column = F.map_from_arrays(F.lit(list(parsers)), F.array(*rejected))
     return (
-        bad_cells.dropna()
-        .groupBy(F.col("key").alias("column_name"))
+        rows.select(F.explode(by_column).alias("column_name", "value"))
+        .dropna()
+        .groupBy("column_name")
         .agg(F.expr(f"approx_top_k(value, {_SKETCH_PLACES}, {_SKETCH_SIZE})").alias("top"), F.count("*").alias("n_bad"))
         .select("column_name", F.inline("top").alias("cell_text", "approx_count"), "n_bad")
         .where(F.col("approx_count") >= _REPORTED_SHARE * F.col("n_bad"))
     )
 
 
-def day_first_repairs(raw: DataFrame) -> DataFrame:
-    """The dates that month-first reading loses or gets wrong, in branches that write the day first.
-
-    A branch does so when more of its dates make sense only day first than only month first.
-    """
-    cell = F.col("transaction_date")
-    readings = with_columns_once(
-        raw.where(cell.contains("/")),
-        {"plain_date": to_timestamp(cell).cast("date"), "repaired_date": to_timestamp(cell, day_first=True).cast("date")},
-    )
-    # Cells that read both ways count on both sides and cancel out.
-    votes = readings.groupBy("branch_id").agg((F.count("repaired_date") - F.count("plain_date")).alias("lead"))
-    misread = readings.where(F.isnotnull("repaired_date") & ~F.equal_null("plain_date", "repaired_date"))
-    repairs = lookup(misread, votes.where("lead > 0"), ["branch_id"], "left_semi")
-    return repairs.select(*POSITION, "branch_id", "plain_date", "repaired_date")
-
-
 def profile_raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every sheet column of both feeds."""
     profiles = []
@@ -91,12 +75,6 @@ def profile_raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest unreadable dates, payments, costs and quantities."""
-    expenses = frequent_bad_cells(expense_rows(spark, data_dir), {"transaction_date": to_timestamp, "payment": to_number})
-    parsers = {"unit_cost": to_number, "qty_out_stock": to_whole_number}
-    return expenses.union(frequent_bad_cells(inventory_rows(spark, data_dir), parsers))
-
-
-def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expense dates of day-first branches that a load misreads, with the right day."""
-    return day_first_repairs(expense_rows(spark, data_dir))
+    """Find the commonest unreadable dates, payments, costs and quantities."""
+    expenses = frequent_bad_cells(expense_rows(spark, data_dir), _EXPENSE_PARSERS)
+    return expenses.union(frequent_bad_cells(inventory_rows(spark, data_dir), _INVENTORY_PARSERS))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup
-from starload.plans.expenses import expense_identity, expense_rows, screen_expenses
-from starload.plans.inventory import CLEANED_COLUMNS, COUNT_KEY, inventory_rows, screen_inventory
-from starload.sources.tables import POSITION, ROW_TAGS
+from starload.plans.expenses import expense_identity, screen_expenses
+from starload.plans.inventory import CLEANED_COLUMNS, COUNT_KEY, screen_inventory
+from starload.sources.tables import POSITION, ROW_TAGS, expense_rows, inventory_rows
 from starload.warehouse.base import Warehouse
-from starload.warehouse.parquet import scratch_warehouse
+from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import Table
 
 
@@ -40,15 +40,17 @@ def sort_out_inventory(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return _quarantine(warehouse, "quarantined_inventory", flagged, "dropped")
 
 
-def quarantine_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense row that a load drops, and why."""
-    quarantined = sort_out_expenses(scratch_warehouse(spark), expense_rows(spark, data_dir))
+def quarantine_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside every expense row that a load drops, and tell why."""
+    raw = expense_rows(spark, data_dir)
+    quarantined = sort_out_expenses(open_warehouse(spark, output_dir), raw)
     return quarantined.select(*POSITION, "branch_id", "reason", "kept_file_id", "kept_row_no")
 
 
-def quarantine_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inventory row that a load drops or zeroes, and why."""
-    quarantined = sort_out_inventory(scratch_warehouse(spark), inventory_rows(spark, data_dir))
+def quarantine_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside every inventory row that a load drops or zeroes, and tell why."""
+    raw = inventory_rows(spark, data_dir)
+    quarantined = sort_out_inventory(open_warehouse(spark, output_dir), raw)
     return quarantined.select(*POSITION, "branch_id", "reason", "dropped")
 
 
@@ -60,11 +62,10 @@ def _keep_firsts(
     Only the few groups with several rows are joined back, so most rows are shuffled just once.
     """
     kept = keep_first(screened.where("valid").select(*columns), key, POSITION, n_copies=F.count("*"))
-    table = Table.shaped_like(name, kept)
-    warehouse.replace(table, kept)
+    kept = warehouse.save(Table.shaped_like(name, kept), kept)
     # Inside a struct, null equals null.
     group = F.struct(*key).alias("_group")
-    repeated = warehouse.read(table).where("n_copies > 1").select(group, F.struct(*POSITION).alias("_kept"))
+    repeated = kept.where("n_copies > 1").select(group, F.struct(*POSITION).alias("_kept"))
     matched = lookup(screened.withColumn("_group", F.when(F.col("valid"), group)), repeated, ["_group"])
     is_duplicate = F.col("_kept") != F.struct(*POSITION)
     return matched.withColumns(
@@ -78,6 +79,4 @@ def _keep_firsts(
 def _quarantine(warehouse: Warehouse, name: str, judged: DataFrame, *flags: str) -> DataFrame:
     rows = judged.dropna(subset=["reason"])
     rows = rows.select(*ROW_TAGS, "reason", *flags, "kept_file_id", "kept_row_no", "raw_cells.*")
-    table = Table.shaped_like(name, rows)
-    warehouse.replace(table, rows)
-    return warehouse.read(table)
+    return warehouse.save(Table.shaped_like(name, rows), rows)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import keep_first
-from starload.operators.dimensions import attach_ids
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
 from starload.operators.rows import first_that_applies, union_by_name
-from starload.plans.inventory import inventory_rows, kept_counts
-from starload.plans.merging import adopt_stored_tables, merge_members
+from starload.plans.inventory import kept_counts
+from starload.plans.merging import merge_members
 from starload.reports.stock import listings
 from starload.scratch import pin
-from starload.sources.tables import POSITION, SCHEMAS, SOURCE_ORDER, read_table
+from starload.sources.tables import POSITION, SCHEMAS, SOURCE_ORDER, inventory_rows
 from starload.warehouse.base import Warehouse
-from starload.warehouse.parquet import ParquetWarehouse, scratch_warehouse
-from starload.warehouse.schema import EXPENSE_TYPES, PRODUCTS, Dimension, Table
+from starload.warehouse.parquet import ParquetWarehouse, open_warehouse
+from starload.warehouse.schema import EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, PRODUCTS, Dimension, Table
+from starload.warehouse.stored import adopt_stored_tables, read_stored
 
 CROSSWALK = Table(
     "product_id_crosswalk",
@@ -40,17 +40,17 @@ def build_crosswalk(warehouse: ParquetWarehouse, raw: DataFrame) -> DataFrame:
     listed = pin(keep_first(counts, run_product, POSITION, n_facts=F.count("*")))
     stored = warehouse.read(PRODUCTS.table).withColumnRenamed("product_id", "run_product_id")
     # Runs lie one after another in source order, so one numbering serves them all.
-    numbered, _ = warehouse.together(
+    numbered, merge = warehouse.together(
         lambda: number_rows(listed, SOURCE_ORDER, "place"), lambda: merge_members(warehouse, PRODUCTS, listed)
     )
     starts = numbered.groupBy("run_date").agg(F.min("place").alias("start"))
-    products = lookup(numbered, starts, ["run_date"]).withColumn("run_product_id", F.col("place") - F.col("start") + 1)
+    # One row per run, so the calendar bounds this broadcast.
+    products = merge.attach_ids(numbered).join(F.broadcast(starts), "run_date")
+    products = products.withColumn("run_product_id", F.col("place") - F.col("start") + 1)
     for flag, key in {"right": ["run_product_id", *PRODUCTS.keys], "wrong": ["run_product_id"]}.items():
         products = products.join(stored.select(*key, F.lit(True).alias(flag)).distinct(), key, "left")
     verdict = first_that_applies(right=F.col("right"), wrong=F.col("wrong"), unknown=F.lit(True))
-    keyed = attach_ids(products, warehouse.read(PRODUCTS.table), PRODUCTS.keys, PRODUCTS.id_column)
-    warehouse.replace(CROSSWALK, keyed.withColumn("verdict", verdict))
-    return warehouse.read(CROSSWALK)
+    return warehouse.save(CROSSWALK, products.withColumn("verdict", verdict))
 
 
 def resolve_ids(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -129,13 +129,13 @@ def rekey_facts(
     return facts.groupBy("feed", "stored_id", "resolved_id", "resolution").agg(F.count("*").alias("n_facts"))
 
 
-def run_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_id_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which per-run product ids would point at the wrong stored product, and the lasting id of each."""
-    warehouse = adopt_stored_tables(scratch_warehouse(spark), data_dir, PRODUCTS.table)
+    warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, PRODUCTS.table)
     return build_crosswalk(warehouse, inventory_rows(spark, data_dir))
 
 
-def rekey_legacy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rekey_legacy_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Point the stored facts at the members that they meant, as far as the stored tables can tell."""
-    names = ("stored_expense_facts", "stored_expense_types", "stored_inventory_facts", "stored_products")
-    return rekey_facts(scratch_warehouse(spark), *(read_table(spark, data_dir, name) for name in names))
+    tables = (EXPENSE_FACTS, EXPENSE_TYPES.table, INVENTORY_FACTS, PRODUCTS.table)
+    return rekey_facts(open_warehouse(spark, output_dir), *(read_stored(spark, data_dir, table) for table in tables))

@@ -1,6 +1,6 @@
 """Undoing what reruns and repeated members did to stored facts.
 
-Each repair reads frames and writes to a warehouse of its own, so its input stays as it was.
+Each repair writes tables of its own, so its input stays as it was.
 """
 
 from __future__ import annotations
@@ -13,17 +13,17 @@ from starload.functions.numbers import or_zero
 from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup, pin_and_weigh
 from starload.scratch import pin
-from starload.sources.tables import SCHEMAS, read_table
+from starload.sources.tables import SCHEMAS
 from starload.warehouse.base import LoadError, Warehouse
-from starload.warehouse.parquet import ParquetWarehouse, scratch_warehouse
-from starload.warehouse.schema import PRODUCTS, Table
-
-SNAPSHOT_KEY = ("date_id", "branch_id", "product_id")
+from starload.warehouse.parquet import ParquetWarehouse, open_warehouse
+from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS, SNAPSHOT_KEY, Table
+from starload.warehouse.stored import read_stored
 
 _STOCK_FACT = SCHEMAS["stored_inventory_facts"]
 REPAIRED_SNAPSHOTS = Table("fact_inventory_repaired", f"{_STOCK_FACT}, n_copies bigint, levels_differ boolean")
 REMOVED_SNAPSHOTS = Table("fact_inventory_removed", f"{_STOCK_FACT}, n_removed bigint")
 CONSOLIDATED_STOCK = Table("fact_inventory_consolidated", _STOCK_FACT)
+CONSOLIDATED_PRODUCTS = Table("dim_product_consolidated", PRODUCTS.table.columns)
 EXPENSES_BY_MONTH = Table("fact_expense_by_month", f"{SCHEMAS['stored_expense_facts']}, month_start date")
 
 # Euclid's algorithm needs at most this many steps for two bigints.
@@ -41,11 +41,11 @@ def collapse_snapshots(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
         F.count("*").alias("n_copies"),
         (F.min("stock_level") < F.max("stock_level")).alias("levels_differ"),
     )
-    warehouse.replace(REPAIRED_SNAPSHOTS, copies)
-    repaired = warehouse.read(REPAIRED_SNAPSHOTS)
+    repaired = warehouse.save(REPAIRED_SNAPSHOTS, copies)
     fact = [*SNAPSHOT_KEY, "stock_level"]
     balance = facts.select(*fact, F.lit(1).alias("n")).union(repaired.select(*fact, F.lit(-1)))
-    warehouse.replace(REMOVED_SNAPSHOTS, balance.groupBy(*fact).agg(F.sum("n").alias("n_removed")).where("n_removed > 0"))
+    removed = balance.groupBy(*fact).agg(F.sum("n").alias("n_removed")).where("n_removed > 0")
+    warehouse.replace(REMOVED_SNAPSHOTS, removed)
     return repaired
 
 
@@ -69,7 +69,8 @@ def reloaded_days(facts: DataFrame) -> DataFrame:
         .withColumn("times_loaded", F.when(F.array_min("counts") > 1, _common_divisor(F.col("counts"))))
     )
     excess = (F.col("total_spent") * (times - 1) / times).alias("excess_spent")
-    return days.where(times > 1).select("branch_id", "date_id", times, "n_facts", "n_distinct_facts", "total_spent", excess)
+    doubled = days.where(times > 1)
+    return doubled.select("branch_id", "date_id", times, "n_facts", "n_distinct_facts", "total_spent", excess)
 
 
 def merge_case_variants(warehouse: Warehouse, products: DataFrame, facts: DataFrame) -> DataFrame:
@@ -89,12 +90,15 @@ def merge_case_variants(warehouse: Warehouse, products: DataFrame, facts: DataFr
         .where("n_members > 1")
         .select(*same_product, F.col("product_id").alias("survivor_id"), F.col("product_name").alias("survivor_name"))
     )
-    merged, n_bytes = pin_and_weigh(lookup(members, survivors, same_product, "inner").where("product_id <> survivor_id"))
+    variants = lookup(members, survivors, same_product, "inner")
+    merged, n_bytes = pin_and_weigh(variants.where("product_id <> survivor_id"))
     new_ids = merged.select("product_id", "survivor_id")
     moved = lookup(facts, new_ids, ["product_id"], "left", n_bytes)
+    moved = moved.withColumn("product_id", F.coalesce("survivor_id", "product_id"))
+    remaining = lookup(products, new_ids, ["product_id"], "left_anti", n_bytes).distinct()
     warehouse.together(
-        lambda: warehouse.replace(CONSOLIDATED_STOCK, moved.withColumn("product_id", F.coalesce("survivor_id", "product_id"))),
-        lambda: warehouse.replace(PRODUCTS.table, lookup(products, new_ids, ["product_id"], "left_anti", n_bytes).distinct()),
+        lambda: warehouse.replace(CONSOLIDATED_STOCK, moved),
+        lambda: warehouse.replace(CONSOLIDATED_PRODUCTS, remaining),
     )
     return merged.join(facts.groupBy("product_id").count(), "product_id", "left").select(
         "product_id", *PRODUCTS.keys, "survivor_id", "survivor_name", or_zero("count").alias("facts_moved")
@@ -111,36 +115,39 @@ def lay_out_by_month(warehouse: ParquetWarehouse, facts: DataFrame) -> DataFrame
     verified = []
 
     def compare(written: DataFrame) -> None:
-        totals, expected = warehouse.together(lambda: pin(_control_totals(written)), lambda: pin(_control_totals(monthly)))
+        totals, expected = warehouse.together(
+            lambda: pin(_control_totals(written)), lambda: pin(_control_totals(monthly))
+        )
         # The checksum covers the amounts exactly, whereas their sum depends on the order of adding.
         both = totals.union(expected).drop("total_spent")
         if different := both.groupBy(*both.columns).count().where("count <> 2").first():
             raise LoadError(f"the facts of {different.month_start:%Y-%m} changed while they were rewritten")
         verified.append(totals)
 
-    warehouse.replace(EXPENSES_BY_MONTH, monthly.hint("rebalance", "month_start"), partition_by="month_start", check=compare)
+    balanced = monthly.hint("rebalance", "month_start")
+    warehouse.replace(EXPENSES_BY_MONTH, balanced, partition_by="month_start", check=compare)
     return verified[0].drop("checksum")
 
 
-def repair_doubled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_doubled_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the stored stock facts so that reruns no longer count twice."""
-    return collapse_snapshots(scratch_warehouse(spark), read_table(spark, data_dir, "stored_inventory_facts"))
+    return collapse_snapshots(open_warehouse(spark, output_dir), read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def doubled_expense_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find branch days that were probably loaded more than once, and by how much they are overstated."""
-    return reloaded_days(read_table(spark, data_dir, "stored_expense_facts"))
+    return reloaded_days(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
-def consolidate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge stored products that repeat or differ only in case, and move their facts to the survivor."""
-    products, facts = (read_table(spark, data_dir, name) for name in ("stored_products", "stored_inventory_facts"))
-    return merge_case_variants(scratch_warehouse(spark), products, facts)
+    products, facts = (read_stored(spark, data_dir, table) for table in (PRODUCTS.table, INVENTORY_FACTS))
+    return merge_case_variants(open_warehouse(spark, output_dir), products, facts)
 
 
-def partition_expense_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_expense_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the stored expense facts into a table laid out by month, showing that nothing changed."""
-    return lay_out_by_month(scratch_warehouse(spark), read_table(spark, data_dir, "stored_expense_facts"))
+    return lay_out_by_month(open_warehouse(spark, output_dir), read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def _control_totals(facts: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import month_start
 from starload.operators.similarity import similar_sets
-from starload.reports.spend import stored_expenses
-from starload.reports.stock import stored_stock
+from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS
+from starload.warehouse.stored import read_stored
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -52,14 +52,14 @@ def similar_assortments(facts: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the breadth of the range in stock, from single branches up to the chain."""
-    return count_products_in_stock(stored_stock(spark, data_dir))
+    return count_products_in_stock(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what is a usual and what a high amount for each expense type."""
-    return amount_quantiles(stored_expenses(spark, data_dir))
+    return amount_quantiles(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def similar_branch_assortments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find partners for stock transfers and joint orders."""
-    return similar_assortments(stored_stock(spark, data_dir))
+    return similar_assortments(read_stored(spark, data_dir, INVENTORY_FACTS))

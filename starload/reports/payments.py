@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import sum_where
 from starload.operators.joins import lookup
 from starload.operators.ordering import lower_median, with_previous
-from starload.plans.expenses import expense_identity, expense_rows, kept_expenses, transaction_day, valid_expenses
+from starload.plans.expenses import expense_identity, kept_expenses, transaction_day, valid_expenses
 from starload.scratch import pin
-from starload.sources.tables import POSITION, SOURCE_ORDER
+from starload.sources.tables import POSITION, SOURCE_ORDER, expense_rows
 
 _PAYMENT = ("branch_id", "expense_name", "payment")
 
@@ -88,7 +88,8 @@ def draw_sample(expenses: DataFrame, per_branch: int = 25, seed: int = 0) -> Dat
     lots = Window.partitionBy("branch_id").orderBy(F.xxhash64(*POSITION, F.lit(seed)), *POSITION)
     drawn = rows.withColumn("draw_no", F.row_number().over(lots)).where(F.col("draw_no") <= per_branch)
     sizes = rows.groupBy("branch_id").agg(F.count("*").alias("population"))
-    return drawn.join(sizes, "branch_id").select("branch_id", "draw_no", "population", *POSITION, "expense_name", "payment")
+    sample = drawn.join(sizes, "branch_id")
+    return sample.select("branch_id", "draw_no", "population", *POSITION, "expense_name", "payment")
 
 
 def late_expense_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedup import keep_first
 from starload.operators.ordering import lower_median
-from starload.plans.inventory import inventory_rows, valid_counts
+from starload.plans.inventory import valid_counts
 from starload.scratch import pin
-from starload.sources.tables import POSITION
-from starload.warehouse.parquet import scratch_warehouse
+from starload.sources.tables import POSITION, inventory_rows
+from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import Table
 
 PRICE_HISTORY = Table(
@@ -76,11 +76,10 @@ def price_spreads(counts: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return each branch's price periods, a slowly changing view of the product dimension."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.replace(PRICE_HISTORY, price_periods(valid_counts(inventory_rows(spark, data_dir))))
-    return warehouse.read(PRICE_HISTORY)
+    periods = price_periods(valid_counts(inventory_rows(spark, data_dir)))
+    return open_warehouse(spark, output_dir).save(PRICE_HISTORY, periods)
 
 
 def branch_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starload.functions.dates import WEEKDAYS, month_number, month_start
 from starload.functions.numbers import or_zero, sum_where
 from starload.operators.joins import lookup
-from starload.plans.expenses import expense_rows
 from starload.plans.feeds import EXPENSES
-from starload.sources.tables import read_table
+from starload.sources.tables import expense_rows
+from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES
+from starload.warehouse.stored import read_stored
 
 
 def spend_by_month_and_type(entries: DataFrame) -> DataFrame:
@@ -100,26 +101,22 @@ def monthly_branch_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored spend by year, month and expense type, with subtotals."""
-    return roll_up_spend(stored_expenses(spark, data_dir), read_table(spark, data_dir, "stored_expense_types"))
+    return roll_up_spend(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def weekday_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's stored spend across the days of the week."""
-    return spend_by_weekday(stored_expenses(spark, data_dir), read_table(spark, data_dir, "stored_dates"))
+    return spend_by_weekday(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, CALENDAR))
 
 
 def top_branch_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three expense types that cost each branch most in each year."""
-    return top_types(stored_expenses(spark, data_dir), read_table(spark, data_dir, "stored_expense_types"))
+    return top_types(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def monthly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each branch's stored spend moves from month to month and from year to year."""
-    return compare_months(stored_expenses(spark, data_dir))
-
-
-def stored_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_expense_facts")
+    return compare_months(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def _year_and_month() -> tuple[Column, Column]:

@@ -15,8 +15,9 @@ from starload.functions.numbers import or_zero
 from starload.operators.joins import lookup
 from starload.operators.ordering import running_totals
 from starload.operators.rows import first_that_applies, union_by_name
-from starload.reports.spend import monthly_totals, stored_expenses
-from starload.sources.tables import read_table
+from starload.reports.spend import monthly_totals
+from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS
+from starload.warehouse.stored import read_stored
 
 
 def stock_levels(facts: DataFrame) -> DataFrame:
@@ -166,11 +167,8 @@ def spend_beside_stock(expenses: DataFrame, stock: DataFrame, products: DataFram
 
     Stock isn't added up over time: a month closes with the latest snapshot so far, however old.
     """
-    snapshots = value_snapshots(stock, products).select(
-        "branch_id",
-        month_start("date_id"),
-        F.struct(F.col("date_id").alias("snapshot_date"), F.col("stock_value").alias("closing_value")).alias("snapshot"),
-    )
+    snapshot = F.struct(F.col("date_id").alias("snapshot_date"), F.col("stock_value").alias("closing_value"))
+    snapshots = value_snapshots(stock, products).select("branch_id", month_start("date_id"), snapshot.alias("snapshot"))
     return (
         union_by_name([monthly_totals(expenses), snapshots])
         .groupBy("branch_id", "month_start")
@@ -183,37 +181,33 @@ def spend_beside_stock(expenses: DataFrame, stock: DataFrame, products: DataFram
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each branch's stock at cost in every stored snapshot."""
-    return value_snapshots(stored_stock(spark, data_dir), read_table(spark, data_dir, "stored_products"))
+    return value_snapshots(read_stored(spark, data_dir, INVENTORY_FACTS), read_stored(spark, data_dir, PRODUCTS.table))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored snapshots into a feed of changes per branch and product."""
-    return level_changes(stored_stock(spark, data_dir))
+    return level_changes(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which a branch was out of a product, and when it was restocked."""
-    return zero_spells(stored_stock(spark, data_dir))
+    return zero_spells(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the products into classes by the money tied up in their current stock."""
-    return abc_classes(stored_stock(spark, data_dir), read_table(spark, data_dir, "stored_products"))
+    return abc_classes(read_stored(spark, data_dir, INVENTORY_FACTS), read_stored(spark, data_dir, PRODUCTS.table))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long current stock will last, and reveal stock that doesn't move."""
-    return days_of_cover(stored_stock(spark, data_dir))
+    return days_of_cover(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def monthly_spend_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each branch's monthly spend beside its closing stock value, across both fact tables."""
-    products = read_table(spark, data_dir, "stored_products")
-    return spend_beside_stock(stored_expenses(spark, data_dir), stored_stock(spark, data_dir), products)
-
-
-def stored_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_inventory_facts")
+    tables = (EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS.table)
+    return spend_beside_stock(*(read_stored(spark, data_dir, table) for table in tables))
 
 
 def _lowest_prices(products: DataFrame) -> DataFrame:

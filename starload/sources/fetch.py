@@ -1,7 +1,8 @@
 """Getting the manifest's files: by address, from a table of answers, or from a folder.
 
 All three give *files*: the manifest's rows with ``found``, ``http_status`` and ``file_bytes``.
-A failure is a row like any other, so one bad file never stops the rest.
+A failure is a row like any other, so one bad file never stops the rest. The files come evenly
+spread over the cluster, ready to be decoded.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starload.operators.rows import first_that_applies
 from starload.scratch import pin, scratch_path
-from starload.session import task_count
+from starload.session import shuffle_width
 from starload.sources import download
 from starload.sources.tables import read_table
 
@@ -38,13 +39,12 @@ def files_from_addresses(
     """
     schema = StructType(list(manifest.schema)).add("http_status", "integer").add("file_bytes", "binary")
     task = partial(download.download_batches, request=request, attempts=attempts, pause=pause)
-    answers = manifest.repartition(task_count(manifest.sparkSession), "file_id").mapInArrow(task, schema)
-    return pin(answers.withColumn("found", F.lit(True)))
+    return pin(spread_files(manifest).mapInArrow(task, schema).withColumn("found", F.lit(True)))
 
 
 def files_from_store(manifest: DataFrame, answers: DataFrame) -> DataFrame:
     """Match entries by ``file_id`` with a table of answers. Unlisted answers are ignored."""
-    return _matched(manifest, answers, "file_id")
+    return _matched(manifest, answers.select("file_id", "http_status", "file_bytes"), "file_id")
 
 
 def files_from_folder(manifest: DataFrame, folder: str, file_name: Column | None = None) -> DataFrame:
@@ -65,6 +65,11 @@ def files_from_folder(manifest: DataFrame, folder: str, file_name: Column | None
     return _matched(manifest.withColumn("file_name", name), present, "file_name").drop("file_name")
 
 
+def spread_files(files: DataFrame, key: str = "file_id") -> DataFrame:
+    """Deal files out by a unique key. They are small but slow to handle, so cores count here, not bytes."""
+    return files.repartition(shuffle_width(files.sparkSession), key)
+
+
 def fetch_failure() -> Column:
     """Why a file didn't arrive, or null if it did."""
     return first_that_applies(not_found=~F.col("found"), fetch_error=~F.col("http_status").eqNullSafe(HTTP_OK))
@@ -91,10 +96,10 @@ def land_files(files: DataFrame, landing: str) -> DataFrame:
     return files.sparkSession.read.schema(landed.schema).parquet(landing).drop("file_bytes")
 
 
-def fetch_branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_branch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every listed file and report its outcome, size and digest."""
     files = listed_files(spark, data_dir)
-    return land_files(files, scratch_path(spark, "landing"))
+    return land_files(files, output_dir or scratch_path(spark, "landing"))
 
 
 def listed_files(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
@@ -105,6 +110,6 @@ def listed_files(spark: SparkSession, data_dir: str, feed: str | None = None) ->
 
 
 def _matched(manifest: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    # Hashing the narrow manifest keeps the bodies from being sorted or broadcast.
-    files = manifest.hint("shuffle_hash").join(answers.withColumn("found", F.lit(True)), key, "left")
-    return files.fillna({"found": False})
+    # The join reuses this shuffle. Hashing the narrow manifest keeps the bodies from being sorted or broadcast.
+    bodies = spread_files(answers, key).withColumn("found", F.lit(True))
+    return spread_files(manifest, key).hint("shuffle_hash").join(bodies, key, "left").fillna({"found": False})

@@ -44,9 +44,9 @@ def land_runs(files: DataFrame, landing: str) -> DataFrame:
     return runs.withColumn("written", F.concat_ws(" ", "run_date", "feed").isin(landed))
 
 
-def empty_run_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_run_guard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every run of the manifest, and show which ones were held back for lack of a file."""
-    return land_runs(listed_files(spark, data_dir), scratch_path(spark, "landing"))
+    return land_runs(listed_files(spark, data_dir), output_dir or scratch_path(spark, "landing"))
 
 
 def _landed_runs(folder: Folder) -> set[tuple[str, date]]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.operators.rows import require_columns
+from starload.operators.rows import any_null, require_columns
 from starload.sources.tables import SCHEMAS
 
 
@@ -22,13 +22,18 @@ def read_manifest(spark: SparkSession, path: str, run_date: date | None = None)
     ``run_date`` picks one run from a manifest that has that column. A manifest without it is a
     standing list of files, which is stamped with ``run_date`` or else with today. The clock is
     read once, so a run that lasts past midnight still makes one snapshot.
+
+    Fails unless every entry is complete and has a ``file_id`` of its own.
     """
     entries = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
     if "run_date" not in entries.columns:
         entries = entries.withColumn("run_date", F.lit(run_date or date.today()))
     schema = StructType.fromDDL(SCHEMAS["branch_files"])
     require_columns(entries, schema.names, path)
-    entries = entries.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    entries = entries.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
+    flawed = entries.groupBy("file_id").agg(((F.count("*") > 1) | F.bool_or(any_null(schema.names))).alias("flawed"))
+    if entry := flawed.where("flawed").first():
+        raise ValueError(f"{path} has a repeated or incomplete entry for file_id {entry.file_id}")
     return entries.where(F.col("run_date") == run_date) if run_date else entries
 
 

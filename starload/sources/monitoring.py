@@ -10,7 +10,7 @@ from starload.functions.text import ascii_lower, strip
 from starload.operators.dedup import distinct_days, keep_first
 from starload.scratch import pin
 from starload.sources.fetch import HTTP_OK, listed_files
-from starload.sources.sheets import LAYOUTS, decode, key_headers_by_feed
+from starload.sources.sheets import LAYOUTS, decode, key_headers_by_feed, listed_sheets
 from starload.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def stale_files(manifest: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def misplaced_headers(sheets: DataFrame) -> DataFrame:
-    """Files that hold their feed's key headers, only not in row 1 or not spelt exactly."""
+    """The header row of each file that has its feed's key headers, only not in row 1 or not spelt exactly."""
 
     def loosely(texts: Column) -> Column:
         return F.transform(texts, lambda text: ascii_lower(strip(text)))
@@ -70,6 +70,8 @@ def misplaced_headers(sheets: DataFrame) -> DataFrame:
         "branch_id",
         F.col("row_no").alias("header_row_no"),
         "rows_below",
+        "col_nos",
+        "texts",
         ((F.col("row_no") == 1) & all_among(wanted, texts)).alias("sound"),
     )
     return keep_first(header_rows, ["file_id"], ["header_row_no"]).where("NOT sound").drop("sound")
@@ -109,7 +111,7 @@ def unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_misheaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find workbooks whose rows are lost only to a title row or a sloppy header."""
-    return misplaced_headers(decode(listed_files(spark, data_dir).drop("source_uri")))
+    return misplaced_headers(listed_sheets(spark, data_dir)).drop("col_nos", "texts")
 
 
 def missed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql.types import StructType
 
 from starload.operators.rows import first_that_applies
 from starload.scratch import pin
-from starload.session import shuffle_width
 from starload.sources import xlsx
-from starload.sources.fetch import fetch_failure, listed_files
+from starload.sources.fetch import fetch_failure, listed_files, spread_files
 from starload.sources.tables import ROW_TAGS, read_table
-from starload.warehouse.parquet import scratch_warehouse
+from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import Table
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -42,6 +41,11 @@ class Layout:
     closed: bool
     """A closed layout rejects a file that lacks a key header, and ignores unknown columns."""
 
+    @property
+    def key_cells(self) -> list[str]:
+        """The raw columns of the key headers."""
+        return [self.columns[header] for header in self.key_headers]
+
 
 EXPENSE_SHEET = Layout(
     feed="expense",
@@ -66,10 +70,12 @@ LAYOUTS = (EXPENSE_SHEET, INVENTORY_SHEET)
 # The manifest says whose file it is; a sheet's own claim is discarded.
 _OWN_BRANCH_HEADER = "Branch_ID"
 
-SOURCE_REPORT = Table(
-    "source_report",
-    "file_id bigint, run_date date, feed string, branch_id bigint, status string, n_rows bigint, detail string",
-)
+# A file's status is the first of these that applies, or else "ok".
+FAILURES = ("not_found", "fetch_error", "unreadable", "missing_columns")
+_REPORT = "file_id bigint, run_date date, feed string, branch_id bigint, status string, n_rows bigint, detail string"
+# Loads add their files to the first table; the second holds the latest check made without loading.
+SOURCE_REPORT = Table("source_report", _REPORT)
+SOURCE_CHECK = Table("source_check", _REPORT)
 
 
 def decode(files: DataFrame) -> DataFrame:
@@ -85,10 +91,7 @@ def decode(files: DataFrame) -> DataFrame:
         }
     )
     tags = inputs.drop("file_bytes", "required_headers").schema
-    # Workbooks are small but slow to read, so the stage is sized by cores, not by bytes.
-    rows = inputs.repartition(shuffle_width(files.sparkSession), "file_id").mapInArrow(
-        xlsx.decode_batches, StructType([*tags, *from_arrow_schema(xlsx.ROW_FIELDS)])
-    )
+    rows = inputs.mapInArrow(xlsx.decode_batches, StructType([*tags, *from_arrow_schema(xlsx.ROW_FIELDS)]))
     flaw = first_that_applies(unreadable=F.col("error").isNotNull(), missing_columns=F.size("missing_headers") > 0)
     status = F.col("status")
     answer = F.coalesce(F.concat(F.lit("answered with status "), F.col("http_status")), F.lit("no answer"))
@@ -133,28 +136,31 @@ def raw_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
     return rows.select(*ROW_TAGS, *named, F.sort_array(extras).alias("extra_cells"))
 
 
+def listed_sheets(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """The decoded files of a data folder's manifest, without their address in every row."""
+    return decode(listed_files(spark, data_dir, feed).drop("source_uri"))
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every readable workbook's first sheet, as text, listed in the manifest or not."""
+    """Decode the first sheet of every readable workbook into text cells, listed in the manifest or not."""
     answers = read_table(spark, data_dir, "workbooks")
     files = answers.withColumns({"found": F.lit(True), "feed": F.lit(None).cast("string")})
-    sheets = decode(files.where(fetch_failure().isNull()))
+    sheets = decode(spread_files(files.where(fetch_failure().isNull())))
     return sheets.select("file_id", "row_no", F.inline(F.arrays_zip("col_nos", "texts")).alias("col_no", "cell_text"))
 
 
 def read_expense_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of all expense workbooks; unknown columns are kept in ``extra_cells``."""
-    return raw_rows(decode(listed_files(spark, data_dir, EXPENSE_SHEET.feed).drop("source_uri")), EXPENSE_SHEET)
+    """Combine the expense workbooks into uncleaned rows, keeping unknown columns in ``extra_cells``."""
+    return raw_rows(listed_sheets(spark, data_dir, EXPENSE_SHEET.feed), EXPENSE_SHEET)
 
 
-def read_inventory_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of all inventory workbooks; rejected files go to the source report."""
-    sheets = pin(decode(listed_files(spark, data_dir, INVENTORY_SHEET.feed).drop("source_uri")))
-    scratch_warehouse(spark).append(SOURCE_REPORT, file_report(sheets).where("status <> 'ok'"))
+def read_inventory_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the inventory workbooks into uncleaned rows, and write rejected files to the source report."""
+    sheets = pin(listed_sheets(spark, data_dir, INVENTORY_SHEET.feed))
+    open_warehouse(spark, output_dir).append(SOURCE_REPORT, file_report(sheets).where("status <> 'ok'"))
     return raw_rows(sheets, INVENTORY_SHEET)
 
 
-def source_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the fate of every manifest entry."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.append(SOURCE_REPORT, file_report(decode(listed_files(spark, data_dir).drop("source_uri"))))
-    return warehouse.read(SOURCE_REPORT)
+def source_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell for every manifest entry whether its file would load, why not, and how many rows it brings."""
+    return open_warehouse(spark, output_dir).save(SOURCE_CHECK, file_report(listed_sheets(spark, data_dir)))

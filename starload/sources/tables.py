@@ -45,12 +45,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sheet_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw cells for cleaning.
 
-    Parsing costs several times more than reading, so a table with too few splits to occupy
-    even half of the cores is dealt out first. A large table is never shuffled here.
+    Parsing costs several times more than reading, so a table with fewer splits than there are
+    cores is dealt out first. A large table is never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
     tasks = task_count(spark)
-    return rows.repartition(tasks, *POSITION) if 2 * rows.rdd.getNumPartitions() < tasks else rows
+    return rows.repartition(tasks, *POSITION) if rows.rdd.getNumPartitions() < tasks else rows
+
+
+def expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sheet_rows(spark, data_dir, "expense_rows")
+
+
+def inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sheet_rows(spark, data_dir, "inventory_rows")
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:

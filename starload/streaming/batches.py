@@ -38,15 +38,16 @@ def start_batches(
 
 def merge_into_days(
     warehouse: ParquetWarehouse, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
-) -> None:
+) -> DataFrame:
     """Fold a batch's rows into the days of ``table`` that they touch, unless that has been done.
 
     ``combine`` reduces rows to one per key. It must accept its own output, and give the same
-    result whatever the order and grouping in which rows reach it.
+    result whatever the order and grouping in which rows reach it. Returns the combined batch.
     """
-    if warehouse.has_load(table, load_id):
-        return
     changes, touched = pin_and_measure(table.conform(combine(rows)), days=F.collect_set(table.day_column))
-    if days := touched["days"]:
-        merged = combine(changes.union(warehouse.read(table, days)))
+    days = set(touched["days"])
+    if days and not warehouse.has_load(table, load_id):
+        known_days = days & warehouse.days(table)
+        merged = combine(changes.union(warehouse.read(table, known_days))) if known_days else changes
         warehouse.write_days(table, merged, days, replace=True, load_id=load_id)
+    return changes

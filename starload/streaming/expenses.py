@@ -44,17 +44,23 @@ _ALERT_MIN_ROWS = 10
 _ALERT_ONE_IN = 5
 
 
-def start_expense_load(raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_expense_load(
+    raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Load a stream of raw expense rows into the star, each expense of a run once."""
     return start_batches(raw, checkpoint, partial(load_expense_batch, warehouse), every)
 
 
-def start_daily_spend(facts: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_daily_spend(
+    facts: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``daily_spend`` current from a stream of expense facts, however late they come."""
     return start_batches(facts, checkpoint, partial(add_daily_spend, warehouse), every)
 
 
-def start_reject_rates(raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_reject_rates(
+    raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``reject_rates`` current, flagging branches whose sheets lose too many rows in a run."""
     return start_batches(raw, checkpoint, partial(add_rejects, warehouse), every)
 
@@ -65,21 +71,25 @@ def load_expense_batch(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str
         return
     valid = valid_expenses(raw)
     identity = fingerprint("run_date", *expense_identity(valid)).alias("fingerprint")
-    marked = valid.select(identity, *ROW_TAGS, transaction_day(), "expense_name", F.col("payment").alias("amount_spent"))
+    amount = F.col("payment").alias("amount_spent")
+    marked = valid.select(identity, *ROW_TAGS, transaction_day(), "expense_name", amount)
     entries, found = pin_and_measure(keep_first(marked, ["fingerprint"], POSITION), runs=F.collect_set("run_date"))
     if runs := found["runs"]:
-        _, _, facts = store_dimensions(warehouse, EXPENSES, entries)
-        new_facts = facts.join(warehouse.read(FINGERPRINTED_FACTS, runs), "fingerprint", "left_anti")
+        types, _ = store_dimensions(warehouse, EXPENSES, entries)
+        stored = warehouse.read(FINGERPRINTED_FACTS, runs)
+        new_facts = types.attach_ids(entries).join(stored, "fingerprint", "left_anti")
         warehouse.write_days(FINGERPRINTED_FACTS, new_facts, runs, replace=False, load_id=load_id)
 
 
 def add_daily_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id: str) -> None:
+    """Add a batch's facts to the totals of the days that they fall on."""
     amount = F.col("amount_spent")
     rows = facts.withColumns({"n_facts": F.lit(1), "total_spent": amount, "largest_amount": amount})
     merge_into_days(warehouse, DAILY_SPEND, rows, _sum_spend, load_id)
 
 
 def add_rejects(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> None:
+    """Add a batch's rows, other than blank ones, to the counts of their runs."""
     reason = F.coalesce("reason", F.lit("valid"))
     counts = {name: reason.isin(reasons).cast("int") for name, reasons in _REASONS_COUNTED.items()}
     rows = screen_expenses(raw).where(reason != "blank").withColumns({"n_rows": F.lit(1), **counts})
@@ -96,6 +106,7 @@ def _sum_spend(rows: DataFrame) -> DataFrame:
 
 def _sum_rejects(rows: DataFrame) -> DataFrame:
     n_rows, n_lost = F.col("n_rows"), sum(map(F.col, _REASONS_COUNTED))
-    counts = rows.groupBy("run_date", "branch_id").agg(*(F.sum(name).alias(name) for name in ("n_rows", *_REASONS_COUNTED)))
+    sums = [F.sum(name).alias(name) for name in ("n_rows", *_REASONS_COUNTED)]
+    counts = rows.groupBy("run_date", "branch_id").agg(*sums)
     alert = (n_rows >= _ALERT_MIN_ROWS) & (n_lost * _ALERT_ONE_IN > n_rows)
     return counts.withColumns({"reject_rate": n_lost / n_rows, "alert": alert})

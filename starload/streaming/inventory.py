@@ -16,6 +16,7 @@ from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup, pin_and_weigh
 from starload.plans.inventory import COUNT_KEY, valid_counts
 from starload.scratch import spooled
+from starload.sources.fetch import files_from_store
 from starload.sources.sheets import INVENTORY_SHEET, SOURCE_REPORT, decode, file_report, raw_rows
 from starload.sources.tables import POSITION
 from starload.streaming.batches import merge_into_days, start_batches
@@ -34,7 +35,8 @@ STOCKOUT_ALERTS = Table(
     "last_counted_on date, last_in_stock_on date, out_since date",
 )
 
-_SHELF = ("branch_id", "product_name", "unit_price")
+# One product in one branch.
+_SHELF = ["branch_id", "product_name", "unit_price"]
 
 
 def start_inventory_workbooks(
@@ -44,7 +46,9 @@ def start_inventory_workbooks(
     return start_batches(answers, checkpoint, partial(add_workbooks, warehouse, manifest), every)
 
 
-def start_stockout_alerts(raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_stockout_alerts(
+    raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``stockout_alerts`` listing the products whose latest count in a branch is zero."""
     return start_batches(raw, checkpoint, partial(update_alerts, warehouse), every)
 
@@ -52,29 +56,30 @@ def start_stockout_alerts(raw: DataFrame, warehouse: ParquetWarehouse, checkpoin
 def add_workbooks(warehouse: ParquetWarehouse, manifest: DataFrame, answers: DataFrame, load_id: str) -> None:
     """Merge the counts of a batch of workbooks. Unlisted files are ignored, and bad ones only reported."""
     listed = manifest.where(F.col("feed") == INVENTORY_SHEET.feed).drop("source_uri")
-    with spooled(decode(answers.join(listed, "file_id").withColumn("found", F.lit(True)))) as sheets:
-
-        def report() -> None:
-            if not warehouse.has_load(SOURCE_REPORT, load_id):
-                warehouse.append(SOURCE_REPORT, file_report(sheets), load_id)
-
-        warehouse.together(report, partial(_merge_counts, warehouse, valid_counts(raw_rows(sheets, INVENTORY_SHEET)), load_id))
+    with spooled(decode(files_from_store(listed, answers).where("found"))) as sheets:
+        counts = valid_counts(raw_rows(sheets, INVENTORY_SHEET))
+        warehouse.together(
+            lambda: _report_files(warehouse, sheets, load_id),
+            lambda: merge_into_days(warehouse, STOCK_COUNTS, counts, _first_counts, load_id),
+        )
 
 
 def update_alerts(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> None:
-    """Merge a batch's counts, then open or close the alerts of just the products that it mentions.
+    """Merge a batch's counts, then open or close the alerts that it can affect.
 
-    These are worked out from their stored counts, so an old run never overrides a newer one.
+    Only a count of zero can open an alert, so the products in question are those that the batch
+    counts as zero, and those with an open alert that it counts at all. Their alerts are worked out
+    afresh from their stored counts, so an old run never overrides a newer one.
     """
     if warehouse.has_load(STOCKOUT_ALERTS, load_id):
         return
-    counts = valid_counts(raw)
-    _, (touched, n_bytes) = warehouse.together(
-        partial(_merge_counts, warehouse, counts, load_id), partial(pin_and_weigh, counts.select(*_SHELF).distinct())
-    )
-    history = lookup(warehouse.read(STOCK_COUNTS), touched, _SHELF, "left_semi", n_bytes)
-    untouched = lookup(warehouse.read(STOCKOUT_ALERTS), touched, _SHELF, "left_anti", n_bytes)
-    warehouse.replace(STOCKOUT_ALERTS, untouched.unionByName(open_alerts(history)), load_id)
+    alerts = warehouse.read(STOCKOUT_ALERTS)
+    counts = merge_into_days(warehouse, STOCK_COUNTS, valid_counts(raw), _first_counts, load_id)
+    in_question = counts.where("stock_level = 0").unionByName(counts.join(alerts, _SHELF, "left_semi"))
+    shelves, n_bytes = pin_and_weigh(in_question.select(_SHELF).distinct())
+    history = lookup(warehouse.read(STOCK_COUNTS), shelves, _SHELF, "left_semi", n_bytes)
+    unaffected = lookup(alerts, shelves, _SHELF, "left_anti", n_bytes)
+    warehouse.replace(STOCKOUT_ALERTS, unaffected.unionByName(open_alerts(history)), load_id)
 
 
 def open_alerts(counts: DataFrame) -> DataFrame:
@@ -89,5 +94,10 @@ def open_alerts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _merge_counts(warehouse: ParquetWarehouse, counts: DataFrame, load_id: str) -> None:
-    merge_into_days(warehouse, STOCK_COUNTS, counts, partial(keep_first, keys=COUNT_KEY, order=POSITION), load_id)
+def _first_counts(counts: DataFrame) -> DataFrame:
+    return keep_first(counts, COUNT_KEY, POSITION)
+
+
+def _report_files(warehouse: ParquetWarehouse, sheets: DataFrame, load_id: str) -> None:
+    if not warehouse.has_load(SOURCE_REPORT, load_id):
+        warehouse.append(SOURCE_REPORT, file_report(sheets), load_id)

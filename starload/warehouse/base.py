@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import on_days
+from starload.operators.rows import constant_rows
 from starload.warehouse.schema import Table
 
 
@@ -25,6 +26,9 @@ class Warehouse(ABC):
     and a failed write raises and adds nothing.
     """
 
+    keeps_values_exactly: bool
+    """Whether values are sure to read back as written, whoever created the table."""
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -55,6 +59,16 @@ class Warehouse(ABC):
         A day that is replaced without rows ends up empty. Other days are left alone.
         """
 
+    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and read it back."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def log(self, table: Table, lines: Iterable[Sequence]) -> None:
+        """Append a few lines to a table, putting the time into its first column."""
+        now = datetime.now(timezone.utc)
+        self.append(table, constant_rows(self.spark, [(now, *line) for line in lines], table.columns).coalesce(1))
+
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run steps that use different tables, at the same time if the warehouse can take that."""
         return [step() for step in steps]
@@ -73,5 +87,4 @@ class Warehouse(ABC):
         return counts["n_rows"]
 
     def _no_rows(self, table: Table) -> DataFrame:
-        # The limit lets the optimizer see that the frame is empty.
-        return self.spark.createDataFrame([], table.schema).limit(0)
+        return constant_rows(self.spark, [], table.columns)

@@ -38,6 +38,8 @@ class Receipt:
 
     folder: str
     """Relative to the table's folder, or the full path of adopted files."""
+    columns: str
+    day_column: str | None
     replaces: bool = False
     """Whether the write stands in for earlier ones: for its ``days``, or without them altogether."""
     days: list[str] | None = None
@@ -53,6 +55,8 @@ class ParquetWarehouse(Warehouse):
     then tells a retried job that its work is already done.
     """
 
+    keeps_values_exactly = True
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
         self.root = Folder(spark, root)
@@ -62,8 +66,11 @@ class ParquetWarehouse(Warehouse):
     def exists(self, table: Table) -> bool:
         return bool(self._receipts(table))
 
+    def load_ids(self, table: Table) -> set[str]:
+        return {receipt.load_id for receipt in self._receipts(table) if receipt.load_id}
+
     def has_load(self, table: Table, load_id: str) -> bool:
-        return any(receipt.load_id == load_id for receipt in self._receipts(table))
+        return load_id in self.load_ids(table)
 
     def days(self, table: Table) -> set[date]:
         return {day for _, days in self._live(table) for day in days or ()}
@@ -115,7 +122,17 @@ class ParquetWarehouse(Warehouse):
         """
         if self.exists(table):
             raise LoadError(f"{table.name} already exists and can't start from {path}")
-        self._publish(table, 1, Receipt(Folder(self.spark, path).path, adopted=True))
+        self._publish(table, 1, Receipt(Folder(self.spark, path).path, table.columns, table.day_column, adopted=True))
+
+    def tables(self) -> list[Table]:
+        """The tables that exist, as their latest write described them."""
+        histories = {name: self._receipts(Table(name, "")) for name in self.root.names(".")}
+        return [Table(name, writes[-1].columns, writes[-1].day_column) for name, writes in histories.items() if writes]
+
+    def create_views(self) -> None:
+        """Make every table, as it is now, a temporary view for Spark SQL."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may remove between loads."""
@@ -136,6 +153,8 @@ class ParquetWarehouse(Warehouse):
         number = len(self._receipts(table)) + 1
         receipt = Receipt(
             folder=f"load-{number:06d}-{uuid4().hex[:8]}",
+            columns=table.columns,
+            day_column=table.day_column,
             replaces=replaces,
             days=None if days is None else sorted(day.isoformat() for day in days),
             load_id=load_id,
@@ -184,9 +203,9 @@ class ParquetWarehouse(Warehouse):
         return self.spark.read.schema(table.schema).parquet(*paths).select(*table.schema.names)
 
 
-def scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
-    """A new, empty warehouse in the session's shared folder."""
-    return ParquetWarehouse(spark, scratch_path(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, root: str | None = None) -> ParquetWarehouse:
+    """The warehouse at ``root`` or, without one, a new and empty warehouse in the session's shared folder."""
+    return ParquetWarehouse(spark, root or scratch_path(spark, "warehouse"))
 
 
 def _receipt_name(table: Table, number: int) -> str:

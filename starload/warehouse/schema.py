@@ -75,6 +75,8 @@ EXPENSE_FACTS = Table(
     day_column="run_date",
     added_columns=("run_date", "member_hash"),
 )
+# A sound stock table has one fact per value of these columns.
+SNAPSHOT_KEY = ("date_id", "branch_id", "product_id")
 INVENTORY_FACTS = Table(
     "fact_inventory",
     f"date_id date, branch_id bigint, product_id bigint, stock_level bigint, {_PROVENANCE}",

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starload.functions.dates import WEEKDAYS
 from starload.operators.rows import constant_rows
+from starload.sources.fetch import files_from_store
 from starload.sources.tables import SCHEMAS, table_path
 from tests.workbooks import EXPENSE_HEADERS, INVENTORY_HEADERS, workbook
 
@@ -41,6 +42,12 @@ def sheet(cells: list[tuple], file_id: int = 1, run: date = RUN, branch: int = 1
     return [(file_id, row_no, run, branch, *row) for row_no, row in enumerate(cells, 2)]
 
 
+def fetched(spark: SparkSession, feed: str, *bodies: bytes | None) -> DataFrame:
+    """Files of one run, numbered from 0, that belong to the branches 10, 11 and so on."""
+    manifest = table(spark, "branch_files", [(n, RUN, feed, 10 + n, f"share/{n}") for n in range(len(bodies))])
+    return files_from_store(manifest, table(spark, "workbooks", [(n, 200, body) for n, body in enumerate(bodies)]))
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder; tables that aren't given are empty."""
     for name in SCHEMAS:
@@ -69,7 +76,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     slots = [(run, branch) for run in RUNS for branch in (1, 1, 2, 3, 4, 5) if random.random() < 0.8]
     files = [(100 - number, run, branch) for number, (run, branch) in enumerate(slots)]
     recurring = [expense() for _ in range(25)]
-    expenses = [row for file in files for row in sheet([*(expense() for _ in range(20)), *random.choices(recurring, k=5)], *file)]
+    expenses = []
+    for file in files:
+        expenses += sheet([*(expense() for _ in range(20)), *random.choices(recurring, k=5)], *file)
     expenses += sheet([("rent", day, "9") for day in ("13/3/2024", "2/3/2024", "3/3/2024")], 101, RUNS[1], 6)
     expenses += sheet([("fuel", "2024-03-01", "12")] * (len(expenses) // 2), 102, RUNS[1])
     expenses += sheet([("fuel", "never", "12")], 103, date(2024, 4, 8))
@@ -101,7 +110,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "workbooks": [*answers, (1, 200, workbook([["unlisted"]]))],
         "expense_rows": expenses,
         "inventory_rows": inventory,
-        "stored_expense_types": [(1, "Fuel"), (1, "Rent"), (1, "Rent"), (2, None), (3, "Fuel"), (4, ""), (7, "WATER/POWER")],
+        "stored_expense_types": [
+            *((1, "Fuel"), (1, "Rent"), (1, "Rent")),
+            *((2, None), (3, "Fuel"), (4, ""), (7, "WATER/POWER")),
+        ],
         "stored_products": [
             *((1, "Soap", 10.0), (1, "Soap", 10.0), (2, "SOAP", 10.0), (3, "Mop", 10.0), (3, "Sop", 10.0)),
             *((4, None, 2.5), (5, "Soap", 10.0), (6, "", 0.004), (7, "ROSÉ OIL", 3.0), (9, "Rosé Oil", 3.0)),

@@ -1,4 +1,4 @@
-"""The command line, run inside the tests' session on made-up workbooks."""
+"""The command line, run inside the tests' session on made-up workbooks and rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import json
 
 import pytest
 
+from starload.catalog import all_jobs
 from starload.cli import main
 from starload.plans.etl import TABLE_GROWTH
+from starload.streaming.inventory import STOCK_COUNTS
 from starload.warehouse.jdbc import JdbcWarehouse
 from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS
 from tests.comparing import rows_of
@@ -15,22 +17,28 @@ from tests.samples import RUN, sheet, write_parquet, write_tables
 from tests.workbooks import EXPENSE_HEADERS, INVENTORY_HEADERS, workbook
 
 
+def starload(*words) -> int:
+    return main([str(word) for word in words])
+
+
 @pytest.fixture
 def manifest(tmp_path) -> str:
     (tmp_path / "share").mkdir()
     expenses, stock = tmp_path / "share/expenses.xlsx", tmp_path / "share/stock.xlsx"
     expenses.write_bytes(workbook([EXPENSE_HEADERS, ["fuel", str(RUN), 7]]))
     stock.write_bytes(workbook([INVENTORY_HEADERS, ["Soap", 10, 3]]))
+    lines = ["file_id,feed,branch_id,source_uri", f"1,expense,4,{expenses.as_uri()}", f"2,inventory,4,{stock.as_uri()}"]
     path = tmp_path / "manifest.csv"
-    path.write_text(f"file_id,feed,branch_id,source_uri\n1,expense,4,{expenses.as_uri()}\n2,inventory,4,{stock.as_uri()}\n")
+    path.write_text("\n".join(lines))
     return str(path)
 
 
-def test_listed_addresses_load_and_a_second_start_adds_nothing(spark, warehouse, manifest, capsys):
-    command = ["--manifest", manifest, "--run-date", str(RUN), "--warehouse", warehouse.root.path]
-    assert main(command) == 0 and "fact_inventory" in capsys.readouterr().out
+def test_listed_addresses_load_and_a_second_start_changes_nothing(spark, warehouse, manifest, capsys, tmp_path):
+    command = ["load", "--manifest", manifest, "--run-date", RUN, "--warehouse", warehouse.root.path]
+    assert starload(*command) == 0 and "fact_inventory" in capsys.readouterr().out
     assert {row[2:] for row in rows_of(warehouse.read(TABLE_GROWTH))} == {(0, 1, 1, 1)}
-    assert main(command) == 0
+    files = set(tmp_path.rglob("*"))
+    assert starload(*command) == 0 and set(tmp_path.rglob("*")) == files
     assert rows_of(warehouse.read(EXPENSE_FACTS), "branch_id", "amount_spent") == [(4, 7.0)]
     assert rows_of(warehouse.read(INVENTORY_FACTS), "date_id", "stock_level") == [(RUN, 3)]
 
@@ -38,8 +46,8 @@ def test_listed_addresses_load_and_a_second_start_adds_nothing(spark, warehouse,
 def test_one_feed_loads_from_a_folder_into_a_database(spark, database_url, manifest, tmp_path):
     settings = {"names": {"fact_inventory": "stock"}, "connections": 2}
     (tmp_path / "database.json").write_text(json.dumps(settings))
-    source = ["--feeds", "inventory", "--manifest", manifest, "--folder", str(tmp_path / "share")]
-    assert main([*source, "--warehouse", database_url, "--database", str(tmp_path / "database.json")]) == 0
+    source = ["--feeds", "inventory", "--manifest", manifest, "--folder", tmp_path / "share"]
+    assert starload("load", *source, "--warehouse", database_url, "--database", tmp_path / "database.json") == 0
     database = JdbcWarehouse(spark, database_url, **settings)
     assert rows_of(database.read(INVENTORY_FACTS), "stock_level") == [(3,)] and not database.exists(EXPENSE_FACTS)
 
@@ -51,18 +59,79 @@ def test_rows_load_on_top_of_stored_tables(spark, warehouse, tmp_path):
         stored_expense_types=[(5, "Rent")],
         stored_expense_facts=[(RUN, 1, 5, 900.0)],
     )
-    assert main(["--feeds", "expense", "--rows", data_dir, "--start-from", data_dir, "--warehouse", warehouse.root.path]) == 0
+    source = ["--feeds", "expense", "--rows", data_dir, "--start-from", data_dir]
+    assert starload("load", *source, "--warehouse", warehouse.root.path) == 0
     assert rows_of(warehouse.read(EXPENSE_FACTS), "expense_type_id", "amount_spent") == [(5, 900.0), (6, 7.0)]
 
 
-def test_a_bad_second_input_fails_before_the_first_is_loaded(spark, warehouse, tmp_path):
+def test_a_bad_second_input_fails_before_the_first_is_loaded(spark, tmp_path):
     data_dir = write_tables(tmp_path, expense_rows=sheet([("fuel", str(RUN), "7")]))
     write_parquet(tmp_path / "inventory_rows.parquet", "stored_products", [])
-    assert main(["--rows", data_dir, "--warehouse", warehouse.root.path]) == 1
+    assert starload("load", "--rows", data_dir, "--warehouse", tmp_path / "warehouse") == 1
     assert not (tmp_path / "warehouse").exists()
 
 
-@pytest.mark.parametrize("command", ["--warehouse w", "--warehouse w --rows r --folder f", "--warehouse jdbc:x --rows r --start-from s"])
+def test_nothing_is_written_when_every_file_fails(spark, manifest, tmp_path, caplog):
+    (tmp_path / "empty").mkdir()
+    source = ["--manifest", manifest, "--folder", tmp_path / "empty"]
+    assert starload("load", *source, "--warehouse", tmp_path / "warehouse") == 0
+    assert not (tmp_path / "warehouse").exists()
+    assert "inventory: skipping 1 files (not_found)" in caplog.text
+
+
+def test_reports_and_sql_read_what_a_load_wrote(spark, manifest, tmp_path):
+    root = tmp_path / "warehouse"
+    assert starload("load", "--feeds", "inventory", "--manifest", manifest, "--run-date", RUN, "--warehouse", root) == 0
+    assert starload("run", "monthly_spend_and_stock", "--data", root, "--result", tmp_path / "report") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "total_spent", "closing_value") == [(0.0, 30.0)]
+    query = "SELECT product_name, stock_level FROM fact_inventory JOIN dim_product USING (product_id)"
+    assert starload("sql", query, "--warehouse", root, "--result", tmp_path / "answer") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Soap", 3)]
+
+
+def test_a_job_keeps_its_tables_in_the_output_folder(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, expense_rows=sheet([("fuel", "next week", "7")]))
+    assert starload("run", "quarantine_expenses", "--data", data_dir, "--output", tmp_path / "out") == 0
+    assert "bad_date" in capsys.readouterr().out
+    assert starload("sql", "SELECT * FROM quarantined_expenses", "--warehouse", tmp_path / "out") == 0
+    assert "next week" in capsys.readouterr().out
+
+
+def test_a_result_never_takes_the_place_of_existing_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    assert starload("run", "clean_expenses", "--data", data_dir, "--result", data_dir) == 1
+    assert (tmp_path / "expense_rows.parquet").exists()
+
+
+def test_a_stream_catches_up_and_ends(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_parquet(tmp_path / "inbox/1.parquet", "workbooks", [(1, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 3]]))])
+    write_parquet(tmp_path / "manifest.parquet", "branch_files", [(1, RUN, "inventory", 4, "share/stock.xlsx")])
+    inputs = ["--inbox", tmp_path / "inbox", "--manifest", tmp_path / "manifest.parquet"]
+    outputs = ["--warehouse", warehouse.root.path, "--checkpoint", tmp_path / "checkpoint"]
+    assert starload("stream", "inventory_workbooks", *inputs, *outputs) == 0
+    assert rows_of(warehouse.read(STOCK_COUNTS), "branch_id", "stock_level") == [(4, 3)]
+
+
+def test_every_job_is_listed_with_its_purpose(capsys):
+    assert starload("jobs") == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(all_jobs()) and all(line.endswith(".") for line in lines)
+    assert {"etl_expenses", "stock_valuation"} <= set(all_jobs()) and "expense_rows" not in all_jobs()
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "load --warehouse w",
+        "load --warehouse w --rows r --folder f",
+        "load --warehouse w --rows r --database d",
+        "load --warehouse jdbc:x --rows r --start-from s",
+        "run no_such_job --data d",
+        "run stock_valuation --data d --output o",
+        "stream inventory_workbooks --inbox i --warehouse w --checkpoint c",
+    ],
+)
 def test_contradictory_options_are_refused(command):
     with pytest.raises(SystemExit):
-        main(command.split())
+        starload(*command.split())

@@ -40,9 +40,8 @@ def test_distinct_products(spark, data_dir):
 
 
 def test_distinct_products_beyond_the_exact_range_of_the_sketch(spark):
-    facts = spark.range(300_000).withColumns(
-        {"date_id": F.lit(RUN), "branch_id": F.col("id") % 3, "product_id": F.floor(F.col("id") / 2), "stock_level": F.lit(1)}
-    )
+    ids = {"branch_id": F.col("id") % 3, "product_id": F.floor(F.col("id") / 2)}
+    facts = spark.range(300_000).withColumns({"date_id": F.lit(RUN), **ids, "stock_level": F.lit(1)})
     estimates = [estimate for _, estimate in rows_of(count_products_in_stock(facts), "branch_id", "approx_products")]
     assert estimates == pytest.approx([150_000] * 2 + [100_000] * 3, rel=0.05)
 

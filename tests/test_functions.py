@@ -53,8 +53,10 @@ def test_ascii_lower_leaves_other_letters(spark):
 
 
 def test_numbers(spark):
-    readable = {"75.": 75.0, ".5": 0.5, "+1e3": 1000.0, "1.2E+01": 12.0, "\t-05 \n": -5.0, "0.004": 0.004, "1e-999": 0.0}
-    unreadable = ["1,200", "$5", "12d", "5f", "0x1p3", "inf", "NaN", "1e999", "-1e999", "", ".", "1e", "\u0663", "\xa05", None]
+    readable = {"75.": 75.0, ".5": 0.5, "+1e3": 1000.0, "1.2E+01": 12.0, "\t-05 \n": -5.0}
+    readable |= {"0.004": 0.004, "1e-999": 0.0}
+    unreadable = ["1,200", "$5", "12d", "5f", "0x1p3", "inf", "NaN", "1e999", "-1e999"]
+    unreadable += ["", ".", "1e", "\u0663", "\xa05", None]
     assert applied(spark, to_number, [*readable, *unreadable]) == {**readable, **dict.fromkeys(unreadable)}
 
 
@@ -102,7 +104,8 @@ def test_days_are_described_and_selected(spark):
 
 def test_fingerprints_tell_all_differences_apart(spark):
     noon = datetime(2024, 3, 1, 12)
-    rows = [("a", "b", noon), ("ab", "", noon), ("ab", None, noon), (None, "ab", noon), ("a", "b", noon.replace(microsecond=1))]
+    rows = [("a", "b", noon), ("ab", "", noon), ("ab", None, noon), (None, "ab", noon)]
+    rows.append(("a", "b", noon.replace(microsecond=1)))
     frame = constant_rows(spark, rows * 2, "x string, y string, t timestamp_ntz")
     assert frame.select(fingerprint("x", "y", "t")).distinct().count() == len(rows)
 

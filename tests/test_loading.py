@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from pathlib import Path
+from tempfile import mkdtemp
 
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans.etl import etl_expenses, etl_inventory, load_workbooks
+from starload.plans.etl import etl_expenses, etl_inventory, load_expense_runs, load_workbooks
 from starload.plans.feeds import EXPENSES, INVENTORY
 from starload.plans.incremental import (
     CURRENT_STOCK,
     MONTHLY_SPEND,
     add_to_monthly_spend,
     extend_ledger,
+    load_new_expenses_only,
     merge_snapshots,
     read_ledger,
+    refresh_monthly_spend,
+    upsert_current_stock,
 )
 from starload.plans.loading import RUN_LOG, Rerun, load_rows, loaded_facts, verify_load
 from starload.sources.fetch import files_from_folder
@@ -28,7 +33,7 @@ from starload.warehouse.parquet import ParquetWarehouse
 from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, STAGED_DATES
 from tests import brute_force
 from tests.comparing import in_order, rows_of
-from tests.samples import RUN, RUNS, sheet, table
+from tests.samples import RUN, RUNS, sheet, table, write_tables
 from tests.workbooks import EXPENSE_HEADERS, workbook
 
 FIRST_WEEK = sheet([("water", "2024-02-20", "1"), ("rent", "2024-02-26", "2"), ("RENT", "2024-02-26", "2")], 9, RUNS[0])
@@ -118,7 +123,8 @@ def test_an_existing_database_schema_is_continued(spark, database_url):
     database.execute(
         "CREATE TABLE dim_expense_type (expense_type_id INT PRIMARY KEY, expense_name VARCHAR(5) NOT NULL)",
         "INSERT INTO dim_expense_type VALUES (4, 'RENT'), (6, 'Water'), (7, 'Rent ')",
-        "CREATE TABLE calendar (date_id DATE PRIMARY KEY, cal_year INT, cal_month INT, cal_day INT, day_name VARCHAR(9))",
+        "CREATE TABLE calendar (date_id DATE PRIMARY KEY, cal_year INT, cal_month INT, cal_day INT, "
+        "day_name VARCHAR(9))",
         "CREATE TABLE fact_expense (date_id DATE REFERENCES calendar, branch_id INT, "
         "expense_type_id INT REFERENCES dim_expense_type, amount_spent DOUBLE)",
     )
@@ -146,7 +152,8 @@ def test_a_run_without_a_loaded_file_is_no_run(spark, warehouse, tmp_path):
 
     def load(body: bytes):
         (share / "a.xlsx").write_bytes(body)
-        return load_workbooks(warehouse, EXPENSES, manifest, partial(files_from_folder, folder=str(share)), Rerun.REPLACE)
+        fetch = partial(files_from_folder, folder=str(share))
+        return load_workbooks(warehouse, EXPENSES, manifest, fetch, Rerun.REPLACE)
 
     failed = load(b"<html>")
     assert failed.load is None and not (tmp_path / "warehouse").exists()
@@ -175,6 +182,29 @@ def test_the_inventory_job_equals_brute_force(spark, request, folder):
     assert expected and rows_of(etl_inventory(spark, data_dir)) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    "job", [load_expense_runs, load_new_expenses_only, refresh_monthly_spend, upsert_current_stock]
+)
+def test_a_job_continues_from_its_output_folder(spark, tmp_path, job):
+    counts = [
+        sheet([("Soap", "10", "9"), ("Mop", "8", "2")], 1, RUNS[0]),
+        sheet([("Wax", "3", "1"), ("Soap", "10", "0")], 2, RUNS[1]),
+    ]
+    stored = {"stored_expense_types": [(4, "Rent")], "stored_expense_facts": [(RUN, 1, 4, 9.0)]}
+
+    def result(n_weeks: int, output: str) -> list[tuple]:
+        folder = Path(mkdtemp(dir=tmp_path))
+        spent, counted = (sum(weeks[:n_weeks], []) for weeks in ([FIRST_WEEK, SECOND_WEEK], counts))
+        data_dir = write_tables(folder, expense_rows=spent, inventory_rows=counted, **stored)
+        # Two columns of the monthly summary describe only the latest load.
+        return rows_of(job(spark, data_dir, str(tmp_path / output)).drop("spent_before", "change_kind"))
+
+    at_once = result(2, "at-once")
+    assert result(1, "weekly") != at_once
+    assert result(2, "weekly") == at_once
+    assert result(1, "weekly") == at_once
+
+
 def test_the_ledger_takes_each_expense_once(spark, warehouse):
     leftover = sheet([("Rent ", "2/26/2024", "2.0"), ("rent", "2024-02-26", "2", "other note")], 2, RUNS[1])
     added = [extend_ledger(warehouse, expenses(spark, rows)) for rows in (FIRST_WEEK, leftover, FIRST_WEEK + leftover)]

@@ -23,7 +23,8 @@ from tests.samples import RUN, RUNS, sheet, table
 def test_expense_types_beat_the_commonest_type(spark, medium_dir):
     raw = brute_force.read(medium_dir, "expense_rows")
     first_held_out = sorted({row[2] for row in raw})[-4]
-    rows = [(*row[:2], (row[4] or "").strip().title() or None, row[2] < first_held_out) for row in raw if row[7] is not None]
+    described = [row for row in raw if row[7] is not None]
+    rows = [(*row[:2], (row[4] or "").strip().title() or None, row[2] < first_held_out) for row in described]
     training = Counter(label for *_, label, early in rows if label and early)
     proposals = rows_of(predict_expense_type(spark, medium_dir))
     assert [row[:3] for row in proposals] == in_order(row[:3] for row in rows if not (row[2] and row[3]))
@@ -35,7 +36,8 @@ def test_expense_types_beat_the_commonest_type(spark, medium_dir):
 
 def test_held_out_types_are_never_learnt(spark):
     training = sheet([("fuel", None, None, "diesel for van")] * 3 + [("rent", None, None, "shop lease")] * 4)
-    latest = sheet([("secret", None, None, "diesel"), ("secret", None, None, "unheard of"), (" ", None, None, "")], 2, RUNS[1])
+    cells = [("secret", None, None, "diesel"), ("secret", None, None, "unheard of"), (" ", None, None, "")]
+    latest = sheet(cells, 2, RUNS[1])
     raw = table(spark, "expense_rows", training + latest + sheet([("fuel",)], 3, RUNS[1]))
     proposals = rows_of(propose_types(raw, held_out_runs=1), "row_no", "actual_type", "predicted_type")
     assert proposals == [(2, "Secret", "Fuel"), (3, "Secret", "Rent"), (4, None, "Rent")]
@@ -48,7 +50,10 @@ def test_the_forecast_beats_last_year(spark, medium_dir):
         totals[branch, day.replace(day=1)] += amount
     months = sorted({month for _, month in totals})[-3:]
     branches = {branch for branch, month in totals if month < months[0]}
-    expected = [(b, m, float(totals[b, m]), float(totals[b, m.replace(m.year - 1)])) for b, m in product(branches, months)]
+    expected = [
+        (branch, month, float(totals[branch, month]), float(totals[branch, month.replace(month.year - 1)]))
+        for branch, month in product(branches, months)
+    ]
     rows = rows_of(forecast_branch_spend(spark, medium_dir))
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row[4] < float("inf") for row in rows)

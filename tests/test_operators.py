@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.operators import joins, spelling
 from starload.operators.components import with_component
 from starload.operators.dedup import keep_first
-from starload.operators.dimensions import attach_ids, build_dimension
+from starload.operators.dimensions import build_dimension, match_ids
 from starload.operators.joins import lookup, missing_from, tiled_join
 from starload.operators.ordering import lower_median, number_rows, running_totals, with_previous
 from starload.operators.rows import constant_rows, union_by_name
@@ -110,7 +110,7 @@ def test_dimension_ids_follow_first_appearance(spark):
 def test_repeated_members_never_multiply_rows(spark):
     rows = constant_rows(spark, [("a",), ("A",), (None,)], "key string")
     members = constant_rows(spark, [(7, "a"), (3, "a"), (3, "a"), (1, None)], "id bigint, key string")
-    assert rows_of(attach_ids(rows, members, ["key"], "id")) == [(None, None), ("A", None), ("a", 3)]
+    assert rows_of(match_ids(rows, members, ["key"], "id")) == [(None, None), ("A", None), ("a", 3)]
     assert rows_of(missing_from(rows, members, ["key"])) == [(None,), ("A",)]
 
 

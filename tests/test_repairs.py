@@ -8,10 +8,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans.merging import STORED_TABLES, adopt_stored_tables
-from starload.quality.integrity import INTEGRITY_FAILURES, check_star
+from starload.operators.rows import constant_rows
+from starload.quality.integrity import INTEGRITY_FAILURES, check_star, database_misfits
 from starload.quality.rekeying import REKEYED_STOCK, rekey_facts, rekey_legacy_facts
 from starload.quality.repair import (
+    CONSOLIDATED_PRODUCTS,
     CONSOLIDATED_STOCK,
     EXPENSES_BY_MONTH,
     REMOVED_SNAPSHOTS,
@@ -22,7 +23,8 @@ from starload.quality.repair import (
 )
 from starload.sources.tables import read_table
 from starload.warehouse.base import LoadError
-from starload.warehouse.schema import PRODUCTS, Table
+from starload.warehouse.schema import Table
+from starload.warehouse.stored import STORED_TABLES, read_stored
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.samples import RUN, RUNS, table, write_tables
@@ -35,11 +37,24 @@ def test_failing_rows_are_written_with_their_check(spark, warehouse, tmp_path):
         stored_expense_types=[(1, None)],
         stored_expense_facts=[(RUN, 1, 1, 5.0), (RUN, 1, 2, 6.0)],
     )
-    report = check_star(adopt_stored_tables(warehouse, data_dir, *STORED_TABLES))
+    report = check_star(warehouse, {stored: read_stored(spark, data_dir, stored) for stored in STORED_TABLES})
     assert report.count() == 11
     assert rows_of(report.where("n_failed > 0")) == [("expense_type_missing", 2, 1), ("type_name_null", 1, 1)]
     failures = {check: json.loads(row) for check, _, row in warehouse.read(INTEGRITY_FAILURES).collect()}
-    assert failures["expense_type_missing"]["amount_spent"] == 6.0 and failures["type_name_null"] == {"expense_type_id": 1}
+    assert failures["expense_type_missing"]["amount_spent"] == 6.0
+    assert failures["type_name_null"] == {"expense_type_id": 1}
+
+
+def test_products_that_a_database_would_change_are_reported(spark):
+    fitting = [("Soap", 10.0), ("Soap", 10.0), ("Soap", 10.01), ("Soup", 10.0), ("x" * 8, 1.0), ("", 0.1)]
+    misfits = [("Rosé Oil", 3.0), ("ROSE OIL", 3.0), ("Mop", 8.0), ("Mop", 8.004), ("Wax", 0.125), ("y" * 9, 1.0)]
+    products = constant_rows(spark, fitting + misfits, "product_name string, unit_price double")
+    assert rows_of(database_misfits(products, name_length=8)) == [
+        ("Mop", 8.0, 2, False, True),
+        ("ROSE OIL", 3.0, 2, False, False),
+        ("Wax", 0.13, 1, False, True),
+        ("y" * 9, 1.0, 1, True, False),
+    ]
 
 
 def test_kept_and_removed_snapshots_make_up_the_input(spark, warehouse):
@@ -63,7 +78,7 @@ def test_case_variants_hand_their_facts_to_the_survivor(spark, warehouse):
     facts = table(spark, "stored_inventory_facts", [(RUN, 1, product, product) for product in (1, 2, 2, 4, 9)])
     merged = merge_case_variants(warehouse, table(spark, "stored_products", kept + [(2, "SOAP", 10.0)] * 2), facts)
     assert rows_of(merged) == [(2, "SOAP", 10.0, 1, "Soap", 2)]
-    assert rows_of(warehouse.read(PRODUCTS.table)) == kept
+    assert rows_of(warehouse.read(CONSOLIDATED_PRODUCTS)) == kept
     moved = rows_of(warehouse.read(CONSOLIDATED_STOCK), "product_id", "stock_level")
     assert moved == [(1, 1), (1, 2), (1, 2), (4, 4), (9, 9)]
 
@@ -78,7 +93,8 @@ def test_each_month_can_be_read_alone(spark, warehouse, tmp_path):
 
 
 def test_a_layout_that_changes_a_fact_is_not_published(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(Table, "conform", lambda self, rows: rows.withColumn("expense_type_id", F.lit(2).cast("bigint")))
+    other_type = F.lit(2).cast("bigint")
+    monkeypatch.setattr(Table, "conform", lambda self, rows: rows.withColumn("expense_type_id", other_type))
     with pytest.raises(LoadError, match="2024-02 changed"):
         lay_out_by_month(warehouse, table(spark, "stored_expense_facts", [(RUN, 1, 1, 5.0)]))
     assert not warehouse.exists(EXPENSES_BY_MONTH)
@@ -112,8 +128,8 @@ def test_rekeying_recovers_ids_that_the_test_has_hidden(spark, warehouse, medium
     offset = 10**12
     hidden = F.pmod(F.xxhash64("date_id", "branch_id", "product_id"), F.lit(60)) == 0
     stock = stock.withColumn("product_id", F.col("product_id") + F.when(hidden, offset).otherwise(0))
-    unique_products = products.select("product_id").distinct().selectExpr("*", "string(product_id)", "1d").toDF(*products.columns)
-    rekey_facts(warehouse, spent, types, stock, unique_products)
+    unique_products = products.select("product_id").distinct().selectExpr("*", "string(product_id)", "1d")
+    rekey_facts(warehouse, spent, types, stock, unique_products.toDF(*products.columns))
     outcomes = warehouse.read(REKEYED_STOCK).where(F.col("stored_id") > offset).collect()
     inferred = [row.product_id == row.stored_id - offset for row in outcomes if row.resolution == "inferred"]
     assert len(inferred) > len(outcomes) / 3 and sum(inferred) > 0.95 * len(inferred)

@@ -22,7 +22,13 @@ from starload.streaming.expenses import (
     start_expense_load,
     start_reject_rates,
 )
-from starload.streaming.inventory import STOCK_COUNTS, STOCKOUT_ALERTS, start_inventory_workbooks, start_stockout_alerts
+from starload.streaming.inventory import (
+    STOCK_COUNTS,
+    STOCKOUT_ALERTS,
+    start_inventory_workbooks,
+    start_stockout_alerts,
+    update_alerts,
+)
 from starload.warehouse.schema import CALENDAR
 from tests.comparing import rows_of
 from tests.samples import RUN, RUNS, sheet, table, write_parquet
@@ -47,7 +53,8 @@ def deliver(spark, warehouse, tmp_path):
 def test_duplicates_are_known_across_batches_and_restarts(warehouse, deliver):
     load = partial(deliver, start_expense_load, "expense_rows")
     load(sheet([("rent", "2024-02-20", "2"), ("RENT", "2024-02-20", "2")]), sheet([("rent", "never", "2")], 2))
-    load(sheet([(" rent", "2/20/2024", "2.0"), ("fuel", "2001-01-01", "3")], 3) + sheet([("rent", "2024-02-20", "2")], 4, RUNS[1]))
+    next_run = sheet([("rent", "2024-02-20", "2")], 4, RUNS[1])
+    load(sheet([(" rent", "2/20/2024", "2.0"), ("fuel", "2001-01-01", "3")], 3) + next_run)
     assert rows_of(loaded_facts(warehouse, EXPENSES)) == [
         (RUN, date(2001, 1, 1), 1, 2, "Fuel", 3.0),
         (RUN, date(2024, 2, 20), 1, 1, "Rent", 2.0),
@@ -73,7 +80,8 @@ def test_a_batch_that_dies_after_writing_is_not_added_again(warehouse, deliver):
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(start_doomed, "stored_expense_facts", [(RUN, 1, 1, 5.0), (RUN, 1, 1, 5.0), (RUNS[1], 1, 1, 1.0)])
     deliver(start_daily_spend, "stored_expense_facts", [(RUN, 1, 2, 7.0), (RUN, 2, 2, 3.0)])
-    assert rows_of(warehouse.read(DAILY_SPEND)) == [(1, RUN, 3, 17.0, 7.0), (1, RUNS[1], 1, 1.0, 1.0), (2, RUN, 1, 3.0, 3.0)]
+    totals = rows_of(warehouse.read(DAILY_SPEND))
+    assert totals == [(1, RUN, 3, 17.0, 7.0), (1, RUNS[1], 1, 1.0, 1.0), (2, RUN, 1, 3.0, 3.0)]
 
 
 def test_a_new_stream_is_not_mistaken_for_an_old_one(spark, warehouse, tmp_path):
@@ -99,7 +107,8 @@ def test_a_late_file_with_an_earlier_place_replaces_counts(spark, warehouse, del
     manifest = table(spark, "branch_files", [(n, RUN, "inventory", 1, f"share/{n}") for n in (1, 2, 3)])
     read = partial(deliver, partial(start_inventory_workbooks, manifest=manifest), "workbooks")
     read([(2, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 9], ["Mop", 8, 1]])), (3, 200, b"<html>")])
-    read([(1, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 4]]))], [(7, 200, workbook([INVENTORY_HEADERS, ["Wax", 1, 1]]))])
+    unlisted = [(7, 200, workbook([INVENTORY_HEADERS, ["Wax", 1, 1]]))]
+    read([(1, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 4]]))], unlisted)
     assert rows_of(warehouse.read(STOCK_COUNTS)) == [(RUN, 1, "Mop", 8.0, 1, 2, 3), (RUN, 1, "Soap", 10.0, 4, 1, 2)]
     assert rows_of(warehouse.read(SOURCE_REPORT), "file_id", "status") == [(1, "ok"), (2, "ok"), (3, "unreadable")]
 
@@ -114,3 +123,16 @@ def test_alerts_follow_the_latest_run_not_the_latest_arrival(warehouse, deliver)
     older = sheet([("Soap", "10", "6")], 1, RUNS[0]) + sheet([("Soap", "10", "0")], 2, RUNS[1])
     assert alerts_after(older) == [mop, ("Soap", RUNS[2], RUNS[0], RUNS[1])]
     assert alerts_after(sheet([("Soap", "10", "3")], 4, RUNS[2])) == [mop]
+
+
+def test_alerts_catch_up_after_a_crash_between_their_two_tables(spark, warehouse, monkeypatch):
+    def refuse(*write):
+        raise OSError("disk full")
+
+    batch = table(spark, "inventory_rows", sheet([("Soap", "10", "0")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "replace", refuse)
+        update_alerts(warehouse, batch, "batch")
+    assert warehouse.exists(STOCK_COUNTS) and not warehouse.exists(STOCKOUT_ALERTS)
+    update_alerts(warehouse, batch, "batch")
+    assert warehouse.read(STOCK_COUNTS).count() == warehouse.read(STOCKOUT_ALERTS).count() == 1

@@ -23,7 +23,7 @@ from starload.sources.sheets import (
 from starload.sources.xlsx import first_sheet
 from tests import brute_force
 from tests.comparing import in_order, rows_of
-from tests.samples import RUN, RUNS, table
+from tests.samples import RUN, RUNS, fetched, table
 from tests.workbooks import (
     BUILT_IN_DATE,
     CUSTOM_DATE,
@@ -43,11 +43,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def fetched(spark, feed: str, *bodies: bytes | None):
-    manifest = table(spark, "branch_files", [(n, RUN, feed, 10 + n, f"share/{n}") for n in range(len(bodies))])
-    return files_from_store(manifest, table(spark, "workbooks", [(n, 200, body) for n, body in enumerate(bodies)]))
-
-
 @pytest.mark.parametrize(
     ("cell", "text"),
     [
@@ -90,7 +85,8 @@ def test_positions_survive_skipped_rows_and_cells(numbered):
 
 def test_a_damaged_file_gives_no_rows_and_stops_no_other(spark):
     rows = [INVENTORY_HEADERS, ["Soap", 10, 1]]
-    damaged = [None, b"", b"<html>", workbook(rows)[:400], archive({"note.txt": "x"}), workbook(rows, sheet_tail="<row")]
+    damaged = [None, b"", b"<html>", workbook(rows)[:400], archive({"note.txt": "x"})]
+    damaged.append(workbook(rows, sheet_tail="<row"))
     sheets = decode(fetched(spark, "inventory", workbook(rows), *damaged))
     assert rows_of(raw_rows(sheets, INVENTORY_SHEET)) == [(0, 2, RUN, 10, "Soap", "10", "1")]
     report = [(row.status, row.n_rows, row.detail is None) for row in file_report(sheets).orderBy("file_id").collect()]
@@ -98,8 +94,10 @@ def test_a_damaged_file_gives_no_rows_and_stops_no_other(spark):
 
 
 def test_inventory_needs_its_three_headers_exactly(spark):
-    reordered = workbook([["Cost", "Note", "QtyOutStock", "Description", "Cost"], [1, "n", None, "Mop", 2], [None, "n"]])
-    sheets = decode(fetched(spark, "inventory", reordered, workbook([["Description", "cost"], ["Mop", 1]]), workbook([])))
+    headers = ["Cost", "Note", "QtyOutStock", "Description", "Cost"]
+    reordered = workbook([headers, [1, "n", None, "Mop", 2], [None, "n"]])
+    misspelt = workbook([["Description", "cost"], ["Mop", 1]])
+    sheets = decode(fetched(spark, "inventory", reordered, misspelt, workbook([])))
     assert rows_of(raw_rows(sheets, INVENTORY_SHEET)) == [(0, 2, RUN, 10, "Mop", "1", None)]
     assert rows_of(file_report(sheets), "file_id", "status", "n_rows", "detail") == [
         (0, "ok", 2, None),
