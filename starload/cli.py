@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -78,10 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--store", metavar="PATH", help="take the manifest's files from this Parquet table of bodies")
     load.add_argument("--run-date", type=date.fromisoformat, help="the run to load; today for an undated manifest")
     load.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="skip", help="for runs already loaded")
-    load.add_argument("--start-from", metavar="FOLDER", help="begin a Parquet warehouse with the stored_* tables here")
+    load.add_argument("--start-from", metavar="FOLDER", help="begin absent tables with the stored_* tables here")
     load.add_argument("--database", metavar="FILE", help='a JSON file with "properties", "names" and "connections"')
 
-    command("jobs", _list_jobs)
+    jobs = command("jobs", _list_jobs)
+    jobs.add_argument("job", nargs="?", help="describe this job in full")
 
     run = command("run", _run_job)
     run.add_argument("job", help="a name from 'starload jobs'")
@@ -110,15 +112,13 @@ def _mistake(options: argparse.Namespace) -> str | None:
     if options.command == "load":
         if options.rows and (options.folder or options.store):
             return "--folder and --store go with --manifest"
-        if options.start_from and _is_database(options.warehouse):
-            return "--start-from goes with a Parquet warehouse"
         if options.database and not _is_database(options.warehouse):
             return "--database goes with a jdbc: address"
-    if options.command == "run":
+    if options.command in ("jobs", "run") and options.job:
         job = catalog.all_jobs().get(options.job)
         if job is None:
             return f"there is no job {options.job}; see 'starload jobs'"
-        if options.output and not catalog.writes_tables(job):
+        if options.command == "run" and options.output and not catalog.writes_tables(job):
             return f"{options.job} writes no tables; use --result to keep its result"
     if options.command == "stream" and bool(options.manifest) != (options.stream == "inventory_workbooks"):
         return "inventory_workbooks needs --manifest, and no other stream takes it"
@@ -137,7 +137,11 @@ def _load(options: argparse.Namespace) -> None:
 
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the checks, repairs, reports and other jobs; those marked * write tables."""
-    for name, job in catalog.all_jobs().items():
+    jobs = catalog.all_jobs()
+    if options.job:
+        print(inspect.getdoc(jobs[options.job]))
+        return
+    for name, job in jobs.items():
         print(f"{name:30} {'*' if catalog.writes_tables(job) else ' '} {catalog.purpose(job)}")
 
 

@@ -57,7 +57,11 @@ def propose_types(raw: DataFrame, held_out_runs: int = 4) -> DataFrame:
 
 
 def predict_expense_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn expense types from the typed rows and propose one for the others."""
+    """Learn expense types from the typed rows and propose one for the others.
+
+    Typed rows of the four latest runs are predicted too, and have their ``actual_type`` beside the
+    proposal, so the result carries its own test.
+    """
     return propose_types(expense_rows(spark, data_dir))
 
 

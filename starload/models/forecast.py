@@ -59,7 +59,11 @@ def forecast_spend(facts: DataFrame, horizon: int = 3, hold_out: bool = True) ->
 
 
 def forecast_branch_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last three stored months, beside what was really spent then and a year before."""
+    """Forecast the last three stored months, beside what was really spent then and a year before.
+
+    One row per branch and month. This shows how far to trust ``forecast_spend`` before using it for a
+    budget.
+    """
     return forecast_spend(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 

@@ -44,7 +44,10 @@ def segment_branches(facts: DataFrame, n_segments: int = 4, restarts: int = 6) -
 
 
 def branch_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the branches into four peer groups, within which their spend can fairly be compared."""
+    """Sort the branches into four peer groups, within which their spend can fairly be compared.
+
+    One row per branch. A large ``centre_distance`` marks a branch that is unlike even its peers.
+    """
     return segment_branches(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 

@@ -51,7 +51,12 @@ def stockout_chances(facts: DataFrame, held_out_dates: int = 4) -> DataFrame:
 
 
 def predict_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate stockout chances for the latest stored snapshots, beside what really happened."""
+    """Estimate stockout chances for the latest stored snapshots, beside what really happened.
+
+    One row per listing whose product is listed again in the branch's next snapshot, if that falls on
+    one of the four latest dates. No prediction uses anything later than its own listing, apart from the
+    training examples.
+    """
     return stockout_chances(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 

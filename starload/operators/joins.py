@@ -15,8 +15,10 @@ from starload.session import shuffle_width
 BROADCAST_SETTING = "spark.starload.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot when it holds one in this many rows, so there are never more hot keys than this.
-_HOT_ONE_IN = 1000
+# Hot keys are split until no piece holds more rows than a quarter of an average shuffle partition.
+_PIECES_PER_PARTITION = 4
+# The sketch tracks ten keys for each that it must find, and can track a million at most.
+_MOST_PIECES = 100_000
 _TILE_ROWS = 1000
 
 
@@ -99,20 +101,35 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Deal the rows of each hot key over several salts, and copy the table's rows for it to each of them."""
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
-    hot_hashes = _hot_values(rows, key_hash)
-    if not hot_hashes:
+    hot_keys, n_bytes = pin_and_weigh(_hot_keys(rows, key_hash))
+    if not n_bytes:
         return rows.join(table, list(on), how)
-    is_hot = key_hash.isin(hot_hashes)
-    n_salts = 4 * shuffle_width(rows.sparkSession)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     # Unlike a random salt this one is the same when a task is retried, yet it parts identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    sketch = F.expr(f"approx_top_k(value, {_HOT_ONE_IN}, {10 * _HOT_ONE_IN})")
-    commonest, n_rows = rows.select(value.alias("value")).agg(sketch, F.count("*")).first()
-    return [item for item, count in commonest or [] if count > 1 and count * _HOT_ONE_IN >= n_rows]
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes of the keys that need splitting, each with a number of salts in proportion to its rows.
+
+    The sketch returns at most ``n_pieces`` keys, so the result is always small enough to broadcast.
+    """
+    n_pieces = min(_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_PIECES)
+    commonest = F.expr(f"approx_top_k(key_hash, {n_pieces}, {10 * n_pieces})")
+    n_salts = F.ceil(F.col("count") / F.col("n_rows") * n_pieces).cast("int")
+    return (
+        rows.select(key_hash.alias("key_hash"))
+        .agg(commonest.alias("commonest"), F.count("*").alias("n_rows"))
+        .select(F.inline("commonest"), "n_rows")
+        .select(F.col("item").alias("_key_hash"), n_salts.alias("_n_salts"))
+        .where("_n_salts > 1")
+    )

@@ -50,10 +50,12 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
     This is ``lag`` for groups of any size. ``order`` must have no ties within a group.
     """
-    slices = pin(_sliced(rows, [*keys, *order]))
+    slices, found = pin_and_measure(_sliced(rows, [*keys, *order]), filled=F.collect_set(_SLICE))
+    # Each slice lends its last row to the next slice that has any rows.
+    filled = _constant_array(sorted(found["filled"])).cast("array<int>")
+    next_slice = F.get(filled, F.array_position(filled, F.col(_SLICE)).cast("int"))
     last_rows = slices.groupBy(_SLICE).agg(F.max(F.struct(*keys, *order)).alias("last"))
-    # This window spans one row per slice.
-    handed_on = last_rows.select("last.*", F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE))
+    handed_on = last_rows.select("last.*", next_slice.alias(_SLICE))
     within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     return (
         slices.withColumn("_own", F.lit(True))
@@ -99,4 +101,9 @@ def _carried_sum(slices: DataFrame, weight: Column) -> tuple[Column, int]:
     sums = dict(slices.groupBy(_SLICE).agg(F.sum(weight)).collect())
     in_order = (int(sums.get(number) or 0) for number in range(max(sums, default=0) + 1))
     carried = list(accumulate(in_order, initial=0))
-    return F.expr(f"array({', '.join(map(str, carried))})")[F.col(_SLICE)], carried[-1]
+    return _constant_array(carried)[F.col(_SLICE)], carried[-1]
+
+
+def _constant_array(numbers: Sequence[int]) -> Column:
+    """Unlike ``lit``, this sends a long list to Spark in one call."""
+    return F.expr(f"array({', '.join(map(str, numbers))})")

@@ -80,16 +80,28 @@ def transaction_day() -> Column:
 
 
 def normalize_expense_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidied type, particulars and clerk of every raw row."""
+    """Show the stripped particulars, and the stripped and title-cased type and clerk, of every raw row.
+
+    Null stays null, and white space alone becomes ``''``. Accents and inner spaces are left as they
+    are.
+    """
     return normalize_text(expense_rows(spark, data_dir)).select(*POSITION, "expense_name", *OPTIONAL_CELLS)
 
 
 def parse_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and day of every raw row, null where the cell can't be read."""
+    """Show the time and the day that every raw row's date cell is read as.
+
+    Both are null where the cell is unreadable, so one bad cell never stops a load; see
+    ``to_timestamp``.
+    """
     rows = expense_rows(spark, data_dir).withColumn("transaction_ts", to_timestamp(F.col("transaction_date")))
     return rows.select(*POSITION, "transaction_ts", transaction_day())
 
 
 def clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expenses that a load takes: valid, normalized and free of duplicates within their run."""
+    """List the expenses that a load takes: valid, normalized and free of duplicates.
+
+    Rows are duplicates if their run, branch and all cleaned cells agree, even across files, and the
+    first by file and row is kept. An expense that two runs bring is kept in both.
+    """
     return kept_expenses(expense_rows(spark, data_dir)).drop("n_copies")

@@ -108,14 +108,22 @@ def add_runs_to_monthly_spend(warehouse: ParquetWarehouse, raw: DataFrame) -> No
 
 
 def load_new_expenses_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start or continue a ledger that holds each expense once, and return it."""
+    """Start or continue a ledger that holds each expense once, and return it.
+
+    One row per distinct expense, placed where it first appeared. ``n_runs`` tells how many runs brought
+    it, which is how often a plain load would have counted it.
+    """
     warehouse = open_warehouse(spark, output_dir)
     extend_ledger(warehouse, expense_rows(spark, data_dir))
     return read_ledger(warehouse)
 
 
 def upsert_current_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each branch's latest count of each product, from the stored facts and the new snapshots."""
+    """Keep each branch's latest count of each product, from the stored facts and the new snapshots.
+
+    One row per branch and product. A product that is no longer listed keeps its last count, and an old
+    snapshot never overrides a newer one. If the merge fails, readers still see the earlier table.
+    """
     warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, PRODUCTS.table)
     if not warehouse.exists(CURRENT_STOCK):
         merge_stock_facts(warehouse, read_stored(spark, data_dir, INVENTORY_FACTS))
@@ -124,7 +132,11 @@ def upsert_current_stock(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def refresh_monthly_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restate the monthly summary of the stored facts by the new expenses, however late they are."""
+    """Restate the monthly summary of the stored facts by the new expenses, however late they are.
+
+    One row per branch and month of the transaction. ``change_kind`` and ``spent_before`` show which
+    figures, perhaps already reported, the latest load changed.
+    """
     warehouse = open_warehouse(spark, output_dir)
     add_to_monthly_spend(warehouse, read_stored(spark, data_dir, EXPENSE_FACTS), load_id="stored")
     add_runs_to_monthly_spend(warehouse, expense_rows(spark, data_dir))

@@ -64,11 +64,19 @@ def kept_counts(raw: DataFrame) -> DataFrame:
 
 
 def coerce_inventory_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price and quantity of every raw row, and whether each was a number."""
+    """Show the price and the quantity that every raw row is read as.
+
+    An unreadable cell gives 0, and the two flags tell that apart from a typed 0. Quantities are cut
+    toward zero.
+    """
     numbers = coerce_numbers(inventory_rows(spark, data_dir))
     return numbers.select(*POSITION, "unit_price", "stock_level", "cost_is_number", "qty_is_number")
 
 
 def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock counts that a load takes."""
+    """List the stock counts that a load takes.
+
+    One row per run, branch, name and price: the first valid one by file and row. Names are stripped but
+    keep their case, so ``Soap`` and ``SOAP`` are two products.
+    """
     return kept_counts(inventory_rows(spark, data_dir)).drop("n_copies")

@@ -102,19 +102,30 @@ def merge_calendar(warehouse: Warehouse, rows: DataFrame) -> Merge:
 
 
 def merge_expense_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the expense types that the stored dimension lacks, and return the whole dimension."""
+    """Add new expense types to the stored dimension, and return all of it.
+
+    Stored rows stay as they are, even repeated or nameless ones, since facts point at them. Names
+    compare exactly, and ``is_new`` marks what this merge inserted.
+    """
     warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, EXPENSES.dimension.table)
     return _merged_dimension(warehouse, EXPENSES, valid_expenses(expense_rows(spark, data_dir)))
 
 
 def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the pairs of name and price that the stored dimension lacks, and return the whole dimension."""
+    """Add new products to the stored dimension, and return all of it.
+
+    A changed price makes a new product and never updates the old one, so earlier snapshots keep their
+    value. ``is_new`` marks what this merge inserted.
+    """
     warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, INVENTORY.dimension.table)
     return _merged_dimension(warehouse, INVENTORY, valid_counts(inventory_rows(spark, data_dir)))
 
 
 def merge_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Let expenses, and then inventory, add their missing days to the stored calendar, and return it."""
+    """Let expenses, and then inventory, add their missing days to the stored calendar, and return it.
+
+    ``added_by`` is ``stored`` or the feed that inserted the day. Stored rows keep their values.
+    """
     warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, CALENDAR)
     offers = {
         EXPENSES.name: valid_expenses(expense_rows(spark, data_dir)).select("run_date", transaction_day()),

@@ -38,25 +38,42 @@ def facts_of(feed: Feed, raw: DataFrame) -> DataFrame:
 
 
 def dim_expense_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expense types, numbered by first appearance."""
+    """Build a fresh dimension of the expense types that valid rows use.
+
+    Ids count from 1 without gaps, in order of first appearance by run, file and row.
+    """
     return members_of(EXPENSE_TYPES, valid_expenses(expense_rows(spark, data_dir)))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of name and price, shared by all branches and numbered by first appearance."""
+    """Build a fresh dimension of the names and prices that valid rows use, shared by all branches.
+
+    Ids count from 1 without gaps, in order of first appearance by run, file and row.
+    """
     return members_of(PRODUCTS, valid_counts(inventory_rows(spark, data_dir)))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar that both feeds share."""
+    """Build a fresh calendar for both feeds.
+
+    One row per day on which a valid expense fell or valid stock was counted. Days in between get no
+    row.
+    """
     return calendar_of(expense_rows(spark, data_dir), inventory_rows(spark, data_dir))
 
 
 def fact_expense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each branch spent, by day and expense type."""
+    """Build the expense facts that go with ``dim_expense_type``.
+
+    One row per cleaned expense. Time of day, particulars and clerk are left behind, so facts may be
+    identical.
+    """
     return facts_of(EXPENSES, expense_rows(spark, data_dir))
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each branch had in stock, by run and product."""
+    """Build the stock facts that go with ``dim_product``.
+
+    One row per run, branch and listed product, dated by the run.
+    """
     return facts_of(INVENTORY, inventory_rows(spark, data_dir))

@@ -76,16 +76,28 @@ def conflicting_counts(raw: DataFrame) -> DataFrame:
 
 
 def run_audit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the row counts of every run of both feeds, without loading anything."""
+    """Write and return how many rows each stage of cleaning leaves, without loading anything.
+
+    One row per feed and run. A sudden gap between two stages shows that the sheets have changed.
+    """
     counts = (count_stages(feed, read_sheet_rows(spark, data_dir, feed.rows_table)) for feed in FEEDS.values())
     return open_warehouse(spark, output_dir).save(RUN_AUDIT, union_by_name(counts))
 
 
 def reconcile_expense_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sheets' money into what is loaded, duplicated, invalid and refunded."""
+    """Explain the gap between the money in the sheets and the money in the warehouse.
+
+    One row per run and branch. ``sheet_amount``, all positive payments, is the sum of the loaded,
+    duplicate and invalid amounts. Refunds and unreadable payments, which no load takes, are shown
+    beside it.
+    """
     return reconcile_payments(expense_rows(spark, data_dir))
 
 
 def inventory_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where keeping only a product's first row throws away a different count."""
+    """List the products that a branch counted twice in a run with different results.
+
+    A load keeps the first count, so these levels may be too low if the rows stood for separate shelves.
+    ``discarded_units`` adds up all counts but the first.
+    """
     return conflicting_counts(inventory_rows(spark, data_dir))

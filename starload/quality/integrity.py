@@ -89,12 +89,20 @@ def database_misfits(products: DataFrame, name_length: int = 255, price_decimals
 
 
 def database_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, before loading, the products that a database would cut, round or take for each other."""
+    """Show, before loading, the products that a database would cut, round or take for each other.
+
+    This assumes names of 255 characters and prices in cents; call ``database_misfits`` for other
+    limits.
+    """
     return database_misfits(valid_counts(inventory_rows(spark, data_dir)))
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the stored star's orphaned facts, reused ids, repeated or nameless members and doubled snapshots."""
+    """Count the stored star's orphaned facts, reused ids, repeated or nameless members and doubled snapshots.
+
+    Any of these makes a plain join lose or multiply facts. One row per check, with the size of its
+    table and the rows that fail; those are also written to ``integrity_failures``.
+    """
     star = {table: read_stored(spark, data_dir, table) for table in STORED_TABLES}
     return check_star(open_warehouse(spark, output_dir), star)
 

@@ -91,21 +91,37 @@ def chain_files(raw: DataFrame) -> DataFrame:
 
 
 def match_new_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a stored type for each new name that looks like a misspelling, before it is loaded."""
+    """Catch misspelt expense types before a load makes them members for good.
+
+    One row per cleaned name that isn't stored, with the nearest stored type within two edits, or nulls.
+    Ties go to the smallest id.
+    """
     cleaned = kept_expenses(expense_rows(spark, data_dir))
     return suggest_types(cleaned, read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are probably one thing spelt in two ways."""
+    """Pair up product names that share a price and are at most two edits apart.
+
+    Case is ignored, so a distance of 0 means that only case differs. Each pair appears once, with
+    ``name_a`` sorting first.
+    """
     return similar_products(valid_counts(inventory_rows(spark, data_dir)))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the products that price changes, case and typos have split into one family per article."""
+    """Gather the products that price changes, case and typos have split into one family per article.
+
+    One row per member of ``dim_product``. Grouping stock by ``family_id`` follows an article through
+    such changes.
+    """
     return group_into_families(dim_product(spark, data_dir))
 
 
 def overlapping_file_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the expense files that must be corrected or reloaded together."""
+    """Group the expense files that must be corrected or reloaded together.
+
+    One row per file. ``chain_id`` is the smallest file id among those that it shares expenses with,
+    over any number of steps; a file that shares none is a chain of one.
+    """
     return chain_files(expense_rows(spark, data_dir))

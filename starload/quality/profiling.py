@@ -65,7 +65,11 @@ def frequent_bad_cells(rows: DataFrame, parsers: Mapping[str, Callable[[Column],
 
 
 def profile_raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every sheet column of both feeds."""
+    """Profile every sheet column of both feeds, to see what cleaning is up against.
+
+    One row per feed and column. A blank cell holds only white space, and a padded one has some around
+    its text. All counts are exact.
+    """
     profiles = []
     for feed in FEEDS.values():
         rows = read_sheet_rows(spark, data_dir, feed.rows_table)
@@ -75,6 +79,10 @@ def profile_raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commonest unreadable dates, payments, costs and quantities."""
+    """Find the commonest unreadable dates, payments, costs and quantities.
+
+    One row per column and raw value. Every value with 1% of the column's ``n_bad`` cells is listed and
+    none under 0.5%, which tells what to ask the branches to stop typing.
+    """
     expenses = frequent_bad_cells(expense_rows(spark, data_dir), _EXPENSE_PARSERS)
     return expenses.union(frequent_bad_cells(inventory_rows(spark, data_dir), _INVENTORY_PARSERS))

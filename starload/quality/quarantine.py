@@ -41,14 +41,23 @@ def sort_out_inventory(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def quarantine_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every expense row that a load drops, and tell why."""
+    """Set aside every expense row that a load drops, and tell why.
+
+    ``reason`` is the first that applies of ``blank``, ``missing_field``, ``bad_date``, ``bad_payment``,
+    ``not_positive`` and ``duplicate``. The written table also has the cells as typed, for sending back.
+    """
     raw = expense_rows(spark, data_dir)
     quarantined = sort_out_expenses(open_warehouse(spark, output_dir), raw)
     return quarantined.select(*POSITION, "branch_id", "reason", "kept_file_id", "kept_row_no")
 
 
 def quarantine_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every inventory row that a load drops or zeroes, and tell why."""
+    """Set aside every inventory row that a load drops or zeroes, and tell why.
+
+    ``reason`` is the first that applies of ``blank``, ``missing_field``, ``bad_cost``,
+    ``cost_not_positive``, ``negative_stock``, ``duplicate`` and ``quantity_zeroed``. Only rows with the
+    last are not ``dropped``.
+    """
     raw = inventory_rows(spark, data_dir)
     quarantined = sort_out_inventory(open_warehouse(spark, output_dir), raw)
     return quarantined.select(*POSITION, "branch_id", "reason", "dropped")

@@ -84,17 +84,27 @@ def reheaded(sheets: DataFrame) -> DataFrame:
 
 
 def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expense dates of day-first branches that a load misreads, with the right day."""
+    """List the expense dates of day-first branches that a load misreads, with the right day.
+
+    ``plain_date`` is the day that a load takes the cell for, or null if it drops the row.
+    """
     return day_first_repairs(expense_rows(spark, data_dir))
 
 
 def recover_formatted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expenses that are lost only to a currency sign or a comma, with the amount that was meant."""
+    """List the expenses that are lost only to a currency sign or a comma, with the amount that was meant.
+
+    One row per raw row, copies included: ``payment_text`` as typed, and ``payment`` as recovered.
+    """
     return formatted_payments(expense_rows(spark, data_dir))
 
 
 def recover_misheaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw rows of both feeds that are lost only to a title row or a sloppy header."""
+    """Read the raw rows of both feeds that are lost only to a title row or a sloppy header.
+
+    The other feed's columns are null. To add a feed's rows to their runs, pass them to ``load_rows``
+    with ``Rerun.APPEND``.
+    """
     sheets = reheaded(pin(listed_sheets(spark, data_dir)))
     return union_by_name(raw_rows(sheets, layout).select(F.lit(layout.feed).alias("feed"), "*") for layout in LAYOUTS)
 

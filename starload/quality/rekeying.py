@@ -130,12 +130,20 @@ def rekey_facts(
 
 
 def run_id_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show which per-run product ids would point at the wrong stored product, and the lasting id of each."""
+    """Show which per-run product ids would point at the wrong stored product, and the lasting id of each.
+
+    One row per run and product. With this table, facts from a loader that numbers each run's products
+    from 1 can be translated.
+    """
     warehouse = adopt_stored_tables(open_warehouse(spark, output_dir), data_dir, PRODUCTS.table)
     return build_crosswalk(warehouse, inventory_rows(spark, data_dir))
 
 
 def rekey_legacy_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Point the stored facts at the members that they meant, as far as the stored tables can tell."""
+    """Point the stored facts at the members that they meant, as far as the stored tables can tell.
+
+    Both fact tables are rewritten under new names. One row per feed, stored id and ``resolution``, with
+    the id that its facts have now; see ``resolve_ids`` and ``infer_products``.
+    """
     tables = (EXPENSE_FACTS, EXPENSE_TYPES.table, INVENTORY_FACTS, PRODUCTS.table)
     return rekey_facts(open_warehouse(spark, output_dir), *(read_stored(spark, data_dir, table) for table in tables))

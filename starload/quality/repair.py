@@ -130,23 +130,38 @@ def lay_out_by_month(warehouse: ParquetWarehouse, facts: DataFrame) -> DataFrame
 
 
 def repair_doubled_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored stock facts so that reruns no longer count twice."""
+    """Collapse the stock facts that reruns stored several times.
+
+    One row per date, branch and product, with the ``n_copies`` that it replaces and whether their
+    levels differed. Facts that lack a product or a date stay.
+    """
     return collapse_snapshots(open_warehouse(spark, output_dir), read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def doubled_expense_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find branch days that were probably loaded more than once, and by how much they are overstated."""
+    """Find branch days that were probably loaded more than once, and by how much they are overstated.
+
+    ``times_loaded`` is the greatest common divisor of how often each of the day's facts occurs, and
+    ``excess_spent`` what all loads but one added.
+    """
     return reloaded_days(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def consolidate_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge stored products that repeat or differ only in case, and move their facts to the survivor."""
+    """Fold stored products that are the same but for case into one, and move their facts along.
+
+    One row per product that was folded away, with its survivor and the ``facts_moved``. The new
+    dimension and fact table are written beside the old ones.
+    """
     products, facts = (read_stored(spark, data_dir, table) for table in (PRODUCTS.table, INVENTORY_FACTS))
     return merge_case_variants(open_warehouse(spark, output_dir), products, facts)
 
 
 def partition_expense_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move the stored expense facts into a table laid out by month, showing that nothing changed."""
+    """Rewrite the stored expense facts by month, so that a query for one month reads only that.
+
+    One row of control totals per month, counted in the written table.
+    """
     return lay_out_by_month(open_warehouse(spark, output_dir), read_stored(spark, data_dir, EXPENSE_FACTS))
 
 

@@ -51,15 +51,27 @@ def similar_assortments(facts: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the breadth of the range in stock, from single branches up to the chain."""
+    """Estimate the breadth of the range in stock, from single branches up to the chain.
+
+    A null ``branch_id`` stands for all branches, and a null ``month_start`` for all months. ``n_facts``
+    is exact, and ``approx_products`` is typically within 1%.
+    """
     return count_products_in_stock(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what is a usual and what a high amount for each expense type."""
+    """Estimate what is a usual and what a high amount for each expense type.
+
+    Each percentile is an amount that really occurs, at a rank within 0.05% of the true one.
+    """
     return amount_quantiles(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 
 def similar_branch_assortments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find partners for stock transfers and joint orders."""
+    """Find branches with much the same range, as partners for stock transfers and joint orders.
+
+    One row per pair that shares at least half of the products that either has ever listed. The figures
+    are exact, but about one in twenty of the pairs at exactly one half is missed, and hardly any from
+    0.6 on.
+    """
     return similar_assortments(read_stored(spark, data_dir, INVENTORY_FACTS))

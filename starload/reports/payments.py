@@ -93,25 +93,43 @@ def draw_sample(expenses: DataFrame, per_branch: int = 25, seed: int = 0) -> Dat
 
 
 def late_expense_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after the transaction each branch's expenses first reach a run."""
+    """Show how promptly each branch reports its expenses, and so when a month can be closed.
+
+    An expense counts once, in the first run that brings it. Delays below 0 days are dates in the
+    future, a week is up to 7 days and a month up to 31. ``late_amount`` is what took more than a week.
+    """
     return reporting_delays(valid_expenses(expense_rows(spark, data_dir)))
 
 
 def spend_by_clerk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each branch's spend each clerk paid out."""
+    """Show who pays out each branch's money, and how often without a receipt.
+
+    One row per branch and clerk; a branch's shares add up to 1.
+    """
     return clerk_totals(kept_expenses(expense_rows(spark, data_dir)))
 
 
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag payments far above the usual for their type, such as amounts typed without the decimal point."""
+    """Flag payments that may lack their decimal point.
+
+    One row per cleaned expense above ten times the median of its type, for types with at least 20
+    payments. Of two middle payments the lower is the median.
+    """
     return outlying_payments(kept_expenses(expense_rows(spark, data_dir)))
 
 
 def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find expenses that survive exact deduplication but look like a bill paid twice."""
+    """Find expenses that survive exact deduplication but look like a bill paid twice.
+
+    One row per expense that comes at most three days after the previous one of its branch, type and
+    amount. If ``same_run`` is false, it may just be an old row left in the workbook.
+    """
     return repeated_payments(kept_expenses(expense_rows(spark, data_dir)))
 
 
 def expense_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 25 expenses of each branch for auditors to check against receipts."""
+    """Draw 25 expenses of each branch for auditors to check against receipts.
+
+    A smaller branch gives all it has. ``population`` is the number drawn from, for scaling findings up.
+    """
     return draw_sample(kept_expenses(expense_rows(spark, data_dir)))

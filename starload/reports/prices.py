@@ -77,11 +77,19 @@ def price_spreads(counts: DataFrame) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return each branch's price periods, a slowly changing view of the product dimension."""
+    """Write and return each branch's price periods, a slowly changing view of the product dimension.
+
+    One row per branch, name and unbroken series of listings at one price. Runs that lack the name don't
+    end a series, and the current one has no ``valid_to``.
+    """
     periods = price_periods(valid_counts(inventory_rows(spark, data_dir)))
     return open_warehouse(spark, output_dir).save(PRICE_HISTORY, periods)
 
 
 def branch_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show products that branches carry at different costs on the same day."""
+    """Show where branches pay different prices for one product, or have missed a price change.
+
+    One row per run and name with at least two prices. Each branch counts once toward the median, which
+    is the lower of two middle prices; ties for cheapest and dearest go to the smallest branch id.
+    """
     return price_spreads(valid_counts(inventory_rows(spark, data_dir)))

@@ -95,27 +95,45 @@ def compare_months(facts: DataFrame) -> DataFrame:
 
 
 def monthly_branch_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw rows: how much each branch spent per expense type and month."""
+    """Show, straight from raw rows, what each branch spent per expense type and month.
+
+    Months are those of the transactions. As in the fact table, an expense that two runs bring counts
+    twice.
+    """
     return spend_by_month_and_type(EXPENSES.entries(expense_rows(spark, data_dir)))
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored spend by year, month and expense type, with subtotals."""
+    """Sum up the chain's stored spend at four levels, each of which adds up to the same total.
+
+    ``grain`` is ``type``, ``month``, ``year`` or ``all``. Facts whose type has no name fall under
+    ``(unknown)``.
+    """
     return roll_up_spend(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def weekday_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's stored spend across the days of the week."""
+    """Show on which days of the week each branch spends.
+
+    One row per branch, whose eight columns add up to its whole stored spend.
+    """
     return spend_by_weekday(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, CALENDAR))
 
 
 def top_branch_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three expense types that cost each branch most in each year."""
+    """Rank the three expense types that cost each branch most in each year.
+
+    ``spend_share`` is measured against all of the branch's spend in that year. Unknown ids rank too,
+    without a name.
+    """
     return top_types(read_stored(spark, data_dir, EXPENSE_FACTS), read_stored(spark, data_dir, EXPENSE_TYPES.table))
 
 
 def monthly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each branch's stored spend moves from month to month and from year to year."""
+    """Follow each branch's stored spend from month to month and from year to year.
+
+    One row per branch and month with facts. ``month_ratio`` is null after a month without any.
+    """
     return compare_months(read_stored(spark, data_dir, EXPENSE_FACTS))
 
 

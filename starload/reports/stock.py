@@ -180,32 +180,56 @@ def spend_beside_stock(expenses: DataFrame, stock: DataFrame, products: DataFram
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each branch's stock at cost in every stored snapshot."""
+    """Work out how much money each stored snapshot has on the shelves, at cost.
+
+    One row per date and branch. An id with several stored prices counts at the lowest, and
+    ``n_unpriced`` tells how many products the value leaves out.
+    """
     return value_snapshots(read_stored(spark, data_dir, INVENTORY_FACTS), read_stored(spark, data_dir, PRODUCTS.table))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored snapshots into a feed of changes per branch and product."""
+    """Reduce the stored snapshots to what changed, for systems that want updates and not whole lists.
+
+    One row per product that was ``added``, ``removed``, or went ``up`` or ``down`` since the branch's
+    previous snapshot. Applying these to a branch's first snapshot gives each later one.
+    """
     return level_changes(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which a branch was out of a product, and when it was restocked."""
+    """Show how long shelves stayed empty.
+
+    One row per branch, product and series of snapshots at level 0. ``restocked_on`` is null if the
+    series is still going on, or ended because the product was no longer listed.
+    """
     return zero_spells(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the products into classes by the money tied up in their current stock."""
+    """Sort the products into classes by the money in their current stock, to tell which need watching.
+
+    One row per priced product that some branch's latest snapshot has in stock. A product's class
+    depends on the share of value ranked before it; ties in value go to the smaller id.
+    """
     return abc_classes(read_stored(spark, data_dir, INVENTORY_FACTS), read_stored(spark, data_dir, PRODUCTS.table))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long current stock will last, and reveal stock that doesn't move."""
+    """Tell what needs reordering soon, and what doesn't move at all.
+
+    One row per product in a branch's latest snapshot. ``units_used`` adds up the decreases between its
+    listings, and ``days_of_cover`` is null if there were none.
+    """
     return days_of_cover(read_stored(spark, data_dir, INVENTORY_FACTS))
 
 
 def monthly_spend_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each branch's monthly spend beside its closing stock value, across both fact tables."""
+    """Relate what each branch spends in a month to the stock that it holds at the month's end.
+
+    One row per branch and month with facts of either kind. Stock is valued as in ``stock_valuation``,
+    and is null before the branch's first snapshot.
+    """
     tables = (EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS.table)
     return spend_beside_stock(*(read_stored(spark, data_dir, table) for table in tables))
 

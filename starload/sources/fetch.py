@@ -97,7 +97,11 @@ def land_files(files: DataFrame, landing: str) -> DataFrame:
 
 
 def fetch_branch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land every listed file and report its outcome, size and digest."""
+    """Keep a copy of every listed file, since branches overwrite theirs, and report each outcome.
+
+    One row per manifest entry: ``fetched`` with the body's size and SHA-256 digest, or else
+    ``not_found`` or ``fetch_error``. ``output_dir`` must be a new folder.
+    """
     files = listed_files(spark, data_dir)
     return land_files(files, output_dir or scratch_path(spark, "landing"))
 

@@ -45,7 +45,11 @@ def land_runs(files: DataFrame, landing: str) -> DataFrame:
 
 
 def empty_run_guard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land every run of the manifest, and show which ones were held back for lack of a file."""
+    """Land every run of the manifest, and show which ones were held back for lack of a file.
+
+    One row per feed and run. A file with headers but no rows counts as loaded. ``output_dir`` must be a
+    new folder.
+    """
     return land_runs(listed_files(spark, data_dir), output_dir or scratch_path(spark, "landing"))
 
 

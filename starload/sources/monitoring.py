@@ -100,22 +100,38 @@ def delivery_gaps(rows: DataFrame) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when a workbook gains, loses or renames columns between runs."""
+    """Notice changes to a workbook's columns, which can silently empty a field.
+
+    One row per file whose headers differ from the source's previous readable file. A renamed column
+    shows as one header added and one removed; a change of order doesn't count.
+    """
     return header_changes(decode(listed_files(spark, data_dir)))
 
 
 def unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that nobody replaced, whose reload would double expenses or repeat old stock."""
+    """Find workbooks that a branch has stopped replacing, so that runs load the same rows again.
+
+    One row per file that equals the source's previous one. ``original_file_id`` began the series of
+    equal files, ``days_stale`` days earlier. Failed and empty answers are passed over.
+    """
     return stale_files(read_table(spark, data_dir, "branch_files"), read_table(spark, data_dir, "workbooks"))
 
 
 def find_misheaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find workbooks whose rows are lost only to a title row or a sloppy header."""
+    """Find workbooks whose rows are lost only to a title row or a sloppy header.
+
+    One row per such file, with where its headers stand and how many rows ``recover_misheaded_rows`` can
+    look at.
+    """
     return misplaced_headers(listed_sheets(spark, data_dir)).drop("col_nos", "texts")
 
 
 def missed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of runs in which a branch sent no inventory."""
+    """Show when branches sent no inventory, so that a gap isn't taken for steady stock.
+
+    One row per branch and unbroken stretch of missed runs. ``resumed_on`` is null if it has sent
+    nothing since.
+    """
     return delivery_gaps(read_table(spark, data_dir, "inventory_rows"))
 
 

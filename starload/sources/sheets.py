@@ -142,7 +142,11 @@ def listed_sheets(spark: SparkSession, data_dir: str, feed: str | None = None) -
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the first sheet of every readable workbook into text cells, listed in the manifest or not."""
+    """Decode the first sheet of every readable workbook into text cells, listed in the manifest or not.
+
+    One row per cell with a value. Numbers keep their stored digits, dates become ``2024-03-01
+    09:30:00`` and formulas give their saved result. Errors and texts such as ``N/A`` count as empty.
+    """
     answers = read_table(spark, data_dir, "workbooks")
     files = answers.withColumns({"found": F.lit(True), "feed": F.lit(None).cast("string")})
     sheets = decode(spread_files(files.where(fetch_failure().isNull())))
@@ -150,17 +154,29 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_expense_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the expense workbooks into uncleaned rows, keeping unknown columns in ``extra_cells``."""
+    """Combine the expense workbooks into one table of uncleaned rows.
+
+    Branch and run come from the manifest. Columns beyond the five known ones go into ``extra_cells``,
+    because a receipt number may be all that tells two expenses apart.
+    """
     return raw_rows(listed_sheets(spark, data_dir, EXPENSE_SHEET.feed), EXPENSE_SHEET)
 
 
 def read_inventory_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine the inventory workbooks into uncleaned rows, and write rejected files to the source report."""
+    """Combine the inventory workbooks into one table of uncleaned rows.
+
+    Branch and run come from the manifest. A file that lacks one of the three headers gives no rows, and
+    is written to ``source_report`` with the others that failed.
+    """
     sheets = pin(listed_sheets(spark, data_dir, INVENTORY_SHEET.feed))
     open_warehouse(spark, output_dir).append(SOURCE_REPORT, file_report(sheets).where("status <> 'ok'"))
     return raw_rows(sheets, INVENTORY_SHEET)
 
 
 def source_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell for every manifest entry whether its file would load, why not, and how many rows it brings."""
+    """Check every listed file without loading anything, and write the findings to ``source_check``.
+
+    One row per manifest entry. ``status`` is ``ok``, with the number of rows, or else one of
+    ``FAILURES``, with a ``detail`` to pass on to the branch.
+    """
     return open_warehouse(spark, output_dir).save(SOURCE_CHECK, file_report(listed_sheets(spark, data_dir)))

@@ -59,6 +59,10 @@ class Warehouse(ABC):
         A day that is replaced without rows ends up empty. Other days are left alone.
         """
 
+    @abstractmethod
+    def adopt(self, table: Table, path: str) -> None:
+        """Start a table that doesn't exist yet with the rows of Parquet files."""
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and read it back."""
         self.replace(table, rows)
@@ -86,5 +90,9 @@ class Warehouse(ABC):
             raise LoadError(f"{n_strays} rows for {table.name} lie outside the days being written")
         return counts["n_rows"]
 
+    def _require_absent(self, table: Table) -> None:
+        if self.exists(table):
+            raise LoadError(f"{table.name} already exists")
+
     def _no_rows(self, table: Table) -> DataFrame:
         return constant_rows(self.spark, [], table.columns)

@@ -64,10 +64,10 @@ class ParquetWarehouse(Warehouse):
         self._lock = Lock()
 
     def exists(self, table: Table) -> bool:
-        return bool(self._receipts(table))
+        return bool(self._receipts(table.name))
 
     def load_ids(self, table: Table) -> set[str]:
-        return {receipt.load_id for receipt in self._receipts(table) if receipt.load_id}
+        return {receipt.load_id for receipt in self._receipts(table.name) if receipt.load_id}
 
     def has_load(self, table: Table, load_id: str) -> bool:
         return load_id in self.load_ids(table)
@@ -120,13 +120,12 @@ class ParquetWarehouse(Warehouse):
 
         This is a shallow copy: the files must stay where they are, and are only ever read.
         """
-        if self.exists(table):
-            raise LoadError(f"{table.name} already exists and can't start from {path}")
+        self._require_absent(table)
         self._publish(table, 1, Receipt(Folder(self.spark, path).path, table.columns, table.day_column, adopted=True))
 
     def tables(self) -> list[Table]:
         """The tables that exist, as their latest write described them."""
-        histories = {name: self._receipts(Table(name, "")) for name in self.root.names(".")}
+        histories = {name: self._receipts(name) for name in self.root.names(".")}
         return [Table(name, writes[-1].columns, writes[-1].day_column) for name, writes in histories.items() if writes]
 
     def create_views(self) -> None:
@@ -150,7 +149,7 @@ class ParquetWarehouse(Warehouse):
         partition_by: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> int:
-        number = len(self._receipts(table)) + 1
+        number = len(self._receipts(table.name)) + 1
         receipt = Receipt(
             folder=f"load-{number:06d}-{uuid4().hex[:8]}",
             columns=table.columns,
@@ -171,22 +170,22 @@ class ParquetWarehouse(Warehouse):
 
     def _publish(self, table: Table, number: int, receipt: Receipt) -> None:
         try:
-            self.root.create_text(_receipt_name(table, number), json.dumps(asdict(receipt)))
+            self.root.create_text(_receipt_name(table.name, number), json.dumps(asdict(receipt)))
         except FileExistsError as clash:
             raise LoadError(f"another job wrote {table.name} in the meantime") from clash
 
-    def _receipts(self, table: Table) -> list[Receipt]:
+    def _receipts(self, table_name: str) -> list[Receipt]:
         """All receipts in order. They never change, so only new ones are fetched."""
         with self._lock:
-            known = self._known[table.name]
-            while self.root.exists(name := _receipt_name(table, len(known) + 1)):
+            known = self._known[table_name]
+            while self.root.exists(name := _receipt_name(table_name, len(known) + 1)):
                 known.append(Receipt(**json.loads(self.root.read_text(name))))
             return list(known)
 
     def _live(self, table: Table) -> Iterator[tuple[Receipt, set[date] | None]]:
         """The writes that still count, each with those of its days that no later write replaced."""
         replaced: set[date] = set()
-        for receipt in reversed(self._receipts(table)):
+        for receipt in reversed(self._receipts(table.name)):
             if receipt.days is None:
                 yield receipt, None
                 if receipt.replaces:
@@ -208,5 +207,5 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> ParquetWareh
     return ParquetWarehouse(spark, root or scratch_path(spark, "warehouse"))
 
 
-def _receipt_name(table: Table, number: int) -> str:
-    return f"{table.name}/_receipts/{number:06d}.json"
+def _receipt_name(table_name: str, number: int) -> str:
+    return f"{table_name}/_receipts/{number:06d}.json"

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.sources.tables import read_table, table_path
+from starload.warehouse.base import Warehouse
 from starload.warehouse.parquet import ParquetWarehouse
 from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, PRODUCTS, Table
 
+AnyWarehouse = TypeVar("AnyWarehouse", bound=Warehouse)
+
 # The name under which a data folder holds each table of the star.
 STORED_TABLES = {
     EXPENSE_TYPES.table: "stored_expense_types",
@@ -28,7 +32,7 @@ def read_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, data_dir, STORED_TABLES[table])
 
 
-def adopt_stored_tables(warehouse: ParquetWarehouse, data_dir: str, *tables: Table) -> ParquetWarehouse:
+def adopt_stored_tables(warehouse: AnyWarehouse, data_dir: str, *tables: Table) -> AnyWarehouse:
     """Start those of the tables that the warehouse lacks from a data folder's ``stored_*`` tables.
 
     The columns of all of them are checked first. The stored files are never changed.

@@ -3,13 +3,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starload.session import build_session
-from starload.warehouse.jdbc import JdbcWarehouse
+from starload.warehouse.jdbc import JdbcWarehouse, in_memory_url
 from starload.warehouse.parquet import ParquetWarehouse
 from tests.samples import awkward_tables, write_tables
 
@@ -23,8 +22,6 @@ def spark(tmp_path_factory) -> SparkSession:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    log = tmp_path_factory.mktemp("database") / "derby.log"
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(log))
     return session
 
 
@@ -78,9 +75,9 @@ def warehouse(spark, tmp_path) -> ParquetWarehouse:
 
 
 @pytest.fixture
-def database_url() -> str:
+def database_url(spark) -> str:
     """A new database inside the test's own process."""
-    return f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+    return in_memory_url(spark)
 
 
 @pytest.fixture

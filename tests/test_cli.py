@@ -52,7 +52,8 @@ def test_one_feed_loads_from_a_folder_into_a_database(spark, database_url, manif
     assert rows_of(database.read(INVENTORY_FACTS), "stock_level") == [(3,)] and not database.exists(EXPENSE_FACTS)
 
 
-def test_rows_load_on_top_of_stored_tables(spark, warehouse, tmp_path):
+def test_rows_load_on_top_of_stored_tables(spark, any_warehouse, database_url, tmp_path):
+    location = database_url if isinstance(any_warehouse, JdbcWarehouse) else any_warehouse.root.path
     data_dir = write_tables(
         tmp_path,
         expense_rows=sheet([("fuel", str(RUN), "7")]),
@@ -60,8 +61,8 @@ def test_rows_load_on_top_of_stored_tables(spark, warehouse, tmp_path):
         stored_expense_facts=[(RUN, 1, 5, 900.0)],
     )
     source = ["--feeds", "expense", "--rows", data_dir, "--start-from", data_dir]
-    assert starload("load", *source, "--warehouse", warehouse.root.path) == 0
-    assert rows_of(warehouse.read(EXPENSE_FACTS), "expense_type_id", "amount_spent") == [(5, 900.0), (6, 7.0)]
+    assert starload("load", *source, "--warehouse", location) == 0
+    assert rows_of(any_warehouse.read(EXPENSE_FACTS), "expense_type_id", "amount_spent") == [(5, 900.0), (6, 7.0)]
 
 
 def test_a_bad_second_input_fails_before_the_first_is_loaded(spark, tmp_path):
@@ -118,6 +119,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_jobs()) and all(line.endswith(".") for line in lines)
     assert {"etl_expenses", "stock_valuation"} <= set(all_jobs()) and "expense_rows" not in all_jobs()
+    assert starload("jobs", "stock_valuation") == 0 and "One row per" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
@@ -126,7 +128,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "load --warehouse w",
         "load --warehouse w --rows r --folder f",
         "load --warehouse w --rows r --database d",
-        "load --warehouse jdbc:x --rows r --start-from s",
+        "jobs no_such_job",
         "run no_such_job --data d",
         "run stock_valuation --data d --output o",
         "stream inventory_workbooks --inbox i --warehouse w --checkpoint c",

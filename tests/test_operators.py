@@ -129,6 +129,13 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large):
     assert largest_partition_share(joined) < 0.35
 
 
+def test_keys_are_split_in_proportion_to_their_share_of_a_partition(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    number = F.col("id")
+    rows = spark.range(100_000).select(F.when(number < 25_000, -1).when(number < 25_052, -2).otherwise(number))
+    assert rows_of(joins._hot_keys(rows.toDF("key"), F.col("key"))) == [(-2, 11), (-1, 5000)]
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, configure, capsys):
     configure({joins.BROADCAST_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "1"})
     for text_length, broadcast in ((10, True), (1000, False)):
