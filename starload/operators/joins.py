@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, IntegralType, MapType, StringType, StructType
 
 from starload.functions.numbers import or_zero
 from starload.scratch import pin_and_measure
@@ -112,12 +112,20 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return sized.select(*side.columns, salt.alias("_salt"))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # Unlike a random salt this one is the same when a task is retried, yet it parts identical rows.
-    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    salted = with_salt(rows, F.pmod(_lot(rows), n_salts))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _lot(rows: DataFrame) -> Column:
+    """A number that parts even identical rows but, unlike a random one, is the same when a task is retried.
+
+    Only whole numbers, dates and texts go into it: a sum of doubles may differ in its last digit the next time.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, DateType, StringType))]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of the keys that need splitting, each with a number of salts in proportion to its rows.
 
