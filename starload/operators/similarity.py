@@ -1,6 +1,7 @@
 """Pairs of similar sets, found by MinHash banding (Broder 1997) and then measured exactly.
 
-No set is ever gathered in one place: signatures are aggregates, and overlaps are joins.
+No large set is ever gathered in one place: signatures are aggregates, and overlaps are joins.
+Equal sets are searched as one *kind*, so that a large group of copies doesn't crowd every band.
 """
 
 from __future__ import annotations
@@ -8,36 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup, tiled_join
+from starload.operators.joins import lookup, pin_and_weigh, tiled_join
 from starload.scratch import pin
+from starload.session import shuffle_width
 
 # Two sets with Jaccard similarity s meet in some band with chance 1 - (1 - s^5)^96: that is 95%
 # at s = 0.5 and 99.96% at 0.6, but 0.003% at 0.05.
 _HASHES_PER_BAND = 5
 _BANDS = 96
+_ITEMS_PER_PIECE = 1000
+
+# What equal sets agree in: their size and two independent 64-bit digests of their items.
+_CONTENT = ["size", "digest_1", "digest_2"]
 
 
 def similar_sets(memberships: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs of sets whose Jaccard similarity reaches ``threshold``, which should be 0.5 or more.
 
     ``memberships`` has the columns ``set_id`` and ``item``, and may repeat rows. Returns ``set_a``
-    below ``set_b``, with their exact ``n_shared`` and ``similarity``. Equal sets are always found;
-    they are searched as one, so a large group of copies doesn't crowd every band.
+    below ``set_b``, with their exact ``n_shared`` and ``similarity``. Equal sets are always found.
     """
     items = pin(memberships.select("set_id", "item").distinct())
-    content = ["size", "digest_1", "digest_2"]
-    sets = pin(
-        items.groupBy("set_id").agg(
-            F.count("*").alias("size"),
-            *(F.bit_xor(F.xxhash64("item", F.lit(name))).alias(name) for name in content[1:]),
-        )
-    )
-    kinds = pin(sets.groupBy(*content).agg(F.min("set_id").alias("kind"), F.count("*").alias("n_sets")))
-    examples = pin(lookup(items.withColumnRenamed("set_id", "kind"), kinds.select("kind", "size"), ["kind"], "inner"))
+    digests = [F.bit_xor(F.xxhash64("item", F.lit(name))).alias(name) for name in _CONTENT[1:]]
+    sets = pin(items.groupBy("set_id").agg(F.count("*").alias("size"), *digests))
+    # A kind is named after its first set, whose items stand for it.
+    kinds = sets.groupBy(_CONTENT).agg(F.min("set_id").alias("kind"), F.count("*").alias("n_sets"))
+    kinds, kind_bytes = pin_and_weigh(kinds)
+    examples = lookup(items.toDF("kind", "item"), kinds.select("kind", "size"), ["kind"], "inner", kind_bytes)
+    examples = pin(_in_pieces(examples))
 
-    copies = kinds.where("n_sets > 1").select("kind", "kind", "size", F.lit(1.0))
-    pairs = pin(_measured(_candidates(examples, threshold), examples, threshold).union(copies))
-    members = pin(lookup(sets, kinds.drop("n_sets"), content).select("kind", "set_id"))
+    copies = kinds.where("n_sets > 1").selectExpr("kind kind_a", "kind kind_b", "size n_shared", "1d similarity")
+    pairs = pin(_measured(_candidates(examples, threshold), examples, threshold).unionByName(copies))
+    members = pin(lookup(sets, kinds, _CONTENT, table_bytes=kind_bytes).select("kind", "set_id"))
     for side in ("a", "b"):
         pairs = tiled_join(pairs, members.toDF(f"kind_{side}", side), [f"kind_{side}"])
     return pairs.where("kind_a <> kind_b OR a < b").select(
@@ -45,6 +48,16 @@ def similar_sets(memberships: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def _in_pieces(examples: DataFrame) -> DataFrame:
+    """Bring each set's items together, a large set's in several pieces.
+
+    Every item is hashed once per band. Only if a task has many items of a set can it reduce their
+    hashes to a few minima before they are shuffled.
+    """
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PIECE))
+    return examples.repartition(shuffle_width(examples.sparkSession), "kind", piece).sortWithinPartitions("kind")
+
+
 def _candidates(examples: DataFrame, threshold: float) -> DataFrame:
     """Pairs that agree in a whole band, and whose sizes allow the threshold."""
     minima = (F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(_HASHES_PER_BAND))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import keep_first
+from starload.operators.joins import lookup, pin_and_weigh
 from starload.operators.ordering import lower_median
 from starload.plans.inventory import valid_counts
 from starload.scratch import pin
@@ -60,19 +61,17 @@ def price_spreads(counts: DataFrame) -> DataFrame:
         F.min_by("branch_id", price).alias("cheapest_branch_id"),
         F.max_by("branch_id", price).alias("dearest_branch_id"),
     )
-    medians = lower_median(prices, offer, "price", weight="n_branches")
-    return (
-        extremes.where("lowest_price < highest_price")
-        .join(medians, offer)
-        .select(
-            *offer,
-            F.col("n_values").alias("n_branches"),
-            "lowest_price",
-            F.col("median").alias("median_price"),
-            "highest_price",
-            "cheapest_branch_id",
-            "dearest_branch_id",
-        )
+    spreads, n_bytes = pin_and_weigh(extremes.where("lowest_price < highest_price"))
+    # Most names have a single price and need no median.
+    differing = lookup(prices, spreads, offer, "left_semi", n_bytes)
+    return spreads.join(lower_median(differing, offer, "price", weight="n_branches"), offer).select(
+        *offer,
+        F.col("n_values").alias("n_branches"),
+        "lowest_price",
+        F.col("median").alias("median_price"),
+        "highest_price",
+        "cheapest_branch_id",
+        "dearest_branch_id",
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 from tempfile import mkdtemp
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,19 @@ def test_a_load_resumes_wherever_it_failed(spark, warehouse, monkeypatch, broken
     assert rows_of(warehouse.read(EXPENSE_TYPES.table)) == [(1, "Water"), (2, "Rent")]
 
 
+def test_a_load_survives_the_loss_of_shuffled_data(spark, awkward_dir, as_if_large):
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    tracker, host = environment.mapOutputTracker(), environment.blockManager().blockManagerId().host()
+    # Three losses stay within the four attempts that Spark gives a stage.
+    losses = [Timer(seconds, tracker.removeOutputsOnHost, [host]) for seconds in (1.5, 3, 4.5)]
+    for loss in losses:
+        loss.start()
+    facts = rows_of(etl_inventory(spark, awkward_dir))
+    for loss in losses:
+        loss.join()
+    assert facts == in_order(brute_force.stock_facts(awkward_dir, brute_force.read(awkward_dir, "stored_products")))
+
+
 def test_feeds_share_the_calendar_and_its_staging_table(spark, warehouse):
     load_rows(warehouse, EXPENSES, expenses(spark, FIRST_WEEK))
     load = load_rows(warehouse, INVENTORY, table(spark, "inventory_rows", sheet([("Soap", "10", "1")])))
