@@ -75,6 +75,15 @@ def merge_snapshots(warehouse: ParquetWarehouse, raw: DataFrame) -> None:
         merge_stock_facts(warehouse, products.attach_ids(entries))
 
 
+def start_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame) -> None:
+    """Summarize the facts that are already stored, as the state that later loads change."""
+    spent = F.sum("amount_spent")
+    summary = facts.groupBy("branch_id", month_start("date_id")).agg(
+        F.count("*").alias("n_facts"), spent.alias("total_spent"), spent.alias("spent_before")
+    )
+    warehouse.replace(MONTHLY_SPEND, summary.withColumn("change_kind", F.lit("unchanged")))
+
+
 def add_to_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id: str) -> bool:
     """Add one load's expense facts to the monthly summary, unless that load is in it already.
 
@@ -138,6 +147,7 @@ def refresh_monthly_spend(spark: SparkSession, data_dir: str, output_dir: str |
     figures, perhaps already reported, the latest load changed.
     """
     warehouse = open_warehouse(spark, output_dir)
-    add_to_monthly_spend(warehouse, read_stored(spark, data_dir, EXPENSE_FACTS), load_id="stored")
+    if not warehouse.exists(MONTHLY_SPEND):
+        start_monthly_spend(warehouse, read_stored(spark, data_dir, EXPENSE_FACTS))
     add_runs_to_monthly_spend(warehouse, expense_rows(spark, data_dir))
     return warehouse.read(MONTHLY_SPEND)

@@ -237,3 +237,8 @@ def test_a_load_enters_the_monthly_summary_once(spark, warehouse):
     facts = table(spark, "stored_expense_facts", [(RUN, 1, 1, 5.0)])
     assert [add_to_monthly_spend(warehouse, facts, load_id) for load_id in "aba"] == [True, True, False]
     assert rows_of(warehouse.read(MONTHLY_SPEND)) == [(1, date(2024, 2, 1), 2, 10.0, 5.0, "restated")]
+
+
+def test_without_new_rows_the_monthly_summary_is_unchanged(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stored_expense_facts=[(RUN, 1, 1, 5.0)])
+    assert rows_of(refresh_monthly_spend(spark, data_dir)) == [(1, date(2024, 2, 1), 1, 5.0, 5.0, "unchanged")]
