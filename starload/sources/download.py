@@ -5,13 +5,17 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
 
-Answer = tuple[int | None, bytes | None]
+# Takes an address and returns a status and a body, or raises if there is no answer.
+Request = Callable[[str], tuple[int | None, bytes | None]]
+
+ANSWER_FIELDS = pa.schema({"http_status": pa.int32(), "file_bytes": pa.binary(), "fetch_problem": pa.string()})
 
 _TIMEOUT_SECONDS = 60
 _REQUESTS_IN_FLIGHT = 8
@@ -19,35 +23,36 @@ _REQUESTS_IN_FLIGHT = 8
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
 
 
-def get(uri: str) -> Answer:
-    """Request an ``http``, ``https`` or ``file`` address once; the status is None without an answer."""
+def get(uri: str) -> tuple[int, bytes | None]:
+    """Request an ``http``, ``https`` or ``file`` address once."""
     try:
         with urlopen(uri, timeout=_TIMEOUT_SECONDS) as response:
             return response.status or 200, response.read()
     except HTTPError as refusal:
         return refusal.code, None
-    except (OSError, HTTPException, ValueError):
-        return None, None
 
 
 def download_batches(
-    batches: Iterator[pa.RecordBatch], request: Callable[[str], Answer], attempts: int, pause: float
+    batches: Iterator[pa.RecordBatch], request: Request, attempts: int, pause: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``http_status`` and ``file_bytes`` to manifest entries, holding few bodies at a time."""
-
-    def patiently(uri: str) -> Answer:
-        answer = request(uri)
-        for retry in range(attempts - 1):
-            if answer[0] not in _WORTH_RETRYING:
-                break
-            time.sleep(pause * 2**retry)
-            answer = request(uri)
-        return answer
-
+    """Add the ``ANSWER_FIELDS`` to manifest entries, holding few bodies at a time."""
+    ask = partial(_ask_patiently, request=request, attempts=attempts, pause=pause)
     with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _REQUESTS_IN_FLIGHT):
                 entries = batch.slice(start, _REQUESTS_IN_FLIGHT)
-                statuses, bodies = zip(*pool.map(patiently, entries["source_uri"].to_pylist()))
-                answered = entries.append_column("http_status", pa.array(statuses, pa.int32()))
-                yield answered.append_column("file_bytes", pa.array(bodies, pa.binary()))
+                answers = pool.map(ask, entries["source_uri"].to_pylist())
+                for field, values in zip(ANSWER_FIELDS, zip(*answers)):
+                    entries = entries.append_column(field, pa.array(values, field.type))
+                yield entries
+
+
+def _ask_patiently(uri: str, request: Request, attempts: int, pause: float) -> tuple:
+    try:
+        (status, body), problem = request(uri), None
+    except (OSError, HTTPException, ValueError) as error:
+        status, body, problem = None, None, f"{type(error).__name__}: {error}"
+    if status in _WORTH_RETRYING and attempts > 1:
+        time.sleep(pause)
+        return _ask_patiently(uri, request, attempts - 1, 2 * pause)
+    return status, body, problem

@@ -7,12 +7,12 @@ spread over the cluster, ready to be decoded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starload.operators.rows import first_that_applies
@@ -28,16 +28,14 @@ HTTP_OK = 200
 
 
 def files_from_addresses(
-    manifest: DataFrame,
-    request: Callable[[str], download.Answer] = download.get,
-    attempts: int = 3,
-    pause: float = 1.0,
+    manifest: DataFrame, request: download.Request = download.get, attempts: int = 3, pause: float = 1.0
 ) -> DataFrame:
     """Download every ``source_uri`` on the executors, retrying passing failures after a growing pause.
 
-    The answers are pinned: files get replaced, so asking twice might give different rows.
+    Pass your own ``request`` for a store that needs a login. ``fetch_problem`` tells why a file got
+    no answer. The answers are pinned: files get replaced, so asking twice might give different rows.
     """
-    schema = StructType(list(manifest.schema)).add("http_status", "integer").add("file_bytes", "binary")
+    schema = StructType([*manifest.schema, *from_arrow_schema(download.ANSWER_FIELDS)])
     task = partial(download.download_batches, request=request, attempts=attempts, pause=pause)
     return pin(spread_files(manifest).mapInArrow(task, schema).withColumn("found", F.lit(True)))
 
@@ -61,7 +59,7 @@ def files_from_folder(manifest: DataFrame, folder: str, file_name: Column | None
             F.col("content").alias("file_bytes"),
         )
     )
-    name = F.substring_index("source_uri", "/", -1) if file_name is None else file_name
+    name = _last_part(F.col("source_uri")) if file_name is None else file_name
     return _matched(manifest.withColumn("file_name", name), present, "file_name").drop("file_name")
 
 
@@ -113,6 +111,13 @@ def listed_files(spark: SparkSession, data_dir: str, feed: str | None = None) ->
     return files_from_store(entries, read_table(spark, data_dir, "workbooks"))
 
 
+def _last_part(address: Column) -> Column:
+    """The file name at the end of a plain path, or of a URL's path with its escapes undone."""
+    # In a path, unlike in a query, a plus sign stands for itself.
+    url_path = F.try_url_decode(F.replace(F.try_parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(F.coalesce(F.when(address.contains("://"), url_path), address), "/", -1)
+
+
 def _matched(manifest: DataFrame, answers: DataFrame, key: str) -> DataFrame:
     # The join reuses this shuffle. Hashing the narrow manifest keeps the bodies from being sorted or broadcast.
     bodies = spread_files(answers, key).withColumn("found", F.lit(True))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.operators.rows import first_that_applies
+from starload.operators.rows import first_that_applies, with_optional_cells
 from starload.scratch import pin
 from starload.sources import xlsx
 from starload.sources.fetch import fetch_failure, listed_files, spread_files
@@ -84,7 +84,7 @@ def decode(files: DataFrame) -> DataFrame:
     A file loads whole or not at all. One workbook can't be split between tasks, but the format
     limits a sheet to about a million rows, and they leave the task in small batches.
     """
-    inputs = files.withColumns(
+    inputs = with_optional_cells(files, ["fetch_problem"]).withColumns(
         {
             "file_bytes": F.when(fetch_failure().isNull(), F.col("file_bytes")),
             "required_headers": key_headers_by_feed(*(layout for layout in LAYOUTS if layout.closed)),
@@ -94,7 +94,7 @@ def decode(files: DataFrame) -> DataFrame:
     rows = inputs.mapInArrow(xlsx.decode_batches, StructType([*tags, *from_arrow_schema(xlsx.ROW_FIELDS)]))
     flaw = first_that_applies(unreadable=F.col("error").isNotNull(), missing_columns=F.size("missing_headers") > 0)
     status = F.col("status")
-    answer = F.coalesce(F.concat(F.lit("answered with status "), F.col("http_status")), F.lit("no answer"))
+    answer = F.coalesce(F.concat(F.lit("answered with status "), "http_status"), "fetch_problem", F.lit("no answer"))
     detail = (
         F.when(status == "not_found", "no such file")
         .when(status == "fetch_error", answer)
@@ -104,7 +104,7 @@ def decode(files: DataFrame) -> DataFrame:
     return (
         rows.withColumn("status", F.coalesce(fetch_failure(), flaw, F.lit("ok")))
         .withColumn("detail", detail)
-        .drop("found", "http_status", "error", "missing_headers")
+        .drop("found", "http_status", "fetch_problem", "error", "missing_headers")
     )
 
 
