@@ -4,25 +4,30 @@ Comparing every text with every other doesn't scale, so texts meet in buckets, a
 per block and length. A crowded bucket is split by the pigeonhole principle: cut a text in
 four parts, and two edits leave two of them intact. Each choice of intact parts makes a new
 bucket, in which only the other half of the text is still open; if that bucket is crowded too,
-the open half is cut again. No pair is lost and no text is shortened. The cutting follows
-Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+the open half is cut again. No pair is lost, and distances are those of the whole texts. The
+cutting follows Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+
+An *entry* files a ``text`` in a ``bucket``, either as ``seeking`` a match or as a known text.
+``open`` is the part of it that the bucket doesn't fix, and ``width`` the length of that part
+in the bucket's known texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup, tiled_join, total_bytes
-from starload.operators.rows import union_by_name
+from starload.operators.joins import lookup, pin_and_weigh, tiled_join
+from starload.operators.rows import union_by_name, with_columns_once
 from starload.scratch import pin, pin_and_measure
 
 MAX_EDITS = 2
 _PARTS = 4
 _COMPARISONS_PER_BUCKET = 4096
+_LONG_TEXT = 200
 
 
 def close_matches(texts: DataFrame, known: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -30,47 +35,36 @@ def close_matches(texts: DataFrame, known: DataFrame, block: Sequence[str] = ())
 
     Returns the block's columns, ``text``, ``match`` and ``edit_distance``, each pair once.
     """
-    return _close_pairs(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1), F.lit(True))
+    return _measured(_candidates(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1)), block)
 
 
 def close_pairs(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
-    """Like ``close_matches`` within one table: each pair of different texts, in one direction."""
-    longer_or_later = F.struct(F.length("text").alias("n"), F.col("text").alias("t")) > F.struct(
-        F.length("match").alias("n"), F.col("match").alias("t")
-    )
-    return _close_pairs(texts, texts, block, range(MAX_EDITS + 1), longer_or_later)
+    """Like ``close_matches`` within one table: each pair of different texts, the longer or later one first."""
+    candidates = _candidates(texts, texts, block, range(MAX_EDITS + 1))
+    return _measured(candidates.where("length(text) > length(match) OR text > match"), block)
 
 
-def _close_pairs(
-    texts: DataFrame, known: DataFrame, block: Sequence[str], length_gaps: range, wanted: Column
-) -> DataFrame:
-    entries = pin(_entries(texts, block, True, length_gaps).union(_entries(known, block, False, range(1))))
-    on = [*block, "bucket"]
-    candidates = []
-    while True:
-        crowded, n_bytes, any_final = _crowded_buckets(entries)
-        if not n_bytes:
-            seekers, sought = _sides(entries, on)
-            candidates.append(seekers.join(sought, on))
-            break
-        seekers, sought = _sides(lookup(entries, crowded, ["bucket"], "left_anti", n_bytes), on)
-        candidates.append(seekers.join(sought, on))
-        entries = lookup(entries, crowded, ["bucket"], "left_semi", n_bytes)
-        if any_final:
-            # These texts agree on all but a couple of characters, so the crowd is one of real matches.
-            candidates.append(tiled_join(*_sides(entries.where(F.col("width") <= MAX_EDITS), on), on))
-        entries = pin(_split(entries.where(F.col("width") > MAX_EDITS)).hint("rebalance"))
-    distance = F.levenshtein("text", "match", MAX_EDITS).alias("edit_distance")
-    pairs = union_by_name(candidates).where(wanted).select(*block, "text", "match", distance)
-    return pairs.where(F.col("edit_distance") >= 0).distinct()
-
-
-def _entries(texts: DataFrame, block: Sequence[str], seeking: bool, length_gaps: range) -> DataFrame:
-    """File texts under each length that a match may have.
-
-    ``open`` is the part of the text that its bucket doesn't fix, and ``width`` the length of
-    that part in the bucket's known texts.
+def _measured(candidates: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The candidates that are close enough, with their distance.
+
+    The time that ``levenshtein`` takes grows with the square of the length, so it isn't shown
+    the start and the end in which two long texts agree. These never affect the distance.
     """
+    shorter = F.least(F.length("text"), F.length("match"))
+    pairs = _with_shared_ends(candidates, ["text", "match"], ["text", "match"], F.when(shorter > _LONG_TEXT, shorter))
+    distance = F.levenshtein(_without_ends("text"), _without_ends("match"), MAX_EDITS)
+    pairs = with_columns_once(pairs, {"edit_distance": distance}).where("edit_distance >= 0")
+    return pairs.select(*block, "text", "match", "edit_distance").distinct()
+
+
+def _candidates(texts: DataFrame, known: DataFrame, block: Sequence[str], length_gaps: range) -> DataFrame:
+    """Pairs that share a bucket, the text being longer than its match by one of ``length_gaps``."""
+    entries = _entries(texts, block, length_gaps, seeking=True).union(_entries(known, block, range(1), seeking=False))
+    return union_by_name(_pairs_by_depth(pin(entries), [*block, "bucket"]))
+
+
+def _entries(texts: DataFrame, block: Sequence[str], length_gaps: range, seeking: bool) -> DataFrame:
+    """File texts under each length that a match may have."""
     return (
         texts.select(*block, "text")
         .distinct()
@@ -82,18 +76,27 @@ def _entries(texts: DataFrame, block: Sequence[str], seeking: bool, length_gaps:
     )
 
 
-def _crowded_buckets(entries: DataFrame) -> tuple[DataFrame, int, bool]:
-    """The buckets too large to compare, their bytes, and whether any can't be split further."""
-    n_seeking, n_known = F.count_if("seeking"), F.count_if(~F.col("seeking"))
-    crowded = (
-        entries.groupBy("bucket")
-        .agg((n_seeking.cast("double") * n_known).alias("comparisons"), F.min("width").alias("width"))
-        .where(F.col("comparisons") > _COMPARISONS_PER_BUCKET)
-    )
-    crowded, measured = pin_and_measure(
-        crowded, n_bytes=total_bytes(crowded), n_final=F.count_if(F.col("width") <= MAX_EDITS)
-    )
-    return crowded.select("bucket"), measured["n_bytes"], measured["n_final"] > 0
+def _pairs_by_depth(entries: DataFrame, on: list[str]) -> Iterator[DataFrame]:
+    """Pair up the small buckets and split the crowded ones, until none is crowded."""
+    while True:
+        crowded, n_bytes = pin_and_weigh(_crowded_buckets(entries))
+        seekers, sought = _sides(lookup(entries, crowded, ["bucket"], "left_anti", n_bytes) if n_bytes else entries, on)
+        yield seekers.join(sought, on)
+        if not n_bytes:
+            return
+        entries = _trimmed(lookup(entries, crowded, ["bucket"], "left_semi", n_bytes))
+        # These texts agree on all but a couple of characters, so their crowd is one of real matches.
+        is_final = F.col("width") <= MAX_EDITS
+        entries, found = pin_and_measure(entries, n_final=F.count_if(is_final))
+        if found["n_final"]:
+            yield tiled_join(*_sides(entries.where(is_final), on), on)
+        entries = pin(_split(entries.where(~is_final)).hint("rebalance"))
+
+
+def _crowded_buckets(entries: DataFrame) -> DataFrame:
+    comparisons = F.count_if("seeking").cast("double") * F.count_if(~F.col("seeking"))
+    buckets = entries.groupBy("bucket").agg(comparisons.alias("comparisons"))
+    return buckets.where(F.col("comparisons") > _COMPARISONS_PER_BUCKET).select("bucket")
 
 
 def _sides(entries: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +104,56 @@ def _sides(entries: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]
     return seekers, entries.where(~F.col("seeking")).select(*on, F.col("text").alias("match"))
 
 
+def _trimmed(entries: DataFrame) -> DataFrame:
+    """Take the start and the end that a whole bucket shares out of ``open``, which changes no distance.
+
+    Long texts that differ in one place only, such as a serial number, would otherwise stay
+    together in three buckets at every split.
+    """
+    # What the first and the last text in sorted order share, all share.
+    extremes = entries.groupBy("bucket").agg(
+        F.min("open").alias("first"),
+        F.max("open").alias("last"),
+        F.reverse(F.min(F.reverse("open"))).alias("first_by_end"),
+        F.reverse(F.max(F.reverse("open"))).alias("last_by_end"),
+        F.min(F.length("open")).alias("shortest"),
+    )
+    shared = _with_shared_ends(extremes, ["first", "last"], ["first_by_end", "last_by_end"], F.col("shortest"))
+    inner = {"open": _without_ends("open"), "width": F.col("width") - F.col("head") - F.col("tail")}
+    trimmed = lookup(entries, shared.select("bucket", "head", "tail"), ["bucket"]).withColumns(inner)
+    return trimmed.select(*entries.columns)
+
+
+def _with_shared_ends(rows: DataFrame, starts: Sequence[str], ends: Sequence[str], limit: Column) -> DataFrame:
+    """Add the length of the ``head`` that the two ``starts`` share, and of the ``tail`` of the two ``ends``.
+
+    Together they don't exceed ``limit``.
+    """
+
+    def same_start(length: Column) -> Column:
+        return F.startswith(starts[0], F.left(starts[1], length))
+
+    def same_end(length: Column) -> Column:
+        return F.endswith(ends[0], F.right(ends[1], length))
+
+    with_head = rows.withColumn("head", _longest(same_start, limit))
+    return with_head.withColumn("tail", _longest(same_end, limit - F.col("head")))
+
+
+def _longest(holds: Callable[[Column], Column], limit: Column) -> Column:
+    """The greatest length up to ``limit`` for which a test holds that holds for all shorter ones; by bisection."""
+
+    def extend(length: Column, bit: Column) -> Column:
+        longer = length + F.pow(2, bit).cast("int")
+        return F.when((longer <= limit) & holds(longer), longer).otherwise(length)
+
+    return F.when(limit > 0, F.aggregate(F.sequence(F.ceil(F.log2(limit)), F.lit(0)), F.lit(0), extend)).otherwise(0)
+
+
+def _without_ends(text: str) -> Column:
+    return F.col(text).substr(F.col("head") + 1, F.length(text) - F.col("head") - F.col("tail"))
+
+
 def _split(entries: DataFrame) -> DataFrame:
     """Refile entries once for each two parts, ``first`` and ``second``, that may hold the edits.
 

@@ -43,7 +43,9 @@ def collapse_snapshots(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     )
     repaired = warehouse.save(REPAIRED_SNAPSHOTS, copies)
     fact = [*SNAPSHOT_KEY, "stock_level"]
-    balance = facts.select(*fact, F.lit(1).alias("n")).union(repaired.select(*fact, F.lit(-1)))
+    survivors = repaired.where("n_copies > 1").select(*fact)
+    doubled = lookup(facts, survivors, SNAPSHOT_KEY, "left_semi")
+    balance = doubled.select(*fact, F.lit(1).alias("n")).unionByName(survivors.withColumn("n", F.lit(-1)))
     removed = balance.groupBy(*fact).agg(F.sum("n").alias("n_removed")).where("n_removed > 0")
     warehouse.replace(REMOVED_SNAPSHOTS, removed)
     return repaired

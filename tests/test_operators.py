@@ -206,6 +206,18 @@ def test_long_texts_are_compared_to_their_ends(spark):
     assert rows_of(close_pairs(texts)) == [(stem + "abd", stem + "abc", 1)]
 
 
+def test_long_texts_that_differ_in_one_place_are_not_split_over_and_over(spark, monkeypatch):
+    split, splits = spelling._split, []
+    monkeypatch.setattr(spelling, "_split", lambda entries: splits.append(entries) or split(entries))
+    codes = [str(number) for number in Random(4).sample(range(100_000), 300)]
+    start, end = "note " * 2000 + "#", ", end"
+    pairs = close_pairs(constant_rows(spark, [(start + code + end,) for code in codes], "text string"))
+    found = [(*sorted(text[len(start) : -len(end)] for text in row[:2]), row[2]) for row in pairs.collect()]
+    distances = [(*pair, edit_distance(*pair)) for pair in combinations(sorted(codes), 2)]
+    assert sorted(found) == [pair for pair in distances if pair[2] <= 2]
+    assert len(splits) == 1
+
+
 def test_similar_sets_are_exact_and_include_all_copies(spark, as_if_large):
     random = Random(2)
     cores = [random.sample(range(1, 500), 30) for _ in range(6)]
