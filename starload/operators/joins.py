@@ -17,8 +17,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Hot keys are split until no piece holds more rows than a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
-# The sketch tracks ten keys for each that it must find, and can track a million at most.
-_MOST_PIECES = 100_000
 _TILE_ROWS = 1000
 
 
@@ -129,15 +127,10 @@ def _lot(rows: DataFrame) -> Column:
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of the keys that need splitting, each with a number of salts in proportion to its rows.
 
-    The sketch returns at most ``n_pieces`` keys, so the result is always small enough to broadcast.
+    Each holds more than one piece's share of the rows, so there are fewer than ``n_pieces`` of them,
+    and the result is always small enough to broadcast.
     """
-    n_pieces = min(_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_PIECES)
-    commonest = F.expr(f"approx_top_k(key_hash, {n_pieces}, {10 * n_pieces})")
-    n_salts = F.ceil(F.col("count") / F.col("n_rows") * n_pieces).cast("int")
-    return (
-        rows.select(key_hash.alias("key_hash"))
-        .agg(commonest.alias("commonest"), F.count("*").alias("n_rows"))
-        .select(F.inline("commonest"), "n_rows")
-        .select(F.col("item").alias("_key_hash"), n_salts.alias("_n_salts"))
-        .where("_n_salts > 1")
-    )
+    n_pieces = _PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    n_salts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * n_pieces)
+    return sizes.select("_key_hash", n_salts.cast("int").alias("_n_salts")).where("_n_salts > 1")

@@ -144,8 +144,8 @@ def listed_sheets(spark: SparkSession, data_dir: str, feed: str | None = None) -
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the first sheet of every readable workbook into text cells, listed in the manifest or not.
 
-    One row per cell with a value. Numbers keep their stored digits, dates become ``2024-03-01
-    09:30:00`` and formulas give their saved result. Errors and texts such as ``N/A`` count as empty.
+    One row per cell with a value. Numbers keep their stored digits, formulas give their saved result, and
+    dates become ``2024-03-01 09:30:00``. Errors and texts such as ``N/A`` count as empty.
     """
     answers = read_table(spark, data_dir, "workbooks")
     files = answers.withColumns({"found": F.lit(True), "feed": F.lit(None).cast("string")})
