@@ -14,21 +14,22 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import starload
 from starload.sources import tables
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("starload.models", "starload.plans", "starload.quality", "starload.reports", "starload.sources")
 _JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, module by module."""
     jobs = {}
-    for found in pkgutil.walk_packages(starload.__path__, "starload."):
-        for name, member in vars(import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                jobs[name] = member
+    for package in _JOB_PACKAGES:
+        for found in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
+            for name, member in vars(import_module(found.name)).items():
+                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                    jobs[name] = member
     return jobs
 
 
