@@ -1,7 +1,7 @@
-"""The terms of texts: runs of five bytes within lower-cased words, the spaces around a word included.
+"""The terms of texts: their lower-cased words, and each beginning of a word from four bytes on.
 
-Such terms carry over to inflected and compounded forms of a word in any language. Each is kept as the number
-that its bytes spell, so none collide and all can be read.
+Beginnings of every length stand in for stems in any language, so a term carries over to the inflected and
+compounded forms of a word. Terms are kept as 40-bit hashes.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starload.llm.arrays import from_binaries, from_lists, offsets_of, owners_of, ranges, to_lists
+from starload.llm.arrays import from_binaries, from_lists, offsets_of, ranges, scramble, to_lists
 from starload.llm.block_max import SparseRows
-from starload.llm.words import WordMemo, letters_only, split_words
+from starload.llm.words import WordMemo, Words, letters_only, split_words
 
-_TERM_BYTES = 5
-_TERM_BITS = 8 * _TERM_BYTES
+_SHORTEST, _LONGEST = 4, 24
+_TERM_BITS = 40
 
 
 class TermCounter:
@@ -27,29 +27,37 @@ class TermCounter:
         self._terms_of = WordMemo(self._word_terms)
 
     def __call__(self, texts: pa.StringArray) -> SparseRows:
+        """With a vocabulary, a text that has any of it also counts every word towards one last, extra term."""
         words = split_words(texts.cast(pa.string()))
+        rows, terms, counts = self._count(words)
+        if self._vocabulary is not None:
+            found = np.unique(rows)
+            ends = np.searchsorted(rows, found, "right")
+            terms = np.insert(terms, ends, len(self._vocabulary))
+            rows, counts = np.insert(rows, ends, found), np.insert(counts, ends, np.bincount(words.rows)[found])
+        return SparseRows(terms, counts, np.bincount(rows, minlength=len(texts)))
+
+    def _count(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms, lengths = from_lists(self._terms_of(words.distinct))
         useful = np.flatnonzero(lengths[words.codes])
         codes, rows = words.codes[useful], words.rows[useful]
         occurring = terms[ranges(offsets_of(lengths)[codes], lengths[codes])]
         pairs, counts = np.unique(np.repeat(rows << _TERM_BITS, lengths[codes]) | occurring, return_counts=True)
-        rows, terms = np.divmod(pairs, 1 << _TERM_BITS)
-        return SparseRows(terms, counts, np.bincount(rows, minlength=len(texts)))
+        return *np.divmod(pairs, 1 << _TERM_BITS), counts
 
     def _word_terms(self, words: pa.StringArray) -> pa.ListArray:
-        letters = letters_only(words)
-        n_bytes = pc.binary_length(letters).to_numpy()
-        data, offsets = from_binaries(pc.binary_join_element_wise(" ", letters, " " * (_TERM_BYTES - 2), ""))
-        n_terms = np.where(n_bytes > 0, np.maximum(n_bytes + 3 - _TERM_BYTES, 1), 0)
-        starts = ranges(offsets[:-1], n_terms)
-        terms = np.zeros(len(starts), np.int64)
-        for shift in range(_TERM_BYTES):
-            terms = terms << 8 | data[starts + shift]
-        if self._vocabulary is None:
-            return to_lists(terms, n_terms)
-        numbers = self._vocabulary.get_indexer(terms)
-        return to_lists(numbers[numbers >= 0], np.bincount(owners_of(n_terms)[numbers >= 0], minlength=len(words)))
-
-
-def spell_term(term: int) -> str:
-    return int(term).to_bytes(_TERM_BYTES, "big").decode(errors="replace")
+        """Every run of letters within a word has terms of its own. A space after it marks the run as whole."""
+        runs = split_words(letters_only(words))
+        data, offsets = from_binaries(pc.binary_join_element_wise(runs.distinct.take(runs.codes), " ", ""))
+        starts, sizes, owners = offsets[:-1], np.diff(offsets), runs.rows
+        hashes, found = np.zeros(len(starts), np.uint64), []
+        for length in range(1, _LONGEST + 1):
+            hashes = scramble(hashes ^ data[starts + length - 1])
+            is_term = (sizes == length) | (length >= _SHORTEST)
+            found.append((owners[is_term], hashes[is_term] >> np.uint64(64 - _TERM_BITS)))
+            starts, sizes, owners, hashes = (column[sizes > length] for column in (starts, sizes, owners, hashes))
+        owners, terms = (np.concatenate(column).astype(np.int64) for column in zip(*found))
+        if self._vocabulary is not None:
+            terms = self._vocabulary.get_indexer(terms)
+            owners, terms = owners[terms >= 0], terms[terms >= 0]
+        return to_lists(terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))

@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and among all terms they would drown. So the vectors hold only the terms that a
-likelihood-ratio test ties to the toxic examples. A text's nearest examples vote, the closer ones with more
-weight, and a logistic curve fitted to the examples' own leave-one-out votes turns the vote into a probability.
-The index is bounded by the numbers of examples and terms, so it is broadcast and scoring shuffles nothing.
+likelihood-ratio test ties to the toxic examples, and one more for all words together, which tells a stray use in a
+long text from a dense one. A text's nearest examples vote, the closer ones with more weight, and a logistic curve
+fitted to the examples' own leave-one-out votes turns the vote into a probability. The index is bounded by the
+numbers of examples and terms, so it is broadcast and scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -16,21 +17,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import from_lists, to_lists
+from starload.llm.arrays import from_lists, owners_of, to_lists
 from starload.llm.block_max import BlockMaxIndex, SparseRows
 from starload.llm.fingerprints import bottom_k
 from starload.llm.tasks import map_texts, ship_library, text_or_empty, text_portions
-from starload.llm.terms import TermCounter, spell_term
+from starload.llm.terms import TermCounter
 from starload.operators.joins import lookup
 from starload.scratch import pin_and_measure
 from starload.session import task_count
 
-_JUDGEMENT = "score double, neighbours array<struct<doc_id: bigint, toxic: boolean, cosine: double>>, terms array<string>"
+_JUDGEMENT = "score double, neighbours array<struct<doc_id: bigint, toxic: boolean, cosine: double>>"
 
 # The weight of a standing vote for "clean", which keeps one faint neighbour from deciding alone.
 _PRIOR_WEIGHT = 0.25
-# The G statistic that chance exceeds once in a thousand.
-_SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in ten thousand.
+_SIGNIFICANT = 15.14
+# Stands in for the inverse document frequency of the term for all words: it weighs like a fairly common term.
+_ALL_WORDS_IDF = 3.0
 
 
 @dataclass(frozen=True)
@@ -45,13 +48,12 @@ class ToxicityModel:
     intercept: float = -np.inf
 
     def judge(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """A struct of a whole text's ``score``, and as evidence its ``neighbours`` and its telling ``terms``."""
+        """A struct of a whole text's ``score``, and as evidence the ``neighbours`` that voted, nearest first."""
         shared = spark.sparkContext.broadcast(self)
         return map_texts(spark, text, lambda: shared.value.scorer(), _JUDGEMENT)
 
     def scorer(self) -> Callable[[pa.StringArray], pa.StructArray]:
         count_terms = TermCounter(self.vocabulary)
-        spellings = pa.array([spell_term(term) for term in self.vocabulary], pa.string())
 
         def score(texts: pa.StringArray) -> pa.StructArray:
             vectors = tf_idf(count_terms(texts), self.idf)
@@ -60,8 +62,7 @@ class ToxicityModel:
             found = nearest >= 0
             details = [self.example_ids[nearest[found]], self.example_toxic[nearest[found]], cosines[found]]
             neighbours = to_lists(pa.StructArray.from_arrays(details, ["doc_id", "toxic", "cosine"]), found.sum(axis=1))
-            terms = to_lists(spellings.take(vectors.terms), vectors.lengths)
-            return pa.StructArray.from_arrays([scores, neighbours, terms], ["score", "neighbours", "terms"])
+            return pa.StructArray.from_arrays([scores, neighbours], ["score", "neighbours"])
 
         return score
 
@@ -72,7 +73,7 @@ class ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, ``neighbours`` and ``terms`` for each whole ``text``; nothing else in a row plays a part.
+    """Add ``score`` and ``neighbours`` for each whole ``text``; nothing else in a row plays a part.
 
     A null or empty text, like any without a telling term, has no neighbours and the score of an empty vote; that
     is 0 if the model had no toxic example. Ties between neighbours go by their order in the index, so equal texts
@@ -80,11 +81,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     the new names are replaced.
     """
     judgement = model.judge(documents.sparkSession)
-    return documents.withColumns({name: judgement[name] for name in ("score", "neighbours", "terms")})
+    return documents.withColumns({name: judgement[name] for name in ("score", "neighbours")})
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 512, k: int = 15
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1024, k: int = 10
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, drawn by a hash, by their ``max_terms`` most telling terms.
 
@@ -101,7 +102,7 @@ def learn_toxicity(
     table = examples.select("doc_id", "toxic", counts["terms"].alias("terms"), counts["counts"].alias("counts"))
     table = table.toArrow().sort_by("doc_id")
     vectors = tf_idf(SparseRows(from_lists(table["terms"])[0], *from_lists(table["counts"])), idf)
-    index = BlockMaxIndex(vectors, len(vocabulary))
+    index = BlockMaxIndex(vectors, len(idf))
     model = ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
     return _calibrated(model, vectors) if sizes["toxic"] else model
 
@@ -109,7 +110,7 @@ def learn_toxicity(
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Vectors of length 1, with logarithmic term frequencies."""
     weights = (1 + np.log(counts.weights)) * idf[counts.terms]
-    rows = np.repeat(np.arange(len(counts.lengths)), counts.lengths)
+    rows = owners_of(counts.lengths)
     return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
@@ -164,11 +165,11 @@ def _term_counts(spark: SparkSession, vocabulary: np.ndarray) -> Column:
 
 
 def _inverse_frequencies(documents: DataFrame, n_terms: int) -> np.ndarray:
-    """Every document also counts towards one extra term, whose frequency is thus the number of documents."""
-    terms = documents.select(F.explode(F.array_append("terms", F.lit(n_terms).cast("bigint"))).alias("term"))
+    """Here every document counts towards the term for all words, whose frequency is thus their number."""
+    terms = documents.select(F.explode(F.array_union("terms", F.array(F.lit(n_terms).cast("bigint")))).alias("term"))
     counted = terms.groupBy("term").count().toArrow()
     frequencies = np.bincount(counted["term"].to_numpy(), counted["count"].to_numpy(), n_terms + 1)
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    return np.append(1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])), _ALL_WORDS_IDF)
 
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
