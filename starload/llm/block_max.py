@@ -28,10 +28,13 @@ class BlockMaxIndex:
 
     The maxima bound what any example of a block can score. A search reads blocks in falling order of that bound
     and stops when none can beat its k-th best, which gives the scores that reading everything would.
+
+    An example is found only if it shares one of the first ``n_keys`` terms with the query. Later terms add to the
+    scores of such examples, like the optional clauses of a search.
     """
 
-    def __init__(self, examples: SparseRows, n_terms: int, block_size: int = 128) -> None:
-        owners = owners_of(examples.lengths)
+    def __init__(self, examples: SparseRows, n_terms: int, n_keys: int, block_size: int = 128) -> None:
+        self._n_keys, owners = n_keys, owners_of(examples.lengths)
         # Examples with the same strongest term share blocks, which makes the bounds tight.
         strongest = np.lexsort((-examples.weights, owners))[run_starts(owners)]
         self._examples = owners[strongest][np.argsort(examples.terms[strongest], kind="stable")]
@@ -46,7 +49,7 @@ class BlockMaxIndex:
         np.maximum.at(self._maxima.reshape(-1), cells, postings.weights)
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query its ``k`` best examples and their scores, best first; -1 and 0 where fewer share a term."""
+        """For each query its ``k`` best examples and their scores, best first; -1 and 0 where fewer are found."""
         places, scores = np.full((len(queries.lengths), k), -1), np.zeros((len(queries.lengths), k))
         asking = np.flatnonzero(queries.lengths)
         for some in portions(queries.lengths[asking], _WORKING_CELLS // max(self._n_blocks, self._block_size)):
@@ -56,7 +59,9 @@ class BlockMaxIndex:
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """All queries advance together, each reading its next most promising block."""
         places, scores = np.full((len(queries.lengths), k), -1), np.zeros((len(queries.lengths), k))
-        bounds = np.add.reduceat(self._maxima[queries.terms] * queries.weights[:, None], offsets_of(queries.lengths)[:-1])
+        gains, starts = self._maxima[queries.terms] * queries.weights[:, None], offsets_of(queries.lengths)[:-1]
+        has_key = np.logical_or.reduceat((gains > 0) & (queries.terms < self._n_keys)[:, None], starts)
+        bounds = np.add.reduceat(gains, starts) * has_key
         rows = np.arange(len(queries.lengths))
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
             rows = rows[bounds[rows, blocks[rows]] > scores[rows, -1]]
@@ -75,4 +80,6 @@ class BlockMaxIndex:
         postings = ranges(self._starts[cells], n_postings)
         targets = np.repeat(owners * self._block_size, n_postings) + self._slots[postings]
         products = np.repeat(queries.weights, n_postings) * self._weights[postings]
-        return np.bincount(targets, products, len(blocks) * self._block_size).reshape(len(blocks), -1)
+        has_key = np.zeros(len(blocks) * self._block_size, bool)
+        has_key[targets[np.repeat(queries.terms < self._n_keys, n_postings)]] = True
+        return (np.bincount(targets, products, len(has_key)) * has_key).reshape(len(blocks), -1)

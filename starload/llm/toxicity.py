@@ -2,9 +2,9 @@
 
 A few words make a text toxic, and among all terms they would drown. So the vectors hold only the terms that a
 likelihood-ratio test ties to the toxic examples, and one more for all words together, which tells a stray use in a
-long text from a dense one. A text's nearest examples vote, the closer ones with more weight, and a logistic curve
-fitted to the examples' own leave-one-out votes turns the vote into a probability. The index is bounded by the
-numbers of examples and terms, so it is broadcast and scoring shuffles nothing.
+long text from a dense one. The nearest examples that share a telling term vote, the closer ones with more weight,
+and a logistic curve fitted to the examples' own leave-one-out votes turns the vote into a probability. The index is
+bounded by the numbers of examples and terms, so it is broadcast and scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ _JUDGEMENT = "score double, neighbours array<struct<doc_id: bigint, toxic: boole
 _PRIOR_WEIGHT = 0.25
 # The G statistic that chance exceeds once in ten thousand.
 _SIGNIFICANT = 15.14
-# Stands in for the inverse document frequency of the term for all words: it weighs like a fairly common term.
-_ALL_WORDS_IDF = 3.0
+# A telling term is this many times as common among toxic examples. Less would let in words that all long texts have.
+_LEAST_LIFT = 3
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def learn_toxicity(
     table = examples.select("doc_id", "toxic", counts["terms"].alias("terms"), counts["counts"].alias("counts"))
     table = table.toArrow().sort_by("doc_id")
     vectors = tf_idf(SparseRows(from_lists(table["terms"])[0], *from_lists(table["counts"])), idf)
-    index = BlockMaxIndex(vectors, len(idf))
+    index = BlockMaxIndex(vectors, len(idf), n_keys=len(vocabulary))
     model = ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
     return _calibrated(model, vectors) if sizes["toxic"] else model
 
@@ -147,7 +147,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     cells = [(toxic, n_toxic * share), (clean, n_clean * share)]
     cells += [(n_toxic - toxic, n_toxic * (1 - share)), (n_clean - clean, n_clean * (1 - share))]
     surprise = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = tallies.where((toxic > n_toxic * share) & (surprise >= _SIGNIFICANT))
+    telling = tallies.where((toxic / n_toxic >= _LEAST_LIFT * clean / n_clean) & (surprise >= _SIGNIFICANT))
     return np.sort(telling.orderBy(surprise.desc(), "term").limit(limit).toArrow()["term"].to_numpy())
 
 
@@ -169,7 +169,7 @@ def _inverse_frequencies(documents: DataFrame, n_terms: int) -> np.ndarray:
     terms = documents.select(F.explode(F.array_union("terms", F.array(F.lit(n_terms).cast("bigint")))).alias("term"))
     counted = terms.groupBy("term").count().toArrow()
     frequencies = np.bincount(counted["term"].to_numpy(), counted["count"].to_numpy(), n_terms + 1)
-    return np.append(1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])), _ALL_WORDS_IDF)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
