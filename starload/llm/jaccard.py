@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,9 @@ def _sharing_enough(texts: DataFrame, measured: DataFrame, n_shingles: int, join
     """The documents that, in one of their bands, share as many segments with all others as one link would need."""
     width = shuffle_width(texts.sparkSession)
     n_buckets = max(n_shingles // _BUCKET_SEGMENTS, width)
-    parcels = texts.mapInArrow(lambda batches: join.parcels(batches, n_buckets), "bucket bigint, keys binary, ids binary")
+    # Parcels depend on which rows share a portion, so a retried task must see its rows in the same order.
+    in_order = texts.sortWithinPartitions("id", "text")
+    parcels = in_order.mapInArrow(partial(join.parcels, n_buckets), "bucket bigint, keys binary, ids binary")
     shared = parcels.repartition(width, "bucket").groupBy("bucket").applyInArrow(_shared, "id bigint, guest boolean")
     counts = shared.groupBy("id").agg(F.count_if(~F.col("guest")).alias("at_home"), F.count_if("guest").alias("as_guest"))
     return pin(measured.join(counts, "id").where("size > 0 AND (at_home >= needs[0] OR as_guest >= needs[1])").drop("needs"))
@@ -168,7 +171,7 @@ class _Join:
             needs = to_lists(needs.ravel(), np.full(len(ids), 2))
             yield pa.record_batch({"id": ids, "size": sets.sizes, "digest": digests, "needs": needs})
 
-    def parcels(self, batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    def parcels(self, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per portion of text and bucket: 31 bits of each signature, a bit for a guest, and the owners."""
         for ids, sets in self._shingled(batches):
             at_home, as_guest = (segments(sets, self.threshold, as_guest) for as_guest in (False, True))

@@ -32,7 +32,7 @@ def count(counting_tokenizer):
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=6), st.sampled_from([1, 2, 7, 32]))
 def test_counts_do_not_depend_on_where_chunks_end(machine, count, texts, chunk_chars):
     assert token_counts._count(machine, chunk_chars, pa.array(texts)).to_pylist() == list(map(count, texts))
