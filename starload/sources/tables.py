@@ -14,13 +14,14 @@ POSITION = ("file_id", "row_no")
 SOURCE_ORDER = ("run_date", *POSITION)
 ROW_TAGS = (*POSITION, "run_date", "branch_id")
 
-_ROW_TAGS_SCHEMA = "file_id bigint, row_no bigint, run_date date, branch_id bigint"
+ROW_TAGS_SCHEMA = "file_id bigint, row_no bigint, run_date date, branch_id bigint"
 SCHEMAS = {
     "branch_files": "file_id bigint, run_date date, feed string, branch_id bigint, source_uri string",
     "workbooks": "file_id bigint, http_status int, file_bytes binary",
-    "expense_rows": f"{_ROW_TAGS_SCHEMA}, expense_type string, transaction_date string, payment string, "
+    "resent_workbooks": "resend_id bigint, file_id bigint, fetched_on date, http_status int, file_bytes binary",
+    "expense_rows": f"{ROW_TAGS_SCHEMA}, expense_type string, transaction_date string, payment string, "
     "particulars string, transacted_by string, receipt string",
-    "inventory_rows": f"{_ROW_TAGS_SCHEMA}, description string, unit_cost string, qty_out_stock string",
+    "inventory_rows": f"{ROW_TAGS_SCHEMA}, description string, unit_cost string, qty_out_stock string",
     "stored_expense_types": "expense_type_id bigint, expense_name string",
     "stored_products": "product_id bigint, product_name string, unit_price double",
     "stored_dates": "date_id date, cal_year int, cal_month int, cal_day int, weekday_name string",
@@ -48,9 +49,13 @@ def read_sheet_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parsing costs several times more than reading, so a table with fewer splits than there are
     cores is dealt out first. A large table is never shuffled here.
     """
-    rows = read_table(spark, data_dir, name)
-    tasks = task_count(spark)
-    return rows.repartition(tasks, *POSITION) if rows.rdd.getNumPartitions() < tasks else rows
+    return on_every_core(read_table(spark, data_dir, name), *POSITION)
+
+
+def on_every_core(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan out by ``key`` if it has fewer splits than there are cores."""
+    tasks = task_count(scan.sparkSession)
+    return scan.repartition(tasks, *key) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:

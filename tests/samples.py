@@ -127,4 +127,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
+
+    def resend(resend_id: int) -> tuple:
+        file_id, run, feed, *_ = pick(manifest)
+        late = (f"late {pick('abcdef')}", *((pick(DATES[:4]), "3") if feed == "expense" else ("3", "1")))
+        headers, row = (EXPENSE_HEADERS, expense) if feed == "expense" else (INVENTORY_HEADERS, count)
+        body = pick([workbook([headers, *(row() for _ in range(10)), late])] * 5 + [workbook([headers]), b"<html>"])
+        return resend_id, file_id, run + timedelta(days=pick([0, 3, 3, 30])), pick([200] * 8 + [503]), body
+
+    tables["resent_workbooks"] = [*map(resend, range(40)), (40, 1, RUN, 200, workbook([["unlisted"]]))]
     return tables
