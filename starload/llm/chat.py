@@ -98,7 +98,8 @@ def _with_sections(rows: DataFrame, section_turns: int, history_turns: int) -> D
     ranks = lookup(places, ends, ["chat"]).selectExpr("chat", "place", "number - first AS rank", "last - first AS last")
 
     rank, last = (F.coalesce(name, F.lit(0)) for name in ("rank", "last"))
-    needed_until = F.when((rank == 0) & (F.col("role") == "system"), last).otherwise(F.least(rank + history_turns, last))
+    opens = (rank == 0) & (F.col("role") == "system")
+    needed_until = F.when(opens, last).otherwise(F.least(rank + history_turns, last))
     own = F.floor(rank / section_turns)
     return (
         lookup(rows, ranks, ["chat", "place"])

@@ -60,7 +60,8 @@ def deduplicate_embeddings(
 
     copies = stored.select("digest", "id", (F.col("copies") - 1).alias("n"))
     totals = copies.unionByName(found.drop("root")).groupBy("digest")
-    linked = lookup(rows.select("vec_id", "digest"), totals.agg(F.min("id").alias("id"), F.sum("n").alias("n")), ["digest"])
+    totals = totals.agg(F.min("id").alias("id"), F.sum("n").alias("n"))
+    linked = lookup(rows.select("vec_id", "digest"), totals, ["digest"])
     linked = pin(linked.select("vec_id", "id", F.coalesce("n", F.lit(0)).alias("n_links")))
     links = found.select("id", "root").union(linked.select("vec_id", "id"))
     result = with_component(linked.drop("id"), "vec_id", links, "component_id")
@@ -76,7 +77,10 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     space = F.concat_ws(":", F.size(vector), F.col("label").cast("string"))
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), space, vector)) for half in (0, 1)))
     return embeddings.select(
-        F.col("vec_id").cast("bigint"), space.alias("space"), vector.alias("vector"), F.when(usable, digest).alias("digest")
+        F.col("vec_id").cast("bigint"),
+        space.alias("space"),
+        vector.alias("vector"),
+        F.when(usable, digest).alias("digest"),
     )
 
 

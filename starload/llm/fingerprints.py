@@ -42,7 +42,7 @@ def bottom_k(text: Column, k: int = SKETCH_SIZE, shingle_words: int = 5) -> Colu
 
 
 def merge(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
-    """The sketch of both sets of shingles. Parts that overlap by one word less than a shingle merge into their whole."""
+    """The sketch of both sets. Parts that overlap by one word less than a shingle merge into their whole."""
     return _smallest(F.concat(first, second), k)
 
 

@@ -67,7 +67,8 @@ def near_duplicate_groups(
     firsts, first_bytes = pin_and_weigh(sharing.groupBy("digest", "size").agg(F.min("id").alias("first")))
     copy_links = lookup(sharing, firsts, ["digest", "size"], table_bytes=first_bytes).select("id", "first")
     sizes = firsts.groupBy(F.col("first").alias("id")).agg(F.sum("size").alias("size"))
-    sets = pin(lookup(texts, sizes, ["id"], "left_semi").distinct().mapInArrow(join.sets, "id bigint, set array<bigint>"))
+    going_on = lookup(texts, sizes, ["id"], "left_semi").distinct()
+    sets = pin(going_on.mapInArrow(join.sets, "id bigint, set array<bigint>"))
     members = pin(lookup(_neighbourhoods(sets, join), sizes, ["id"]))
     links = _verified_links(members, sets, join, block_shingles).union(copy_links)
     nodes = measured.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"))
@@ -99,8 +100,10 @@ def _sharing_enough(texts: DataFrame, measured: DataFrame, n_shingles: int, join
     in_order = texts.sortWithinPartitions("id", "text")
     parcels = in_order.mapInArrow(partial(join.parcels, n_buckets), "bucket bigint, keys binary, ids binary")
     shared = parcels.repartition(width, "bucket").groupBy("bucket").applyInArrow(_shared, "id bigint, guest boolean")
-    counts = shared.groupBy("id").agg(F.count_if(~F.col("guest")).alias("at_home"), F.count_if("guest").alias("as_guest"))
-    return pin(measured.join(counts, "id").where("size > 0 AND (at_home >= needs[0] OR as_guest >= needs[1])").drop("needs"))
+    guest = F.col("guest")
+    counts = shared.groupBy("id").agg(F.count_if(~guest).alias("at_home"), F.count_if(guest).alias("as_guest"))
+    enough = "size > 0 AND (at_home >= needs[0] OR as_guest >= needs[1])"
+    return pin(measured.join(counts, "id").where(enough).select("id", "size", "digest"))
 
 
 def _neighbourhoods(sets: DataFrame, join: _Join) -> DataFrame:
@@ -114,7 +117,8 @@ def _neighbourhoods(sets: DataFrame, join: _Join) -> DataFrame:
     counted = probes.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
     commonest_first = Window.partitionBy("id", "need").orderBy(F.desc("n"), "signature")
     # Pinned, the counts are shuffled anew, which lets Spark split the partitions of very common segments.
-    ranked = probes.join(pin(counted.where("n > 1")), "signature").withColumn("rank", F.row_number().over(commonest_first))
+    shared = probes.join(pin(counted.where("n > 1")), "signature")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
     gathered = pin(ranked.where("rank >= need").select("pivot", "id").distinct())
     homes = gathered.groupBy("id").agg(F.min("pivot")).toDF("pivot", "home")
     return lookup(gathered, homes, ["pivot"]).select(F.coalesce("home", "pivot").alias("hood"), "id").distinct()
@@ -182,7 +186,8 @@ class _Join:
 
     def sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in self._shingled(batches):
-            yield pa.record_batch({"id": ids, "set": to_lists(sets.hashes.view(np.int64), sets.sizes)}).filter(sets.sizes > 0)
+            hashes = to_lists(sets.hashes.view(np.int64), sets.sizes)
+            yield pa.record_batch({"id": ids, "set": hashes}).filter(sets.sizes > 0)
 
     def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,8 +14,7 @@ from starload.llm.packing import pack_documents
 from starload.llm.token_counts import count_tokens
 from starload.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from starload.llm.vocabularies import tokenizer_file
-from starload.session import task_count
-from starload.sources.tables import table_path
+from starload.sources.tables import on_every_core, table_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -28,8 +27,7 @@ LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working on texts costs far more than reading them, so a table with fewer splits than cores is dealt out."""
-    documents, tasks = spark.read.parquet(table_path(data_dir, "documents")), task_count(spark)
-    return documents.repartition(tasks) if documents.rdd.getNumPartitions() < tasks else documents
+    return on_every_core(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
 def held_out() -> Column:

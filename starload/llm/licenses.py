@@ -94,7 +94,9 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
     opening = F.explode(F.lit([*license_texts.NOTICE_OPENINGS, "SPDX-License-Identifier: "]))
     notices = names.withColumn("opening", opening).select("license_id", F.concat("opening", "text").alias("text"))
     full_texts = [
-        (key, title + text) for key, text in license_texts.FULL_TEXTS.items() for title in ("", *license_texts.TITLES[key])
+        (key, title + text)
+        for key, text in license_texts.FULL_TEXTS.items()
+        for title in ("", *license_texts.TITLES[key])
     ]
     return notices.unionByName(pairs([*full_texts, *license_texts.RESERVATIONS.items()]))
 

@@ -44,7 +44,7 @@ def with_tiles(members: DataFrame, keys: Sequence[str], weight: Column, block_we
 def compare_tiles(
     tiled: DataFrame, keys: Sequence[str], compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compare`` with the rows of each tile, in order of ``id``, and two masks of the rows to set against each other.
+    """Call ``compare`` with each tile's rows, in order of ``id``, and two masks of rows to set against each other.
 
     Where the masks overlap, it is for ``compare`` to take a pair only once.
     """

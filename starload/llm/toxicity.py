@@ -138,7 +138,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
                 found = count_terms(batch["text"][rows])
                 toxic = np.repeat(batch["toxic"][rows].to_numpy(zero_copy_only=False), found.lengths)
                 keys, counts = np.unique(2 * found.terms + toxic, return_counts=True)
-                yield pa.record_batch({"term": keys // 2, "toxic": counts * (keys % 2), "clean": counts * (1 - keys % 2)})
+                terms, toxic = np.divmod(keys, 2)
+                yield pa.record_batch({"term": terms, "toxic": counts * toxic, "clean": counts * (1 - toxic)})
 
     tallies = examples.mapInArrow(tally, "term bigint, toxic bigint, clean bigint")
     tallies = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -157,7 +158,8 @@ def _term_counts(spark: SparkSession, vocabulary: np.ndarray) -> Column:
 
         def count(texts: pa.StringArray) -> pa.StructArray:
             terms, counts, lengths = count_terms(texts)
-            return pa.StructArray.from_arrays([to_lists(terms, lengths), to_lists(counts, lengths)], ["terms", "counts"])
+            lists = [to_lists(terms, lengths), to_lists(counts, lengths)]
+            return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
         return count
 

@@ -21,7 +21,11 @@ START = 0
 # The normalizer and word splitter that the machine implements, as a tokenizer file states them.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # A state is one of these kinds followed by its unsettled bytes. A quote may yet become a contraction.
 _GAP, _LETTER, _DIGIT, _SIGN, _QUOTE = " a0!'"

@@ -16,8 +16,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 ODD_TEXTS = [
     *(None, "", " ", " \t\r\n\x0b\x0c ", "x", "same text", "same text", "12345 67.8 %", "\0 nul\0"),
     *("it's they're we've I'm he'll she'd 'r 'v 'l 'll' ''s !'s 'S o'clock", "a  b \n\n c\n d\t\te  "),
-    *("Straße İstanbul ΟΔΟΣ ǅ ﬁ é Å", "杂费日本語のテキスト 한국어", "\U0001f600\U0001f469‍\U0001f4bb ½ ²"),
-    *("a\xa0 b\x85 c  d　\ne\x1c f​ g", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> '<|endoftext|>s"),
+    *("Straße İstanbul ΟΔΟΣ ǅ ﬁ e\u0301 \u212b", "杂费日本語のテキスト 한국어", "\U0001f600\U0001f469\u200d\U0001f4bb ½ ²"),
+    *("a\xa0 b\x85 c\u2003 d\u3000\ne\x1c f\u200b g", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> '<|endoftext|>s"),
 ]
 
 # Names that operators use for results or along the way, and two that need quoting.

@@ -48,7 +48,7 @@ def cut_by_hand(chat: list[tuple], budget: int, history_tokens: int, history_tur
 
 
 def random_chat(random: Random, n_turns: int) -> list[tuple]:
-    roles = [random.choice(["system", "user"]), *random.choices(["user", "assistant", "assistant", "system"], k=n_turns)]
+    roles = [random.choice(["system", "user"]), *random.choices(["user", "assistant", "system"], [1, 2, 1], k=n_turns)]
     return [(role, f"{at}" + "é" * random.choice([0, 3, 9, 20, 90])) for at, role in enumerate(roles)]
 
 
@@ -100,7 +100,7 @@ def test_odd_and_forged_turns_come_back_unchanged(spark):
 
 
 def test_ties_repeats_and_null_turns_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 5, "system", "s")]
+    rows = [(1, None, "user", "last"), *((1, 5, "user", text) for text in "baa"), (1, 5, "system", "s")]
     (window,) = windows_of(turns(spark, rows))[1]
     assert [turn.text for turn in window.turns] == ["s", "a", "a", "b", "last"]
 

@@ -60,7 +60,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
 @pytest.mark.parametrize("n_texts", [40, 0], ids=["odd rows", "no rows"])
 def test_the_pipeline_takes_awkward_tables(spark, tmp_path, n_texts):
     texts = [*ODD_TEXTS, *(prose(Random(seed), 60) for seed in range(30))][:n_texts]
-    rows = [(number, text, "aa" if number % 3 else None, "web" if number % 2 else None) for number, text in enumerate(texts)]
+    rows = [(n, text, "aa" if n % 3 else None, "web" if n % 2 else None) for n, text in enumerate(texts)]
     rows += [row for row in rows[-1:] for row in (row, (None, prose(Random(99), 30_000)))]
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     known = [(number, number % 2 and None) for number in range(n_texts)]

@@ -53,14 +53,15 @@ def test_the_lattice_sums_over_every_segmentation():
 
 def test_held_out_texts_get_their_language(spark, model):
     assert model.languages == list(SYLLABLES) and np.exp(model.log_probabilities).sum(axis=0) == pytest.approx(1)
-    found = rows_of(identify_languages(documents(spark, texts_in(Random(2), 40, 8)), model), "lang", "lang_pred", "score")
+    held_out = documents(spark, texts_in(Random(2), 40, 8))
+    found = rows_of(identify_languages(held_out, model), "lang", "lang_pred", "score")
     assert all(lang == predicted and 0.9 < score <= 1 for lang, predicted, score in found)
 
 
 def test_odd_and_long_texts(spark, model):
     random = Random(3)
     turning = f"{prose(random, 10_000, SYLLABLES['aa'])} {prose(random, 30_000, SYLLABLES['bb'])}"
-    texts = [None, "", " \n", "12 + 3 = ́ \U0001f600", "TANE, riso!", "TANE, riso!", turning, "даве" * 5000]
+    texts = [None, "", " \n", "12 + 3 = \u0301 \U0001f600", "TANE, riso!", "TANE, riso!", turning, "даве" * 5000]
     found = identify_languages(with_clashing_columns(documents(spark, enumerate(texts))), model)
     _, names, scores = zip(*rows_of(found, "doc_id", "lang_pred", "score"))
     assert names == (*["und"] * 4, "aa", "aa", "bb", "cc") and scores[:4] == (0,) * 4 and min(scores[4:]) > 0.9

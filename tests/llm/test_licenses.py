@@ -34,7 +34,7 @@ def test_form_makes_no_difference(spark):
 
 
 def test_wording_does_make_a_difference(spark):
-    altered = [MIT.replace("free of charge", "for a fee"), MIT + "Use it for good.", MIT[:400], "Not under the MIT License."]
+    altered = [MIT.replace("free of charge", "for a fee"), MIT + "Do good.", MIT[:400], "Not under the MIT License."]
     assert findings(spark, altered) == [(None, [])] * len(altered)
 
 

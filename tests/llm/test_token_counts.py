@@ -17,7 +17,7 @@ from starload.llm.vocabularies import read_definition
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = "' 's 'r e l ll v the ing er tion a aa ! . ... 1 é é İ 杂 <|endoftext|> <| \U0001f600".split() + [" "]
+FRAGMENTS = "' 's 'r e l ll v the ing er tion a aa ! . ... 1 é e\u0301 İ 杂 <|endoftext|> <| \U0001f600".split() + [" "]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
