@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
+from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyarrow import fs
 
 # Takes an address and returns a status and a body, or raises if there is no answer.
 Request = Callable[[str], tuple[int | None, bytes | None]]
@@ -32,6 +35,22 @@ def get(uri: str) -> tuple[int, bytes | None]:
         return refusal.code, None
 
 
+class FolderRequest:
+    """Answers a file's name with its content in one folder, as a web server would, opening no other file."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+        self._opened: tuple[fs.FileSystem, str] | None = None
+
+    def __call__(self, name: str) -> tuple[int, bytes | None]:
+        self._opened = store, root = self._opened or _file_system(self._folder)
+        try:
+            with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                return 200, stream.read()
+        except FileNotFoundError:
+            return 404, None
+
+
 def download_batches(
     batches: Iterator[pa.RecordBatch], request: Request, attempts: int, pause: float
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +66,13 @@ def download_batches(
                 yield entries
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path within it, for a folder as Hadoop spells it."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+
+
 def _ask_patiently(uri: str, request: Request, attempts: int, pause: float) -> tuple:
     try:
         (status, body), problem = request(uri), None

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.filesystem import Folder
+from starload.operators.joins import broadcast_limit, lookup, pin_and_weigh
 from starload.operators.rows import first_that_applies
 from starload.scratch import pin, scratch_path
 from starload.session import shuffle_width
@@ -24,7 +26,7 @@ from starload.sources.tables import read_table
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(download)
 
-HTTP_OK = 200
+HTTP_OK, HTTP_NOT_FOUND = 200, 404
 
 
 def files_from_addresses(
@@ -41,26 +43,40 @@ def files_from_addresses(
 
 
 def files_from_store(manifest: DataFrame, answers: DataFrame) -> DataFrame:
-    """Match entries by ``file_id`` with a table of answers. Unlisted answers are ignored."""
-    return _matched(manifest, answers.select("file_id", "http_status", "file_bytes"), "file_id")
+    """Match entries by ``file_id`` with a table of answers. Unlisted answers are ignored.
+
+    Unless the manifest is too large to broadcast, they are dropped where they are read, so a week's
+    run moves a week's bodies however much history the store holds.
+    """
+    manifest, n_bytes = pin_and_weigh(manifest)
+    bodies = answers.select("file_id", "http_status", "file_bytes", F.lit(True).alias("found"))
+    if n_bytes <= broadcast_limit(manifest.sparkSession):
+        bodies = lookup(bodies, manifest.select("file_id"), ["file_id"], "left_semi", n_bytes)
+    # The join reuses these shuffles. Hashing the narrow manifest keeps the bodies from being sorted or broadcast.
+    files = spread_files(manifest).hint("shuffle_hash").join(spread_files(bodies), "file_id", "left")
+    return files.fillna({"found": False})
 
 
 def files_from_folder(manifest: DataFrame, folder: str, file_name: Column | None = None) -> DataFrame:
     """Read the listed files from one folder; by default the address's last part names the file.
 
-    Spark doesn't list files of no bytes, so those count as not found.
+    The executors open exactly those paths. The folder is never listed, so it doesn't matter what else
+    lies there or what a file is called.
     """
-    present = (
-        manifest.sparkSession.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.lit(HTTP_OK).alias("http_status"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    place = Folder(manifest.sparkSession, folder)
+    if not place.exists("."):
+        raise FileNotFoundError(f"there is no folder {place.path}")
     name = _last_part(F.col("source_uri")) if file_name is None else file_name
-    return _matched(manifest.withColumn("file_name", name), present, "file_name").drop("file_name")
+    by_name = manifest.withColumns({"address": F.col("source_uri"), "source_uri": name})
+    files = files_from_addresses(by_name, download.FolderRequest(place.path))
+    found = ~F.col("http_status").eqNullSafe(HTTP_NOT_FOUND)
+    return files.withColumns({"source_uri": F.col("address"), "found": found}).drop("address")
+
+
+def resent_files(manifest: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every later answer its manifest entry, beside its ``resend_id`` and ``fetched_on``. Unlisted ones go."""
+    bodies = answers.select("resend_id", "file_id", "fetched_on", "http_status", "file_bytes")
+    return spread_files(lookup(bodies, manifest, ["file_id"], "inner"), "resend_id").withColumn("found", F.lit(True))
 
 
 def spread_files(files: DataFrame, key: str = "file_id") -> DataFrame:
@@ -116,9 +132,3 @@ def _last_part(address: Column) -> Column:
     # In a path, unlike in a query, a plus sign stands for itself.
     url_path = F.try_url_decode(F.replace(F.try_parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     return F.substring_index(F.coalesce(F.when(address.contains("://"), url_path), address), "/", -1)
-
-
-def _matched(manifest: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    # The join reuses this shuffle. Hashing the narrow manifest keeps the bodies from being sorted or broadcast.
-    bodies = spread_files(answers, key).withColumn("found", F.lit(True))
-    return spread_files(manifest, key).hint("shuffle_hash").join(bodies, key, "left").fillna({"found": False})

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from starload.operators.rows import first_that_applies, with_optional_cells
 from starload.scratch import pin
 from starload.sources import xlsx
-from starload.sources.fetch import fetch_failure, listed_files, spread_files
-from starload.sources.tables import ROW_TAGS, read_table
+from starload.sources.fetch import fetch_failure, listed_files
+from starload.sources.tables import ROW_TAGS, on_every_core, read_table
 from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import Table
 
@@ -113,10 +113,11 @@ def key_headers_by_feed(*layouts: Layout) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == layout.feed, F.lit(list(layout.key_headers))) for layout in layouts))
 
 
-def file_report(sheets: DataFrame) -> DataFrame:
+def file_report(sheets: DataFrame, *tags: str) -> DataFrame:
     """One row per file: whether it loads, why not, and how many rows it brings."""
     n_rows = F.when(F.col("status") == "ok", F.col("rows_below")).otherwise(0).alias("n_rows")
-    return sheets.where("row_no = 1").select("file_id", "run_date", "feed", "branch_id", "status", n_rows, "detail")
+    files = sheets.where("row_no = 1")
+    return files.select("file_id", "run_date", "feed", "branch_id", "status", n_rows, "detail", *tags)
 
 
 def data_rows(sheets: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     answers = read_table(spark, data_dir, "workbooks")
     files = answers.withColumns({"found": F.lit(True), "feed": F.lit(None).cast("string")})
-    sheets = decode(spread_files(files.where(fetch_failure().isNull())))
+    sheets = decode(on_every_core(files.where(fetch_failure().isNull()), "file_id"))
     return sheets.select("file_id", "row_no", F.inline(F.arrays_zip("col_nos", "texts")).alias("col_no", "cell_text"))
 
 

@@ -105,7 +105,7 @@ class _Workbook:
         if kind == "b":
             return str(value in ("1", "true"))
         if kind == "d":
-            return value.removesuffix("Z").replace("T", " ")
+            return _iso_date_text(value)
         if kind == "n" and cell.get("s", "0") in self._date_styles:
             return _date_text(value, self._from_1904)
         return value
@@ -186,6 +186,16 @@ def _date_text(value: str, from_1904: bool) -> str:
         return ""
 
 
+def _iso_date_text(value: str) -> str:
+    """Like a serial date: the local time, to the nearest second. A time alone falls on the serial day 0."""
+    text = value.strip().removesuffix("Z")
+    try:
+        moment = datetime.fromisoformat(f"1899-12-30T{text.lstrip('T')}" if re.match(r"T?\d\d:", text) else text)
+        return (moment.replace(tzinfo=None) + timedelta(seconds=0.5)).isoformat(" ", "seconds")
+    except (OverflowError, ValueError):
+        return ""
+
+
 def _column_number(cell_name: str) -> int:
     number = 0
     for letter in cell_name.rstrip("0123456789").upper():

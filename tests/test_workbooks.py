@@ -53,6 +53,11 @@ def data_dir(request) -> str:
         (Cell("", "<f>1+1</f>"), None),
         (Cell('t="e"', "<v>#DIV/0!</v>"), None),
         (Cell('t="d"', "<v>2024-03-01T09:30:00Z</v>"), "2024-03-01 09:30:00"),
+        (Cell('t="d"', "<v>2024-03-01</v>"), "2024-03-01 00:00:00"),
+        (Cell('t="d"', "<v>2024-03-01T09:30:00.600</v>"), "2024-03-01 09:30:01"),
+        (Cell('t="d"', "<v>2024-02-29T23:59:59.5+02:00</v>"), "2024-03-01 00:00:00"),
+        (Cell('t="d"', "<v>09:30:00.499</v>"), "1899-12-30 09:30:00"),
+        (Cell('t="d"', "<v>2024-02-30</v>"), None),
         (True, "True"),
         (False, "False"),
         (styled("1.2345E+3", MONEY), "1.2345E+3"),
