@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedup import count_by_day, first_appearances
 from starload.operators.dimensions import describe_days, match_ids
-from starload.operators.joins import lookup, missing_from, total_bytes
+from starload.operators.joins import lookup, total_bytes
 from starload.operators.ordering import number_rows
 from starload.operators.rows import union_by_name
 from starload.plans.expenses import transaction_day, valid_expenses
@@ -23,7 +23,7 @@ from starload.plans.feeds import EXPENSES, INVENTORY, Feed
 from starload.plans.inventory import valid_counts
 from starload.scratch import pin_and_measure
 from starload.sources.tables import SOURCE_ORDER, expense_rows, inventory_rows
-from starload.warehouse.base import LoadError, Warehouse
+from starload.warehouse.base import Warehouse
 from starload.warehouse.parquet import open_warehouse
 from starload.warehouse.schema import CALENDAR, STAGED_DATES, Dimension, Table
 from starload.warehouse.stored import adopt_stored_tables
@@ -79,7 +79,7 @@ def merge_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -
     if measured["n_new"]:
         new = number_rows(staged.where("is_new"), SOURCE_ORDER, id_column, start=highest_id + 1)
         _, inserted = warehouse.together(
-            lambda: _insert_members(warehouse, dimension, new), lambda: count_by_day(new, "run_date")
+            lambda: warehouse.append_exactly(dimension.table, new), lambda: count_by_day(new, "run_date")
         )
         staged = staged.where("NOT is_new").unionByName(new)
     return MemberMerge(dimension.table, staged, n_staged, inserted, dimension, measured["n_bytes"], highest_id)
@@ -139,16 +139,6 @@ def merge_dates(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return warehouse.read(CALENDAR).join(added, "date_id", "left").fillna({"added_by": "stored"})
 
 
-def _insert_members(warehouse: Warehouse, dimension: Dimension, new: DataFrame) -> None:
-    warehouse.append(dimension.table, new)
-    if warehouse.keeps_values_exactly:
-        return
-    # A column that rounds prices or cuts names would store a member that no later load finds again.
-    if changed := missing_from(new, warehouse.read(dimension.table), dimension.keys).first():
-        member = tuple(changed[key] for key in dimension.keys)
-        raise LoadError(f"{dimension.table.name} doesn't return a member as it was inserted: {member}")
-
-
 def _merged_dimension(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     merge = merge_members(warehouse, feed.dimension, rows)
     _log_merges(warehouse, {feed.name: merge})

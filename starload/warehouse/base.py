@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import on_days
+from starload.operators.joins import lookup
 from starload.operators.rows import constant_rows
-from starload.warehouse.schema import Table
+from starload.scratch import pin_and_measure
+from starload.warehouse.schema import BRANCH_RUN, Table
 
 
 class LoadError(RuntimeError):
@@ -26,9 +28,6 @@ class Warehouse(ABC):
     and a failed write raises and adds nothing.
     """
 
-    keeps_values_exactly: bool
-    """Whether values are sure to read back as written, whoever created the table."""
-
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -40,6 +39,10 @@ class Warehouse(ABC):
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or only those of some days; none if the table doesn't exist."""
 
+    @abstractmethod
+    def count(self, table: Table) -> int:
+        """How many rows the table has, without bringing them to Spark."""
+
     @abstractmethod
     def days(self, table: Table) -> set[date]:
         """The days that have been written with ``write_days``."""
@@ -63,6 +66,20 @@ class Warehouse(ABC):
     def adopt(self, table: Table, path: str) -> None:
         """Start a table that doesn't exist yet with the rows of Parquet files."""
 
+    def append_exactly(self, table: Table, rows: DataFrame) -> int:
+        """Add rows, or fail with the table unchanged if it would cut, pad or round any value."""
+        return self.append(table, rows)
+
+    def replace_branches(self, table: Table, rows: DataFrame, runs: Collection[date], branches: DataFrame) -> int:
+        """Put ``rows`` in place of what the ``run_date`` and ``branch_id`` pairs of ``branches`` hold, in one step.
+
+        Files can't be changed, so by default the other branches' rows of these ``runs`` are written along.
+        """
+        new, measured = pin_and_measure(table.conform(rows), n_rows=F.count("*"))
+        others = lookup(self.read(table, runs), branches, BRANCH_RUN, "left_anti")
+        self.write_days(table, others.unionByName(new), runs, replace=True)
+        return measured["n_rows"]
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and read it back."""
         self.replace(table, rows)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from threading import Lock
 from typing import Any
@@ -46,6 +46,7 @@ class Receipt:
     load_id: str | None = None
     adopted: bool = False
     partitioned: bool = False
+    n_rows: int | None = None
 
 
 class ParquetWarehouse(Warehouse):
@@ -55,8 +56,6 @@ class ParquetWarehouse(Warehouse):
     then tells a retried job that its work is already done.
     """
 
-    keeps_values_exactly = True
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
         self.root = Folder(spark, root)
@@ -72,6 +71,20 @@ class ParquetWarehouse(Warehouse):
     def has_load(self, table: Table, load_id: str) -> bool:
         return load_id in self.load_ids(table)
 
+    def count(self, table: Table) -> int:
+        return sum(self.write_sizes(table))
+
+    def write_sizes(self, table: Table) -> list[int]:
+        """The rows of each write that still counts, newest first. Only a partly replaced one is counted anew."""
+        sizes = []
+        for receipt, days in self._live(table):
+            if receipt.n_rows is not None and len(days or ()) == len(receipt.days or ()):
+                sizes.append(receipt.n_rows)
+            else:
+                rows = self._scan(table, self._path(table, receipt))
+                sizes.append((rows.where(on_days(table.day_column, days)) if days else rows).count())
+        return sizes
+
     def days(self, table: Table) -> set[date]:
         return {day for _, days in self._live(table) for day in days or ()}
 
@@ -110,7 +123,12 @@ class ParquetWarehouse(Warehouse):
     def write_days(
         self, table: Table, rows: DataFrame, days: Collection[date], replace: bool, load_id: str | None = None
     ) -> int:
-        return self._write(table, rows, replaces=replace, load_id=load_id, days=set(days))
+        """A write of several days gets a folder for each, so that reading one never scans the others."""
+        days = set(days)
+        if len(days) == 1:
+            return self._write(table, rows, replace, load_id, days)
+        by_day = table.conform(rows).hint("rebalance", table.day_column)
+        return self._write(table, by_day, replace, load_id, days, partition_by=table.day_column)
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         return side_by_side(self.spark, *steps)
@@ -121,7 +139,8 @@ class ParquetWarehouse(Warehouse):
         This is a shallow copy: the files must stay where they are, and are only ever read.
         """
         self._require_absent(table)
-        self._publish(table, 1, Receipt(Folder(self.spark, path).path, table.columns, table.day_column, adopted=True))
+        path, n_rows = Folder(self.spark, path).path, self._scan(table, path).count()
+        self._publish(table, 1, Receipt(path, table.columns, table.day_column, adopted=True, n_rows=n_rows))
 
     def tables(self) -> list[Table]:
         """The tables that exist, as their latest write described them."""
@@ -165,7 +184,7 @@ class ParquetWarehouse(Warehouse):
         n_rows = self._accepted(table, counts.get)
         if check:
             check(self._scan(table, path))
-        self._publish(table, number, receipt)
+        self._publish(table, number, replace(receipt, n_rows=n_rows))
         return n_rows
 
     def _publish(self, table: Table, number: int, receipt: Receipt) -> None:

@@ -75,6 +75,8 @@ EXPENSE_FACTS = Table(
     day_column="run_date",
     added_columns=("run_date", "member_hash"),
 )
+# The facts of one branch in one run come from the same files, and are replaced together.
+BRANCH_RUN = ("run_date", "branch_id")
 # A sound stock table has one fact per value of these columns.
 SNAPSHOT_KEY = ("date_id", "branch_id", "product_id")
 INVENTORY_FACTS = Table(

@@ -39,6 +39,5 @@ def adopt_stored_tables(warehouse: AnyWarehouse, data_dir: str, *tables: Table)
     """
     absent = {table: STORED_TABLES[table] for table in tables if not warehouse.exists(table)}
     warehouse.together(*(partial(read_table, warehouse.spark, data_dir, name) for name in absent.values()))
-    for table, name in absent.items():
-        warehouse.adopt(table, table_path(data_dir, name))
+    warehouse.together(*(partial(warehouse.adopt, table, table_path(data_dir, name)) for table, name in absent.items()))
     return warehouse
