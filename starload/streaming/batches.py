@@ -1,13 +1,14 @@
 """Running a stream into the warehouse, each batch exactly once.
 
 Branches send rows weeks late and none may be dropped, so no watermark applies, and a state store
-would keep all history for ever. The written tables serve as the state instead: a batch reads and
-rewrites only the days that it touches, and its id is recorded in the same step as its rows.
+would keep all history for ever. The written tables serve as the state instead: a batch appends only
+its own result, its id is recorded in the same step, and readers fold the batches' results together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +37,41 @@ def start_batches(
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def merge_into_days(
-    warehouse: ParquetWarehouse, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
-) -> DataFrame:
-    """Fold a batch's rows into the days of ``table`` that they touch, unless that has been done.
+@dataclass(frozen=True)
+class FoldedTable:
+    """A table of partial results, which ``combine`` reduces to one row per key.
 
-    ``combine`` reduces rows to one per key. It must accept its own output, and give the same
-    result whatever the order and grouping in which rows reach it. Returns the combined batch.
+    ``combine`` must accept its own output, and give the same result whatever the order and grouping in which
+    rows reach it.
     """
-    changes, touched = pin_and_measure(table.conform(combine(rows)), days=F.collect_set(table.day_column))
-    days = set(touched["days"])
-    if days and not warehouse.has_load(table, load_id):
-        known_days = days & warehouse.days(table)
-        merged = combine(changes.union(warehouse.read(table, known_days))) if known_days else changes
-        warehouse.write_days(table, merged, days, replace=True, load_id=load_id)
-    return changes
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, warehouse: ParquetWarehouse) -> DataFrame:
+        return self._folded(warehouse.read(self.table))
+
+    def add(self, warehouse: ParquetWarehouse, rows: DataFrame, load_id: str) -> None:
+        """Append a batch's result, unless that has been done.
+
+        Once the appended results outweigh the last fold, the table is written folded instead. That keeps reads
+        short, and over time costs at most twice what the batches themselves write.
+        """
+        if warehouse.has_load(self.table, load_id):
+            return
+        *appended, folded = warehouse.write_sizes(self.table) or [0]
+        if sum(appended) > folded:
+            rows = self._folded(rows).union(warehouse.read(self.table))
+            warehouse.replace(self.table, self.combine(rows), load_id)
+        else:
+            warehouse.append(self.table, self.combine(rows), load_id)
+
+    def add_by_day(self, warehouse: ParquetWarehouse, rows: DataFrame, load_id: str) -> DataFrame:
+        """Like ``add`` for results that rarely overlap and are read by day, so they stay apart. Returns the batch's."""
+        changes, touched = pin_and_measure(self._folded(rows), days=F.collect_set(self.table.day_column))
+        if touched["days"] and not warehouse.has_load(self.table, load_id):
+            warehouse.write_days(self.table, changes, touched["days"], replace=False, load_id=load_id)
+        return changes
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.table.conform(self.combine(rows))

@@ -16,23 +16,12 @@ from starload.plans.feeds import EXPENSES
 from starload.plans.loading import store_dimensions
 from starload.scratch import pin_and_measure
 from starload.sources.tables import POSITION, ROW_TAGS
-from starload.streaming.batches import merge_into_days, start_batches
+from starload.streaming.batches import FoldedTable, start_batches
 from starload.warehouse.parquet import ParquetWarehouse
 from starload.warehouse.schema import EXPENSE_FACTS, Table
 
 # The fact table, with the column by which a later batch knows a duplicate. Other readers ignore it.
 FINGERPRINTED_FACTS = replace(EXPENSE_FACTS, columns=f"{EXPENSE_FACTS.columns}, fingerprint binary")
-DAILY_SPEND = Table(
-    "daily_spend",
-    "branch_id bigint, date_id date, n_facts bigint, total_spent double, largest_amount double",
-    day_column="date_id",
-)
-REJECT_RATES = Table(
-    "reject_rates",
-    "run_date date, branch_id bigint, n_rows bigint, n_missing bigint, n_bad_date bigint, n_bad_payment bigint, "
-    "reject_rate double, alert boolean",
-    day_column="run_date",
-)
 
 _REASONS_COUNTED = {
     "n_missing": ["missing_field"],
@@ -44,6 +33,36 @@ _ALERT_MIN_ROWS = 10
 _ALERT_ONE_IN = 5
 
 
+def _sum_spend(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("branch_id", "date_id").agg(
+        F.sum("n_facts").alias("n_facts"),
+        F.sum("total_spent").alias("total_spent"),
+        F.max("largest_amount").alias("largest_amount"),
+    )
+
+
+def _sum_rejects(rows: DataFrame) -> DataFrame:
+    n_rows, n_lost = F.col("n_rows"), sum(map(F.col, _REASONS_COUNTED))
+    sums = [F.sum(name).alias(name) for name in ("n_rows", *_REASONS_COUNTED)]
+    counts = rows.groupBy("run_date", "branch_id").agg(*sums)
+    alert = (n_rows >= _ALERT_MIN_ROWS) & (n_lost * _ALERT_ONE_IN > n_rows)
+    return counts.withColumns({"reject_rate": n_lost / n_rows, "alert": alert})
+
+
+DAILY_SPEND = FoldedTable(
+    Table("daily_spend", "branch_id bigint, date_id date, n_facts bigint, total_spent double, largest_amount double"),
+    _sum_spend,
+)
+REJECT_RATES = FoldedTable(
+    Table(
+        "reject_rates",
+        "run_date date, branch_id bigint, n_rows bigint, n_missing bigint, n_bad_date bigint, n_bad_payment bigint, "
+        "reject_rate double, alert boolean",
+    ),
+    _sum_rejects,
+)
+
+
 def start_expense_load(
     raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -85,7 +104,7 @@ def add_daily_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id: str)
     """Add a batch's facts to the totals of the days that they fall on."""
     amount = F.col("amount_spent")
     rows = facts.withColumns({"n_facts": F.lit(1), "total_spent": amount, "largest_amount": amount})
-    merge_into_days(warehouse, DAILY_SPEND, rows, _sum_spend, load_id)
+    DAILY_SPEND.add(warehouse, rows, load_id)
 
 
 def add_rejects(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> None:
@@ -93,20 +112,4 @@ def add_rejects(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> No
     reason = F.coalesce("reason", F.lit("valid"))
     counts = {name: reason.isin(reasons).cast("int") for name, reasons in _REASONS_COUNTED.items()}
     rows = screen_expenses(raw).where(reason != "blank").withColumns({"n_rows": F.lit(1), **counts})
-    merge_into_days(warehouse, REJECT_RATES, rows, _sum_rejects, load_id)
-
-
-def _sum_spend(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("branch_id", "date_id").agg(
-        F.sum("n_facts").alias("n_facts"),
-        F.sum("total_spent").alias("total_spent"),
-        F.max("largest_amount").alias("largest_amount"),
-    )
-
-
-def _sum_rejects(rows: DataFrame) -> DataFrame:
-    n_rows, n_lost = F.col("n_rows"), sum(map(F.col, _REASONS_COUNTED))
-    sums = [F.sum(name).alias(name) for name in ("n_rows", *_REASONS_COUNTED)]
-    counts = rows.groupBy("run_date", "branch_id").agg(*sums)
-    alert = (n_rows >= _ALERT_MIN_ROWS) & (n_lost * _ALERT_ONE_IN > n_rows)
-    return counts.withColumns({"reject_rate": n_lost / n_rows, "alert": alert})
+    REJECT_RATES.add(warehouse, rows, load_id)

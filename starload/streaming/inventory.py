@@ -14,29 +14,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup, pin_and_weigh
+from starload.operators.rows import union_by_name
 from starload.plans.inventory import COUNT_KEY, valid_counts
-from starload.scratch import spooled
+from starload.scratch import pin_and_measure, spooled
 from starload.sources.fetch import files_from_store
 from starload.sources.sheets import INVENTORY_SHEET, SOURCE_REPORT, decode, file_report, raw_rows
 from starload.sources.tables import POSITION
-from starload.streaming.batches import merge_into_days, start_batches
+from starload.streaming.batches import FoldedTable, start_batches
 from starload.warehouse.parquet import ParquetWarehouse
 from starload.warehouse.schema import Table
 
-STOCK_COUNTS = Table(
-    "stock_counts",
-    "run_date date, branch_id bigint, product_name string, unit_price double, stock_level bigint, "
-    "file_id bigint, row_no bigint",
-    day_column="run_date",
-)
-STOCKOUT_ALERTS = Table(
-    "stockout_alerts",
-    "branch_id bigint, product_name string, unit_price double, "
-    "last_counted_on date, last_in_stock_on date, out_since date",
-)
-
 # One product in one branch.
 _SHELF = ["branch_id", "product_name", "unit_price"]
+_SHELF_COLUMNS = "branch_id bigint, product_name string, unit_price double"
+_STANDING = ["batch_no", "last_counted_on", "last_in_stock_on", "out_since"]
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    return states.groupBy(*_SHELF).agg(*(F.max_by(name, "batch_no").alias(name) for name in _STANDING))
+
+
+STOCK_COUNTS = FoldedTable(
+    Table(
+        "stock_counts",
+        f"run_date date, {_SHELF_COLUMNS}, stock_level bigint, file_id bigint, row_no bigint",
+        day_column="run_date",
+    ),
+    partial(keep_first, keys=COUNT_KEY, order=POSITION),
+)
+# A shelf's alert is open while it has an out_since.
+SHELF_ALERTS = FoldedTable(
+    Table(
+        "shelf_alerts",
+        f"{_SHELF_COLUMNS}, last_counted_on date, last_in_stock_on date, out_since date, batch_no bigint",
+    ),
+    _latest_states,
+)
 
 
 def start_inventory_workbooks(
@@ -49,53 +62,83 @@ def start_inventory_workbooks(
 def start_stockout_alerts(
     raw: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``stockout_alerts`` listing the products whose latest count in a branch is zero."""
+    """Open and close an alert in ``shelf_alerts`` as a product runs out in a branch and returns."""
     return start_batches(raw, checkpoint, partial(update_alerts, warehouse), every)
 
 
 def add_workbooks(warehouse: ParquetWarehouse, manifest: DataFrame, answers: DataFrame, load_id: str) -> None:
     """Merge the counts of a batch of workbooks. Unlisted files are ignored, and bad ones only reported."""
     listed = manifest.where(F.col("feed") == INVENTORY_SHEET.feed).drop("source_uri")
-    with spooled(decode(files_from_store(listed, answers).where("found"))) as sheets:
+    arrived = lookup(listed, answers.select("file_id").distinct(), ["file_id"], "left_semi")
+    with spooled(decode(files_from_store(arrived, answers))) as sheets:
         counts = valid_counts(raw_rows(sheets, INVENTORY_SHEET))
         warehouse.together(
             lambda: _report_files(warehouse, sheets, load_id),
-            lambda: merge_into_days(warehouse, STOCK_COUNTS, counts, _first_counts, load_id),
+            lambda: STOCK_COUNTS.add_by_day(warehouse, counts, load_id),
         )
 
 
 def update_alerts(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> None:
-    """Merge a batch's counts, then open or close the alerts that it can affect.
+    """Store a batch's counts, then write the new state of the shelves that it counts.
 
-    Only a count of zero can open an alert, so the products in question are those that the batch
-    counts as zero, and those with an open alert that it counts at all. Their alerts are worked out
-    afresh from their stored counts, so an old run never overrides a newer one.
+    A shelf's state sums up its history, so counts of newer runs need nothing else. Only where a count comes
+    late is the shelf worked out afresh, from the stored counts of the runs that can still matter.
     """
-    if warehouse.has_load(STOCKOUT_ALERTS, load_id):
+    if warehouse.has_load(SHELF_ALERTS.table, load_id):
         return
-    alerts = warehouse.read(STOCKOUT_ALERTS)
-    counts = merge_into_days(warehouse, STOCK_COUNTS, valid_counts(raw), _first_counts, load_id)
-    in_question = counts.where("stock_level = 0").unionByName(counts.join(alerts, _SHELF, "left_semi"))
-    shelves, n_bytes = pin_and_weigh(in_question.select(_SHELF).distinct())
-    history = lookup(warehouse.read(STOCK_COUNTS), shelves, _SHELF, "left_semi", n_bytes)
-    unaffected = lookup(alerts, shelves, _SHELF, "left_anti", n_bytes)
-    warehouse.replace(STOCKOUT_ALERTS, unaffected.unionByName(open_alerts(history)), load_id)
-
-
-def open_alerts(counts: DataFrame) -> DataFrame:
-    """The products with counts after their last one above zero. A product has one count per run."""
-    run = F.col("run_date")
+    counts = STOCK_COUNTS.add_by_day(warehouse, valid_counts(raw), load_id)
+    shelves, found = pin_and_measure(_counted_shelves(warehouse, counts), since=F.min("recount_since"))
+    late, n_bytes = pin_and_weigh(shelves.where(F.isnotnull("recount_since")).select(_SHELF))
+    in_time = shelves.where(F.isnull("recount_since"))
+    evidence = [_as_counts(in_time), lookup(counts, late, _SHELF, "left_anti", n_bytes)]
+    if n_bytes:
+        runs = [run for run in warehouse.days(STOCK_COUNTS.table) if run >= found["since"]]
+        history = lookup(warehouse.read(STOCK_COUNTS.table, runs), late, _SHELF, "left_semi", n_bytes)
+        evidence.append(STOCK_COUNTS.combine(history))
+    batch_no = F.lit(len(warehouse.load_ids(SHELF_ALERTS.table)))
+    SHELF_ALERTS.add(warehouse, shelf_states(union_by_name(evidence)).withColumn("batch_no", batch_no), load_id)
+
+
+def open_alerts(warehouse: ParquetWarehouse) -> DataFrame:
+    """The products whose latest count in a branch is zero."""
+    return SHELF_ALERTS.read(warehouse).where(F.isnotnull("out_since")).drop("batch_no")
+
+
+def shelf_states(counts: DataFrame) -> DataFrame:
+    """When each shelf was last counted, last had stock, and was first counted after that."""
+    run, in_stock_on = F.col("run_date"), F.col("last_in_stock_on")
     last_in_stock = F.max(F.when(F.col("stock_level") > 0, run)).over(Window.partitionBy(*_SHELF))
+    out_since = F.min(F.when(in_stock_on.isNull() | (run > in_stock_on), run))
     return (
         counts.withColumn("last_in_stock_on", last_in_stock)
-        .where("last_in_stock_on IS NULL OR run_date > last_in_stock_on")
         .groupBy(*_SHELF, "last_in_stock_on")
-        .agg(F.max(run).alias("last_counted_on"), F.min(run).alias("out_since"))
+        .agg(F.max(run).alias("last_counted_on"), out_since.alias("out_since"))
+    )
+
+
+def _counted_shelves(warehouse: ParquetWarehouse, counts: DataFrame) -> DataFrame:
+    """The batch's shelves with their states so far, and for late ones the run to ``recount_since``.
+
+    Nothing before a shelf's last count above zero matters, unless the batch may overturn that very count.
+    """
+    run, in_stock_on = F.col("run_date"), F.col("last_in_stock_on")
+    empty_on = F.collect_set(F.when(F.col("stock_level") == 0, run))
+    shelves, n_bytes = pin_and_weigh(counts.groupBy(*_SHELF).agg(F.min(run).alias("first"), empty_on.alias("empty_on")))
+    stored = lookup(warehouse.read(SHELF_ALERTS.table), shelves.select(_SHELF), _SHELF, "left_semi", n_bytes)
+    since = (
+        F.when(in_stock_on.isNull(), F.least("out_since", "first"))
+        .when(F.array_contains("empty_on", in_stock_on), F.lit(min(warehouse.days(STOCK_COUNTS.table), default=None)))
+        .otherwise(in_stock_on)
     )
+    is_late = F.col("first") <= F.col("last_counted_on")
+    return shelves.join(_latest_states(stored), _SHELF, "left").withColumn("recount_since", F.when(is_late, since))
 
 
-def _first_counts(counts: DataFrame) -> DataFrame:
-    return keep_first(counts, COUNT_KEY, POSITION)
+def _as_counts(states: DataFrame) -> DataFrame:
+    """The few counts that lead to the same states as the shelves' whole histories."""
+    run = F.explode(F.array_compact(F.array("last_in_stock_on", "out_since", "last_counted_on")))
+    level = F.equal_null("run_date", "last_in_stock_on").cast("bigint")
+    return states.withColumn("run_date", run).select(*_SHELF, "run_date", level.alias("stock_level"))
 
 
 def _report_files(warehouse: ParquetWarehouse, sheets: DataFrame, load_id: str) -> None:

@@ -23,8 +23,9 @@ from starload.streaming.expenses import (
     start_reject_rates,
 )
 from starload.streaming.inventory import (
+    SHELF_ALERTS,
     STOCK_COUNTS,
-    STOCKOUT_ALERTS,
+    open_alerts,
     start_inventory_workbooks,
     start_stockout_alerts,
     update_alerts,
@@ -80,7 +81,7 @@ def test_a_batch_that_dies_after_writing_is_not_added_again(warehouse, deliver):
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(start_doomed, "stored_expense_facts", [(RUN, 1, 1, 5.0), (RUN, 1, 1, 5.0), (RUNS[1], 1, 1, 1.0)])
     deliver(start_daily_spend, "stored_expense_facts", [(RUN, 1, 2, 7.0), (RUN, 2, 2, 3.0)])
-    totals = rows_of(warehouse.read(DAILY_SPEND))
+    totals = rows_of(DAILY_SPEND.read(warehouse))
     assert totals == [(1, RUN, 3, 17.0, 7.0), (1, RUNS[1], 1, 1.0, 1.0), (2, RUN, 1, 3.0, 3.0)]
 
 
@@ -92,15 +93,15 @@ def test_a_new_stream_is_not_mistaken_for_an_old_one(spark, warehouse, tmp_path)
         query = start_daily_spend(stream, warehouse, str(tmp_path / f"{name}-checkpoint"), every="1 second")
         query.processAllAvailable()
         query.stop()
-    assert rows_of(warehouse.read(DAILY_SPEND), "n_facts") == [(2,)]
+    assert rows_of(DAILY_SPEND.read(warehouse), "n_facts") == [(2,)]
 
 
 def test_a_reject_alert_opens_and_closes(warehouse, deliver):
     good, watch = ("fuel", "2024-02-20", "2"), partial(deliver, start_reject_rates, "expense_rows")
     watch(sheet([good] * 7 + [(), ("fuel",), ("fuel", "soon", "x"), ("fuel", "2024-02-20", "0")]))
-    assert rows_of(warehouse.read(REJECT_RATES)) == [(RUN, 1, 10, 1, 1, 1, 0.3, True)]
+    assert rows_of(REJECT_RATES.read(warehouse)) == [(RUN, 1, 10, 1, 1, 1, 0.3, True)]
     watch(sheet([good] * 5, 2))
-    assert rows_of(warehouse.read(REJECT_RATES)) == [(RUN, 1, 15, 1, 1, 1, 0.2, False)]
+    assert rows_of(REJECT_RATES.read(warehouse)) == [(RUN, 1, 15, 1, 1, 1, 0.2, False)]
 
 
 def test_a_late_file_with_an_earlier_place_replaces_counts(spark, warehouse, deliver):
@@ -109,14 +110,14 @@ def test_a_late_file_with_an_earlier_place_replaces_counts(spark, warehouse, del
     read([(2, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 9], ["Mop", 8, 1]])), (3, 200, b"<html>")])
     unlisted = [(7, 200, workbook([INVENTORY_HEADERS, ["Wax", 1, 1]]))]
     read([(1, 200, workbook([INVENTORY_HEADERS, ["Soap", 10, 4]]))], unlisted)
-    assert rows_of(warehouse.read(STOCK_COUNTS)) == [(RUN, 1, "Mop", 8.0, 1, 2, 3), (RUN, 1, "Soap", 10.0, 4, 1, 2)]
+    assert rows_of(STOCK_COUNTS.read(warehouse)) == [(RUN, 1, "Mop", 8.0, 1, 2, 3), (RUN, 1, "Soap", 10.0, 4, 1, 2)]
     assert rows_of(warehouse.read(SOURCE_REPORT), "file_id", "status") == [(1, "ok"), (2, "ok"), (3, "unreadable")]
 
 
 def test_alerts_follow_the_latest_run_not_the_latest_arrival(warehouse, deliver):
     def alerts_after(rows: list[tuple]) -> list[tuple]:
         deliver(start_stockout_alerts, "inventory_rows", rows)
-        return rows_of(warehouse.read(STOCKOUT_ALERTS).drop("branch_id", "unit_price"))
+        return rows_of(open_alerts(warehouse).drop("branch_id", "unit_price"))
 
     mop = ("Mop", RUNS[2], None, RUNS[2])
     assert alerts_after(sheet([("Soap", "10", "0"), ("Mop", "8", "?")], 5, RUNS[2])) == [mop, ("Soap", *mop[1:])]
@@ -131,8 +132,36 @@ def test_alerts_catch_up_after_a_crash_between_their_two_tables(spark, warehouse
 
     batch = table(spark, "inventory_rows", sheet([("Soap", "10", "0")]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "replace", refuse)
+        patch.setattr(warehouse, "append", refuse)
         update_alerts(warehouse, batch, "batch")
-    assert warehouse.exists(STOCK_COUNTS) and not warehouse.exists(STOCKOUT_ALERTS)
+    assert warehouse.exists(STOCK_COUNTS.table) and not warehouse.exists(SHELF_ALERTS.table)
     update_alerts(warehouse, batch, "batch")
-    assert warehouse.read(STOCK_COUNTS).count() == warehouse.read(STOCKOUT_ALERTS).count() == 1
+    assert STOCK_COUNTS.read(warehouse).count() == open_alerts(warehouse).count() == 1
+
+
+def test_a_batch_writes_only_its_own_totals_until_folding_pays(spark, warehouse):
+    def add(branches: range, load_id: str) -> list[int]:
+        facts = [(run, branch, 1, 1.0) for run in RUNS for branch in branches]
+        add_daily_spend(warehouse, table(spark, "stored_expense_facts", facts), load_id)
+        return warehouse.write_sizes(DAILY_SPEND.table)
+
+    add(range(50), "history")
+    assert add(range(1), "one branch") == [6, 300]
+    assert add(range(50), "all branches") == [300, 6, 300]
+    assert add(range(1), "folded") == [300]
+    assert rows_of(DAILY_SPEND.read(warehouse).groupBy("n_facts").count()) == [(2, 294), (4, 6)]
+
+
+def test_alerts_read_only_the_history_that_can_matter(spark, warehouse, tmp_path):
+    def alerts_after(*counts: tuple) -> list[tuple]:
+        rows = [row for file_id, run, level in counts for row in sheet([("Soap", "10", level)], file_id, RUNS[run])]
+        update_alerts(warehouse, table(spark, "inventory_rows", rows), str(counts))
+        return rows_of(open_alerts(warehouse), "last_counted_on", "last_in_stock_on", "out_since")
+
+    alerts_after((1, 0, "0"), (2, 1, "5"), (9, 2, "5"))
+    assert alerts_after((8, 2, "0")) == [(RUNS[2], RUNS[1], RUNS[2])]
+    # With the oldest run made unreadable, any scan of it would fail the batch.
+    for path in tmp_path.glob(f"warehouse/stock_counts/*/run_date={RUNS[0]}/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert alerts_after((10, 5, "0")) == [(RUNS[5], RUNS[1], RUNS[2])]
+    assert alerts_after((11, 3, "7")) == [(RUNS[5], RUNS[3], RUNS[5])]
