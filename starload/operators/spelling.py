@@ -29,18 +29,27 @@ _PARTS = 4
 _COMPARISONS_PER_BUCKET = 4096
 _LONG_TEXT = 200
 
+# Takes the entries of buckets that can't be split further, and the columns that name a bucket; gives candidates.
+_Pairing = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def close_matches(texts: DataFrame, known: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Pair each ``text`` with the ``text`` values of ``known`` within two edits in its block.
 
     Returns the block's columns, ``text``, ``match`` and ``edit_distance``, each pair once.
     """
-    return _measured(_candidates(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1)), block)
+    return _measured(_candidates(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1), _all_pairs), block)
 
 
 def close_pairs(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Like ``close_matches`` within one table: each pair of different texts, the longer or later one first."""
-    candidates = _candidates(texts, texts, block, range(MAX_EDITS + 1))
+    candidates = _candidates(texts, texts, block, range(MAX_EDITS + 1), _all_pairs)
+    return _measured(candidates.where("length(text) > length(match) OR text > match"), block)
+
+
+def close_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """Enough of the ``close_pairs`` to connect the same texts. A crowd of matches gives a few links for each text."""
+    candidates = _candidates(texts, texts, block, range(MAX_EDITS + 1), _representatives)
     return _measured(candidates.where("length(text) > length(match) OR text > match"), block)
 
 
@@ -57,10 +66,12 @@ def _measured(candidates: DataFrame, block: Sequence[str]) -> DataFrame:
     return pairs.select(*block, "text", "match", "edit_distance").distinct()
 
 
-def _candidates(texts: DataFrame, known: DataFrame, block: Sequence[str], length_gaps: range) -> DataFrame:
+def _candidates(
+    texts: DataFrame, known: DataFrame, block: Sequence[str], length_gaps: range, pair_crowds: _Pairing
+) -> DataFrame:
     """Pairs that share a bucket, the text being longer than its match by one of ``length_gaps``."""
     entries = _entries(texts, block, length_gaps, seeking=True).union(_entries(known, block, range(1), seeking=False))
-    return union_by_name(_pairs_by_depth(pin(entries), [*block, "bucket"]))
+    return union_by_name(_pairs_by_depth(pin(entries), [*block, "bucket"], pair_crowds))
 
 
 def _entries(texts: DataFrame, block: Sequence[str], length_gaps: range, seeking: bool) -> DataFrame:
@@ -76,7 +87,7 @@ def _entries(texts: DataFrame, block: Sequence[str], length_gaps: range, seeking
     )
 
 
-def _pairs_by_depth(entries: DataFrame, on: list[str]) -> Iterator[DataFrame]:
+def _pairs_by_depth(entries: DataFrame, on: list[str], pair_crowds: _Pairing) -> Iterator[DataFrame]:
     """Pair up the small buckets and split the crowded ones, until none is crowded."""
     while True:
         crowded, n_bytes = pin_and_weigh(_crowded_buckets(entries))
@@ -89,10 +100,34 @@ def _pairs_by_depth(entries: DataFrame, on: list[str]) -> Iterator[DataFrame]:
         is_final = F.col("width") <= MAX_EDITS
         entries, found = pin_and_measure(entries, n_final=F.count_if(is_final))
         if found["n_final"]:
-            yield tiled_join(*_sides(entries.where(is_final), on), on)
+            yield pair_crowds(entries.where(is_final), on)
         entries = pin(_split(entries.where(~is_final)).hint("rebalance"))
 
 
+def _all_pairs(entries: DataFrame, on: list[str]) -> DataFrame:
+    return tiled_join(*_sides(entries, on), on)
+
+
+def _representatives(entries: DataFrame, on: list[str]) -> DataFrame:
+    """Pair each seeking text with a few known ones, among them a match if it has any.
+
+    The known texts of such a bucket differ in two characters at most, so they all match each other, and one
+    match connects a text to all. A text with up to two open characters matches any of them. One with three
+    needs their first or last character in the right place, and one with four needs both, in order.
+    """
+
+    def clue(kind: str, *places: int) -> Column:
+        return F.concat(F.lit(kind), *(F.substring("open", place, 1) for place in places))
+
+    offered = [clue("any"), clue("first", 1), clue("last", -1), clue("both", 1, 2)]
+    wanted = [clue("any"), clue("first", 1), clue("first", 2), clue("last", 2), clue("last", 3)]
+    wanted += [clue("both", *places) for places in combinations(range(1, 2 * MAX_EDITS + 1), 2)]
+    known = entries.where(~F.col("seeking")).select(*on, "text", F.explode(F.array(*offered)).alias("clue"))
+    seekers = entries.where("seeking").select(*on, "text", F.explode(F.array(*wanted)).alias("clue"))
+    firsts = known.groupBy(*on, "clue").agg(F.min("text").alias("match"))
+    return lookup(seekers, firsts, [*on, "clue"], "inner").drop("clue")
+
+
 def _crowded_buckets(entries: DataFrame) -> DataFrame:
     comparisons = F.count_if("seeking").cast("double") * F.count_if(~F.col("seeking"))
     buckets = entries.groupBy("bucket").agg(comparisons.alias("comparisons"))

@@ -9,7 +9,7 @@ from starload.functions.text import fingerprint
 from starload.operators.components import with_component
 from starload.operators.dedup import keep_first
 from starload.operators.joins import lookup, tiled_join
-from starload.operators.spelling import close_matches, close_pairs
+from starload.operators.spelling import close_links, close_matches, close_pairs
 from starload.plans.expenses import expense_identity, kept_expenses, valid_expenses
 from starload.plans.inventory import valid_counts
 from starload.plans.star import dim_product
@@ -63,7 +63,7 @@ def group_into_families(products: DataFrame) -> DataFrame:
     # Products of one name act as a single node, however many prices the name has had.
     nodes = spellings.groupBy("text").agg(F.min("product_id").alias("node"))
     members = pin(lookup(spellings, nodes, ["text"]))
-    links = close_pairs(members, ["unit_price"]).select("text", "match")
+    links = close_links(members, ["unit_price"]).select("text", "match")
     for side in ("text", "match"):
         links = lookup(links, members.where("product_id = node").select(F.col("text").alias(side), "node"), [side])
         links = links.drop(side).withColumnRenamed("node", f"{side}_node")

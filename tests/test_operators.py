@@ -18,7 +18,7 @@ from starload.operators.joins import lookup, missing_from, tiled_join
 from starload.operators.ordering import lower_median, number_rows, running_totals, with_previous
 from starload.operators.rows import constant_rows, union_by_name
 from starload.operators.similarity import similar_sets
-from starload.operators.spelling import close_matches, close_pairs
+from starload.operators.spelling import close_links, close_matches, close_pairs
 from tests.comparing import in_order, rows_of
 
 COLUMNS = "key string, place bigint, value bigint"
@@ -200,6 +200,28 @@ def test_close_matches_equal_comparing_everything(spark, monkeypatch, misspellin
     assert rows_of(close_matches(*frames)) == [pair for pair in distances if pair[2] <= 2]
 
 
+@pytest.mark.parametrize("bucket_size", [1, 4096], ids=["all buckets split", "crowds split"])
+def test_close_links_connect_what_all_pairs_do_with_few_links(spark, monkeypatch, misspellings, bucket_size):
+    monkeypatch.setattr(spelling, "_COMPARISONS_PER_BUCKET", bucket_size)
+    random, letters = Random(5), [chr(0x4E00 + number) for number in range(40)]
+    blocks = [misspellings, ["".join(pair) for pair in product(letters[:22], repeat=2)]]
+    blocks += [{"".join(random.choices(letters, k=random.randint(1, 4))) for _ in range(30)} for _ in range(30)]
+    texts = [(number, text) for number, block in enumerate(blocks) for text in block]
+    links = rows_of(close_links(constant_rows(spark, texts, "block int, text string"), ["block"]))
+
+    def families(block, pairs) -> set[frozenset]:
+        family = {text: frozenset([text]) for text in block}
+        for one, other in pairs:
+            if other not in family[one]:
+                family |= dict.fromkeys(merged := family[one] | family[other], merged)
+        return set(family.values())
+
+    for number, block in enumerate(blocks):
+        close = [pair for pair in combinations(block, 2) if edit_distance(*pair) <= 2]
+        assert families(block, [link[1:3] for link in links if link[0] == number]) == families(block, close)
+    assert sum(link[0] == 1 for link in links) < 6 * len(blocks[1])
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     stem = "note " * 2000
     texts = constant_rows(spark, [(stem + tail,) for tail in ("abc", "abd", "xyz")], "text string")
