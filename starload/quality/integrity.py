@@ -72,11 +72,12 @@ def database_misfits(products: DataFrame, name_length: int = 255, price_decimals
     accents. One row per product as the database would see it, with the ``n_products`` that fall
     together there. ``products`` may hold repeats.
     """
+    stored_name = F.collate(F.substring("product_name", 1, name_length), "UNICODE_CI_AI")
     stored_price = F.round("unit_price", price_decimals)
     return (
         products.select(*PRODUCTS.keys)
         .distinct()
-        .groupBy(F.collate("product_name", "UNICODE_CI_AI").alias("folded"), stored_price.alias("stored_price"))
+        .groupBy(stored_name.alias("stored_name"), stored_price.alias("stored_price"))
         .agg(
             F.min("product_name").alias("product_name"),
             F.count("*").alias("n_products"),

@@ -56,8 +56,9 @@ def build_crosswalk(warehouse: ParquetWarehouse, raw: DataFrame) -> DataFrame:
 def resolve_ids(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """Point facts at the smallest id of the member that they name, keeping the old one as ``stored_id``.
 
-    ``resolution`` is ``sound`` if nothing changes and ``merged`` if the member also has a smaller
-    id. Ids are left as they are when they are ``ambiguous``, ``nameless`` or ``unknown``.
+    ``resolution`` is ``merged`` if the member also has a smaller id. Ids are left as they are when
+    they are ``ambiguous``, ``nameless`` or ``unknown``. The rest are ``unverified``: the id names one
+    member, but nothing shows that the run which stored the fact numbered its members the same way.
     """
     id_column, keys = dimension.id_column, dimension.keys
     ids = pin(keep_first(members.distinct(), [id_column], keys, n_members=F.count("*")))
@@ -66,7 +67,7 @@ def resolve_ids(facts: DataFrame, members: DataFrame, dimension: Dimension) -> D
         ambiguous=F.col("n_members") > 1,
         nameless=F.isnull("clear_id"),
         merged=F.col("clear_id") < F.col(id_column),
-        sound=F.lit(True),
+        unverified=F.lit(True),
     )
     meanings = lookup(ids, clear, keys).select(id_column, "clear_id", resolution.alias("resolution"))
     return (
@@ -83,24 +84,28 @@ def infer_products(stock: DataFrame) -> DataFrame:
 
     A branch's range changes slowly. If a snapshot has exactly one unknown id, and lacks exactly
     one product that the snapshots before and after it both list, the id is ``inferred`` to mean
-    that product. Any less clear case stays ``unknown``.
+    that product, provided that neither of them lists the id too. Any less clear case stays ``unknown``.
     """
     snapshot = ["branch_id", "date_id"]
     stock = pin(stock)
     is_unknown = F.col("resolution") == "unknown"
     history = Window.partitionBy("branch_id", "product_id").orderBy("date_id")
-    holes = (
-        listings(stock.where(~is_unknown))
-        .withColumn("skips_one", F.lead("previous_date").over(history) == F.col("next_date"))
-        .where("skips_one")
-        .select("branch_id", F.col("next_date").alias("date_id"), F.col("product_id").alias("absent"))
+    strange_ids = stock.where(is_unknown).select("product_id", F.lit(True).alias("strange")).distinct()
+    listed_before = F.lag("date_id").over(history) == F.col("previous_date")
+    listed_after = F.lead("date_id").over(history) == F.col("next_date")
+    skips_one = F.lead("previous_date").over(history) == F.col("next_date")
+    listed = lookup(listings(stock), strange_ids, ["product_id"])
+    listed = listed.withColumns({"skips_one": skips_one, "recurs": listed_before | listed_after})
+    listed = pin(listed.where("strange OR skips_one"))
+    holes = listed.where("strange IS NULL").selectExpr("branch_id", "next_date AS date_id", "product_id AS absent")
+    strangers = listed.where("strange").select(*snapshot, F.col("product_id").alias("stranger"), "recurs")
+    one_each = (F.min("absent") == F.max("absent")) & (F.min("stranger") == F.max("stranger"))
+    certain = (
+        union_by_name([holes, strangers])
+        .groupBy(*snapshot)
+        .agg(F.min("absent").alias("inferred_id"), (one_each & (F.count_if("recurs") == 0)).alias("certain"))
+        .where("certain")
     )
-    strangers = stock.where(is_unknown).select(*snapshot, F.col("stored_id").alias("stranger"))
-    clues = union_by_name([holes, strangers]).groupBy(*snapshot)
-    certain = clues.agg(
-        F.min("absent").alias("inferred_id"),
-        ((F.min("absent") == F.max("absent")) & (F.min("stranger") == F.max("stranger"))).alias("certain"),
-    ).where("certain")
     inferred = is_unknown & F.col("certain")
     return (
         lookup(stock, certain, snapshot)

@@ -57,6 +57,12 @@ def test_products_that_a_database_would_change_are_reported(spark):
     ]
 
 
+def test_names_that_cutting_makes_equal_are_reported_together(spark):
+    names = [(name, 1.0) for name in ("abcdefgh", "abcdefghX", "abcdefghY")]
+    products = constant_rows(spark, names, "product_name string, unit_price double")
+    assert rows_of(database_misfits(products, name_length=8)) == [("abcdefgh", 1.0, 3, True, False)]
+
+
 def test_kept_and_removed_snapshots_make_up_the_input(spark, warehouse):
     facts = [(RUN, 1, 1, level) for level in (5, 5, 5, 2)] + [(RUN, 1, 2, 0)]
     repaired = collapse_snapshots(warehouse, table(spark, "stored_inventory_facts", facts))
@@ -104,6 +110,8 @@ def test_rekeying_follows_the_evidence_and_never_guesses(spark, warehouse):
     types = [(1, "Rent"), (2, "Fuel"), (2, "Post"), (3, "Rent"), (4, None), (5, "Fuel")]
     spent = [(RUN, 1, kind, 1.0) for kind in (1, 2, 3, 3, 4, 5, 6)]
     listed = {1: [(1, 2), (1, 90), (1, 2)], 2: [(1, 2, 3), (1, 91), (1, 2, 3)], 3: [(1, 2), (1, 92, 93), (1, 2)]}
+    # An id that stands beside a product before or after can't be that product.
+    listed |= {4: [(1, 2, 94), (1, 94), (1, 2, 94)], 5: [(1, 2), (1, 95), (1, 2, 95)]}
     stock = [(run, branch, item, 1) for branch in listed for run, items in zip(RUNS, listed[branch]) for item in items]
     inputs = {
         "stored_expense_facts": spent,
@@ -112,13 +120,15 @@ def test_rekeying_follows_the_evidence_and_never_guesses(spark, warehouse):
         "stored_products": [(1, "Soap", 1.0), (2, "Mop", 1.0), (3, "Wax", 1.0)],
     }
     mapping = rekey_facts(warehouse, *(table(spark, name, rows) for name, rows in inputs.items()))
-    assert rows_of(mapping.where("resolution <> 'sound'")) == [
+    assert rows_of(mapping.where("resolution <> 'unverified'")) == [
         ("expense", 2, 2, "ambiguous", 1),
         ("expense", 3, 1, "merged", 2),
         ("expense", 4, 4, "nameless", 1),
         ("expense", 6, 6, "unknown", 1),
         ("inventory", 90, 2, "inferred", 1),
         *(("inventory", item, item, "unknown", 1) for item in (91, 92, 93)),
+        ("inventory", 94, 94, "unknown", 3),
+        ("inventory", 95, 95, "unknown", 2),
     ]
 
 
