@@ -19,6 +19,8 @@ from starload.reports.spend import monthly_totals
 from starload.warehouse.schema import EXPENSE_FACTS, INVENTORY_FACTS, PRODUCTS
 from starload.warehouse.stored import read_stored
 
+_EXACT = "decimal(38,0)"
+
 
 def stock_levels(facts: DataFrame) -> DataFrame:
     """One row per date, branch and product, at the highest level stored for it."""
@@ -109,26 +111,30 @@ def zero_spells(facts: DataFrame) -> DataFrame:
 def abc_classes(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Rank products by the value of the branches' latest stock: A up to 80% of it, B up to 95%, then C.
 
-    Values are whole cents, so class boundaries don't depend on the order of adding.
+    Values are whole cents, so class boundaries don't depend on the order of adding. They are worked out
+    in decimals: a product whose units or value exceed 64 bits keeps its rank and class, with a null in that
+    column. Only a value of 30 digits stops the report, which then names the product.
     """
     current = stock_levels(lookup(facts, _latest_snapshots(facts), ["branch_id", "date_id"], "left_semi"))
-    units = current.groupBy("product_id").agg(F.sum("stock_level").alias("total_units"))
-    value = F.col("value_cents")
+    units = current.groupBy("product_id").agg(F.sum(F.col("stock_level").cast(_EXACT)).alias("total_units"))
+    value, cents = F.col("value_cents"), F.round(F.col("unit_price") * 100)
+    too_large = F.raise_error(F.format_string("the stock of product %d is worth too much to add up", "product_id"))
+    exact = F.when(F.col("total_units") * cents < 1e29, F.col("total_units") * cents.cast(_EXACT)).otherwise(too_large)
     valued = (
         units.join(_lowest_prices(products), "product_id")
-        .withColumn("value_cents", F.col("total_units") * F.round(F.col("unit_price") * 100).cast("bigint"))
+        .withColumn("value_cents", F.when(F.col("total_units") > 0, exact))
         .where(value > 0)
     )
     ranked, totals = running_totals(valued, [value.desc(), F.col("product_id")], rank=F.lit(1), so_far=value)
-    whole = F.lit(str(totals["so_far"])).cast("decimal(38,0)")
+    whole = F.lit(str(totals["so_far"])).cast(_EXACT)
 
     def starts_below(percent: int) -> Column:
         return (F.col("so_far") - value) * 100 < whole * percent
 
     return ranked.select(
         "product_id",
-        "total_units",
-        value,
+        F.col("total_units").try_cast("bigint"),
+        value.try_cast("bigint"),
         F.col("rank").cast("bigint").alias("value_rank"),
         F.try_divide(F.col("so_far").cast("double"), whole.cast("double")).alias("cumulative_share"),
         first_that_applies(A=starts_below(80), B=starts_below(95), C=F.lit(True)).alias("abc_class"),
