@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -15,15 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import catalog
-from starload.plans.etl import load_workbooks, run_audited
+from starload.plans.etl import WorkbookLoad, load_workbooks, run_audited
 from starload.plans.feeds import FEEDS, Feed
 from starload.plans.loading import Load, Rerun, load_rows
+from starload.plans.resends import apply_resends
+from starload.plans.transfer import export_facts, import_star
 from starload.session import build_session
 from starload.sources.fetch import files_from_addresses, files_from_folder, files_from_store
 from starload.sources.manifest import read_manifest
 from starload.sources.tables import read_sheet_rows, stream_table
-from starload.streaming.expenses import start_daily_spend, start_expense_load, start_reject_rates
-from starload.streaming.inventory import start_inventory_workbooks, start_stockout_alerts
+from starload.sources.tries import FILE_TRIES, failed_tries, log_tries
+from starload.streaming.expenses import (
+    DAILY_SPEND,
+    REJECT_RATES,
+    start_daily_spend,
+    start_expense_load,
+    start_reject_rates,
+)
+from starload.streaming.inventory import (
+    SHELF_ALERTS,
+    STOCK_COUNTS,
+    open_alerts,
+    start_inventory_workbooks,
+    start_stockout_alerts,
+)
 from starload.warehouse.base import Warehouse
 from starload.warehouse.jdbc import JdbcWarehouse
 from starload.warehouse.parquet import ParquetWarehouse
@@ -39,6 +55,13 @@ _STREAMS = {
     "inventory_workbooks": (start_inventory_workbooks, "workbooks"),
     "stockout_alerts": (start_stockout_alerts, "inventory_rows"),
 }
+# Views that are worked out from a stored table as it is read.
+_DERIVED_VIEWS = {
+    **{part.table.name: (part.table, part.read) for part in (DAILY_SPEND, REJECT_RATES, STOCK_COUNTS, SHELF_ALERTS)},
+    "stockout_alerts": (SHELF_ALERTS.table, open_alerts),
+    "failed_files": (FILE_TRIES, failed_tries),
+}
+_DATABASE_HELP = 'a JSON file with "properties", "names" and "connections"'
 _RESULT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
 
 
@@ -77,10 +100,22 @@ def _parser() -> argparse.ArgumentParser:
     place = load.add_mutually_exclusive_group()
     place.add_argument("--folder", help="take the manifest's files from this folder instead of downloading them")
     place.add_argument("--store", metavar="PATH", help="take the manifest's files from this Parquet table of bodies")
+    place.add_argument("--resent", metavar="PATH", help="apply this Parquet table of later answers to a dated manifest")
+    load.add_argument("--file-log", metavar="FOLDER", help="keep a lasting log of every try at a file here")
     load.add_argument("--run-date", type=date.fromisoformat, help="the run to load; today for an undated manifest")
     load.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="skip", help="for runs already loaded")
     load.add_argument("--start-from", metavar="FOLDER", help="begin absent tables with the stored_* tables here")
-    load.add_argument("--database", metavar="FILE", help='a JSON file with "properties", "names" and "connections"')
+    load.add_argument("--database", metavar="FILE", help=_DATABASE_HELP)
+
+    takeover = command("import", _import)
+    takeover.add_argument("--source", required=True, help="the jdbc: address of the database")
+    takeover.add_argument("--warehouse", required=True, metavar="FOLDER")
+    takeover.add_argument("--database", metavar="FILE", help=_DATABASE_HELP)
+
+    export = command("export", _export)
+    export.add_argument("--warehouse", required=True, help="a folder of Parquet tables, or a jdbc: address")
+    export.add_argument("--to", required=True, metavar="FOLDER", help="gets one subfolder per feed")
+    export.add_argument("--database", metavar="FILE", help=_DATABASE_HELP)
 
     jobs = command("jobs", _list_jobs)
     jobs.add_argument("job", nargs="?", help="describe this job in full")
@@ -110,8 +145,8 @@ def _parser() -> argparse.ArgumentParser:
 def _mistake(options: argparse.Namespace) -> str | None:
     """What is wrong with a combination of options, if anything."""
     if options.command == "load":
-        if options.rows and (options.folder or options.store):
-            return "--folder and --store go with --manifest"
+        if options.rows and (options.folder or options.store or options.resent or options.file_log):
+            return "--folder, --store, --resent and --file-log go with --manifest"
         if options.database and not _is_database(options.warehouse):
             return "--database goes with a jdbc: address"
     if options.command in ("jobs", "run") and options.job:
@@ -127,7 +162,7 @@ def _mistake(options: argparse.Namespace) -> str | None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load workbooks or decoded rows into a warehouse. After a failure, the same command resumes."""
-    warehouse = _open_warehouse(build_session(options.master), options)
+    warehouse = _open_warehouse(build_session(options.master), options.warehouse, options.database)
     # Every input is opened and checked before anything is written.
     loads = {FEEDS[name]: _prepare_load(warehouse, FEEDS[name], options) for name in options.feeds}
     if options.start_from:
@@ -135,6 +170,17 @@ def _load(options: argparse.Namespace) -> None:
     run_audited(warehouse, loads).show(truncate=False)
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Copy the star from a database into a Parquet warehouse that loads can continue."""
+    spark = build_session(options.master)
+    import_star(_open_warehouse(spark, options.source, options.database), ParquetWarehouse(spark, options.warehouse))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Publish all facts, with names, prices and calendar fields, as plain Parquet folders."""
+    export_facts(_open_warehouse(build_session(options.master), options.warehouse, options.database), options.to)
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the checks, repairs, reports and other jobs; those marked * write tables."""
     jobs = catalog.all_jobs()
@@ -169,7 +215,11 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Query the tables of a Parquet warehouse."""
     spark = build_session(options.master)
-    ParquetWarehouse(spark, options.warehouse).create_views()
+    warehouse = ParquetWarehouse(spark, options.warehouse)
+    warehouse.create_views()
+    for name, (table, derive) in _DERIVED_VIEWS.items():
+        if warehouse.exists(table):
+            derive(warehouse).createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options.result)
 
 
@@ -184,11 +234,11 @@ def _is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if not _is_database(options.warehouse):
-        return ParquetWarehouse(spark, options.warehouse)
-    settings = json.loads(Path(options.database).read_text(encoding="utf-8")) if options.database else {}
-    return JdbcWarehouse(spark, options.warehouse, **settings)
+def _open_warehouse(spark: SparkSession, location: str, settings_file: str | None) -> Warehouse:
+    if not _is_database(location):
+        return ParquetWarehouse(spark, location)
+    settings = json.loads(Path(settings_file).read_text(encoding="utf-8")) if settings_file else {}
+    return JdbcWarehouse(spark, location, **settings)
 
 
 def _prepare_load(warehouse: Warehouse, feed: Feed, options: argparse.Namespace) -> Callable[[], Load | None]:
@@ -198,10 +248,31 @@ def _prepare_load(warehouse: Warehouse, feed: Feed, options: argparse.Namespace)
         chosen = raw.where(F.col("run_date") == options.run_date) if options.run_date else raw
         return partial(load_rows, warehouse, feed, chosen, rerun)
     manifest = read_manifest(spark, options.manifest, options.run_date)
-    if options.folder:
-        fetch = partial(files_from_folder, folder=options.folder)
-    elif options.store:
-        fetch = partial(files_from_store, answers=spark.read.parquet(options.store))
+    if options.resent:
+        attempt = partial(apply_resends, warehouse, feed, manifest, spark.read.parquet(options.resent))
     else:
-        fetch = files_from_addresses
-    return lambda: load_workbooks(warehouse, feed, manifest, fetch, rerun).load
+        attempt = partial(load_workbooks, warehouse, feed, manifest, _fetcher(spark, options), rerun)
+    return lambda: _account_for(attempt(), manifest, options.file_log)
+
+
+def _fetcher(spark: SparkSession, options: argparse.Namespace) -> Callable[[DataFrame], DataFrame]:
+    if options.folder:
+        return partial(files_from_folder, folder=options.folder)
+    if options.store:
+        return partial(files_from_store, answers=spark.read.parquet(options.store))
+    return files_from_addresses
+
+
+def _account_for(outcome: WorkbookLoad, manifest: DataFrame, file_log: str | None) -> Load | None:
+    """Name every file that failed, and log all tries if there is a place for that."""
+    report = outcome.report
+    failures = report.where("status <> 'ok'").select("feed", "file_id", "branch_id", "run_date", "status", "detail")
+    for failure in failures.toLocalIterator():
+        logger.warning("%s file %d of branch %d, run of %s: %s (%s)", *failure)
+    if file_log:
+        if "resend_id" in report.columns:
+            when = {"tried_on": F.col("fetched_on"), "try_id": F.col("resend_id")}
+        else:
+            when = {"tried_on": F.lit(date.today()), "try_id": F.lit(time.time_ns())}
+        log_tries(ParquetWarehouse(report.sparkSession, file_log), manifest, report.withColumns(when))
+    return outcome.load

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.plans.expenses import kept_expenses, transaction_day
 from starload.plans.inventory import kept_counts
 from starload.sources.sheets import EXPENSE_SHEET, INVENTORY_SHEET, Layout
-from starload.sources.tables import ROW_TAGS
+from starload.sources.tables import ROW_TAGS, ROW_TAGS_SCHEMA
 from starload.warehouse.schema import EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, PRODUCTS, Dimension, Table
 
 
@@ -32,6 +32,13 @@ class Feed:
     def name(self) -> str:
         return self.layout.feed
 
+    @property
+    def file_rows(self) -> Table:
+        """The raw rows of the files that are loaded. Branches overwrite their files, so the warehouse keeps these."""
+        cells = [*self.layout.columns.values(), *(() if self.layout.closed else ["extra_cells"])]
+        columns = ", ".join([ROW_TAGS_SCHEMA, *(f"{name} string" for name in cells)])
+        return Table(f"{self.name}_file_rows", columns, day_column="run_date")
+
     def count_entries(self, entries: DataFrame) -> DataFrame:
         """Per run: the valid, removed and kept rows, and the distinct members and days among them."""
         return entries.groupBy("run_date").agg(

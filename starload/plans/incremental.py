@@ -87,21 +87,22 @@ def start_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame) -> None:
 def add_to_monthly_spend(warehouse: ParquetWarehouse, facts: DataFrame, load_id: str) -> bool:
     """Add one load's expense facts to the monthly summary, unless that load is in it already.
 
-    Only the new facts and the summary are read. Each row also tells how this load changed it.
+    Only the new facts and the summary are read. Each row also tells how it differs from the starting
+    summary.
     """
     if warehouse.has_load(MONTHLY_SPEND, load_id):
         return False
-    stored = warehouse.read(MONTHLY_SPEND).withColumn("spent_before", F.col("total_spent"))
+    stored = warehouse.read(MONTHLY_SPEND)
     new = facts.select(
         "branch_id", month_start("date_id"), F.lit(1).alias("n_facts"), F.col("amount_spent").alias("total_spent")
     )
-    n_stored, n_new = F.count("spent_before"), F.count_if(F.isnull("spent_before"))
+    at_start, gained = F.count("spent_before") > 0, F.bool_or(~F.col("change_kind").eqNullSafe("unchanged"))
     summary = (
         stored.unionByName(new, allowMissingColumns=True)
         .groupBy("branch_id", "month_start")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_facts", "total_spent", "spent_before")),
-            F.when(n_stored == 0, "inserted").when(n_new > 0, "restated").otherwise("unchanged").alias("change_kind"),
+            F.when(~at_start, "inserted").when(gained, "restated").otherwise("unchanged").alias("change_kind"),
         )
     )
     warehouse.replace(MONTHLY_SPEND, summary, load_id=load_id)
@@ -144,7 +145,7 @@ def refresh_monthly_spend(spark: SparkSession, data_dir: str, output_dir: str |
     """Restate the monthly summary of the stored facts by the new expenses, however late they are.
 
     One row per branch and month of the transaction. ``change_kind`` and ``spent_before`` show which
-    figures, perhaps already reported, the latest load changed.
+    figures, perhaps already reported, have changed since the summary was started.
     """
     warehouse = open_warehouse(spark, output_dir)
     if not warehouse.exists(MONTHLY_SPEND):

@@ -91,50 +91,59 @@ def sheet_cells(body: bytes | None) -> dict[int, dict[int, str]] | None:
     return rows
 
 
+def answered(entry: tuple, answer: tuple | None) -> File:
+    http_status, body = answer or (None, None)
+    rows = sheet_cells(body) if http_status == 200 else None
+    file = File(*entry, "ok", rows or {})
+    if answer is None:
+        file.status = "not_found"
+    elif http_status != 200:
+        file.status = "fetch_error"
+    elif rows is None:
+        file.status = "unreadable"
+    elif file.feed == "inventory" and not set(INVENTORY_HEADERS) <= set(file.headers):
+        file.status = "missing_columns"
+    return file
+
+
 @cache
 def listed_files(data_dir: str) -> list[File]:
     """The manifest's files in source order."""
     answers = {file_id: (status, body) for file_id, status, body in read(data_dir, "workbooks")}
-    files = []
-    for entry in sorted(read(data_dir, "branch_files"), key=lambda entry: (entry[1], entry[0])):
-        http_status, body = answers.get(entry[0], (None, None))
-        rows = sheet_cells(body) if http_status == 200 else None
-        file = File(*entry, "ok", rows or {})
-        if entry[0] not in answers:
-            file.status = "not_found"
-        elif http_status != 200:
-            file.status = "fetch_error"
-        elif rows is None:
-            file.status = "unreadable"
-        elif file.feed == "inventory" and not set(INVENTORY_HEADERS) <= set(file.headers):
-            file.status = "missing_columns"
-        files.append(file)
-    return files
+    entries = sorted(read(data_dir, "branch_files"), key=lambda entry: (entry[1], entry[0]))
+    return [answered(entry, answers.get(entry[0])) for entry in entries]
+
+
+@cache
+def resent_files(data_dir: str) -> list[tuple[date, File]]:
+    """The later answers for listed files, in the order in which they came, each with its day."""
+    entries = {entry[0]: entry for entry in read(data_dir, "branch_files")}
+    resends = sorted(read(data_dir, "resent_workbooks"), key=lambda resend: (resend[2], resend[0]))
+    return [(day, answered(entries[file_id], answer)) for _, file_id, day, *answer in resends if file_id in entries]
 
 
 def expense_rows(data_dir: str) -> list[tuple]:
+    return [row for file in listed_files(data_dir) if file.feed == "expense" for row in raw_rows(file)]
+
+
+def inventory_rows(data_dir: str) -> list[tuple]:
+    return [row for file in listed_files(data_dir) if file.feed == "inventory" for row in raw_rows(file)]
+
+
+def raw_rows(file: File) -> list[tuple]:
+    if file.feed == "inventory":
+        rows = ((row_no, cells) for row_no, cells in file.data.items() if cells.keys() & INVENTORY_HEADERS)
+        return [(*file.tags(row_no), *map(cells.get, INVENTORY_HEADERS)) for row_no, cells in rows]
     return [
         (
             *file.tags(row_no),
             *map(cells.get, KNOWN_EXPENSE_HEADERS),
             sorted(pair for pair in cells.items() if pair[0] not in [*KNOWN_EXPENSE_HEADERS, "Branch_ID"]),
         )
-        for file in listed_files(data_dir)
-        if file.feed == "expense"
         for row_no, cells in file.data.items()
     ]
 
 
-def inventory_rows(data_dir: str) -> list[tuple]:
-    return [
-        (*file.tags(row_no), *map(cells.get, INVENTORY_HEADERS))
-        for file in listed_files(data_dir)
-        if file.feed == "inventory"
-        for row_no, cells in file.data.items()
-        if cells.keys() & INVENTORY_HEADERS
-    ]
-
-
 def number(cell: str | None) -> float | None:
     try:
         value = float(cell) if set(cell or "x") <= set("0123456789+-.eE \t\n\r\x0b\x0c") else math.nan
@@ -199,3 +208,40 @@ def stock_facts(data_dir: str, stored_products: list[tuple]) -> list[tuple]:
     cleaned = clean_inventory(inventory_rows(data_dir))
     ids = member_ids(stored_products, [row[2:4] for row in cleaned])
     return [(run, branch, ids[name, price], name, price, level) for run, branch, name, price, level, *_ in cleaned]
+
+
+def facts_after_resends(data_dir: str) -> list[tuple]:
+    """The facts of both feeds once the later answers have been applied one by one."""
+
+    def cleaned(feed: str, files) -> list[tuple]:
+        rows = [row for file in files if file.feed == feed for row in raw_rows(file)]
+        if feed == "expense":
+            kept = clean_expenses(rows)
+            return [((run, branch, day), (name,), (spent, None, None)) for run, day, branch, name, spent in kept]
+        kept = clean_inventory(rows)
+        return [((run, branch, run), (name, cost), (None, cost, level)) for run, branch, name, cost, level, *_ in kept]
+
+    first, later = listed_files(data_dir), [file for _, file in resent_files(data_dir) if file.status == "ok"]
+    current, facts = {file.file_id: file for file in first + later}.values(), []
+    for feed, stored in {"expense": "stored_expense_types", "inventory": "stored_products"}.items():
+        offers = [member for files in (first, *zip(later)) for _, member, _ in cleaned(feed, files)]
+        ids = member_ids(read(data_dir, stored), offers)
+        facts += [(feed, *place, ids[member], member[0], *values) for place, member, values in cleaned(feed, current)]
+    return facts
+
+
+def failed_tries(data_dir: str) -> list[tuple]:
+    """The lines of the log of failed files, without their detail."""
+    tries = [(file.run_date, file) for file in listed_files(data_dir)] + resent_files(data_dir)
+    occasions = {(file.feed, file.run_date, day) for day, file in tries if file.status == "ok"}
+    lines = []
+    for entry in listed_files(data_dir):
+        own = [(day, file.status) for day, file in tries if file.file_id == entry.file_id]
+        owed = all(status != "ok" for _, status in own)
+        for number, (day, status) in enumerate(own, 1):
+            mended = next((later for later, outcome in own[number:] if outcome == "ok"), None)
+            place = (entry.feed, entry.run_date, entry.branch_id, entry.source_uri)
+            if status != "ok":
+                outage = (entry.feed, entry.run_date, day) not in occasions
+                lines.append((entry.file_id, number, *place, day, status, outage, mended, owed))
+    return lines

@@ -50,6 +50,11 @@ def test_one_feed_loads_from_a_folder_into_a_database(spark, database_url, manif
     assert starload("load", *source, "--warehouse", database_url, "--database", tmp_path / "database.json") == 0
     database = JdbcWarehouse(spark, database_url, **settings)
     assert rows_of(database.read(INVENTORY_FACTS), "stock_level") == [(3,)] and not database.exists(EXPENSE_FACTS)
+    copy = ["--warehouse", tmp_path / "copy"]
+    assert starload("import", "--source", database_url, "--database", tmp_path / "database.json", *copy) == 0
+    assert starload("export", *copy, "--to", tmp_path / "export") == 0
+    exported = spark.read.parquet(str(tmp_path / "export/inventory"))
+    assert rows_of(exported, "member_name", "stock_level") == [("Soap", 3)]
 
 
 def test_rows_load_on_top_of_stored_tables(spark, any_warehouse, database_url, tmp_path):
@@ -74,10 +79,14 @@ def test_a_bad_second_input_fails_before_the_first_is_loaded(spark, tmp_path):
 
 def test_nothing_is_written_when_every_file_fails(spark, manifest, tmp_path, caplog):
     (tmp_path / "empty").mkdir()
-    source = ["--manifest", manifest, "--folder", tmp_path / "empty"]
+    source = ["--manifest", manifest, "--folder", tmp_path / "empty", "--file-log", tmp_path / "log"]
     assert starload("load", *source, "--warehouse", tmp_path / "warehouse") == 0
     assert not (tmp_path / "warehouse").exists()
     assert "inventory: skipping 1 files (not_found)" in caplog.text
+    assert "expense file 1 of branch 4" in caplog.text and "inventory file 2 of branch 4" in caplog.text
+    query = "SELECT file_id, status, nothing_loaded, still_owed FROM failed_files"
+    assert starload("sql", query, "--warehouse", tmp_path / "log", "--result", tmp_path / "owed") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "owed"))) == [(n, "not_found", True, True) for n in (1, 2)]
 
 
 def test_reports_and_sql_read_what_a_load_wrote(spark, manifest, tmp_path):
@@ -111,7 +120,7 @@ def test_a_stream_catches_up_and_ends(spark, warehouse, tmp_path):
     inputs = ["--inbox", tmp_path / "inbox", "--manifest", tmp_path / "manifest.parquet"]
     outputs = ["--warehouse", warehouse.root.path, "--checkpoint", tmp_path / "checkpoint"]
     assert starload("stream", "inventory_workbooks", *inputs, *outputs) == 0
-    assert rows_of(warehouse.read(STOCK_COUNTS), "branch_id", "stock_level") == [(4, 3)]
+    assert rows_of(STOCK_COUNTS.read(warehouse), "branch_id", "stock_level") == [(4, 3)]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -11,7 +11,7 @@ from threading import Timer
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans.etl import etl_expenses, etl_inventory, load_expense_runs, load_workbooks
+from starload.plans.etl import etl_expenses, etl_inventory, etl_inventory_to_database, load_expense_runs, load_workbooks
 from starload.plans.feeds import EXPENSES, INVENTORY
 from starload.plans.incremental import (
     CURRENT_STOCK,
@@ -22,16 +22,18 @@ from starload.plans.incremental import (
     merge_snapshots,
     read_ledger,
     refresh_monthly_spend,
+    start_monthly_spend,
     upsert_current_stock,
 )
 from starload.plans.loading import RUN_LOG, Rerun, load_rows, loaded_facts, verify_load
+from starload.plans.merging import MERGE_LOG, merge_dates, merge_expense_types, merge_products
 from starload.sources.fetch import files_from_folder
 from starload.sources.manifest import manifest_of
 from starload.sources.sheets import SOURCE_REPORT
 from starload.warehouse.base import LoadError
 from starload.warehouse.jdbc import JdbcWarehouse
 from starload.warehouse.parquet import ParquetWarehouse
-from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, STAGED_DATES
+from starload.warehouse.schema import CALENDAR, EXPENSE_FACTS, EXPENSE_TYPES, INVENTORY_FACTS, PRODUCTS, STAGED_DATES
 from tests import brute_force
 from tests.comparing import in_order, rows_of
 from tests.samples import RUN, RUNS, sheet, table, write_tables
@@ -152,11 +154,51 @@ def test_an_existing_database_schema_is_continued(spark, database_url):
     assert amounts(database) == [1, 2]
 
 
-def test_a_database_that_rounds_prices_gets_no_facts(spark, database):
-    database.execute("CREATE TABLE dim_product (product_id INT, product_name VARCHAR(99), unit_price DECIMAL(9, 2))")
-    with pytest.raises(Exception, match="doesn't return a member as it was inserted"):
-        load_rows(database, INVENTORY, table(spark, "inventory_rows", sheet([("Soap", "10.004", "1")])))
-    assert not database.exists(INVENTORY_FACTS)
+@pytest.mark.parametrize(("name", "price"), [("VARCHAR(99)", "DECIMAL(9, 2)"), ("CHAR(9)", "DOUBLE")])
+def test_a_database_that_alters_products_gets_none_however_often_it_is_tried(spark, database, name, price):
+    database.execute(
+        f"CREATE TABLE dim_product (product_id INT, product_name {name}, unit_price {price})",
+        "INSERT INTO dim_product VALUES (1, 'Floor wax', 8)",
+    )
+    for _ in range(3):
+        with pytest.raises(LoadError, match="doesn't return a member as it was inserted"):
+            load_rows(database, INVENTORY, table(spark, "inventory_rows", sheet([("Soap", "10.004", "1")])))
+    assert rows_of(database.read(PRODUCTS.table)) == [(1, "Floor wax", 8.0)] and not database.exists(INVENTORY_FACTS)
+
+
+def test_products_survive_the_round_trip_through_a_database(spark, database, database_url, tmp_path):
+    products = [("Soap", 0.3), ("Soap", 0.1 + 0.2), ("SOAP", 0.3), ("Ros\xe9", 1.0), ("Rose\u0301", 1.0), ("", 1e-300)]
+    products.append(("x" * 40_000, 2.0))
+    rows = sheet([(name or " ", repr(price), "4") for name, price in products])
+    stored = [(3, "Soap", 0.3), (3, "Soap", 0.3), (3, "Mop", 1.0), (5, "Soap", 0.3)]
+    data_dir = write_tables(tmp_path, inventory_rows=rows, stored_products=stored)
+    expected = [(RUN, 1, number, *product, 4, "Monday") for number, product in zip([3, *range(6, 12)], products)]
+    assert rows_of(etl_inventory_to_database(spark, data_dir, database_url)) == expected
+    again = load_rows(database, INVENTORY, table(spark, "inventory_rows", rows), Rerun.REPLACE)
+    assert again.members.n_inserted == 0 and database.count(PRODUCTS.table) == 10
+    logged = rows_of(database.read(RUN_LOG), "members_inserted", "dates_inserted", "facts_appended")
+    assert logged == [(0, 0, 7), (6, 1, 7)]
+
+
+@pytest.mark.parametrize(
+    ("job", "lines"),
+    [
+        (merge_expense_types, [("expense", "dim_expense_type", 3, 2)]),
+        (merge_products, [("inventory", "dim_product", 2, 1)]),
+        (merge_dates, [("expense", "dim_time", 3, 2), ("inventory", "dim_time", 2, 1)]),
+    ],
+)
+def test_merges_log_what_they_staged_and_inserted(spark, warehouse, tmp_path, job, lines):
+    data_dir = write_tables(
+        tmp_path,
+        expense_rows=FIRST_WEEK + SECOND_WEEK,
+        inventory_rows=sheet([("Soap", "10", "1"), ("Soap", "11", "1")]) + sheet([("Soap", "11", "2")], 2, RUNS[1]),
+        stored_expense_types=[(4, "Rent"), (5, "FUEL")],
+        stored_products=[(1, "Soap", 10.0)],
+        stored_dates=[(date(2024, 3, 1), 2024, 3, 1, "Friday")],
+    )
+    job(spark, data_dir, warehouse.root.path)
+    assert rows_of(warehouse.read(MERGE_LOG).drop("logged_at")) == lines
 
 
 def test_a_run_without_a_loaded_file_is_no_run(spark, warehouse, tmp_path):
@@ -210,8 +252,7 @@ def test_a_job_continues_from_its_output_folder(spark, tmp_path, job):
         folder = Path(mkdtemp(dir=tmp_path))
         spent, counted = (sum(weeks[:n_weeks], []) for weeks in ([FIRST_WEEK, SECOND_WEEK], counts))
         data_dir = write_tables(folder, expense_rows=spent, inventory_rows=counted, **stored)
-        # Two columns of the monthly summary describe only the latest load.
-        return rows_of(job(spark, data_dir, str(tmp_path / output)).drop("spent_before", "change_kind"))
+        return rows_of(job(spark, data_dir, str(tmp_path / output)))
 
     at_once = result(2, "at-once")
     assert result(1, "weekly") != at_once
@@ -234,9 +275,17 @@ def test_an_old_or_repeated_snapshot_leaves_current_stock_alone(spark, warehouse
 
 
 def test_a_load_enters_the_monthly_summary_once(spark, warehouse):
-    facts = table(spark, "stored_expense_facts", [(RUN, 1, 1, 5.0)])
-    assert [add_to_monthly_spend(warehouse, facts, load_id) for load_id in "aba"] == [True, True, False]
-    assert rows_of(warehouse.read(MONTHLY_SPEND)) == [(1, date(2024, 2, 1), 2, 10.0, 5.0, "restated")]
+    stored = [(RUN, branch, 1, 9.0) for branch in (1, 2, 3)]
+    start_monthly_spend(warehouse, table(spark, "stored_expense_facts", stored))
+    loads = {"a": [(RUN, branch, 1, 2.0) for branch in (1, 2, 4)], "b": [(RUN, branch, 1, 5.0) for branch in (1, 4)]}
+    added = [add_to_monthly_spend(warehouse, table(spark, "stored_expense_facts", loads[name]), name) for name in "aba"]
+    assert added == [True, True, False]
+    assert rows_of(warehouse.read(MONTHLY_SPEND).drop("month_start")) == [
+        (1, 3, 16.0, 9.0, "restated"),
+        (2, 2, 11.0, 9.0, "restated"),
+        (3, 1, 9.0, 9.0, "unchanged"),
+        (4, 2, 7.0, None, "inserted"),
+    ]
 
 
 def test_without_new_rows_the_monthly_summary_is_unchanged(spark, tmp_path):

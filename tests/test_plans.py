@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.functions.dates import on_days
+from starload.plans.etl import run_audited
 from starload.plans.expenses import clean_expenses, valid_expenses
-from starload.plans.feeds import FEEDS
+from starload.plans.feeds import EXPENSES, FEEDS
 from starload.plans.inventory import clean_inventory
+from starload.plans.loading import Load, load_rows
 from starload.scratch import shared_folder, spooled
-from starload.sources.sheets import listed_sheets
+from starload.sources.sheets import listed_sheets, workbook_cells
 from starload.sources.tables import read_table
-from tests.samples import RUNS
+from tests.comparing import rows_of
+from tests.samples import RUNS, sheet, table
 
 
 @pytest.fixture
@@ -54,14 +57,34 @@ def test_unused_cells_and_other_runs_are_not_read(spark, small_dir, plan_of):
     assert re.findall(r"(\w+):", columns) == ["run_date", "expense_type", "transaction_date", "payment"]
 
 
-def test_workbooks_are_shuffled_once_and_decoded_on_every_core(spark, medium_dir, plan_of):
-    sheets = listed_sheets(spark, medium_dir)
-    steps = operators(plan_of(sheets))
-    assert (steps.count("Exchange"), steps.count("MapInArrow")) == (2, 1)
-    assert not {"Sort", "BroadcastExchange"} & set(steps)
+def test_only_wanted_bodies_are_shuffled_and_they_are_decoded_on_every_core(spark, medium_dir, plan_of):
+    sheets = listed_sheets(spark, medium_dir, "expense")
+    plan = plan_of(sheets)
+    steps = [step for step in operators(plan) if re.search("Exchange|Join|Sort|Arrow", step)]
+    assert steps == ["Exchange", "BroadcastExchange", "BroadcastHashJoin", "Exchange", "ShuffledHashJoin", "MapInArrow"]
+    assert re.search(r"BroadcastExchange\nInput \[1\]: \[file_id", plan) and "LeftSemi" in plan
     assert sheets.select(F.spark_partition_id()).distinct().count() >= 8
 
 
+def test_bodies_in_enough_splits_are_not_shuffled_for_their_cells(spark, medium_dir, plan_of, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
+    assert "Exchange" not in operators(plan_of(workbook_cells(spark, medium_dir)))
+
+
+def test_a_week_costs_a_week_however_long_the_history(spark, warehouse, plan_of, tmp_path):
+    def load(runs: list) -> Load:
+        rows = [row for number, run in enumerate(runs) for row in sheet([("rent", str(run), "5")], number, run)]
+        return load_rows(warehouse, EXPENSES, table(spark, "expense_rows", rows))
+
+    load(RUNS[:3])
+    assert re.search(r"PartitionFilters: \[.*run_date", plan_of(warehouse.read(EXPENSES.facts, RUNS[:1])))
+    # With the history made unreadable, any scan of it would fail the next load.
+    for path in tmp_path.glob("warehouse/fact_expense/*/*/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    growth = run_audited(warehouse, {EXPENSES: lambda: load(RUNS[3:4])})
+    assert ("fact_expense", 3, 1, 1, 4) in rows_of(growth)
+
+
 def test_intermediate_rows_go_to_the_shared_folder_and_are_cleared_away(spark):
     with spooled(spark.range(10)) as rows:
         path = Path(urlparse(rows.inputFiles()[0]).path)
