@@ -61,10 +61,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
 def test_the_pipeline_takes_awkward_tables(spark, tmp_path, n_texts):
     texts = [*ODD_TEXTS, *(prose(Random(seed), 60) for seed in range(30))][:n_texts]
     rows = [(n, text, "aa" if n % 3 else None, "web" if n % 2 else None) for n, text in enumerate(texts)]
-    rows += [row for row in rows[-1:] for row in (row, (None, prose(Random(99), 30_000)))]
+    if rows:
+        rows += [rows[-1], (None, prose(Random(99), 30_000))]
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
-    known = [(number, number % 2 and None) for number in range(n_texts)]
+    known = [(number, None if number % 2 else 0) for number in range(n_texts)]
     constant_rows(spark, known, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = {number for (number,) in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
-    without_letters = {0, 1, 2, 3, 7}
+    without_letters = {n for n, text in enumerate(texts) if not any(map(str.isalpha, text or ""))}
     assert packed == {row[0] for row in rows} - without_letters - {ODD_TEXTS.index("same text") + 1}
