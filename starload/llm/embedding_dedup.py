@@ -42,7 +42,7 @@ def deduplicate_embeddings(
     Returns per row ``vec_id``, the number ``n_links`` of other rows linked to it, the least ``component_id`` that
     links lead to, and whether the row is ``kept`` as that least one. No link is false. One is missed only if its
     estimate is off by over ``confidence`` standard errors, or if both vectors lie far from the planes between them;
-    that befalls fewer than one in a thousand pairs at the threshold, and fewer still above it.
+    that befalls fewer than one in ten thousand pairs at the threshold, and fewer still above it.
 
     Rows with a null id or label, and vectors that are null, empty, zero, or hold null or non-finite components, link
     with nothing; nor do vectors of different lengths. Repeated rows are linked with each other and, having one id,

@@ -82,8 +82,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     """
     groups = near_duplicate_groups(documents, threshold, shingle_words).where(F.isnotnull("doc_id"))
     is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
-    verdicts = groups.groupBy(F.col("doc_id").alias("id"), is_first).count()
-    exceptions, found = pin_and_measure(verdicts.where("NOT is_first OR count > 1"), repeats=F.count_if("is_first"))
+    ids = groups.groupBy(F.col("doc_id").alias("id"), is_first).count()
+    exceptions, found = pin_and_measure(ids.where("NOT is_first OR count > 1"), repeats=F.count_if("is_first"))
     rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.struct("*").alias("row"))
     kept = lookup(rows, exceptions.select("id"), ["id"], "left_anti")
     if found["repeats"]:

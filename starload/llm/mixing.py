@@ -3,7 +3,7 @@
 A hash gives every document a random key. Each source is sorted by key in ranges of similar size, and the totals
 of the ranges turn sums within them into prefix sums over the source, so a source of any size is spread over the
 cluster. The source is then taken in that order, epoch after epoch, and cut at exactly its budget. Only ids,
-keys and sizes are shuffled.
+keys and sizes are shuffled, and only the table of one row per source passes through a single task.
 """
 
 from __future__ import annotations
