@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,17 +69,25 @@ def install_files(
     raw = raw_rows(sheets, feed.layout)
     if not feed.layout.closed:
         raw = raw.withColumn("extra_cells", F.to_json("extra_cells"))
+    tracked = warehouse.days(feed.file_rows) & set(runs)
     untracked = _runs_without_files(warehouse, feed) & set(runs)
     if untracked and append:
+        if tracked:
+            raise LoadError(f"the {feed.name} run of {min(untracked)} has no record of its files; add to it on its own")
         return load_rows(warehouse, feed, raw, Rerun.APPEND, runs)
     if untracked:
         _require_every_branch(warehouse, feed, file_report(sheets), untracked)
-    elif not warehouse.days(feed.file_rows) & set(runs):
-        warehouse.write_days(feed.file_rows, raw, runs, replace=False)
-        return load_rows(warehouse, feed, raw, Rerun.APPEND, runs)
+    elif not tracked:
+        return _add(warehouse, feed, raw, runs)
     return _revise(warehouse, feed, raw, file_report(sheets).where("status = 'ok'").select(_FILE), runs, append)
 
 
+def _add(warehouse: Warehouse, feed: Feed, raw: DataFrame, runs: Collection[date]) -> Load:
+    """Load the rows of branches that deliver for the first time in their runs, so that nothing is rewritten."""
+    keep_rows = partial(warehouse.write_days, feed.file_rows, raw, runs, replace=False)
+    return load_rows(warehouse, feed, raw, Rerun.APPEND, runs, before_facts=keep_rows)
+
+
 def _revise(
     warehouse: Warehouse, feed: Feed, raw: DataFrame, files: DataFrame, runs: Collection[date], append: bool
 ) -> Load:
@@ -94,14 +103,12 @@ def _revise(
     before, held = pin_and_measure(facts_held("before"), any=F.bool_or(F.col("before") > 0))
     earlier = of_branches(feed.file_rows)
     if not held["any"] and earlier.isEmpty():
-        # These branches deliver for the first time, so nothing has to be rewritten.
-        warehouse.write_days(feed.file_rows, raw, runs, replace=False)
-        load = load_rows(warehouse, feed, raw, Rerun.APPEND, runs)
+        load = _add(warehouse, feed, raw, runs)
     else:
         current = pin(lookup(earlier, files, _FILE, "left_anti").unionByName(raw))
-        warehouse.replace_branches(feed.file_rows, current, runs, branches)
+        keep_rows = partial(warehouse.replace_branches, feed.file_rows, current, runs, branches)
         rows, rerun = (raw, Rerun.APPEND) if append else (current, Rerun.REPLACE)
-        load = load_rows(warehouse, feed, rows, rerun, runs, branches)
+        load = load_rows(warehouse, feed, rows, rerun, runs, branches, keep_rows)
     kept = F.col("before") if append else F.lit(0)
     line = {"feed": F.lit(feed.name), "facts_withdrawn": F.col("before") - kept, "facts_added": F.col("after") - kept}
     changes = before.join(facts_held("after"), list(BRANCH_RUN)).withColumns(line)
