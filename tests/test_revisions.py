@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from starload.plans.etl import load_workbooks
-from starload.plans.feeds import EXPENSES, INVENTORY
+from starload.plans.feeds import EXPENSES, FEEDS, INVENTORY
 from starload.plans.loading import Rerun, load_rows
 from starload.plans.resends import apply_resends, load_late_branch_file
 from starload.plans.revisions import BRANCH_REVISIONS
