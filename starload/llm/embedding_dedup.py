@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starload.llm import binary_codes
 from starload.llm.arrays import from_binaries, from_lists, to_binaries, to_lists
-from starload.llm.tasks import ship_library
+from starload.llm.tasks import prepare_session
 from starload.llm.tiles import compare_tiles, with_tiles
 from starload.operators.components import with_component
 from starload.operators.joins import lookup
@@ -50,7 +50,7 @@ def deduplicate_embeddings(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ship_library(embeddings.sparkSession)
+    prepare_session(embeddings.sparkSession)
     search = _Search(threshold, confidence, seed)
     rows = _with_digests(embeddings)
     stored = pin(_encoded(rows, search, cell_rows))

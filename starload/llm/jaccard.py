@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from starload.llm.arrays import from_lists, offsets_of, portions, run_starts, scramble, to_lists
 from starload.llm.parity import Sets, segments, shingle_sets, spanning_links
-from starload.llm.tasks import ship_library, text_or_empty, text_portions
+from starload.llm.tasks import prepare_session, row_portions, text_or_empty
 from starload.llm.tiles import compare_tiles, with_tiles
 from starload.operators.components import with_component
 from starload.operators.joins import lookup, pin_and_weigh
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     """
     if not 0.5 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0.5 and at most 1, and shingle_words positive")
-    ship_library(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     join = _Join(Fraction(threshold).limit_denominator(10**6), shingle_words)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty("text").alias("text"))
     measured = texts.mapInArrow(join.measure, "id bigint, size bigint, digest binary, needs array<bigint>")
@@ -203,9 +203,8 @@ class _Join:
         return pa.table({"id": ends[:, 0], "other": ends[:, 1]})
 
     def _shingled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Sets]]:
-        for batch in batches:
-            for rows in text_portions(batch["text"]):
-                yield batch["id"][rows], shingle_sets(batch["text"][rows], self.shingle_words)
+        for rows in row_portions(batches):
+            yield rows["id"], shingle_sets(rows["text"], self.shingle_words)
 
 
 def _parcels(signatures: np.ndarray, owners: np.ndarray, guests: np.ndarray, n_buckets: int) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.columns import unit_interval
 from starload.llm.lattice import Lattice, PieceTrie
-from starload.llm.tasks import map_texts, ship_library, text_or_empty, text_portions
+from starload.llm.tasks import map_texts, prepare_session, text_or_empty, text_portions
 from starload.llm.vocabularies import read_pieces
 from starload.llm.words import WordMemo, letters_only, split_words, words_of
 from starload.operators.joins import lookup
@@ -29,8 +29,8 @@ UNDETERMINED = "und"
 
 # The share of each model that is spread evenly over the vocabulary, so that unseen pieces are possible.
 _SMOOTHING = 0.001
-_LATTICE_CELLS = 1 << 19
-_MEMO_CELLS = 1 << 21
+_LATTICE_CELLS = 1 << 17
+_MEMO_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def learn_languages(
     Rows with a null language or without words teach nothing. The vocabulary is a rank file and stays as it is.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     words = _sample(examples, max_per_language).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counted = words.groupBy("lang", "word").count().repartition(task_count(spark))
     counted, found = pin_and_measure(counted, languages=F.collect_set("lang"))

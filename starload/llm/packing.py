@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import owners_of, ranges, scramble, to_binaries
 from starload.llm.encoding import encoder_for
-from starload.llm.tasks import ship_library, text_or_empty, text_portions
+from starload.llm.tasks import prepare_session, row_portions, text_or_empty
 from starload.llm.vocabularies import read_definition
 from starload.session import shuffle_width
 
@@ -49,7 +49,7 @@ def pack_documents(
     if max_tokens < 1 or group_pieces < 1:
         raise ValueError("max_tokens and group_pieces must be positive")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     likely_pieces = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (_BYTES_PER_TOKEN * max_tokens)) + 1
@@ -57,12 +57,10 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for batch in batches:
-            for rows in text_portions(batch["text"]):
-                ids, offsets = encoder_for(definition.value).encode(batch["text"][rows])
-                lots = _part_repeats(batch["lot"][rows].to_numpy(), seen)
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], lots, ended, np.diff(offsets) + 1, max_tokens)
+        for rows in row_portions(batches):
+            ids, offsets = encoder_for(definition.value).encode(rows["text"])
+            lots = _part_repeats(rows["lot"].to_numpy(), seen)
+            yield _pieces(rows["doc_id"], lots, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("lot", "ascending")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -20,7 +20,9 @@ from starload.llm.arrays import portions
 from starload.scratch import scratch_path
 
 # Working arrays take some tens of times the size of their text.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
+# Spark holds several copies of a batch outside the heap, on both sides of every Python task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -33,24 +35,36 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
+def row_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of their ``text``. What a batch needed goes back to the system before the next one."""
+    for batch in batches:
+        for rows in text_portions(batch["text"]):
+            yield batch[rows]
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     spark: SparkSession, text: Column | str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
 ) -> Column:
     """A column computed from whole texts. Each task calls ``prepare`` once and applies its result to every portion."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
-        for texts in batches:
+        for rows in row_portions(pa.record_batch({"text": texts}) for texts in batches):
             compute = compute or prepare()
-            for rows in text_portions(texts):
-                yield compute(texts[rows].cast(pa.string()))
+            yield compute(rows["text"].cast(pa.string()))
 
     return F.arrow_udf(compute_batches, returns)(text_or_empty(text))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it isn't installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library importable on executors where it isn't installed.
+
+    Unless the session sets a size for Arrow batches, this also gives it one that suits long texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     _ship_once(spark.sparkContext)
 
 

@@ -6,6 +6,8 @@ compounded forms of a word. Terms are kept as 40-bit hashes.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,7 +26,7 @@ class TermCounter:
 
     def __init__(self, vocabulary: np.ndarray | None = None) -> None:
         self._vocabulary = None if vocabulary is None else pd.Index(vocabulary)
-        self._terms_of = WordMemo(self._word_terms)
+        self._terms_of = WordMemo(partial(_word_terms, self._vocabulary), capacity=200_000)
 
     def __call__(self, texts: pa.StringArray) -> SparseRows:
         """With a vocabulary, a text that has any of it also counts every word towards one last, extra term."""
@@ -45,19 +47,20 @@ class TermCounter:
         pairs, counts = np.unique(np.repeat(rows << _TERM_BITS, lengths[codes]) | occurring, return_counts=True)
         return *np.divmod(pairs, 1 << _TERM_BITS), counts
 
-    def _word_terms(self, words: pa.StringArray) -> pa.ListArray:
-        """Every run of letters within a word has terms of its own. A space after it marks the run as whole."""
-        runs = split_words(letters_only(words))
-        data, offsets = from_binaries(pc.binary_join_element_wise(runs.distinct.take(runs.codes), " ", ""))
-        starts, sizes, owners = offsets[:-1], np.diff(offsets), runs.rows
-        hashes, found = np.zeros(len(starts), np.uint64), []
-        for length in range(1, _LONGEST + 1):
-            hashes = scramble(hashes ^ data[starts + length - 1])
-            is_term = (sizes == length) | (length >= _SHORTEST)
-            found.append((owners[is_term], hashes[is_term] >> np.uint64(64 - _TERM_BITS)))
-            starts, sizes, owners, hashes = (column[sizes > length] for column in (starts, sizes, owners, hashes))
-        owners, terms = (np.concatenate(column).astype(np.int64) for column in zip(*found))
-        if self._vocabulary is not None:
-            terms = self._vocabulary.get_indexer(terms)
-            owners, terms = owners[terms >= 0], terms[terms >= 0]
-        return to_lists(terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
+
+def _word_terms(vocabulary: pd.Index | None, words: pa.StringArray) -> pa.ListArray:
+    """Every run of letters within a word has terms of its own. A space after it marks the run as whole."""
+    runs = split_words(letters_only(words))
+    data, offsets = from_binaries(pc.binary_join_element_wise(runs.distinct.take(runs.codes), " ", ""))
+    starts, sizes, owners = offsets[:-1], np.diff(offsets), runs.rows
+    hashes, found = np.zeros(len(starts), np.uint64), []
+    for length in range(1, _LONGEST + 1):
+        hashes = scramble(hashes ^ data[starts + length - 1])
+        is_term = (sizes == length) | (length >= _SHORTEST)
+        found.append((owners[is_term], hashes[is_term] >> np.uint64(64 - _TERM_BITS)))
+        starts, sizes, owners, hashes = (column[sizes > length] for column in (starts, sizes, owners, hashes))
+    owners, terms = (np.concatenate(column).astype(np.int64) for column in zip(*found))
+    if vocabulary is not None:
+        terms = vocabulary.get_indexer(terms)
+        owners, terms = owners[terms >= 0], terms[terms >= 0]
+    return to_lists(terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import from_lists, owners_of, to_lists
 from starload.llm.block_max import BlockMaxIndex, SparseRows
 from starload.llm.fingerprints import bottom_k
-from starload.llm.tasks import map_texts, ship_library, text_or_empty, text_portions
+from starload.llm.tasks import map_texts, prepare_session, row_portions, text_or_empty
 from starload.llm.terms import TermCounter
 from starload.operators.joins import lookup
 from starload.scratch import pin_and_measure
@@ -93,7 +93,7 @@ def learn_toxicity(
     most near copies count as one example. Document frequencies are counted over all ``documents``.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     examples = _sample(documents, labels, max_examples).repartition(task_count(spark))
     examples, sizes = pin_and_measure(examples, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
     vocabulary = _telling_terms(examples, sizes["toxic"], sizes["clean"], max_terms)
@@ -133,13 +133,12 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_terms = TermCounter()
-        for batch in batches:
-            for rows in text_portions(batch["text"]):
-                found = count_terms(batch["text"][rows])
-                toxic = np.repeat(batch["toxic"][rows].to_numpy(zero_copy_only=False), found.lengths)
-                keys, counts = np.unique(2 * found.terms + toxic, return_counts=True)
-                terms, toxic = np.divmod(keys, 2)
-                yield pa.record_batch({"term": terms, "toxic": counts * toxic, "clean": counts * (1 - toxic)})
+        for rows in row_portions(batches):
+            found = count_terms(rows["text"])
+            toxic = np.repeat(rows["toxic"].to_numpy(zero_copy_only=False), found.lengths)
+            keys, counts = np.unique(2 * found.terms + toxic, return_counts=True)
+            terms, toxic = np.divmod(keys, 2)
+            yield pa.record_batch({"term": terms, "toxic": counts * toxic, "clean": counts * (1 - toxic)})
 
     tallies = examples.mapInArrow(tally, "term bigint, toxic bigint, clean bigint")
     tallies = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

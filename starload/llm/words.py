@@ -56,13 +56,14 @@ class WordMemo:
         asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_at >= 0)
         places = np.full(len(distinct), -1)
-        places[asked_at[known]] = known
+        places[asked_at[known]] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+        places[new] = len(known) + np.arange(len(new))
         new_words = distinct.take(new)
-        values = pa.concat_arrays([self._values, self._compute(new_words)])
+        new_values = self._compute(new_words)
+        values = pa.concat_arrays([self._values.take(known), new_values])
         if len(self._words) < self._capacity:
             short = pc.less_equal(pc.binary_length(new_words), 64)
-            self._values = pa.concat_arrays([self._values, values[len(self._words) :].filter(short)])
+            self._values = pa.concat_arrays([self._values, new_values.filter(short)])
             self._words = pa.concat_arrays([self._words, new_words.filter(short)])
         return values.take(places)
