@@ -40,8 +40,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, so that every later use sees the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    pinned = rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that number would grow
+    # to millions of digits and stall the planner, so once it means nothing the rows get a frame without it.
+    scan = pinned._jdf.queryExecution().logical()
+    if scan.stats().sizeInBytes() < 1 << 63:
+        return pinned
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False), spark)
 
 
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

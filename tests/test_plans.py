@@ -15,7 +15,7 @@ from starload.plans.expenses import clean_expenses, valid_expenses
 from starload.plans.feeds import EXPENSES, FEEDS
 from starload.plans.inventory import clean_inventory
 from starload.plans.loading import Load, load_rows
-from starload.scratch import shared_folder, spooled
+from starload.scratch import pin, shared_folder, spooled
 from starload.sources.sheets import listed_sheets, workbook_cells
 from starload.sources.tables import read_table
 from tests.comparing import rows_of
@@ -90,3 +90,11 @@ def test_intermediate_rows_go_to_the_shared_folder_and_are_cleared_away(spark):
         path = Path(urlparse(rows.inputFiles()[0]).path)
         assert path.is_relative_to(urlparse(shared_folder(spark)).path) and rows.count() == 10
     assert not path.exists()
+
+
+def test_size_estimates_do_not_snowball_through_pins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = pin(rows.join(rows, "id"))
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63
