@@ -36,6 +36,9 @@ def format_chats(
     ``length`` in code points of every new assistant text. ``text_tokens`` is a row's token count, by default an
     estimate. No turn is ever cut: one too long to fit beside the system turn gets a window marked ``over_budget``.
 
+    A window lies in one ``section`` of its conversation's ``n_sections``, each of ``section_turns`` turns. The result
+    is partitioned by ``conv_id`` and ``section``, so grouping by these shuffles nothing more.
+
     A null role or text is empty, a null turn comes last, and a null ``conv_id`` is one conversation. Every row is
     a turn, also a repeated one; rows with one turn number stay in one section, ordered by role, system first, and
     text. Other columns are ignored, and no rows give no rows.
@@ -53,7 +56,7 @@ def format_chats(
     )
     sections = _gathered(_with_sections(rows, section_turns, history_turns))
     spans = _spans(max_tokens, history_tokens, history_turns)
-    windows = sections.select("chat.conv_id", F.inline(once(spans, _windows)))
+    windows = sections.select("conv_id", "section", "n_sections", F.inline(once(spans, _windows)))
     return windows.withColumn("over_budget", F.col("n_tokens") > max_tokens)
 
 
@@ -91,7 +94,7 @@ def _with_sections(rows: DataFrame, section_turns: int, history_turns: int) -> D
     sizes = rows.groupBy("chat").count()
     long_chats, n_bytes = pin_and_weigh(sizes.where(F.col("count") > section_turns).select("chat"))
     if not n_bytes:
-        return rows.withColumns({"section": F.lit(0).cast("bigint"), "lent": F.lit(False), "may_open": F.lit(True)})
+        return rows.selectExpr("*", "0L AS section", "1L AS n_sections", "false AS lent", "true AS may_open")
     places = lookup(rows.select("chat", "place"), long_chats, ["chat"], "left_semi", n_bytes).distinct()
     places = number_rows(places, ["chat", "place"], "number")
     ends = places.groupBy("chat").agg(F.min("number").alias("first"), F.max("number").alias("last"))
@@ -104,14 +107,15 @@ def _with_sections(rows: DataFrame, section_turns: int, history_turns: int) -> D
     return (
         lookup(rows, ranks, ["chat", "place"])
         .withColumn("section", F.explode(F.sequence(own, F.floor(needed_until / section_turns))))
+        .withColumn("n_sections", F.floor(last / section_turns) + 1)
         .withColumns({"lent": F.col("section") != own, "may_open": rank == 0})
     )
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
     """One row per section, with its ``turns`` in order and the tokens and characters before and after each."""
-    is_system = F.col("role") == "system"
-    in_order = Window.partitionBy("chat", "section").orderBy("place", ~is_system, "role", "text")
+    rows, is_system = rows.withColumn("conv_id", F.col("chat.conv_id")), F.col("role") == "system"
+    in_order = Window.partitionBy("conv_id", "section").orderBy("place", ~is_system, "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
     summed = rows.withColumns({"end": F.sum("tokens").over(so_far), "char_end": F.sum(F.length(written)).over(so_far)})
@@ -126,7 +130,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         "lent",
         written.alias("written"),
     )
-    return summed.groupBy("chat", "section").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return summed.groupBy("conv_id", "section", "n_sections").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def _turn(index: Column | int) -> Column:

@@ -82,13 +82,21 @@ def test_a_very_long_conversation_keeps_its_system_turn_and_history_across_secti
     rows = [(None, at * at, *turn) for at, turn in enumerate(chat)] + [(2, 0, "user", "short")]
     found = windows_of(turns(spark, rows), max_tokens=60, history_tokens=20, history_turns=2, section_turns=16)
     windows = found[None]
-    assert len({window.window >> 32 for window in windows}) == 13 and len(found[2]) == 1
+    assert {(window.section, window.n_sections) for window in windows} == {(number, 13) for number in range(13)}
+    assert [(window.section, window.n_sections) for window in found[2]] == [(0, 1)]
     assert [turn for window in windows for turn in window.turns[window.n_repeated :]] == chat
     assert sum((window.targets for window in windows), []) == [text for role, text in chat if role == "assistant"]
     for before, window in zip(windows, windows[1:]):
         assert window.turns[: window.n_repeated] == [chat[0], *before.turns[-2:]] and window.n_tokens <= 60
 
 
+@pytest.mark.parametrize("section_turns", [8, 1024])
+def test_grouping_windows_by_section_needs_no_second_shuffle(spark, section_turns):
+    rows = spark.range(60).selectExpr("id % 3 AS conv_id", "id AS turn", "'user' AS role", "'hello' AS text")
+    sections = format_chats(rows, section_turns=section_turns).groupBy("conv_id", "section").agg(F.max("text"))
+    assert sections._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_odd_and_forged_turns_come_back_unchanged(spark):
     texts = [*ODD_TEXTS, *FORGERIES, "long " * 100_000]
     chat = [("assistant", text) for text in texts] + [(role, "x") for role in (None, "a\nb", "ü +%", *FORGERIES)]
