@@ -2,7 +2,8 @@
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every later window of a conversation starts with its
 system turn and a little history, and its loss mask leaves those out, so each assistant text is a target once.
-The texts are shuffled once, and a very long conversation is cut into sections that are formatted apart.
+The texts are shuffled once. Only a very long conversation is first sorted in ranges, which cuts it into sections
+that are formatted apart.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from starload.operators.ordering import number_rows
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TEMPLATE_TOKENS = 5
 
+_SORTED_CHARS = 64
+
 
 def format_chats(
     turns: DataFrame,
@@ -40,8 +43,8 @@ def format_chats(
     is partitioned by ``conv_id`` and ``section``, so grouping by these shuffles nothing more.
 
     A null role or text is empty, a null turn comes last, and a null ``conv_id`` is one conversation. Every row is
-    a turn, also a repeated one; rows with one turn number stay in one section, ordered by role, system first, and
-    text. Other columns are ignored, and no rows give no rows.
+    a turn, also a repeated one. Rows with one turn number, however many, are ordered by role, system first, then by
+    how their texts open, and then by a hash. Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= history_turns < section_turns:
         raise ValueError("history_turns must be at least 0 and less than section_turns")
@@ -49,7 +52,7 @@ def format_chats(
     tokens = estimate_tokens(text) if text_tokens is None else F.greatest(text_tokens, F.lit(0))
     rows = turns.select(
         F.struct("conv_id").alias("chat"),
-        F.struct(F.isnull("turn").alias("unnumbered"), "turn").alias("place"),
+        _place(role, text).alias("place"),
         role.alias("role"),
         escape(text).alias("text"),
         (tokens.cast("bigint") + TEMPLATE_TOKENS).alias("tokens"),
@@ -89,33 +92,43 @@ def read_targets(window_text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(window_text, span["start"] + 1, span["length"])))
 
 
+def _place(role: Column, text: Column) -> Column:
+    """A row's sort key within its conversation. It stays short, since a sort in ranges collects a sample of keys."""
+    opening = F.substring(text, 1, _SORTED_CHARS)
+    return F.struct(F.isnull("turn"), "turn", role != "system", role, opening, F.xxhash64(text))
+
+
 def _with_sections(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Give each row its ``section``, and lend later sections the opening system turn and the turns just before."""
     sizes = rows.groupBy("chat").count()
     long_chats, n_bytes = pin_and_weigh(sizes.where(F.col("count") > section_turns).select("chat"))
     if not n_bytes:
         return rows.selectExpr("*", "0L AS section", "1L AS n_sections", "false AS lent", "true AS may_open")
-    places = lookup(rows.select("chat", "place"), long_chats, ["chat"], "left_semi", n_bytes).distinct()
-    places = number_rows(places, ["chat", "place"], "number")
-    ends = places.groupBy("chat").agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    ranks = lookup(places, ends, ["chat"]).selectExpr("chat", "place", "number - first AS rank", "last - first AS last")
-
+    short, long = (lookup(rows, long_chats, ["chat"], how, n_bytes) for how in ("left_anti", "left_semi"))
     rank, last = (F.coalesce(name, F.lit(0)) for name in ("rank", "last"))
     opens = (rank == 0) & (F.col("role") == "system")
     needed_until = F.when(opens, last).otherwise(F.least(rank + history_turns, last))
     own = F.floor(rank / section_turns)
     return (
-        lookup(rows, ranks, ["chat", "place"])
+        short.unionByName(_ranked(long), allowMissingColumns=True)
         .withColumn("section", F.explode(F.sequence(own, F.floor(needed_until / section_turns))))
         .withColumn("n_sections", F.floor(last / section_turns) + 1)
         .withColumns({"lent": F.col("section") != own, "may_open": rank == 0})
     )
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` in its conversation, from 0, and the ``last`` rank there."""
+    # Identical rows may take each other's ranks, so the partition that they came from can spread a crowd of them.
+    numbered = number_rows(rows.withColumn("part", F.spark_partition_id()), ["chat", "place", "part"], "number")
+    ends = numbered.groupBy("chat").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    return lookup(numbered, ends, ["chat"]).selectExpr(*rows.columns, "number - first AS rank", "last - first AS last")
+
+
 def _gathered(rows: DataFrame) -> DataFrame:
     """One row per section, with its ``turns`` in order and the tokens and characters before and after each."""
-    rows, is_system = rows.withColumn("conv_id", F.col("chat.conv_id")), F.col("role") == "system"
-    in_order = Window.partitionBy("conv_id", "section").orderBy("place", ~is_system, "role", "text")
+    rows = rows.withColumn("conv_id", F.col("chat.conv_id"))
+    in_order = Window.partitionBy("conv_id", "section").orderBy(F.desc("may_open"), F.desc("lent"), "place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
     summed = rows.withColumns({"end": F.sum("tokens").over(so_far), "char_end": F.sum(F.length(written)).over(so_far)})
@@ -125,7 +138,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         (F.col("char_end") - F.length(written)).alias("char_begin"),
         "char_end",
         F.length("text").alias("text_chars"),
-        (is_system & F.col("may_open")).alias("opens"),
+        ((F.col("role") == "system") & F.col("may_open")).alias("opens"),
         (F.col("role") == "assistant").alias("target"),
         "lent",
         written.alias("written"),

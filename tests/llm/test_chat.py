@@ -113,6 +113,14 @@ def test_ties_repeats_and_null_turns_have_a_fixed_order(spark):
     assert [turn.text for turn in window.turns] == ["s", "a", "a", "b", "last"]
 
 
+def test_a_crowd_of_tied_and_repeated_turns_is_cut_into_sections_too(spark, as_if_large):
+    texts = sorted(["again"] * 70 + [f"{at:03}" for at in range(90)])
+    rows = turns(spark, [(None, None, "assistant", text) for text in reversed(texts)]).repartition(4)
+    windows = windows_of(rows, history_turns=2, section_turns=16)[None]
+    assert [window.targets for window in windows] == [texts[at : at + 16] for at in range(0, 160, 16)]
+    assert all(window.turns[: window.n_repeated] == before.turns[-2:] for before, window in zip(windows, windows[1:]))
+
+
 def test_no_turns_give_no_windows(spark):
     assert rows_of(format_chats(turns(spark, []))) == []
     with pytest.raises(ValueError, match="history_turns"):
