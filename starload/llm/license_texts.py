@@ -98,5 +98,42 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
 }
 
+# The paragraph that grants the licence in the headers which these licences ask source files to carry.
+_APACHE_GRANT = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+"""
+
+_GNU_GRANT = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} License as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later
+version.
+"""
+
+_GNU_LICENSES = [
+    ("AGPL-3.0-or-later", "Affero General Public", "3"),
+    ("GPL-2.0-or-later", "General Public", "2"),
+    ("GPL-3.0-or-later", "General Public", "3"),
+    ("LGPL-2.1-or-later", "Lesser General Public", "2.1"),
+    ("LGPL-3.0-or-later", "Lesser General Public", "3"),
+]
+
+_MOZILLA_GRANT = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+HEADERS = [
+    ("Apache-2.0", _APACHE_GRANT),
+    ("Apache-2.0", _APACHE_GRANT + "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", _MOZILLA_GRANT),
+    *((key, f"SPDX-License-Identifier: {key}") for key, _, _ in _GNU_LICENSES),
+    *(
+        (key, _GNU_GRANT.format(work=work, name=name, version=version))
+        for key, name, version in _GNU_LICENSES
+        for work in ("program", "library")
+    ),
+]
+
 # Statements that withhold a licence.
 RESERVATIONS = {"LicenseRef-All-Rights-Reserved": "All rights reserved."}

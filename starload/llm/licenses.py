@@ -84,7 +84,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The wordings that come with the library: full texts with and without a title, notices and SPDX tags."""
+    """The wordings that come with the library: full texts with and without a title, headers, notices and tags."""
 
     def pairs(wordings: list[tuple[str, str]]) -> DataFrame:
         rows = (F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in wordings)
@@ -98,7 +98,7 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
         for key, text in license_texts.FULL_TEXTS.items()
         for title in ("", *license_texts.TITLES[key])
     ]
-    return notices.unionByName(pairs([*full_texts, *license_texts.RESERVATIONS.items()]))
+    return notices.unionByName(pairs([*full_texts, *license_texts.HEADERS, *license_texts.RESERVATIONS.items()]))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

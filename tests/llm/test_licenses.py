@@ -6,7 +6,7 @@ import textwrap
 from hashlib import sha256
 from random import Random
 
-from starload.llm.license_texts import FULL_TEXTS
+from starload.llm.license_texts import FULL_TEXTS, HEADERS
 from starload.llm.licenses import read_licenses, scan_licenses
 from tests.comparing import rows_of
 from tests.llm.samples import documents, prose, runs_python, with_clashing_columns
@@ -49,6 +49,15 @@ def test_notices_are_found_anywhere_in_a_long_text(spark):
     assert findings(spark, texts) == [(None, names) for names in expected]
 
 
+def test_standard_headers_are_found_in_the_comments_of_source_files(spark):
+    def source_file(header: str, mark: str) -> str:
+        comment = textwrap.fill(header.strip(), 72, initial_indent=f"{mark} ", subsequent_indent=f"{mark} ")
+        return f"{mark} Copyright 2031 Jo Sample\n{comment}\n{mark}\n{mark} No warranty.\n\nprint(1)\n"
+
+    files = {source_file(header, mark): name for name, header in HEADERS for mark in ("#", " *", "//")}
+    assert findings(spark, list(files)) == [(None, [name]) for name in files.values()]
+
+
 def test_a_folder_of_wordings_may_hold_ties_and_blanks(spark, tmp_path):
     for name, text in {"Own-2": "Do as you please.", "Own-1.0": "DO AS YOU PLEASE", "Blank": "--"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
