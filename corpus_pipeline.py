@@ -6,13 +6,19 @@ given, whatever other columns there are, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.filesystem import Folder
 from starload.llm import jobs
 from starload.llm.jaccard import drop_near_duplicates
 from starload.llm.mixing import mix_documents
 from starload.scratch import scratch_path
+from starload.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.65
 
@@ -55,15 +61,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
     Each stage's result is written as Parquet, in ``output_dir`` or else the session's shared folder, and read
-    again by the next.
+    again by the next. Nothing is overwritten. With ``resume``, the stages that an earlier run over the same input
+    finished are not repeated, and one that it left half written goes to ``<stage>-2``, ``<stage>-3`` and so on.
     """
-    output_dir = output_dir or scratch_path(spark, "corpus")
+    output = Folder(spark, output_dir or scratch_path(spark, "corpus"))
     docs = jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        if output.exists(name) and not resume:
+            raise FileExistsError(f"{output.child(name)} already exists; resume that run or name a new folder")
+        attempt = _finished_or_unused(output, name)
+        if not output.exists(attempt):
+            stage(spark, docs, sf_dir).write.parquet(output.child(attempt))
+        docs = spark.read.parquet(output.child(attempt))
     return docs
+
+
+def _finished_or_unused(output: Folder, stage_name: str) -> str:
+    attempts = chain([stage_name], (f"{stage_name}-{number}" for number in count(2)))
+    return next(name for name in attempts if output.exists(f"{name}/_SUCCESS") or not output.exists(name))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets one Parquet folder per stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that are finished there")
+    options = parser.parse_args(argv)
+    run(build_session(options.master), options.data, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()

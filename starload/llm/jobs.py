@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.chat import format_chats
 from starload.llm.embedding_dedup import deduplicate_embeddings
+from starload.llm.fingerprints import distinct_shingles, with_fingerprint
 from starload.llm.jaccard import near_duplicate_groups
 from starload.llm.language import LanguageModel, identify_languages, learn_languages
 from starload.llm.licenses import scan_licenses
@@ -72,6 +74,17 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and the number of distinct shingles that it suggests."""
+    sketched = with_fingerprint(read_documents(spark, data_dir))
+    return sketched.select("doc_id", "sketch", distinct_shingles(F.col("sketch")).alias("n_shingles"))
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training windows of 2048 tokens, each with its loss mask."""
+    return format_chats(spark.read.parquet(table_path(data_dir, "conversations")), SEQUENCE_TOKENS)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of embeddings of one label that cosines of 0.98 or more connect."""
     return deduplicate_embeddings(spark.read.parquet(table_path(data_dir, "embeddings")), threshold=0.98)

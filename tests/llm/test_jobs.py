@@ -9,9 +9,11 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from starload.llm import jobs
+from starload.llm.__main__ import main
 from starload.operators.rows import constant_rows
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, shingles, with_clashing_columns, words
@@ -57,6 +59,39 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_a_failed_run_resumes_after_its_finished_stages(spark, small_dir, tmp_path, monkeypatch):
+    def use_stages(**conditions: str) -> None:
+        def keeping(condition: str):
+            return lambda spark, docs, sf_dir: docs.where(condition)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(kept)) for name, kept in conditions.items()])
+
+    failing = "raise_error('made-up failure') IS NULL"
+    use_stages(short="n_chars < 2000", english=failing)
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+
+    use_stages(short=failing, english="lang = 'en'")
+    with pytest.raises(FileExistsError, match="already exists"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    corpus_pipeline.main(["--data", small_dir, "--output", str(tmp_path), "--resume"])
+
+    use_stages(short=failing, english=failing)
+    given = read(f"{small_dir}/documents.parquet")
+    expected = sorted((row["doc_id"],) for row in given if row["n_chars"] < 2000 and row["lang"] == "en")
+    assert rows_of(corpus_pipeline.run(spark, small_dir, str(tmp_path), resume=True), "doc_id") == expected
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["english", "english-2", "short"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [("chat_windows", "conversations", "conv_id"), ("document_fingerprints", "documents", "doc_id")],
+)
+def test_the_command_line_writes_a_result_for_the_whole_table(spark, small_dir, tmp_path, job, table, key):
+    main([job, "--data", small_dir, "--result", str(tmp_path / "result")])
+    assert {row[key] for row in read(tmp_path / "result")} == {row[key] for row in read(f"{small_dir}/{table}.parquet")}
+
+
 @pytest.mark.parametrize("n_texts", [40, 0], ids=["odd rows", "no rows"])
 def test_the_pipeline_takes_awkward_tables(spark, tmp_path, n_texts):
     texts = [*ODD_TEXTS, *(prose(Random(seed), 60) for seed in range(30))][:n_texts]
