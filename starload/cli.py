@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import catalog
+from starload.operators.rows import union_by_name
 from starload.plans.etl import WorkbookLoad, load_workbooks, run_audited
 from starload.plans.feeds import FEEDS, Feed
 from starload.plans.loading import Load, Rerun, load_rows
 from starload.plans.resends import apply_resends
+from starload.plans.revisions import delisted_files, withdraw_delisted
 from starload.plans.transfer import export_facts, import_star
 from starload.session import build_session
 from starload.sources.fetch import files_from_addresses, files_from_folder, files_from_store
@@ -107,6 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--start-from", metavar="FOLDER", help="begin absent tables with the stored_* tables here")
     load.add_argument("--database", metavar="FILE", help=_DATABASE_HELP)
 
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("--warehouse", required=True, help="a folder of Parquet tables, or a jdbc: address")
+    withdraw.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS), help="default: all")
+    withdraw.add_argument("--manifest", required=True, metavar="PATH", help="lists all the files that are to stay")
+    withdraw.add_argument("--run-date", type=date.fromisoformat, help="the run; today for an undated manifest")
+    withdraw.add_argument("--dry-run", action="store_true", help="list the files and change nothing")
+    withdraw.add_argument("--result", metavar="FOLDER", help=_RESULT_HELP)
+    withdraw.add_argument("--database", metavar="FILE", help=_DATABASE_HELP)
+
     takeover = command("import", _import)
     takeover.add_argument("--source", required=True, help="the jdbc: address of the database")
     takeover.add_argument("--warehouse", required=True, metavar="FOLDER")
@@ -170,6 +181,14 @@ def _load(options: argparse.Namespace) -> None:
     run_audited(warehouse, loads).show(truncate=False)
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take the loaded files that a corrected manifest no longer lists out of their runs."""
+    warehouse = _open_warehouse(build_session(options.master), options.warehouse, options.database)
+    manifest = read_manifest(warehouse.spark, options.manifest, options.run_date)
+    step = delisted_files if options.dry_run else withdraw_delisted
+    _deliver(union_by_name(step(warehouse, FEEDS[name], manifest) for name in options.feeds), options.result)
+
+
 def _import(options: argparse.Namespace) -> None:
     """Copy the star from a database into a Parquet warehouse that loads can continue."""
     spark = build_session(options.master)

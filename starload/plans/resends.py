@@ -10,16 +10,13 @@ from starload.operators.rows import union_by_name
 from starload.plans.etl import WorkbookLoad, load_listed_workbooks
 from starload.plans.feeds import FEEDS, Feed
 from starload.plans.loading import loaded_facts, store_dimensions
-from starload.plans.revisions import install_files, report_files
+from starload.plans.revisions import RESEND_REPORT, install_files, report_files
 from starload.scratch import pin, pin_and_measure, spooled
 from starload.sources.fetch import resent_files
-from starload.sources.sheets import SOURCE_REPORT, decode, raw_rows
+from starload.sources.sheets import decode, raw_rows
 from starload.sources.tables import read_table
 from starload.warehouse.base import Warehouse
 from starload.warehouse.parquet import open_warehouse
-from starload.warehouse.schema import Table
-
-RESEND_REPORT = Table("resend_report", f"{SOURCE_REPORT.columns}, resend_id bigint, fetched_on date")
 
 _RESEND_ORDER = ("fetched_on", "resend_id")
 

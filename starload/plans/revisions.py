@@ -3,7 +3,7 @@
 Duplicates are removed across the files of a branch and run, so one file can't be swapped on its own: its
 rows may hide, or be hidden by, another's. The warehouse therefore keeps the raw rows of every loaded file,
 and a new file has its branch cleaned again from those. Raw rows are stored first, then the facts, and only
-then does the caller note the file as loaded. After a crash, loading the file again repeats the same steps.
+then is the file noted as loaded or withdrawn. After a crash, the same call repeats the same steps.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.dates import on_days
+from starload.operators.dedup import distinct_days
 from starload.operators.joins import lookup, pin_and_weigh
 from starload.plans.feeds import Feed
 from starload.plans.loading import Load, Rerun, load_rows
@@ -31,18 +32,59 @@ BRANCH_REVISIONS = Table(
     "branch_revisions",
     "logged_at timestamp, feed string, run_date date, branch_id bigint, facts_withdrawn bigint, facts_added bigint",
 )
+RESEND_REPORT = Table("resend_report", f"{SOURCE_REPORT.columns}, resend_id bigint, fetched_on date")
+# A withdrawal undoes the ``n_loads`` times that its file had loaded by then, so no clock has to order the two.
+WITHDRAWN_FILES = Table(
+    "withdrawn_files",
+    "logged_at timestamp, feed string, run_date date, branch_id bigint, file_id bigint, n_loads bigint",
+)
 
 # A standing manifest uses the same file ids in every run.
 _FILE = [*BRANCH_RUN, "file_id"]
 
 
 def not_yet_loaded(warehouse: Warehouse, feed: Feed, manifest: DataFrame) -> DataFrame:
-    """The entries whose file has never loaded. A run whose facts came by another way counts as complete."""
+    """The entries whose file is not in the warehouse. A run whose facts came by another way counts as complete."""
     entries = manifest.where(~on_days("run_date", _runs_without_files(warehouse, feed)))
-    if not warehouse.exists(SOURCE_REPORT):
+    if not warehouse.exists(SOURCE_REPORT) and not warehouse.exists(RESEND_REPORT):
         return entries
-    loaded = warehouse.read(SOURCE_REPORT).where((F.col("feed") == feed.name) & (F.col("status") == "ok"))
-    return entries.join(loaded, _FILE, "left_anti").select(*manifest.columns)
+    return entries.join(loaded_files(warehouse, feed), _FILE, "left_anti").select(*manifest.columns)
+
+
+def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The files that have loaded, from a first or a later answer, and have not been withdrawn since."""
+    of_feed = F.col("feed") == feed.name
+    tries = warehouse.read(SOURCE_REPORT).unionByName(warehouse.read(RESEND_REPORT), allowMissingColumns=True)
+    loads = tries.where(of_feed & (F.col("status") == "ok")).groupBy(_FILE).agg(F.count("*").alias("n_loads"))
+    return loads.join(warehouse.read(WITHDRAWN_FILES).where(of_feed), [*_FILE, "n_loads"], "left_anti")
+
+
+def delisted_files(warehouse: Warehouse, feed: Feed, manifest: DataFrame) -> DataFrame:
+    """The loaded files that the manifest no longer lists under the same branch and ``file_id``.
+
+    Only runs in which it lists some file of the feed count, so one week's manifest says nothing of other weeks.
+    """
+    listed = manifest.where(F.col("feed") == feed.name)
+    loaded = loaded_files(warehouse, feed).where(on_days("run_date", distinct_days(listed, "run_date")))
+    return loaded.join(listed, _FILE, "left_anti").select(F.lit(feed.name).alias("feed"), *_FILE, "n_loads")
+
+
+def withdraw_delisted(warehouse: Warehouse, feed: Feed, manifest: DataFrame) -> DataFrame:
+    """Take the `delisted_files` out of their runs, and return them.
+
+    Their branches are cleaned again from the files that remain, so a row that was dropped as a duplicate of a
+    withdrawn one comes back. Other branches and all dimension members stay. A file that is listed again later
+    is fetched by the next load.
+    """
+    files, found = pin_and_measure(delisted_files(warehouse, feed, manifest), runs=F.collect_set("run_date"))
+    runs = found["runs"]
+    if untracked := _runs_without_files(warehouse, feed) & set(runs):
+        raise LoadError(f"the {feed.name} run of {min(untracked)} has no record of its files; replace it whole")
+    if runs:
+        no_new_rows = warehouse.read(feed.file_rows, runs).limit(0)
+        _revise(warehouse, feed, no_new_rows, files.select(_FILE), runs, append=False)
+        warehouse.append(WITHDRAWN_FILES, files.withColumn("logged_at", F.current_timestamp()))
+    return files
 
 
 def report_files(feed: Feed, sheets: DataFrame, *tags: str) -> tuple[DataFrame, list[date]]:

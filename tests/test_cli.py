@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +44,17 @@ def test_listed_addresses_load_and_a_second_start_changes_nothing(spark, warehou
     assert rows_of(warehouse.read(INVENTORY_FACTS), "date_id", "stock_level") == [(RUN, 3)]
 
 
+def test_a_file_listed_under_the_wrong_branch_moves(spark, warehouse, manifest, tmp_path):
+    options = ["--feeds", "inventory", "--manifest", manifest, "--run-date", RUN, "--warehouse", warehouse.root.path]
+    assert starload("load", *options) == 0
+    Path(manifest).write_text(Path(manifest).read_text().replace("inventory,4", "inventory,5"))
+    assert starload("withdraw", *options, "--dry-run", "--result", tmp_path / "delisted") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "delisted")), "branch_id", "file_id") == [(4, 2)]
+    assert rows_of(warehouse.read(INVENTORY_FACTS), "branch_id") == [(4,)]
+    assert starload("withdraw", *options) == 0 and starload("load", *options) == 0
+    assert rows_of(warehouse.read(INVENTORY_FACTS), "branch_id", "stock_level") == [(5, 3)]
+
+
 def test_one_feed_loads_from_a_folder_into_a_database(spark, database_url, manifest, tmp_path):
     settings = {"names": {"fact_inventory": "stock"}, "connections": 2}
     (tmp_path / "database.json").write_text(json.dumps(settings))

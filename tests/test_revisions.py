@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -10,7 +12,7 @@ from starload.plans.etl import load_workbooks
 from starload.plans.feeds import EXPENSES, FEEDS, INVENTORY
 from starload.plans.loading import Rerun, load_rows
 from starload.plans.resends import apply_resends, load_late_branch_file
-from starload.plans.revisions import BRANCH_REVISIONS
+from starload.plans.revisions import BRANCH_REVISIONS, withdraw_delisted
 from starload.plans.transfer import export_facts, export_flat_facts, import_star
 from starload.sources.fetch import files_from_store
 from starload.sources.manifest import manifest_of
@@ -44,6 +46,24 @@ def load(warehouse, *bodies: bytes, rerun: Rerun = Rerun.SKIP):
     return load_workbooks(warehouse, EXPENSES, manifest(warehouse.spark), fetch, rerun)
 
 
+def withdraw(warehouse, still_listed: str) -> list[tuple]:
+    return rows_of(withdraw_delisted(warehouse, EXPENSES, manifest(warehouse.spark).where(still_listed)), "file_id")
+
+
+@contextmanager
+def failing_to_write(warehouse, table_name: str):
+    publish = warehouse._publish
+
+    def publish_all_but_one(written, *receipt):
+        if written.name == table_name:
+            raise OSError("disk full")
+        publish(written, *receipt)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "_publish", publish_all_but_one)
+        yield
+
+
 def test_reruns_pick_up_mended_files_and_never_withdraw_failed_ones(any_warehouse):
     load(any_warehouse, payments(1), BROKEN, payments(5, 6))
     mended = load(any_warehouse, payments(100), payments(4, 5), payments(100))
@@ -57,17 +77,9 @@ def test_reruns_pick_up_mended_files_and_never_withdraw_failed_ones(any_warehous
 
 
 @pytest.mark.parametrize("broken", ["fact_expense", "source_report"])
-def test_a_late_file_resumes_wherever_it_failed(warehouse, monkeypatch, broken):
-    publish = warehouse._publish
-
-    def publish_all_but_one(written, *receipt):
-        if written.name == broken:
-            raise OSError("disk full")
-        publish(written, *receipt)
-
+def test_a_late_file_resumes_wherever_it_failed(warehouse, broken):
     load(warehouse, BROKEN, payments(2))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "_publish", publish_all_but_one)
+    with failing_to_write(warehouse, broken):
         load(warehouse, payments(1), payments(2))
     load(warehouse, payments(1), payments(2))
     assert facts(warehouse) == [(1, 1), (2, 2)]
@@ -83,6 +95,44 @@ def test_a_run_without_a_record_of_its_files_is_only_replaced_whole(spark, wareh
     assert facts(warehouse) == [(1, 1), (2, 2)]
 
 
+def test_a_delisted_file_leaves_and_can_come_back(any_warehouse):
+    load(any_warehouse, payments(1), payments(4, 5), payments(5, 6))
+    assert withdraw(any_warehouse, "file_id <> 2") == [(2,)]
+    # The 5 of the branch's other file had been dropped as a duplicate.
+    assert facts(any_warehouse) == [(1, 1), (2, 5), (2, 6)]
+    assert withdraw(any_warehouse, "file_id <> 2") == []
+    load(any_warehouse, payments(100), payments(7), payments(100))
+    assert facts(any_warehouse) == [(1, 1), (2, 5), (2, 6), (2, 7)]
+
+
+def test_a_withdrawal_keeps_to_the_listed_runs_and_resumes(spark, warehouse):
+    assert withdraw(warehouse, "file_id = 1") == []
+    load(warehouse, payments(1), payments(2), payments())
+    assert withdraw(warehouse, "false") == []
+    another_run = manifest_of(spark, "expense", {"a": 1}, RUN + timedelta(days=7))
+    assert withdraw_delisted(warehouse, EXPENSES, another_run).isEmpty()
+    with failing_to_write(warehouse, "fact_expense"):
+        withdraw(warehouse, "file_id = 1")
+    assert facts(warehouse) == [(1, 1), (2, 2)]
+    assert withdraw(warehouse, "file_id = 1") == [(2,), (3,)]
+    assert facts(warehouse) == [(1, 1)]
+
+
+def test_no_file_leaves_a_run_without_a_record_of_its_files(spark, warehouse):
+    load_rows(warehouse, EXPENSES, table(spark, "expense_rows", sheet([("rent", "2024-02-20", "9")], branch=2)))
+    load(warehouse, payments(1), payments(2), rerun=Rerun.APPEND)
+    with pytest.raises(LoadError, match="no record of its files"):
+        withdraw(warehouse, "file_id = 1")
+    assert facts(warehouse) == [(1, 1), (2, 2), (2, 9)]
+
+
+def test_a_plain_rerun_leaves_a_file_that_a_later_answer_brought(spark, warehouse):
+    answers = table(spark, "resent_workbooks", [(1, 1, RUNS[2], 200, payments(2))])
+    apply_resends(warehouse, EXPENSES, manifest(spark), answers)
+    assert load(warehouse, payments(100)).load is None
+    assert facts(warehouse) == [(1, 2)]
+
+
 def test_an_older_answer_that_comes_later_changes_no_fact(spark, warehouse):
     answers = [(1, 1, RUNS[2], 200, payments(2))]
     apply_resends(warehouse, EXPENSES, manifest(spark), table(spark, "resent_workbooks", answers))
