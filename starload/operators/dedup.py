@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.joins import mark_candidates
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Keep the first row, by ``order``, of each group of rows equal in ``keys``.
@@ -26,6 +28,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tot
     return groups.select(*(name if name in keys else f"_first.{name}" for name in rows.columns), *totals)
 
 
+def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``, which is false only for rows that no other row equals in ``keys``.
+
+    Only hashes are shuffled, so where duplicates are rare, few whole rows need go on to ``keep_first``.
+    The rows are read once here, and again with the result.
+    """
+    repeated = rows.groupBy(F.xxhash64(*keys)).count().where("count > 1").drop("count")
+    return mark_candidates(rows, keys, repeated, "may_repeat")
+
+
 def first_appearances(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The distinct values of ``keys``, each with the ``order`` columns of its first row."""
     return keep_first(rows.select(*keys, *order), keys, order)

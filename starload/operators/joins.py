@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DateType, IntegralType, MapType, StringType, StructType
 
 from starload.functions.numbers import or_zero
-from starload.scratch import pin_and_measure
+from starload.scratch import pin, pin_and_measure
 from starload.session import shuffle_width
 
 BROADCAST_SETTING = "spark.starload.maxBroadcastBytes"
@@ -18,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Hot keys are split until no piece holds more rows than a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 _TILE_ROWS = 1000
+# The 64-bit words of a Bloom filter. With five million keys in it, about one other key in seventy passes.
+_FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -41,6 +43,31 @@ def lookup(
     return _salted_join(rows, table, on, how)
 
 
+def few_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join that keeps few of many ``rows``. However large the table, only likely matches are shuffled."""
+    table, table_bytes = pin_and_weigh(table.select(*on))
+    if table_bytes > broadcast_limit(rows.sparkSession):
+        hashes = table.select(_key_hash(rows, on))
+        rows = pin(mark_candidates(rows, on, hashes, "_candidate").where("_candidate").drop("_candidate"))
+    return lookup(rows, table, on, "left_semi", table_bytes)
+
+
+def mark_candidates(rows: DataFrame, on: Sequence[str], hashes: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true wherever the ``xxhash64`` of the key is among ``hashes``, and seldom elsewhere.
+
+    ``rows`` isn't shuffled. The hashes are broadcast as a Bloom filter of bounded size, so more of them only
+    mean more rows flagged in vain.
+    """
+    key_hash, one = F.col("_key_hash"), F.lit(1).cast("bigint")
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = pin(hashes.toDF("_key_hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    tested = rows.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(words), word == F.col("_word"), "left")
+    return tested.withColumn(flag, or_zero("_bits").bitwiseAND(bits) == bits).drop("_key_hash", "_word", "_bits")
+
+
 def missing_from(members: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct ``members`` that ``stored`` lacks. Stored repeats collapse before the shuffle."""
     return members.join(stored.select(*on).distinct(), list(on), "left_anti")
@@ -100,7 +127,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Deal the rows of each hot key over several salts, and copy the table's rows for it to each of them."""
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
+    key_hash = _key_hash(rows, on)
     hot_keys, n_bytes = pin_and_weigh(_hot_keys(rows, key_hash))
     if not n_bytes:
         return rows.join(table, list(on), how)
@@ -115,6 +142,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``rows`` has, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
+
+
 def _lot(rows: DataFrame) -> Column:
     """A number that parts even identical rows but, unlike a random one, is the same when a task is retried.
 

@@ -46,16 +46,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sheet_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw cells for cleaning.
 
-    Parsing costs several times more than reading, so a table with fewer splits than there are
-    cores is dealt out first. A large table is never shuffled here.
+    Parsing costs several times more than reading, so a table whose splits would leave most cores
+    idle is dealt out first. A large table is never shuffled here, though Spark may pack its files
+    into somewhat fewer splits than there are cores.
     """
-    return on_every_core(read_table(spark, data_dir, name), *POSITION)
+    return on_every_core(read_table(spark, data_dir, name), *POSITION, enough=0.5)
 
 
-def on_every_core(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan out by ``key`` if it has fewer splits than there are cores."""
+def on_every_core(scan: DataFrame, *key: str, enough: float = 1.0) -> DataFrame:
+    """Deal a scan out by ``key`` if it has fewer than ``enough`` splits per core."""
     tasks = task_count(scan.sparkSession)
-    return scan.repartition(tasks, *key) if scan.rdd.getNumPartitions() < tasks else scan
+    return scan.repartition(tasks, *key) if scan.rdd.getNumPartitions() < enough * tasks else scan
 
 
 def expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:

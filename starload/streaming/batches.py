@@ -7,14 +7,15 @@ its own result, its id is recorded in the same step, and readers fold the batche
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.scratch import pin_and_measure
+from starload.operators.dedup import mark_repeats
+from starload.scratch import pin, pin_and_measure
 from starload.warehouse.parquet import ParquetWarehouse
 from starload.warehouse.schema import Table
 
@@ -66,9 +67,15 @@ class FoldedTable:
         else:
             warehouse.append(self.table, self.combine(rows), load_id)
 
-    def add_by_day(self, warehouse: ParquetWarehouse, rows: DataFrame, load_id: str) -> DataFrame:
-        """Like ``add`` for results that rarely overlap and are read by day, so they stay apart. Returns the batch's."""
-        changes, touched = pin_and_measure(self._folded(rows), days=F.collect_set(self.table.day_column))
+    def add_by_day(self, warehouse: ParquetWarehouse, rows: DataFrame, key: Sequence[str], load_id: str) -> DataFrame:
+        """Like ``add`` for results that rarely overlap and are read by day, so they stay apart. Returns the batch's.
+
+        A row that is alone with its ``key`` is its own result, so only the others are shuffled to be folded.
+        """
+        rows, touched = pin_and_measure(self.table.conform(rows), days=F.collect_set(self.table.day_column))
+        marked = mark_repeats(rows, key)
+        folded = pin(self._folded(marked.where("may_repeat").drop("may_repeat")))
+        changes = marked.where("NOT may_repeat").drop("may_repeat").unionByName(folded)
         if touched["days"] and not warehouse.has_load(self.table, load_id):
             warehouse.write_days(self.table, changes, touched["days"], replace=False, load_id=load_id)
         return changes

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.dedup import keep_first
-from starload.operators.joins import lookup, pin_and_weigh
+from starload.operators.joins import few_matching, lookup, pin_and_weigh
 from starload.operators.rows import union_by_name
 from starload.plans.inventory import COUNT_KEY, valid_counts
 from starload.scratch import pin_and_measure, spooled
@@ -74,29 +74,28 @@ def add_workbooks(warehouse: ParquetWarehouse, manifest: DataFrame, answers: Dat
         counts = valid_counts(raw_rows(sheets, INVENTORY_SHEET))
         warehouse.together(
             lambda: _report_files(warehouse, sheets, load_id),
-            lambda: STOCK_COUNTS.add_by_day(warehouse, counts, load_id),
+            lambda: STOCK_COUNTS.add_by_day(warehouse, counts, COUNT_KEY, load_id),
         )
 
 
 def update_alerts(warehouse: ParquetWarehouse, raw: DataFrame, load_id: str) -> None:
     """Store a batch's counts, then write the new state of the shelves that it counts.
 
-    A shelf's state sums up its history, so counts of newer runs need nothing else. Only where a count comes
-    late is the shelf worked out afresh, from the stored counts of the runs that can still matter.
+    A shelf's state sums up its history, so most counts, even late ones, need nothing else. Only where a count
+    contradicts the state is the shelf worked out afresh, from the stored counts of the runs that can still matter.
     """
     if warehouse.has_load(SHELF_ALERTS.table, load_id):
         return
-    counts = STOCK_COUNTS.add_by_day(warehouse, valid_counts(raw), load_id)
+    counts = STOCK_COUNTS.add_by_day(warehouse, valid_counts(raw), COUNT_KEY, load_id)
     shelves, found = pin_and_measure(_counted_shelves(warehouse, counts), since=F.min("recount_since"))
-    late, n_bytes = pin_and_weigh(shelves.where(F.isnotnull("recount_since")).select(_SHELF))
-    in_time = shelves.where(F.isnull("recount_since"))
-    evidence = [_as_counts(in_time), lookup(counts, late, _SHELF, "left_anti", n_bytes)]
-    if n_bytes:
+    states = [shelves.where(F.isnull("recount_since")).drop("recount_since")]
+    if found["since"]:
         runs = [run for run in warehouse.days(STOCK_COUNTS.table) if run >= found["since"]]
-        history = lookup(warehouse.read(STOCK_COUNTS.table, runs), late, _SHELF, "left_semi", n_bytes)
-        evidence.append(STOCK_COUNTS.combine(history))
+        in_doubt = shelves.where(F.isnotnull("recount_since"))
+        history = few_matching(warehouse.read(STOCK_COUNTS.table, runs), in_doubt, _SHELF)
+        states.append(shelf_states(STOCK_COUNTS.combine(history)))
     batch_no = F.lit(len(warehouse.load_ids(SHELF_ALERTS.table)))
-    SHELF_ALERTS.add(warehouse, shelf_states(union_by_name(evidence)).withColumn("batch_no", batch_no), load_id)
+    SHELF_ALERTS.add(warehouse, union_by_name(states).withColumn("batch_no", batch_no), load_id)
 
 
 def open_alerts(warehouse: ParquetWarehouse) -> DataFrame:
@@ -117,28 +116,38 @@ def shelf_states(counts: DataFrame) -> DataFrame:
 
 
 def _counted_shelves(warehouse: ParquetWarehouse, counts: DataFrame) -> DataFrame:
-    """The batch's shelves with their states so far, and for late ones the run to ``recount_since``.
+    """The batch's shelves with their new states, which hold unless there is a run to ``recount_since``.
 
-    Nothing before a shelf's last count above zero matters, unless the batch may overturn that very count.
+    A state is in doubt if the batch counts zero in the last run with stock, or last finds stock among the runs
+    known to be empty. Nothing before a shelf's last count above zero matters, unless that count may be overturned.
     """
-    run, in_stock_on = F.col("run_date"), F.col("last_in_stock_on")
-    empty_on = F.collect_set(F.when(F.col("stock_level") == 0, run))
-    shelves, n_bytes = pin_and_weigh(counts.groupBy(*_SHELF).agg(F.min(run).alias("first"), empty_on.alias("empty_on")))
+    run, level, in_stock_on = F.col("run_date"), F.col("stock_level"), F.col("last_in_stock_on")
+    shelves, n_bytes = pin_and_weigh(
+        counts.groupBy(*_SHELF).agg(
+            F.min(run).alias("first"),
+            F.max(F.when(level > 0, run)).alias("stocked_on"),
+            F.collect_set(F.when(level == 0, run)).alias("empty_on"),
+        )
+    )
     stored = lookup(warehouse.read(SHELF_ALERTS.table), shelves.select(_SHELF), _SHELF, "left_semi", n_bytes)
+    last_stocked = F.greatest(in_stock_on, "stocked_on")
+    empty_runs = F.array_append("empty_on", F.col("out_since"))
+    out_since = F.array_min(F.filter(empty_runs, lambda day: last_stocked.isNull() | (day > last_stocked)))
+    in_doubt = F.array_contains("empty_on", last_stocked) | F.col("stocked_on").between(
+        F.col("out_since"), F.col("last_counted_on")
+    )
     since = (
         F.when(in_stock_on.isNull(), F.least("out_since", "first"))
         .when(F.array_contains("empty_on", in_stock_on), F.lit(min(warehouse.days(STOCK_COUNTS.table), default=None)))
         .otherwise(in_stock_on)
     )
-    is_late = F.col("first") <= F.col("last_counted_on")
-    return shelves.join(_latest_states(stored), _SHELF, "left").withColumn("recount_since", F.when(is_late, since))
-
-
-def _as_counts(states: DataFrame) -> DataFrame:
-    """The few counts that lead to the same states as the shelves' whole histories."""
-    run = F.explode(F.array_compact(F.array("last_in_stock_on", "out_since", "last_counted_on")))
-    level = F.equal_null("run_date", "last_in_stock_on").cast("bigint")
-    return states.withColumn("run_date", run).select(*_SHELF, "run_date", level.alias("stock_level"))
+    return shelves.join(_latest_states(stored), _SHELF, "left").select(
+        *_SHELF,
+        F.greatest("last_counted_on", "stocked_on", F.array_max("empty_on")).alias("last_counted_on"),
+        last_stocked.alias("last_in_stock_on"),
+        out_since.alias("out_since"),
+        F.when(in_doubt, since).alias("recount_since"),
+    )
 
 
 def _report_files(warehouse: ParquetWarehouse, sheets: DataFrame, load_id: str) -> None:

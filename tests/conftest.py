@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -51,6 +52,32 @@ def as_if_large(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def bytes_shuffled(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
+    """Run an action and tell, from an event log of its own, how many bytes its tasks shuffled."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+
+    def measure(action: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        tasks = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

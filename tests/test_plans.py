@@ -17,7 +17,7 @@ from starload.plans.inventory import clean_inventory
 from starload.plans.loading import Load, load_rows
 from starload.scratch import pin, shared_folder, spooled
 from starload.sources.sheets import listed_sheets, workbook_cells
-from starload.sources.tables import read_table
+from starload.sources.tables import inventory_rows, read_table
 from tests.comparing import rows_of
 from tests.samples import RUNS, sheet, table
 
@@ -49,6 +49,15 @@ def test_a_table_with_enough_splits_is_not_dealt_out_again(spark, medium_dir, pl
     assert operators(plan_of(job(spark, medium_dir))).count("Exchange") == 1
 
 
+def test_sheet_rows_are_not_dealt_out_to_gain_one_core(spark, medium_dir, plan_of, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    n_splits = read_table(spark, medium_dir, "inventory_rows").rdd.getNumPartitions()
+    monkeypatch.setattr("starload.sources.tables.task_count", lambda spark: n_splits + 1)
+    assert "Exchange" not in operators(plan_of(inventory_rows(spark, medium_dir)))
+    monkeypatch.setattr("starload.sources.tables.task_count", lambda spark: 3 * n_splits)
+    assert "Exchange" in operators(plan_of(inventory_rows(spark, medium_dir)))
+
+
 def test_unused_cells_and_other_runs_are_not_read(spark, small_dir, plan_of):
     raw = read_table(spark, small_dir, "expense_rows").where(on_days("run_date", RUNS[:2]))
     plan = plan_of(valid_expenses(raw).select("transaction_ts"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -165,3 +166,37 @@ def test_alerts_read_only_the_history_that_can_matter(spark, warehouse, tmp_path
         path.write_bytes(b"not Parquet")
     assert alerts_after((10, 5, "0")) == [(RUNS[5], RUNS[1], RUNS[2])]
     assert alerts_after((11, 3, "7")) == [(RUNS[5], RUNS[3], RUNS[5])]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_late_batch_does_not_shuffle_the_history(spark, warehouse, bytes_shuffled):
+    # Made-up names of random digits, which don't compress.
+    names = [Random(number).randbytes(100).hex() for number in range(3000)]
+
+    def run_of(day: int, level: str, products: list[str], file_id: int) -> list[tuple]:
+        return sheet([(name, "10", level) for name in products], file_id, date(2024, 1, day))
+
+    history = [row for day in range(2, 22) for row in run_of(day, "5" if day == 2 else "0", names, day)]
+    update_alerts(warehouse, table(spark, "inventory_rows", history), "history")
+    late = table(spark, "inventory_rows", run_of(1, "5", names, 0) + run_of(9, "5", names[:10], 1))
+    assert 0 < bytes_shuffled(lambda: update_alerts(warehouse, late, "late")) < 200 * len(history) / 2
+    alerts = rows_of(open_alerts(warehouse).groupBy("out_since").count())
+    assert alerts == [(date(2024, 1, 3), 2990), (date(2024, 1, 10), 10)]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_alerts_are_right_after_every_batch_of_scrambled_rival_counts(spark, warehouse, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    random = Random(7)
+    rows = [(n, 2, random.choice(RUNS), random.randrange(400), "Soap", "10", random.choice("005")) for n in range(4000)]
+    random.shuffle(rows)
+    for end in range(1000, 4001, 1000):
+        update_alerts(warehouse, table(spark, "inventory_rows", rows[end - 1000 : end]), str(end))
+        levels, expected = {}, []
+        for _, _, run, branch, _, _, level in sorted(rows[:end]):
+            levels.setdefault(branch, {}).setdefault(run, level)
+        for branch, by_run in sorted(levels.items()):
+            stocked = max((run for run, level in by_run.items() if level != "0"), default=None)
+            out_since = min((run for run in by_run if not stocked or run > stocked), default=None)
+            expected.append((branch, "Soap", 10.0, max(by_run), stocked, out_since))
+        assert rows_of(SHELF_ALERTS.read(warehouse).drop("batch_no")) == expected
