@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import on_days
-from starload.functions.numbers import to_number
+from starload.functions.numbers import sum_where, to_number
 from starload.operators.dedup import distinct_days
 from starload.operators.joins import lookup
 from starload.plans.expenses import normalize_text
-from starload.scratch import pin
+from starload.scratch import pin_and_measure
+from starload.session import task_count
 from starload.sources.tables import POSITION, expense_rows
 
 # Each clue starts with this many imagined misses, so that rare clues aren't trusted blindly.
 _DOUBT = 2
+# Picking each row's best clue takes a sort, so a task is given about this many clues at most.
+_CLUES_PER_TASK = 500_000
 _WORD = r"[\p{L}\p{M}]+"
 
 
@@ -31,12 +34,14 @@ def propose_types(raw: DataFrame, held_out_runs: int = 4) -> DataFrame:
     """
     held_out = on_days("run_date", distinct_days(raw, "run_date")[::-1][:held_out_runs])
     training = F.isnotnull("actual_type") & ~held_out
-    rows = pin(
+    rows, measured = pin_and_measure(
         normalize_text(raw.dropna(subset=["particulars"]))
         .withColumn("actual_type", F.nullif("expense_name", F.lit("")))
         .withColumn("words", F.regexp_extract_all(F.lower("particulars"), F.lit(_WORD), 0))
-        .select(*POSITION, "actual_type", training.alias("training"), _clues().alias("clues"))
+        .select(*POSITION, "actual_type", training.alias("training"), _clues().alias("clues")),
+        n_clues=sum_where(~F.col("training"), F.size("clues")),
     )
+    n_tasks = max(task_count(raw.sparkSession), measured["n_clues"] // _CLUES_PER_TASK + 1)
     clues = rows.select(*POSITION, "actual_type", "training", F.explode("clues").alias("clue"))
     rules = (
         clues.where("training")
@@ -50,6 +55,8 @@ def propose_types(raw: DataFrame, held_out_runs: int = 4) -> DataFrame:
     )
     return (
         lookup(clues.where("NOT training"), rules, ["clue"])
+        # The latest runs lie in a few files, whose tasks would otherwise sort nearly all of the clues.
+        .repartition(n_tasks, *POSITION)
         .groupBy(*POSITION, "actual_type")
         .agg(F.max(F.struct("confidence", "predicted_type")).alias("best"))
         .select(*POSITION, "actual_type", "best.predicted_type", "best.confidence")

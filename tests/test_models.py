@@ -10,6 +10,7 @@ from statistics import mean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starload.models.expense_types import predict_expense_type, propose_types
 from starload.models.forecast import forecast_branch_spend, forecast_spend
@@ -44,6 +45,16 @@ def test_held_out_types_are_never_learnt(spark):
     assert set(rows_of(propose_types(raw, held_out_runs=2), "predicted_type", "confidence")) == {(None, None)}
 
 
+def test_many_clues_are_weighed_in_several_tasks_however_narrow_the_session(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    # Made-up particulars of 125 different words, which give the 5,000 untyped rows over a million clues.
+    words = " ".join(map("".join, product("abcde", repeat=3)))
+    raw = table(spark, "expense_rows", sheet([("fuel", None, None, words)] * 2 + [(None, None, None, words)] * 5000))
+    proposals = rows_of(propose_types(raw, held_out_runs=0).withColumn("task", F.spark_partition_id()))
+    assert [row[:5] for row in proposals] == [(1, row_no, None, "Fuel", 0.5) for row_no in range(4, 5004)]
+    assert max(Counter(task for *_, task in proposals).values()) < 2000
+
+
 def test_the_forecast_beats_last_year(spark, medium_dir):
     totals = Counter()
     for day, branch, _, amount in brute_force.read(medium_dir, "stored_expense_facts"):
