@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.dedup import keep_first
+from starload.operators.dedup import keep_first, mark_repeats
 from starload.operators.joins import lookup
 from starload.plans.expenses import expense_identity, screen_expenses
 from starload.plans.inventory import CLEANED_COLUMNS, COUNT_KEY, screen_inventory
+from starload.scratch import pin
 from starload.sources.tables import POSITION, ROW_TAGS, expense_rows, inventory_rows
 from starload.warehouse.base import Warehouse
 from starload.warehouse.parquet import open_warehouse
@@ -24,7 +25,7 @@ def sort_out_expenses(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """
     screened = screen_expenses(raw)
     key = ["run_date", *expense_identity(screened)]
-    judged = _keep_firsts(warehouse, "kept_expenses", screened, [*POSITION, *key], key)
+    judged = _keep_firsts(warehouse, "kept_expenses", screened, [*POSITION, *key], key, ~F.col("valid"))
     return _quarantine(warehouse, "quarantined_expenses", judged)
 
 
@@ -34,7 +35,8 @@ def sort_out_inventory(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     A kept row whose unreadable quantity became 0 is listed too, but not as ``dropped``: it would
     otherwise pass for a product that is out of stock.
     """
-    judged = _keep_firsts(warehouse, "kept_inventory", screen_inventory(raw), CLEANED_COLUMNS, COUNT_KEY)
+    flawed = ~(F.col("valid") & F.col("qty_is_number"))
+    judged = _keep_firsts(warehouse, "kept_inventory", screen_inventory(raw), CLEANED_COLUMNS, COUNT_KEY, flawed)
     zeroed = F.when(~F.col("qty_is_number"), "quantity_zeroed")
     flagged = judged.withColumns({"dropped": F.isnotnull("reason"), "reason": F.coalesce("reason", zeroed)})
     return _quarantine(warehouse, "quarantined_inventory", flagged, "dropped")
@@ -64,18 +66,22 @@ def quarantine_inventory(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _keep_firsts(
-    warehouse: Warehouse, name: str, screened: DataFrame, columns: Sequence[str], key: Sequence[str]
+    warehouse: Warehouse, name: str, screened: DataFrame, columns: Sequence[str], key: Sequence[str], flawed: Column
 ) -> DataFrame:
-    """Store the first valid row per ``key``, and return all rows with duplicates given their reason.
+    """Store the first valid row per ``key``, and return the rows that are ``flawed`` or may be duplicates.
 
-    Only the few groups with several rows are joined back, so most rows are shuffled just once.
+    Duplicates are given their reason. Most rows are alone with their key, and are stored without being shuffled.
     """
-    kept = keep_first(screened.where("valid").select(*columns), key, POSITION, n_copies=F.count("*"))
+    marked = mark_repeats(screened, key)
+    suspects = pin(marked.where(F.col("may_repeat") | flawed))
+    alone = marked.where("valid AND NOT may_repeat").select(*columns, F.lit(1).cast("bigint").alias("n_copies"))
+    rivals = suspects.where("valid AND may_repeat").select(*columns)
+    kept = alone.unionByName(keep_first(rivals, key, POSITION, n_copies=F.count("*")))
     kept = warehouse.save(Table.shaped_like(name, kept), kept)
     # Inside a struct, null equals null.
     group = F.struct(*key).alias("_group")
     repeated = kept.where("n_copies > 1").select(group, F.struct(*POSITION).alias("_kept"))
-    matched = lookup(screened.withColumn("_group", F.when(F.col("valid"), group)), repeated, ["_group"])
+    matched = lookup(suspects.withColumn("_group", F.when(F.col("valid"), group)), repeated, ["_group"])
     is_duplicate = F.col("_kept") != F.struct(*POSITION)
     return matched.withColumns(
         {

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload.plans.expenses import kept_expenses, valid_expenses
@@ -122,3 +124,15 @@ def test_zeroed_quantities_are_flagged_but_kept(spark, warehouse):
     ]
     kept = warehouse.read(Table("kept_inventory", "file_id bigint, row_no bigint"))
     assert rows_of(kept) == [(1, 3), (1, 5), (1, 6), (2, 2), (2, 3)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_duplicates_are_shuffled_whole_on_the_way_to_quarantine(spark, warehouse, bytes_shuffled):
+    # Made-up names of random digits, which don't compress.
+    cells = [(Random(number).randbytes(100).hex(), "10", "5") for number in range(5000)]
+    raw = table(spark, "inventory_rows", sheet(cells, file_id=2) + sheet(cells[:3], file_id=1))
+    assert 0 < bytes_shuffled(lambda: sort_out_inventory(warehouse, raw)) < 200 * len(cells) / 4
+    quarantined = warehouse.read(Table("quarantined_inventory", "file_id bigint, reason string, kept_row_no bigint"))
+    assert rows_of(quarantined) == [(2, "duplicate", row_no) for row_no in (2, 3, 4)]
+    kept = warehouse.read(Table("kept_inventory", "file_id bigint, n_copies bigint"))
+    assert rows_of(kept.groupBy("file_id", "n_copies").count()) == [(1, 2, 3), (2, 1, 4997)]
