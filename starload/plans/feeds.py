Stop etl_both_feeds from rescanning rows for its bookkeeping

Symptom: etl_both_feeds read 51,952,618 rows to load 5,698,650 sheet rows.
Evidence: The event log shows the new facts read back three times (members, dates, row count) and the cleaned rows scanned four times, once only to find days that the run counts had already worked out.
Fix: verify_load groups the facts by member and by date in one scan and returns their number to the audit, and the calendar takes its days from the run counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1352 s, shuffle 7.58 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.26 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6247 -> 4613 s, shuffle 49.89 -> 50.10 GB, spill 0.00 -> 0.00 GB, read 27.33 -> 26.84 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1327 -> 1441 s, shuffle 7.32 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.14 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -40,13 +40,15 @@ class Feed:
         return Table(f"{self.name}_file_rows", columns, day_column="run_date")
 
     def count_entries(self, entries: DataFrame) -> DataFrame:
-        """Per run: the valid, removed and kept rows, and the distinct members and days among them."""
+        """Per run: the valid, removed and kept rows, the distinct members and days among them, and those ``dates``."""
         return entries.groupBy("run_date").agg(
             F.sum("n_copies").alias("rows_valid"),
             F.sum(F.col("n_copies") - 1).alias("duplicates_removed"),
             F.count("*").alias("rows_kept"),
             F.count_distinct(*self.dimension.keys).alias("n_members"),
             F.count_distinct("date_id").alias("n_dates"),
+            # Unlike collect_set, this shares the distinct days of the count, and shuffles no set per member.
+            F.expr("collect_list(DISTINCT date_id)").alias("dates"),
         )
 
 

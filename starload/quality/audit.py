@@ -27,7 +27,7 @@ def count_stages(feed: Feed, raw: DataFrame) -> DataFrame:
     extracted = raw.groupBy("run_date").agg(
         F.count_distinct("file_id").alias("n_files"), F.count("*").alias("rows_extracted")
     )
-    counts = extracted.join(feed.count_entries(feed.entries(raw)), "run_date", "left").fillna(0)
+    counts = extracted.join(feed.count_entries(feed.entries(raw)).drop("dates"), "run_date", "left").fillna(0)
     return counts.select(F.lit(feed.name).alias("feed"), "*")
 
 

@@ -53,11 +53,11 @@ def as_if_large(configure) -> None:
 
 
 @pytest.fixture
-def bytes_shuffled(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
-    """Run an action and tell, from an event log of its own, how many bytes its tasks shuffled."""
+def task_metrics(spark, tmp_path_factory) -> Callable[[Callable[[], object]], list[dict]]:
+    """Run an action and give, from an event log of its own, the metrics of each of its tasks."""
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
 
-    def measure(action: Callable[[], object]) -> int:
+    def measure(action: Callable[[], object]) -> list[dict]:
         folder = tmp_path_factory.mktemp("events")
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -73,11 +73,23 @@ def bytes_shuffled(spark, tmp_path_factory) -> Callable[[Callable[[], object]],
             context.removeSparkListener(log)
             log.stop()
         tasks = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
-        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+        return [task for task in tasks if task]
 
     return measure
 
 
+@pytest.fixture
+def bytes_shuffled(task_metrics) -> Callable[[Callable[[], object]], int]:
+    """Run an action and tell how many bytes its tasks shuffled."""
+    return lambda action: sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(action))
+
+
+@pytest.fixture
+def rows_read(task_metrics) -> Callable[[Callable[[], object]], int]:
+    """Run an action and tell how many rows its tasks read from tables."""
+    return lambda action: sum(task["Input Metrics"]["Records Read"] for task in task_metrics(action))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -11,7 +11,14 @@ from threading import Timer
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans.etl import etl_expenses, etl_inventory, etl_inventory_to_database, load_expense_runs, load_workbooks
+from starload.plans.etl import (
+    etl_expenses,
+    etl_inventory,
+    etl_inventory_to_database,
+    load_expense_runs,
+    load_workbooks,
+    run_audited,
+)
 from starload.plans.feeds import EXPENSES, INVENTORY
 from starload.plans.incremental import (
     CURRENT_STOCK,
@@ -127,6 +134,40 @@ def test_feeds_share_the_calendar_and_its_staging_table(spark, warehouse):
         verify_load(warehouse, load)
 
 
+@pytest.mark.parametrize(
+    ("column", "value", "lacking"),
+    [
+        ("expense_type_id", None, "dim_expense_type"),
+        ("expense_type_id", 9, "dim_expense_type"),
+        ("date_id", None, "dim_time"),
+    ],
+)
+def test_a_fact_with_a_null_or_unknown_key_fails_verification(spark, warehouse, column, value, lacking):
+    load = load_rows(warehouse, EXPENSES, expenses(spark, FIRST_WEEK))
+    # One fact is deliberately corrupted for the test.
+    key = F.when(F.col("amount_spent") > 1, F.col(column)).otherwise(value)
+    warehouse.write_days(EXPENSE_FACTS, warehouse.read(EXPENSE_FACTS).withColumn(column, key), load.runs, replace=True)
+    with pytest.raises(LoadError, match=f"{lacking} lacks"):
+        verify_load(warehouse, load)
+
+
+def test_an_audit_counts_repeated_facts(spark, warehouse):
+    def load_doubled():
+        load = load_rows(warehouse, EXPENSES, expenses(spark, FIRST_WEEK))
+        warehouse.write_days(EXPENSE_FACTS, warehouse.read(EXPENSE_FACTS), load.runs, replace=False)
+        return load
+
+    with pytest.raises(LoadError, match="returns 4 of the 2 facts"):
+        run_audited(warehouse, {EXPENSES: load_doubled})
+
+
+def test_a_run_without_valid_rows_is_logged_and_adds_no_day(spark, warehouse):
+    raw = table(spark, "inventory_rows", sheet([(), (None, "10", "1"), ("Soap", "free", "1")]))
+    growth = run_audited(warehouse, {INVENTORY: partial(load_rows, warehouse, INVENTORY, raw)})
+    assert rows_of(growth.drop("table_name")) == [(0, 0, 0, 0)] * 3
+    assert rows_of(warehouse.read(RUN_LOG).drop("logged_at")) == [("inventory", RUN, 3, 0, 0, 0, 0, 0, 0, 0, 0)]
+
+
 def test_input_without_a_required_column_writes_nothing(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns payment"):
         load_rows(warehouse, EXPENSES, expenses(spark, FIRST_WEEK).drop("payment"))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from starload.functions.dates import on_days
 from starload.plans.etl import run_audited
 from starload.plans.expenses import clean_expenses, valid_expenses
-from starload.plans.feeds import EXPENSES, FEEDS
+from starload.plans.feeds import EXPENSES, FEEDS, INVENTORY
 from starload.plans.inventory import clean_inventory
 from starload.plans.loading import Load, load_rows
 from starload.scratch import pin, shared_folder, spooled
 from starload.sources.sheets import listed_sheets, workbook_cells
 from starload.sources.tables import inventory_rows, read_table
+from starload.warehouse.parquet import open_warehouse
 from tests.comparing import rows_of
 from tests.samples import RUNS, sheet, table
 
@@ -94,6 +95,19 @@ def test_a_week_costs_a_week_however_long_the_history(spark, warehouse, plan_of,
     assert ("fact_expense", 3, 1, 1, 4) in rows_of(growth)
 
 
+def test_the_calendar_needs_no_scan_of_its_own(spark, warehouse, rows_read):
+    raw = table(spark, "inventory_rows", [(n, 2, RUNS[n % 2], n, "Soap", "10", "1") for n in range(1000)])
+    # The cleaned rows are read for the counts, for the members and for the facts.
+    assert 3000 <= rows_read(lambda: load_rows(warehouse, INVENTORY, raw)) < 3100
+
+
+def test_an_audit_reads_the_new_facts_once(spark, warehouse, rows_read):
+    raw = table(spark, "inventory_rows", [(n, 2, RUNS[n % 2], n, "Soap", "10", "1") for n in range(1000)])
+    unaudited = rows_read(lambda: load_rows(open_warehouse(spark), INVENTORY, raw))
+    audited = rows_read(lambda: run_audited(warehouse, {INVENTORY: lambda: load_rows(warehouse, INVENTORY, raw)}))
+    assert 1000 <= audited - unaudited < 1100
+
+
 def test_intermediate_rows_go_to_the_shared_folder_and_are_cleared_away(spark):
     with spooled(spark.range(10)) as rows:
         path = Path(urlparse(rows.inputFiles()[0]).path)
