@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from starload.functions.dates import on_days
+from starload.functions.dates import off_days, on_days
 from starload.plans.etl import run_audited
 from starload.plans.expenses import clean_expenses, valid_expenses
 from starload.plans.feeds import EXPENSES, FEEDS, INVENTORY
@@ -20,7 +21,7 @@ from starload.sources.sheets import listed_sheets, workbook_cells
 from starload.sources.tables import inventory_rows, read_table
 from starload.warehouse.parquet import open_warehouse
 from tests.comparing import rows_of
-from tests.samples import RUNS, sheet, table
+from tests.samples import RUN, RUNS, sheet, table, write_parquet
 
 
 @pytest.fixture
@@ -95,6 +96,34 @@ def test_a_week_costs_a_week_however_long_the_history(spark, warehouse, plan_of,
     assert ("fact_expense", 3, 1, 1, 4) in rows_of(growth)
 
 
+def test_a_restart_does_not_read_the_files_of_finished_runs(spark, warehouse, rows_read, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def start() -> Load | None:
+        return load_rows(warehouse, INVENTORY, spark.read.parquet(str(inbox)))
+
+    weeks = [RUN + timedelta(weeks=number) for number in range(20)]
+    backlog = [(n, 2, weeks[n % 20], 1, "Soap", "10", "1") for n in range(1000)]
+    write_parquet(inbox / "backlog.parquet", "inventory_rows", backlog)
+    start()
+    late = RUN + timedelta(days=10)
+    write_parquet(inbox / "late.parquet", "inventory_rows", sheet([("Mop", "8", "2")], 1000, late))
+    assert rows_read(start) < 100
+    assert warehouse.days(INVENTORY.facts) == {*weeks, late} and warehouse.count(INVENTORY.facts) == 21
+    assert rows_read(start) == 0
+
+
+@pytest.mark.parametrize("n_weeks", [0, 1, 20])
+@pytest.mark.parametrize("strays", [[], [date(1700, 1, 1)], [date.max]])
+def test_leaving_out_days_keeps_exactly_the_other_rows(spark, tmp_path, n_weeks, strays):
+    runs = [None, date(1700, 1, 1), date(1700, 1, 2), date.max, *(RUN + timedelta(days=n) for n in range(-9, 150))]
+    write_parquet(tmp_path / "rows.parquet", "inventory_rows", [(1, 2, run) for run in runs * 2])
+    rows = spark.read.parquet(str(tmp_path / "rows.parquet")).select("run_date")
+    days = [*strays, *(RUN + timedelta(weeks=number) for number in range(n_weeks))]
+    assert rows_of(rows.where(off_days("run_date", days))) == rows_of(rows.where(~on_days("run_date", days)))
+
+
 def test_the_calendar_needs_no_scan_of_its_own(spark, warehouse, rows_read):
     raw = table(spark, "inventory_rows", [(n, 2, RUNS[n % 2], n, "Soap", "10", "1") for n in range(1000)])
     # The cleaned rows are read for the counts, for the members and for the facts.
